@@ -1,0 +1,69 @@
+"""Reading loosely typed JSON. Fields are declared as VARIANT and converted by these rules."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_SPELLING = "number_as_written"
+
+
+def strip_byte_order_mark(text: str) -> str:
+    return rf"IF(startswith({text}, '\uFEFF'), substring({text}, 2), {text})"
+
+
+def is_json_object(text: str) -> str:
+    """Whether the text is exactly one well-formed JSON object.
+
+    Spark's parsers ignore whatever follows the first value. So the text is parsed as the first of
+    two array elements, and the second must come out as the text's own digest.
+    """
+    digest = f"sha2({text}, 256)"
+    pair = f"""concat('[', {text}, ',{{"end_mark":"', {digest}, '"}}]')"""
+    parsed = f"from_json({pair}, 'ARRAY<STRUCT<end_mark: STRING>>', {_STRICT})"
+    return rf"coalesce({text} RLIKE r'^\s*\{{' AND get({parsed}, 1).end_mark = {digest}, false)"
+
+
+def keep_spelling(document: str, fields: Iterable[str]) -> str:
+    """Wrap those numbers of the named fields that parsing would respell, such as 1.50 or 1e3.
+
+    ``as_text`` and ``restore_spelling`` take the wrapping off again.
+    """
+    respelled = r"-?\d++[.eE][-+.\deE]++|-0|-?\d{19,}"
+    pattern = rf'("(?:{"|".join(fields)})"\s*:\s*)({respelled})'
+    return f"""regexp_replace({document}, r'{pattern}', '$1{{"{_SPELLING}":"$2"}}')"""
+
+
+def restore_spelling(json_text: str) -> str:
+    return rf"""regexp_replace({json_text}, r'\{{"{_SPELLING}":"([^"]*)"\}}', '$1')"""
+
+
+def as_text(value: str) -> str:
+    """Strings as they are, numbers and booleans as written, arrays and objects as null."""
+    return (
+        f"IF(left(schema_of_variant({value}), 5) IN ('ARRAY', 'OBJEC'), "
+        f"try_variant_get({value}, '$.{_SPELLING}', 'STRING'), CAST({value} AS STRING))"
+    )
+
+
+def as_flag(value: str) -> str:
+    """JSON booleans and the strings 'true' and 'false'; anything else is null."""
+    return f"CASE CAST({value} AS STRING) WHEN 'true' THEN true WHEN 'false' THEN false END"
+
+
+def as_text_list(value: str) -> str:
+    """An array's elements as text. A lone value is a list of one, and null is no list."""
+    elements = f"coalesce(try_cast({value} AS ARRAY<VARIANT>), array({value}))"
+    return (
+        f"IF({value} IS NULL OR is_variant_null({value}), NULL, "
+        f"transform({elements}, element -> {as_text('element')}))"
+    )
+
+
+def as_whole_number(value: str) -> str:
+    """A JSON number without a fraction; anything else, the string '7' included, is null."""
+    whole = f"try_cast({value} AS BIGINT)"
+    return (
+        f"CASE WHEN schema_of_variant({value}) RLIKE '^(BIGINT|DECIMAL|DOUBLE)' "
+        f"AND try_cast({value} AS DECIMAL(38, 18)) = {whole} THEN {whole} END"
+    )

@@ -1,0 +1,109 @@
+"""The sets of checked modules that jobs start from.
+
+Each function inspects its modules once and writes the verdicts down, one row per module. All tables
+of a job then see the same verdicts, and Spark knows their size before it plans the joins.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from modulelake.layouts import ALL_LAYOUTS, BIBLE_LAYOUTS, DICTIONARY_LAYOUTS, Layout
+from modulelake.operators import catalog, ledgers
+from modulelake.operators.consolidation import consolidate, exclusion_reason
+from modulelake.operators.publishing import publish_table
+from modulelake.operators.validation import inspect_modules
+from modulelake.scratch import materialize
+from modulelake.sources import sqlite
+from modulelake.sources.tables import read_staging, read_table
+from modulelake.staging import Staging
+from modulelake.store import Store
+
+
+@dataclass(frozen=True)
+class Collection:
+    """Staged content with its inspected modules."""
+
+    staging: Staging
+    modules: DataFrame
+
+    @property
+    def valid(self) -> DataFrame:
+        return self.modules.where("valid")
+
+    def _reason(self, layout: Layout) -> str:
+        reason = exclusion_reason(layout)
+        return f"coalesce(attach_error, {reason})" if "attach_error" in self.modules.columns else reason
+
+    def table(self, layout: Layout) -> DataFrame:
+        """One consolidated table, without publishing it."""
+        accepted = self.modules.where(f"{self._reason(layout)} IS NULL")
+        return consolidate(self.staging, accepted, layout)
+
+    def publish(self, layout: Layout, store: Store) -> DataFrame:
+        """Publish one consolidated table, unless its key repeats, and return its rows."""
+        return publish_table(store, self.staging, self.modules, layout, self._reason(layout))
+
+
+def attached(spark: SparkSession, data_dir: str, layouts: Sequence[Layout]) -> DataFrame:
+    """The ledger's attached modules of the types that the layouts cover."""
+    mtypes = sorted({layout.mtype for layout in layouts})
+    return ledgers.attached_modules(read_table(spark, data_dir, "modules_status"), *mtypes)
+
+
+def checked(staging: Staging, modules: DataFrame, all_keys: bool = False) -> Collection:
+    return Collection(staging, materialize(inspect_modules(staging, modules, all_keys), "verdicts"))
+
+
+def translations(spark: SparkSession, data_dir: str) -> Collection:
+    """The attached translations, checked now. Old verdicts and the denylist don't count."""
+    staging = read_staging(spark, data_dir, BIBLE_LAYOUTS)
+    return checked(staging, attached(spark, data_dir, BIBLE_LAYOUTS))
+
+
+def dictionaries(spark: SparkSession, data_dir: str) -> Collection:
+    """The attached dictionaries that are not denylisted, checked now."""
+    staging = read_staging(spark, data_dir, DICTIONARY_LAYOUTS)
+    modules = attached(spark, data_dir, DICTIONARY_LAYOUTS)
+    return checked(staging, catalog.apply_denylist(modules, read_table(spark, data_dir, "denylist")))
+
+
+def catalogued(spark: SparkSession, data_dir: str) -> Collection:
+    """The catalog's modules that are not denylisted, whatever the ledger says, all keys checked."""
+    staging = read_staging(spark, data_dir, ALL_LAYOUTS)
+    names = staging.catalog.select("module").distinct()
+    allowed = catalog.apply_denylist(names, read_table(spark, data_dir, "denylist"))
+    return checked(staging, catalog.tag_by_name(allowed), all_keys=True)
+
+
+def from_files(files: DataFrame, layouts: Sequence[Layout]) -> Collection:
+    """Open listed module files once, stage their rows and check them.
+
+    The modules keep the files' other columns, and gain ``attached`` and ``attach_error``. Only an
+    attached module of a type that the layouts cover can be valid.
+    """
+    described = [name for name in files.columns if name != "content"]
+    scanned = materialize(sqlite.scan_layouts(files, layouts, described), "staged")
+    error = "IF(mtype IS NULL, 'unknown module type', error)"
+    modules = catalog.opened_files(scanned).selectExpr(
+        *described, f"{error} IS NULL AS attached", f"{error} AS attach_error"
+    )
+    staging = catalog.scanned_staging(scanned, layouts)
+    covered = " OR ".join(sorted({f"mtype = '{layout.mtype}'" for layout in layouts}))
+    inspected = inspect_modules(staging, modules).selectExpr(
+        "* EXCEPT (valid, validation_error)",
+        f"attached AND valid AND ({covered}) AS valid",
+        "IF(attached, validation_error, NULL) AS validation_error",
+    )
+    return Collection(staging, materialize(inspected, "verdicts"))
+
+
+def folder_translations(spark: SparkSession, data_dir: str) -> Collection:
+    """The translations among the files of the module folder."""
+    files = catalog.list_modules(read_table(spark, data_dir, "module_files"))
+    return from_files(
+        files.where("mtype = 'bible'").select("module", "abr", "mtype", "content"), BIBLE_LAYOUTS
+    )
