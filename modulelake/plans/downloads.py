@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from modulelake.operators import downloads, ledgers, registry
 from modulelake.operators.ledgers import DOWNLOAD_KEY
@@ -30,9 +29,9 @@ BROKEN_ARCHIVES = "archives.broken"
 Mirrors = Callable[[DataFrame], DataFrame]
 
 
-def recorded_mirrors(spark: SparkSession, data_dir: str) -> Mirrors:
-    """Mirrors whose answers lie in the table ``mirror_files``."""
-    return lambda entries: read_table(spark, data_dir, "mirror_files")
+def recorded_mirrors(answers: DataFrame) -> Mirrors:
+    """Mirrors whose answers already lie in a table."""
+    return lambda entries: answers
 
 
 def _manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +78,8 @@ def download_modules(spark: SparkSession, data_dir: str, store_dir: str | None =
 
     Returns the ledger, with this run's ``attempts`` and the ``url`` that worked.
     """
-    return _download_run(Store(spark, store_dir), data_dir, recorded_mirrors(spark, data_dir))
+    mirrors = recorded_mirrors(read_table(spark, data_dir, "mirror_files"))
+    return _download_run(Store(spark, store_dir), data_dir, mirrors)
 
 
 def download_from_live_mirrors(

@@ -119,7 +119,7 @@ def run_import(
         store,
         read_table(spark, data_dir, "registry_fetches"),
         read_table(spark, data_dir, "registry_snapshots"),
-        mirrors or recorded_mirrors(spark, data_dir),
+        mirrors or recorded_mirrors(read_table(spark, data_dir, "mirror_files")),
         batches,
     ):
         log.info("committed the step %s to %s", step, store.root)
