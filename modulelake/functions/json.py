@@ -31,7 +31,9 @@ def keep_spelling(document: str, fields: Iterable[str]) -> str:
     """
     respelled = r"-?\d++[.eE][-+.\deE]++|-0|-?\d{19,}"
     pattern = rf'("(?:{"|".join(fields)})"\s*:\s*)({respelled})'
-    return f"""regexp_replace({document}, r'{pattern}', '$1{{"{_SPELLING}":"$2"}}')"""
+    wrapped = f"""regexp_replace({document}, r'{pattern}', '$1{{"{_SPELLING}":"$2"}}')"""
+    # Few documents hold such a number, and looking for one is far cheaper than replacing.
+    return rf"IF({document} RLIKE r':\s*+(?=[-\d])(?:{respelled})', {wrapped}, {document})"
 
 
 def restore_spelling(json_text: str) -> str:
@@ -40,10 +42,13 @@ def restore_spelling(json_text: str) -> str:
 
 def as_text(value: str) -> str:
     """Strings as they are, numbers and booleans as written, arrays and objects as null."""
-    return (
-        f"IF(left(schema_of_variant({value}), 5) IN ('ARRAY', 'OBJEC'), "
-        f"try_variant_get({value}, '$.{_SPELLING}', 'STRING'), CAST({value} AS STRING))"
+    text = f"CAST({value} AS STRING)"
+    # Asking for the type is slow, so that is left to the few values that end like a container.
+    is_container = (
+        f"(endswith({text}, '}}') OR endswith({text}, ']')) "
+        f"AND schema_of_variant({value}) <> 'STRING'"
     )
+    return f"IF({is_container}, try_variant_get({value}, '$.{_SPELLING}', 'STRING'), {text})"
 
 
 def as_flag(value: str) -> str:

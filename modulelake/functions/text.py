@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
+# The name of a row's layout, as ``Layout.name`` gives it.
+LAYOUT_NAME = "concat(mtype, '.', table_name)"
+
 
 def literal(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -7,7 +7,7 @@ ESCAPES = {" ": "%20", "◇": "%E2%97%87"}
 
 
 def mask_alias(mask: str) -> str:
-    return f"substring(split_part({mask}, '}}', 1), 2)"
+    return f"substring(substring_index({mask}, '}}', 1), 2)"
 
 
 def mask_name(mask: str) -> str:

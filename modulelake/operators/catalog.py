@@ -5,13 +5,14 @@ Module names compare exactly. Table and column names match whatever their case.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modulelake.functions import names
-from modulelake.functions.text import literals, lookup
+from modulelake.functions.text import LAYOUT_NAME, literals, lookup, text_array
 from modulelake.layouts import Layout
 from modulelake.operators.skew import skew_join
 from modulelake.staging import RowTable, Staging
@@ -85,47 +86,52 @@ def scanned_staging(
         )
         for mtype in dict.fromkeys(layout.mtype for layout in layouts)
     )
-    read_errors = scanned.where("record = 'table' AND error IS NOT NULL").selectExpr(
-        source, "mtype", "lower(table_name) AS table_name"
+    catalog = scanned.where("record = 'table'").selectExpr(
+        source, "table_name", "inline(columns)", "error AS read_error"
     )
-    catalog = discovered_columns(scanned, source)
-    return Staging(catalog, row_tables, tuple(layouts), read_errors, source)
+    return Staging(catalog, row_tables, tuple(layouts), source)
 
 
-def catalog_facts(staging: Staging) -> DataFrame:
-    """The catalog's rows for layout tables, as (source, held_table, held_column).
+def holdings(staging: Staging) -> DataFrame:
+    """One row per catalogued module, with the layout ``tables`` and ``columns`` that it has.
 
-    ``held_column`` reads 'table.column', and is null for a column outside the layouts.
+    A column reads 'table.column', and ``unread`` lists the tables with a read error. They are
+    gathered as bit masks over the layouts' names, which keeps the aggregation small and hash-based
+    however many other tables a module has.
     """
-    tables = literals(sorted({layout.table for layout in staging.layouts}))
-    columns = literals(
-        sorted({f"{layout.table}.{name}" for layout in staging.layouts for name in layout.columns})
-    )
+    expected: dict[str, set[str]] = {}
+    for layout in staging.layouts:
+        expected.setdefault(layout.table, set()).update(layout.columns)
+    failed = "read_error IS NOT NULL" if "read_error" in staging.catalog.columns else "false"
+    aggregates, tables, unread, columns = [], [], [], []
+    for table, own in expected.items():
+        aggregates.append(f"max(IF(table_name = '{table}', failed, NULL)) AS `{table} failed`")
+        tables.append(f"IF(`{table} failed` IS NULL, NULL, '{table}')")
+        unread.append(f"IF(`{table} failed`, '{table}', NULL)")
+        for word, batch in enumerate(itertools.batched(sorted(own), 63)):
+            mask = f"`{table} {word}`"
+            bit = lookup("column_name", {name: f"{1 << n}L" for n, name in enumerate(batch)})
+            aggregates.append(f"bit_or(IF(table_name = '{table}', {bit}, NULL)) AS {mask}")
+            known = text_array(f"{table}.{name}" for name in batch)
+            columns.append(f"filter({known}, (name, n) -> getbit({mask}, n) = 1)")
     return (
         staging.catalog.selectExpr(
             staging.source,
-            "lower(table_name) AS held_table",
-            "lower(concat(table_name, '.', column_name)) AS column",
+            "lower(table_name) AS table_name",
+            "lower(column_name) AS column_name",
+            f"{failed} AS failed",
         )
-        .where(f"held_table IN ({tables})")
+        .groupBy(staging.source)
+        .agg(*map(F.expr, aggregates))
         .selectExpr(
-            staging.source, "held_table", f"IF(column IN ({columns}), column, NULL) AS held_column"
+            staging.source,
+            f"array_compact(array({', '.join(tables)})) AS tables",
+            f"concat({', '.join(columns)}) AS columns",
+            f"array_compact(array({', '.join(unread)})) AS unread",
         )
     )
 
 
-def holdings(staging: Staging) -> DataFrame:
-    """One row per module, with the layout ``tables`` and ``columns`` that it has.
-
-    Both arrays are bounded by the layouts, however many other tables a module has.
-    """
-    return (
-        catalog_facts(staging)
-        .groupBy(staging.source)
-        .agg(F.expr("collect_set(held_table) AS tables"), F.expr("collect_set(held_column) AS columns"))
-    )
-
-
 def with_table(modules: DataFrame, layout: Layout) -> DataFrame:
     """The modules of the layout's type that have its table, even if it is empty."""
     return modules.where(f"mtype = '{layout.mtype}' AND array_contains(tables, '{layout.table}')")
@@ -148,28 +154,25 @@ def column_presence(catalog: DataFrame, modules: DataFrame, layouts: Sequence[La
         )
         for layout in layouts
     }
-    listed = catalog.selectExpr(
-        "module",
-        "lower(table_name) AS table_name",
-        "lower(column_name) AS column_name",
-        "struct(ordinal, declared_type) AS declared",
-    ).where(f"table_name IN ({literals(layout.table for layout in layouts)})")
-    expected = (
-        listed.select("module", "table_name")
-        .distinct()
-        .join(modules.select("module", "mtype"), "module")
-        .selectExpr("*", f"""inline({lookup("concat(mtype, '.', table_name)", fields)})""")
+    expected = literals(sorted({name for layout in layouts for name in layout.columns}))
+    column = "struct(ordinal, declared_type, lower(column_name) AS name)"
+    tables = catalog.groupBy("module", F.expr("lower(table_name) AS table_name")).agg(
+        F.expr(f"collect_list({column}) FILTER (WHERE lower(column_name) IN ({expected})) AS listed")
     )
-    key = ["module", "table_name", "column_name"]
-    found = listed.groupBy(*key).agg(F.expr("min(declared) AS declared"))
-    return expected.join(found, key, "left").selectExpr(
-        "module",
-        "mtype",
-        "table_name",
-        "column_name",
-        "required",
-        "declared IS NOT NULL AS present",
-        "declared.*",
+    return (
+        skew_join(tables, modules.select("module", "mtype"), ["module"])
+        .selectExpr("*", f"inline({lookup(LAYOUT_NAME, fields)})")
+        .selectExpr("*", "array_min(filter(listed, it -> it.name = column_name)) AS found")
+        .selectExpr(
+            "module",
+            "mtype",
+            "table_name",
+            "column_name",
+            "required",
+            "found IS NOT NULL AS present",
+            "found.ordinal",
+            "found.declared_type",
+        )
     )
 
 

@@ -1,8 +1,9 @@
 """Suggest which unexpected column of a table is a missing required one under another name.
 
 Each column is reduced to a short profile of its values. Modules with nothing missing teach what
-each layout column's profile looks like, and a naive Bayes model then weighs an unexpected column as
-the missing one against being just any column. Names play no part, so any language works.
+each layout column's profile looks like, and also what their harmless extra columns look like. A
+naive Bayes model then weighs an unexpected column as the missing one against those rivals. The
+column's own name plays no part, so any language works.
 """
 
 from __future__ import annotations
@@ -33,18 +34,21 @@ FEATURES = {
     "sentences": ("avg(INT(right(trim(value), 1) IN ('.', '!', '?')))", 0.1),
 }
 
+# The model keeps this many kinds of extra column as rivals: the most common ones.
+RIVALS = 32
+
 _TABLE = ["module", "mtype", "table_name"]
 _NAME = "concat_ws('.', mtype, table_name, column_name)"
 
 
-def _profiles(scanned: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+def _profiles(cells: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     """One row per filled column of a layout table and ``feature``, with the ``trait`` measured."""
     traits = ", ".join(
         f"struct('{name}' AS feature, {aggregate} AS trait, {least}D AS least_spread)"
         for name, (aggregate, least) in FEATURES.items()
     )
     return (
-        scanned.where("record = 'rows' AND value IS NOT NULL")
+        cells.where("record = 'rows' AND value IS NOT NULL")
         .where(f"concat(mtype, '.', table_name) IN ({literals(each.name for each in layouts)})")
         .selectExpr("*", f"{read_int('value')} AS number")
         .groupBy(*_TABLE, "column_name")
@@ -53,65 +57,70 @@ def _profiles(scanned: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     )
 
 
-def _learn(examples: DataFrame) -> DataFrame:
-    """Per layout column and feature: its ``own`` statistics, and those of ``any`` column."""
-    moments = examples.groupBy("mtype", "table_name", "column_name", "feature", "least_spread").agg(
-        F.expr("count(*) AS examples"), F.expr("avg(trait) AS mean"), F.expr("var_pop(trait) AS var")
+def _learn(examples: DataFrame, *label: str) -> DataFrame:
+    """The mean and spread of each feature, for each value of the ``label`` columns."""
+    return examples.groupBy(*label, "feature").agg(
+        F.expr("count(*) AS examples"),
+        F.expr("avg(trait) AS mean"),
+        F.expr("greatest(stddev_pop(trait), max(least_spread)) AS spread"),
     )
-    pool = "OVER (PARTITION BY mtype, feature)"
-    return moments.selectExpr(
-        "mtype",
-        "table_name",
-        "column_name AS missing_column",
-        "feature",
-        "examples",
-        "mean AS own_mean",
-        "greatest(sqrt(var), least_spread) AS own_spread",
-        f"avg(mean) {pool} AS any_mean",
-        f"greatest(sqrt(avg(var) {pool} + var_pop(mean) {pool}), least_spread) AS any_spread",
+
+
+def _fit(candidates: DataFrame, model: DataFrame, on: Sequence[str], label: str) -> DataFrame:
+    """The log likelihood of each candidate column under each ``label`` of a model.
+
+    Features follow Student's t with four degrees of freedom, whose tails forgive one odd trait. A
+    model's size is fixed by the layouts and by ``RIVALS``, so it is safe to broadcast.
+    """
+    density = "-ln(spread) - 2.5 * ln(1 + pow((trait - mean) / spread, 2) / 4)"
+    return (
+        candidates.join(F.broadcast(model), [*on, "feature"])
+        .groupBy(*_TABLE, "column_name", label)
+        .agg(F.expr(f"sum({density}) AS fit"), F.expr("max(examples) AS examples"))
     )
 
 
-def _log_likelihood(model: str) -> str:
-    """Student's t with four degrees of freedom, whose heavy tails forgive one unusual trait."""
-    distance = f"(trait - {model}_mean) / {model}_spread"
-    return f"(-ln({model}_spread) - 2.5 * ln(1 + pow({distance}, 2) / 4))"
+def _rivals(examples: DataFrame, extras: DataFrame) -> DataFrame:
+    """A model of just any column, and one for each common kind of extra column."""
+    kinds = _learn(extras.withColumnRenamed("column_name", "rival"), "rival")
+    common = kinds.orderBy(F.desc("examples"), "rival").limit(RIVALS * len(FEATURES))
+    return union_all([common, _learn(examples)])
 
 
-def suggest_columns(scanned: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
-    """One row per missing required column in the written result of ``scan_cells``.
+def suggest_columns(outlines: DataFrame, cells: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    """One row per missing required column, given ``scan_schemas`` and ``scan_cells`` of the files.
 
-    ``suggested_column`` is null if no unexpected column is more likely than not to be the missing
-    one, and no column is suggested twice. ``confidence`` is the model's probability at even odds,
-    and ``examples`` counts the sound columns that it learned from.
+    ``suggested_column`` is null unless an unexpected column fits the missing one better than all
+    rivals, and no column is suggested twice. ``confidence`` is its probability against the best
+    rival at even odds, and ``examples`` counts the sound columns that the model learned from.
     """
-    profiles = materialize(_profiles(scanned, layouts), "profiles")
-    presence = column_presence(discovered_columns(scanned), opened_files(scanned), layouts)
+    profiles = materialize(_profiles(cells, layouts), "profiles")
+    presence = column_presence(discovered_columns(outlines), opened_files(outlines), layouts)
     absent = presence.where("required AND NOT present")
     missing = materialize(absent.selectExpr(*_TABLE, "column_name AS missing_column"), "missing")
 
     fields = {f"{layout.name}.{field.name}": field for layout in layouts for field in layout.fields}
-    expected = f"{_NAME} IN ({literals(fields)})"
+    unexpected = f"{_NAME} NOT IN ({literals(fields)})"
     numeric = text_array(name for name, field in fields.items() if field.type == "int")
-    faults = (
-        missing,
-        profiles.where(f"array_contains({numeric}, {_NAME}) AND feature = 'numbers' AND trait < 1"),
-        scanned.where("error IS NOT NULL"),
-    )
-    unsound = union_all(rows.select("module") for rows in faults).distinct()
-    model = _learn(skew_join(profiles.where(expected), unsound, ["module"], "left_anti"))
-
-    # The model has one row per layout column and feature, whatever the size of the data.
-    scored = (
-        missing.join(profiles.where(f"NOT {expected}"), _TABLE)
-        .join(F.broadcast(model), ["mtype", "table_name", "missing_column", "feature"])
-        .groupBy(*_TABLE, "column_name", "missing_column", "examples")
-        .agg(F.expr(f"sum({_log_likelihood('own')} - {_log_likelihood('any')}) AS evidence"))
+    miscast = f"array_contains({numeric}, {_NAME}) AND feature = 'numbers' AND trait < 1"
+    unsound = missing.select("module").union(profiles.where(miscast).select("module")).distinct()
+    examples = skew_join(profiles, unsound, ["module"], "left_anti")
+    wanted = ["mtype", "table_name", "missing_column"]
+    labelled = examples.where(f"NOT {unexpected}").withColumnRenamed("column_name", "missing_column")
+
+    candidates = profiles.where(unexpected)
+    rivals = _rivals(examples, examples.where(unexpected))
+    best_rivals = (
+        _fit(candidates.join(missing, _TABLE, "left_semi"), rivals, [], "rival")
+        .groupBy(*_TABLE, "column_name")
+        .agg(F.expr("max(fit) AS rival_fit"))
     )
     matches = (
-        scored.where("evidence > 0")
+        _fit(candidates.join(missing, _TABLE), _learn(labelled, *wanted), wanted, "missing_column")
+        .join(best_rivals, [*_TABLE, "column_name"])
+        .where("fit > rival_fit")
         .groupBy(*_TABLE, "column_name")
-        .agg(F.expr("max(struct(evidence, missing_column, examples)) AS claim"))
+        .agg(F.expr("max(struct(fit - rival_fit AS evidence, missing_column, examples)) AS claim"))
         .select(*_TABLE, "column_name", "claim.*")
         .groupBy(*_TABLE, "missing_column", "examples")
         .agg(F.expr("max(struct(evidence, column_name)) AS best"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modulelake.functions.casts import read_as
-from modulelake.functions.text import lookup, text_array
+from modulelake.functions.text import LAYOUT_NAME, lookup, text_array
 from modulelake.layouts import Field, Layout
 from modulelake.operators.skew import ranked, skew_join, union_all
 from modulelake.scratch import materialize
@@ -58,8 +58,11 @@ class KeySlots:
             | {(0, "int")}
         )
         self.key = [f"key_{position}_{kind}" for position, kind in self.slots]
-        self.cast_slots = [slot for slot in self.slots if slot[1] != "string"]
-        self.unreadable = [f"unreadable_{position}_{kind}" for position, kind in self.cast_slots]
+        self.unreadable = [f"unreadable_{n}_{kind}" for n, kind in self.slots if kind != "string"]
+
+    @staticmethod
+    def unreadable_flag(layout: Layout, field: Field) -> str:
+        return f"unreadable_{checked_fields(layout).index(field)}_{field.type}"
 
     @staticmethod
     def column(layout: Layout, slot: tuple[int, str]) -> str | None:
@@ -69,7 +72,7 @@ class KeySlots:
         return fields[0].name if fields and fields[0].type == kind else None
 
     def project(self, table: RowTable, *carried: str) -> DataFrame:
-        """The rows as key slots, ``unreadable`` flags, and ``whole`` for a key without nulls."""
+        """The rows as key slots and ``unreadable`` flags. Each cell is cast once."""
         raw, typed, key, unreadable = [], [], [], []
         for position, kind in self.slots:
             slot = f"{position}_{kind}"
@@ -96,7 +99,7 @@ class KeySlots:
     def by_layout(self, expressions: dict[Layout, str]) -> str:
         """Choose an expression by a projected row's layout."""
         branches = {layout.name: expression for layout, expression in expressions.items()}
-        return lookup("concat(mtype, '.', table_name)", branches)
+        return lookup(LAYOUT_NAME, branches)
 
     @property
     def repeated(self) -> str:
@@ -112,9 +115,10 @@ class KeySlots:
             {each: text_array(f"{each.table}.{name}" for name in each.key) for each in self.layouts}
         )
 
-    def text(self, prefix: str = "") -> str:
+    @property
+    def text(self) -> str:
         """The key's values, joined with spaces."""
-        return f"concat_ws(' ', {', '.join(f'STRING({prefix}{name})' for name in self.key)})"
+        return f"concat_ws(' ', {', '.join(f'STRING({name})' for name in self.key)})"
 
 
 def _keyed(staging: Staging) -> Staging:
@@ -155,7 +159,7 @@ def duplicate_keys(staging: Staging, modules: DataFrame) -> DataFrame:
         .where(slots.repeated)
     )
     return ranked(repeated, [source, "table_name"], slots.key, "key_rank").selectExpr(
-        source, "table_name", "key_rank", f"{slots.text()} AS key_text", "copies", "variants"
+        source, "table_name", "key_rank", f"{slots.text} AS key_text", "copies", "variants"
     )
 
 
@@ -171,17 +175,22 @@ def key_conflicts(staging: Staging, modules: DataFrame, scope: Sequence[str] = (
     owner = [*scope, "mtype", "abr"]
     suspect = "count(*) > 1 OR bool_or(array_contains(findings.kind, 'duplicate_key'))"
     contested = modules.groupBy(*owner).agg(F.expr(f"{suspect} AS suspect")).where("suspect")
+    carried = [*scope, "abr", "module", "columns"]
     suspects = skew_join(modules, contested, owner, "left_semi").select(
-        *dict.fromkeys([source, *owner, "module", "columns"])
+        *dict.fromkeys([source, "mtype", *carried])
     )
-    keys = union_all(slots.project(table, source) for table in staging.row_tables)
+
+    def suspect_keys(table: RowTable) -> DataFrame:
+        rows = skew_join(table.stacked, suspects.where(f"mtype = '{table.mtype}'"), [source])
+        return slots.project(RowTable(rows, table.layouts), *carried)
+
     return (
-        skew_join(keys, suspects, [source, "mtype"])
+        union_all(map(suspect_keys, staging.row_tables))
         .where(f"size(array_except({slots.key_columns}, columns)) = 0")
         .groupBy(*owner, "table_name", *slots.key)
         .agg(F.expr("count(*) AS copies"), F.expr("count(DISTINCT module) AS modules"))
         .where(slots.repeated)
         .selectExpr(
-            *scope, "mtype", "table_name", "abr", f"{slots.text()} AS key_text", "copies", "modules"
+            *scope, "mtype", "table_name", "abr", f"{slots.text} AS key_text", "copies", "modules"
         )
     )

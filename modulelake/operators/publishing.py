@@ -3,17 +3,15 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from modulelake.functions.text import lookup
 from modulelake.layouts import Layout
 from modulelake.operators.consolidation import TAGS, consolidate
 from modulelake.operators.keys import key_conflicts, repeated_keys
-from modulelake.operators.skew import skew_join
+from modulelake.operators.skew import skew_join, union_all
 from modulelake.staging import Staging
 from modulelake.store import Store, Transaction
 
@@ -36,56 +34,51 @@ def in_key_order(rows: DataFrame, layout: Layout, *scope: str) -> DataFrame:
     return rows.sortWithinPartitions(*scope, "abr", *layout.key)
 
 
+def _audit(change: Transaction, name: str, conflicts: DataFrame) -> dict[tuple[str, str], int]:
+    """Count the repeated keys of each layout, and record them under ``name`` if there are any."""
+    per_layout = conflicts.groupBy("mtype", "table_name").count().collect()
+    if per_layout:
+        change.replace(name, conflicts)
+    else:
+        change.drop(name)
+    return {(mtype, table): count for mtype, table, count in per_layout}
+
+
+def _settle(change: Transaction, layout: Layout, outcome: Publication) -> None:
+    change.mark(f"{layout.name}.status", outcome.status)
+    if outcome.status != "published":
+        change.withhold(layout.name)
+        log.warning("%s is %s; %d keys repeat", layout.name, outcome.status, outcome.repeated_keys)
+
+
 def publish_tables(
     change: Transaction,
-    tables: Mapping[Layout, DataFrame],
-    conflicts: DataFrame | None,
+    staging: Staging,
+    accepted: DataFrame,
+    label: str,
     in_turn: bool = False,
 ) -> dict[Layout, Publication]:
-    """Replace each table that has no row in ``conflicts``; the others keep their earlier content.
+    """Consolidate each staged layout from the ``accepted`` modules, and publish it if its key holds.
 
-    With ``in_turn``, the first refusal also skips the tables after it. Each outcome is saved as
-    the store's mark ``<table>.status``.
+    The tables are written while their keys are checked. One with a repeated key keeps its earlier
+    content, and with ``in_turn`` so do all after it. Each outcome is saved as the store's mark
+    ``<table>.status``, and the offending keys as the table ``<label>.key_conflicts``.
     """
+    for layout in staging.layouts:
+        change.replace(layout.name, in_key_order(consolidate(staging, accepted, layout), layout))
     repeats = {}
-    if conflicts is not None:
-        per_layout = conflicts.groupBy("mtype", "table_name").count().collect()
-        repeats = {(mtype, table): count for mtype, table, count in per_layout}
+    if any(layout.key for layout in staging.layouts):
+        repeats = _audit(change, f"{label}.key_conflicts", key_conflicts(staging, accepted))
     outcomes, stopped = {}, False
-    for layout, rows in tables.items():
+    for layout in staging.layouts:
         repeated = repeats.get((layout.mtype, layout.table), 0)
         status = "skipped" if stopped else "refused" if repeated else "published"
-        if status == "published":
-            change.replace(layout.name, in_key_order(rows, layout))
-        elif status == "refused":
-            log.warning("%s is not published: %d keys repeat", layout.name, repeated)
-            stopped = in_turn
-        change.mark(f"{layout.name}.status", status)
+        stopped = in_turn and status != "published"
         outcomes[layout] = Publication(status, repeated)
+        _settle(change, layout, outcomes[layout])
     return outcomes
 
 
-def publish_table(
-    store: Store, staging: Staging, modules: DataFrame, layout: Layout, reason: str
-) -> DataFrame:
-    """Consolidate and publish one table from the inspected modules whose ``reason`` is null.
-
-    The other modules are recorded in ``<table>.left_out``, and the keys that refuse publication in
-    ``<table>.key_conflicts``. The consolidated rows are returned even if they were refused.
-    """
-    staging = staging.only([layout])
-    accepted = modules.where(f"{reason} IS NULL")
-    with store.transaction() as change:
-        if layout.key:
-            change.replace(f"{layout.name}.key_conflicts", key_conflicts(staging, accepted))
-        left_out = modules.selectExpr("module", f"{reason} AS reason").where("reason IS NOT NULL")
-        change.replace(f"{layout.name}.left_out", left_out)
-        rows = consolidate(staging, accepted, layout)
-        conflicts = change.written(f"{layout.name}.key_conflicts") if layout.key else None
-        outcome = publish_tables(change, {layout: rows}, conflicts)[layout]
-    return store.read(layout.name) if outcome.status == "published" else rows
-
-
 def merge_modules(
     store: Store, layout: Layout, current: DataFrame, rows: DataFrame, delivered: DataFrame
 ) -> DataFrame:
@@ -95,24 +88,23 @@ def merge_modules(
     repeated keys. If one repeats, the stored table stays as it was. ``current`` is the table so
     far; if that was never published, the merged table is checked and published in full.
     """
-    name, key = layout.name, ["abr", *layout.key]
+    name = layout.name
     kept = skew_join(current, delivered, ["module"], "left_anti")
-    merged = exposed = kept.unionByName(rows)
-    if name in store:
-        touched = rows.select("abr").distinct()
-        exposed = skew_join(kept, touched, ["abr"], "left_semi").unionByName(rows)
-    conflicts = repeated_keys(exposed, key).selectExpr(
-        f"'{layout.mtype}' AS mtype", f"'{layout.table}' AS table_name", "*"
-    )
+    if name not in store:
+        kept, rows = kept.where("false"), kept.unionByName(rows)
     with store.transaction() as change:
-        change.replace(f"{name}.key_conflicts", conflicts)
-        sound = change.written(f"{name}.key_conflicts").isEmpty()
-        change.mark(f"{name}.status", "published" if sound else "refused")
-        if sound:
-            change.merge(name, in_key_order(rows if name in store else merged, layout), delivered)
-        else:
-            log.warning("the merge into %s is refused: keys repeat", name)
-    return store.read(name) if sound else merged
+        change.merge(name, in_key_order(rows, layout), delivered)
+        rows = change.written(name)
+        rivals = skew_join(kept, rows.select("abr").distinct(), ["abr"], "left_semi")
+        repeats = {}
+        if layout.key:
+            conflicts = repeated_keys(rivals.unionByName(rows), ["abr", *layout.key]).selectExpr(
+                f"'{layout.mtype}' AS mtype", f"'{layout.table}' AS table_name", "*"
+            )
+            repeats = _audit(change, f"{name}.key_conflicts", conflicts)
+        status = "refused" if repeats else "published"
+        _settle(change, layout, Publication(status, sum(repeats.values())))
+    return kept.unionByName(rows) if repeats else store.read(name)
 
 
 def publish_versions(store: Store, staging: Staging, accepted: DataFrame, prefix: str) -> None:
@@ -124,17 +116,15 @@ def publish_versions(store: Store, staging: Staging, accepted: DataFrame, prefix
     turn = lookup("table_name", {layout.table: n for n, layout in enumerate(staging.layouts)})
     with store.transaction() as change:
         change.replace(f"{prefix}.key_conflicts", key_conflicts(staging, accepted, ["version"]))
-        first_refused = F.expr(f"min({turn}) AS refused_turn")
-        change.replace(
-            f"{prefix}.refusals",
-            change.written(f"{prefix}.key_conflicts").groupBy("version").agg(first_refused),
-        )
-        refusals = change.written(f"{prefix}.refusals")
+        conflicts = change.written(f"{prefix}.key_conflicts")
+        refused_turns = [row[0] for row in conflicts.selectExpr(turn).distinct().collect()]
         for position, layout in enumerate(staging.layouts):
             name = f"{prefix}.{layout.name}"
-            stopped = refusals.where(f"refused_turn <= {position}")
-            going = skew_join(accepted, stopped, ["version"], "left_anti")
-            rows = consolidate(staging, going, layout, ["version", *TAGS])
-            if name in store:
-                rows = rows.unionByName(skew_join(store.read(name), stopped, ["version"], "left_semi"))
+            going, held = accepted, []
+            if any(refused <= position for refused in refused_turns):
+                stopped = conflicts.where(f"{turn} <= {position}").select("version").distinct()
+                going = skew_join(accepted, stopped, ["version"], "left_anti")
+                if name in store:
+                    held = [skew_join(store.read(name), stopped, ["version"], "left_semi")]
+            rows = union_all([consolidate(staging, going, layout, ["version", *TAGS]), *held])
             change.replace(name, in_key_order(rows, layout, "version"))

@@ -29,6 +29,11 @@ def _parse(text: str, fields: Sequence[str]) -> str:
     return f"from_json({text}, '{', '.join(f'{name} VARIANT' for name in fields)}')"
 
 
+def _once(struct: str) -> str:
+    """Turn a costly struct into columns. As a generator, it is not copied into later filters."""
+    return f"inline(array({struct}))"
+
+
 def _parse_document(text: str) -> str:
     return f"from_json({json.keep_spelling(text, HOST_FIELDS + TEXT_FIELDS)}, '{DOCUMENT_SCHEMA}')"
 
@@ -40,13 +45,11 @@ def _tags(snapshots: DataFrame) -> list[str]:
 
 def _documents(snapshots: DataFrame) -> DataFrame:
     host = ", ".join(f"{json.as_text(f'host.{name}')} AS {name}" for name in HOST_FIELDS)
-    parsed_hosts = f"transform(document.hosts, raw -> {_parse('raw', HOST_FIELDS)})"
+    parsed_hosts = f"transform(coalesce(hosts, array()), raw -> {_parse('raw', HOST_FIELDS)})"
     tags = _tags(snapshots)
-    return snapshots.selectExpr(*tags, f"{_parse_document('doc')} AS document").selectExpr(
-        *tags,
-        f"coalesce(transform({parsed_hosts}, host -> struct({host})), array()) AS hosts",
-        "document.downloads",
-    )
+    parts = f"struct(transform({parsed_hosts}, host -> struct({host})) AS hosts, downloads)"
+    parsed = snapshots.selectExpr(*tags, f"{_once(_parse_document('doc'))} AS (_, hosts, downloads)")
+    return parsed.selectExpr(*tags, _once(parts))
 
 
 def hosts(snapshots: DataFrame) -> DataFrame:
@@ -68,13 +71,11 @@ def entries(snapshots: DataFrame) -> DataFrame:
         f"coalesce(to_json({_parse('entry', ['lds'])}.lds), get_json_object(entry, '$.lds'))"
     )
     tags = _tags(snapshots)
-    # Expanding the struct with inline keeps later filters from parsing the entry again.
-    fields = f"inline(array({_parse('entry', [*TEXT_FIELDS, *FLAG_FIELDS, 'url'])}))"
     return (
         _documents(snapshots)
         .selectExpr(*tags, "hosts", "posexplode(downloads) AS (index, entry)")
         .repartition(*tags, "index")
-        .selectExpr("*", fields)
+        .selectExpr("*", _once(_parse("entry", [*TEXT_FIELDS, *FLAG_FIELDS, "url"])))
         .selectExpr(
             *tags,
             *(f"{readers[name]} AS {name}" for name in ENTRY_FIELDS),
@@ -172,8 +173,8 @@ def inspect_fetches(fetches: DataFrame) -> DataFrame:
     """
     return (
         fetches.selectExpr(*tags, f"{json.strip_byte_order_mark('body')} AS doc")
-        .selectExpr("*", f"inline(array({_parse_document('doc')}))")
-        .selectExpr(*tags, "doc", f"inline(array({facts}))")
+        .selectExpr("*", _once(_parse_document("doc")))
+        .selectExpr(*tags, "doc", _once(facts))
         .selectExpr(
             *tags,
             "doc",

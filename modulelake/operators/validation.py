@@ -6,127 +6,113 @@ only key and number columns, shuffles each distinct key once, and joins no rows
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modulelake.functions.casts import read_as
-from modulelake.functions.text import lookup, text_array
+from modulelake.functions.text import text_array
 from modulelake.layouts import Layout
-from modulelake.operators.catalog import catalog_facts
+from modulelake.operators.catalog import holdings
 from modulelake.operators.keys import KeySlots
 from modulelake.operators.skew import skew_join, union_all
-from modulelake.staging import Staging
+from modulelake.staging import RowTable, Staging
 
-# The kinds of fault. Of several in one table, a verdict names the first in this order.
-KINDS = ("missing_table", "missing_column", "read_error", "bad_cast", "duplicate_key")
+# How many consecutive values of a key's last number are counted in one row.
+LANES = 16
 
 # The format of a verdict's reasons: a heading and a message for each faulty table.
-_SECTIONS = r"""transform(faults, it -> concat(
+_SECTION = r"""concat(
     '\n----- ', it.table_name, ' ------\n',
-    IF(it.kind = 'duplicate_key', concat('Not unique ', it.table_name), it.kind), ': ', it.detail))"""
+    IF(it.kind = 'duplicate_key', 'Not unique ' || it.table_name, it.kind), ': ', it.detail)"""
+
+
+@dataclass(frozen=True)
+class _Check:
+    """A possible finding, as expressions over one module's holdings and row ``measures``."""
+
+    kind: str
+    condition: str
+    detail: str
+    occurrences: str = "1L"
+    measures: tuple[str, ...] = ()
+
+
+def _checks(layout: Layout, slots: KeySlots, may_be_unread: bool) -> Iterator[_Check]:
+    """All checks of one table. Of several that fail, a verdict names the first."""
+
+    def has(column: str) -> str:
+        return f"array_contains(columns, '{layout.table}.{column}')"
+
+    table = f"'{layout.table}'"
+    own_rows = f"mtype = '{layout.mtype}' AND table_name = {table}"
+    if layout.required:
+        yield _Check("missing_table", f"NOT array_contains(tables, {table})", table)
+    for field in layout.fields:
+        if field.required:
+            lacking = f"array_contains(tables, {table}) AND NOT {has(field.name)}"
+            yield _Check("missing_column", lacking, f"'{field.name}'")
+    if may_be_unread:
+        yield _Check("read_error", f"array_contains(unread, {table})", table)
+    for field in layout.fields:
+        if not field.is_text:
+            cells = f"`{layout.name} unreadable {field.name}`"
+            measure = f"sum(IF({own_rows}, {slots.unreadable_flag(layout, field)}, 0)) AS {cells}"
+            failing = f"{cells} > 0 AND {has(field.name)}"
+            yield _Check("bad_cast", failing, f"'{field.name}'", cells, (measure,))
+    if layout.key:
+        keys, smallest = f"`{layout.name} repeats`", f"`{layout.name} smallest`"
+        measures = (
+            f"count(IF(repeated AND {own_rows}, 1, NULL)) AS {keys}",
+            f"min(IF(repeated AND {own_rows}, key, NULL)).text AS {smallest}",
+        )
+        failing = " AND ".join([f"{keys} > 0", *map(has, layout.key)])
+        yield _Check("duplicate_key", failing, smallest, keys, measures)
+
 
+def _count_keys(table: RowTable, source: str, slots: KeySlots) -> DataFrame:
+    """The ``copies`` and unreadable cells of each key; keys that are fine may be left out.
 
-def _finding(table: str, kind: str, detail: str, occurrences: str = "1L") -> str:
+    Where a key ends in a number, as a verse's does, neighbouring keys share a row with a counter
+    for each. The result is the same, and the shuffle moves about a tenth of the rows.
+    """
+    rows = slots.project(table, source)
+    group = [source, "mtype", "table_name", *slots.key]
+    unreadable = [F.expr(f"count(IF({name}, 1, NULL)) AS {name}") for name in slots.unreadable]
+    key = table.layouts[0].key_fields
+    if len(table.layouts) > 1 or not key or key[-1].type != "int":
+        return rows.groupBy(*group).agg(F.expr("count(*) AS copies"), *unreadable)
+    last = f"key_{len(key) - 1}_int"
+    group.remove(last)
+    counters = ", ".join(f"count(IF(lane = {lane}, 1, NULL))" for lane in range(LANES))
     return (
-        f"struct({table} AS table_name, '{kind}' AS kind, "
-        f"{detail} AS detail, {occurrences} AS occurrences)"
+        rows.selectExpr("*", f"{last} & {LANES - 1} AS lane", f"{last} & {-LANES} AS base")
+        .groupBy(*group, "base")
+        .agg(F.expr(f"array({counters}) AS counters"), *unreadable)
+        .where(f"array_max(counters) > 1 OR {' + '.join(slots.unreadable)} > 0")
+        .selectExpr("*", "posexplode_outer(counters) AS (lane, copies)")
+        .selectExpr(
+            *group,
+            f"base + lane AS {last}",
+            "copies",
+            *(f"IF(lane = 0, {name}, 0) AS {name}" for name in slots.unreadable),
+        )
     )
 
 
-def _suspicion(finding: str, needs: str) -> str:
-    """A finding that holds if the module is of the row's type and has the columns in ``needs``."""
-    return f"struct(mtype, {needs} AS needs, {finding} AS finding)"
-
-
-def _row_suspicions(staging: Staging) -> DataFrame:
-    """At most one suspicion per module, table and check."""
-    slots = KeySlots(staging.layouts)
-    table = [staging.source, "mtype", "table_name"]
-    per_key = union_all(
-        slots.project(row_table, staging.source)
-        .groupBy(*table, *slots.key)
-        .agg(
-            F.expr("count(*) AS copies"),
-            *(F.expr(f"count_if({name}) AS {name}") for name in slots.unreadable),
-        )
-        for row_table in staging.row_tables
+def _faulty_keys(staging: Staging, slots: KeySlots) -> DataFrame:
+    """The keys that are ``repeated`` or have rows with unreadable cells."""
+    counted = union_all(_count_keys(table, staging.source, slots) for table in staging.row_tables)
+    return counted.where(f"copies > 1 OR {' + '.join(slots.unreadable)} > 0").selectExpr(
+        staging.source,
+        "mtype",
+        "table_name",
+        *slots.unreadable,
+        f"{slots.repeated} AS repeated",
+        f"struct({', '.join(slots.key)}, {slots.text} AS text) AS key",
     )
-    per_table = (
-        per_key.selectExpr("*", f"{slots.repeated} AS repeated")
-        .where(f"repeated OR {' + '.join(slots.unreadable)} > 0")
-        .groupBy(*table)
-        .agg(
-            F.expr("count_if(repeated) AS repeated_keys"),
-            F.expr(f"min(struct({', '.join(slots.key)})) FILTER (WHERE repeated) AS smallest"),
-            *(F.expr(f"sum({name}) AS {name}") for name in slots.unreadable),
-        )
-    )
-    duplicate = _finding("table_name", "duplicate_key", slots.text("smallest."), "repeated_keys")
-    suspicions = [_suspicion(duplicate, slots.key_columns)]
-    for slot, cells in zip(slots.cast_slots, slots.unreadable):
-        column = slots.by_layout(
-            {each: f"'{name}'" for each in staging.layouts if (name := slots.column(each, slot))}
-        )
-        bad_cast = _finding("table_name", "bad_cast", column, cells)
-        suspicions.append(_suspicion(bad_cast, f"array(concat(table_name, '.', {column}))"))
-    return per_table.selectExpr(
-        staging.source, f"explode(array({', '.join(suspicions)})) AS suspicion"
-    ).where("suspicion.finding.occurrences > 0")
-
-
-def _read_suspicions(staging: Staging) -> list[DataFrame]:
-    if staging.read_errors is None:
-        return []
-    suspicion = _suspicion(_finding("table_name", "read_error", "table_name"), text_array([]))
-    return [staging.read_errors.selectExpr(staging.source, f"{suspicion} AS suspicion")]
-
-
-def _by_type(layouts: Sequence[Layout], names: Callable[[Layout], Iterable[str]]) -> str:
-    """The array of all ``names`` that the layouts of a module's type give."""
-    per_type: dict[str, list[str]] = {}
-    for layout in layouts:
-        per_type.setdefault(layout.mtype, []).extend(names(layout))
-    arrays = {mtype: text_array(listed) for mtype, listed in per_type.items()}
-    return lookup("mtype", arrays, text_array([]))
-
-
-def _all_findings(layouts: Sequence[Layout]) -> str:
-    required_tables = _by_type(layouts, lambda each: [each.table] if each.required else [])
-    required_columns = _by_type(
-        layouts,
-        lambda each: [f"{each.table}.{field.name}" for field in each.fields if field.required],
-    )
-    table, column = "substring_index(name, '.', 1)", "substring_index(name, '.', -1)"
-    return f"""concat(
-        transform(
-            array_except({required_tables}, tables),
-            name -> {_finding("name", "missing_table", "name")}),
-        transform(
-            filter(
-                array_except({required_columns}, columns), name -> array_contains(tables, {table})),
-            name -> {_finding(table, "missing_column", column)}),
-        filter(
-            suspicions, it -> it.mtype = mtype AND size(array_except(it.needs, columns)) = 0
-        ).finding)"""
-
-
-def _first_faults(layouts: Sequence[Layout], all_keys: bool) -> str:
-    """The first finding that counts against the module in each table, in layout order."""
-    tables = _by_type(layouts, lambda each: [each.table])
-    columns = _by_type(layouts, lambda each: [f"{each.table}.{name}" for name in each.columns])
-    lenient = _by_type(layouts, lambda each: [] if all_keys or each.strict_key else [each.table])
-    first = f"""array_min(transform(
-        filter(
-            findings,
-            it -> it.table_name = name
-                AND NOT (it.kind = 'duplicate_key' AND array_contains({lenient}, name))),
-        it -> struct(
-            array_position({text_array(KINDS)}, it.kind),
-            array_position({columns}, concat(name, '.', it.detail)),
-            it AS finding))).finding"""
-    return f"array_compact(transform(array_intersect({tables}, findings.table_name), name -> {first}))"
 
 
 def inspect_modules(staging: Staging, modules: DataFrame, all_keys: bool = False) -> DataFrame:
@@ -136,34 +122,41 @@ def inspect_modules(staging: Staging, modules: DataFrame, all_keys: bool = False
     verdict: ``faulty_tables``, ``valid`` and ``validation_error``. A repeated key in a table
     without a strict key is a finding, but counts against the module only with ``all_keys``.
     """
-    source = staging.source
-    attributes = ", ".join(name for name in modules.columns if name != source)
-    facts = union_all(
-        [
-            modules.selectExpr(source, f"struct({attributes}) AS listing"),
-            catalog_facts(staging),
-            _row_suspicions(staging),
-            *_read_suspicions(staging),
-        ]
-    )
-    gathered = facts.groupBy(source).agg(
-        F.expr("first(listing, true) AS listing"),
-        F.expr("collect_set(held_table) AS tables"),
-        F.expr("collect_set(held_column) AS columns"),
-        F.expr("collect_list(suspicion) AS suspicions"),
-    )
-    described = [*modules.columns, "tables", "columns"]
+    source, slots = staging.source, KeySlots(staging.layouts)
+    measures, outcomes = ["count(*) AS faulty_keys"], []
+    for layout in staging.layouts:
+        for check in _checks(layout, slots, "read_error" in staging.catalog.columns):
+            measures.extend(check.measures)
+            outcomes.append(
+                f"IF(mtype = '{layout.mtype}' AND {check.condition}, "
+                f"struct('{layout.table}' AS table_name, '{check.kind}' AS kind, "
+                f"{check.detail} AS detail, {check.occurrences} AS occurrences), NULL)"
+            )
+    lenient = text_array(each.name for each in staging.layouts if not (all_keys or each.strict_key))
+    faults = f"""filter(findings, (it, i) ->
+        NOT get(findings, i - 1).table_name <=> it.table_name
+        AND NOT (it.kind = 'duplicate_key'
+            AND array_contains({lenient}, concat(mtype, '.', it.table_name))))"""
+    reasons = f"array_join(transform(faults, it -> {_SECTION}), '')"
+
+    measured = _faulty_keys(staging, slots).groupBy(source).agg(*map(F.expr, measures))
+    # Both aggregates are already partitioned by module, so they are joined where they are.
     return (
-        gathered.where("listing IS NOT NULL")
-        .select(source, "listing.*", "tables", "columns", "suspicions")
-        .selectExpr(*described, f"{_all_findings(staging.layouts)} AS findings")
-        .selectExpr("*", f"{_first_faults(staging.layouts, all_keys)} AS faults")
+        modules.join(holdings(staging).hint("merge"), source, "left")
+        .join(measured.hint("merge"), source, "left")
+        .withColumns({name: F.expr(f"coalesce({name}, array())") for name in ("tables", "columns")})
+        .selectExpr(
+            *modules.columns,
+            "tables",
+            "columns",
+            f"array_compact(array({', '.join(outcomes)})) AS findings",
+        )
+        .selectExpr("*", f"{faults} AS faults")
         .selectExpr(
-            *described,
-            "findings",
+            "* EXCEPT (faults)",
             "faults.table_name AS faulty_tables",
             "size(faults) = 0 AS valid",
-            f"IF(size(faults) > 0, array_join({_SECTIONS}, ''), NULL) AS validation_error",
+            f"IF(size(faults) > 0, {reasons}, NULL) AS validation_error",
         )
     )
 

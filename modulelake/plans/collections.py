@@ -11,16 +11,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from modulelake.functions.text import LAYOUT_NAME, lookup
 from modulelake.layouts import ALL_LAYOUTS, BIBLE_LAYOUTS, DICTIONARY_LAYOUTS, Layout
 from modulelake.operators import catalog, ledgers
-from modulelake.operators.consolidation import consolidate, exclusion_reason
-from modulelake.operators.publishing import publish_table
+from modulelake.operators.consolidation import consolidate, exclusion_reason, table_sizes
+from modulelake.operators.publishing import publish_tables
 from modulelake.operators.validation import inspect_modules
 from modulelake.scratch import materialize
 from modulelake.sources import sqlite
 from modulelake.sources.tables import read_staging, read_table
 from modulelake.staging import Staging
-from modulelake.store import Store
+from modulelake.store import Store, Transaction
 
 
 @dataclass(frozen=True)
@@ -34,18 +35,40 @@ class Collection:
     def valid(self) -> DataFrame:
         return self.modules.where("valid")
 
-    def _reason(self, layout: Layout) -> str:
-        reason = exclusion_reason(layout)
-        return f"coalesce(attach_error, {reason})" if "attach_error" in self.modules.columns else reason
+    def _left_out(self, reason: str) -> DataFrame:
+        if "attach_error" in self.modules.columns:
+            reason = f"coalesce(attach_error, {reason})"
+        return self.modules.selectExpr("module", f"{reason} AS reason").where("reason IS NOT NULL")
+
+    def _accepted(self, layout: Layout) -> DataFrame:
+        return self.valid.where(f"NOT array_contains(findings.table_name, '{layout.table}')")
 
     def table(self, layout: Layout) -> DataFrame:
-        """One consolidated table, without publishing it."""
-        accepted = self.modules.where(f"{self._reason(layout)} IS NULL")
-        return consolidate(self.staging, accepted, layout)
+        """One table of the valid modules that repeat no key in it, without publishing it."""
+        return consolidate(self.staging, self._accepted(layout), layout)
 
     def publish(self, layout: Layout, store: Store) -> DataFrame:
-        """Publish one consolidated table, unless its key repeats, and return its rows."""
-        return publish_table(store, self.staging, self.modules, layout, self._reason(layout))
+        """Publish what ``table`` gives, and return those rows even if their key refuses that.
+
+        The other modules are recorded with their reasons in ``<table>.left_out``.
+        """
+        with store.transaction() as change:
+            change.replace(f"{layout.name}.left_out", self._left_out(exclusion_reason(layout)))
+            publish_tables(change, self.staging.only([layout]), self._accepted(layout), layout.name)
+        return change.written(layout.name)
+
+    def publish_all(self, change: Transaction, label: str, in_turn: bool = False) -> DataFrame:
+        """Publish every table of all valid modules, and report each one's size and outcome."""
+        change.replace(f"{label}.left_out", self._left_out("validation_error"))
+        change.replace(f"{label}.sizes", table_sizes(self.staging, self.valid))
+        outcomes = publish_tables(change, self.staging, self.valid, label, in_turn)
+        repeats = {layout.name: f"{each.repeated_keys}L" for layout, each in outcomes.items()}
+        statuses = {layout.name: f"'{each.status}'" for layout, each in outcomes.items()}
+        return change.written(f"{label}.sizes").selectExpr(
+            "*",
+            f"{lookup(LAYOUT_NAME, repeats)} AS repeated_keys",
+            f"{lookup(LAYOUT_NAME, statuses)} AS status",
+        )
 
 
 def attached(spark: SparkSession, data_dir: str, layouts: Sequence[Layout]) -> DataFrame:

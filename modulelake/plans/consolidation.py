@@ -11,16 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from modulelake import layouts
 from modulelake.functions.casts import read_flag, read_int
-from modulelake.functions.text import lookup
 from modulelake.layouts import Layout
-from modulelake.operators import catalog, keys, profiling
-from modulelake.operators.consolidation import cast_to_layout, consolidate, listed_rows, table_sizes
-from modulelake.operators.publishing import Publication, merge_modules, publish_tables
+from modulelake.operators import catalog, profiling
+from modulelake.operators.consolidation import listed_rows
+from modulelake.operators.publishing import merge_modules
 from modulelake.operators.skew import skew_join
 from modulelake.plans import collections
 from modulelake.plans.collections import Collection, dictionaries, translations
 from modulelake.sources.tables import read_staging, read_table
-from modulelake.store import Store, Transaction
+from modulelake.store import Store
 
 
 def bible_info(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -153,24 +152,6 @@ def merge_redelivered_verses(
     return skew_join(merged, origins, ["module"], "left").fillna("kept", ["origin"])
 
 
-def _audit(change: Transaction, modules: Collection, label: str) -> None:
-    """Record the modules set aside, and the keys that repeat among the others."""
-    change.replace(f"{label}.key_conflicts", keys.key_conflicts(modules.staging, modules.valid))
-    faulty = modules.modules.where("NOT valid")
-    change.replace(f"{label}.left_out", faulty.selectExpr("module", "validation_error AS reason"))
-
-
-def _report(modules: Collection, outcomes: dict[Layout, Publication]) -> DataFrame:
-    """Each table's size, beside what became of it."""
-    described = {
-        layout.name: f"struct({outcome.repeated_keys}L AS repeated_keys, '{outcome.status}' AS status)"
-        for layout, outcome in outcomes.items()
-    }
-    outcome = lookup("concat(mtype, '.', table_name)", described)
-    sizes = table_sizes(modules.staging, modules.valid)
-    return sizes.selectExpr("*", f"{outcome} AS outcome").select(*sizes.columns, "outcome.*")
-
-
 def accumulate_bible_modules(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
@@ -178,31 +159,18 @@ def accumulate_bible_modules(
     checked = translations(spark, data_dir)
     modules = Collection(checked.staging.only(layouts.IMPORTED_LAYOUTS), checked.modules)
     with Store(spark, store_dir).transaction() as change:
-        _audit(change, modules, "bible")
-        tables = {
-            layout: consolidate(modules.staging, modules.valid, layout)
-            for layout in layouts.IMPORTED_LAYOUTS
-        }
-        conflicts = change.written("bible.key_conflicts")
-        outcomes = publish_tables(change, tables, conflicts, in_turn=True)
-    return _report(modules, outcomes).drop("mtype")
+        report = modules.publish_all(change, "bible", in_turn=True)
+    return report.drop("mtype")
 
 
-def publish_all(store: Store, modules: Collection) -> DataFrame:
-    """Publish every table of a collection, each on its own merits, and report on them.
-
-    Each table's raw text is also exposed as the SQL view ``<mtype>_<table>_text``.
-    """
+def _publish_everything(store: Store, modules: Collection) -> DataFrame:
     with store.transaction() as change:
-        _audit(change, modules, "all")
         change.replace("all.column_widths", profiling.column_widths(modules.staging, modules.valid))
-        tables = {}
         for layout in modules.staging.layouts:
             text = listed_rows(modules.staging, modules.valid, layout)
             text.createOrReplaceTempView(f"{layout.mtype}_{layout.table}_text")
-            tables[layout] = cast_to_layout(text, layout)
-        outcomes = publish_tables(change, tables, change.written("all.key_conflicts"))
-    return _report(modules, outcomes).selectExpr(
+        report = modules.publish_all(change, "all")
+    return report.selectExpr(
         "mtype", "table_name", "modules", "row_count", "status = 'published' AS published"
     )
 
@@ -210,8 +178,12 @@ def publish_all(store: Store, modules: Collection) -> DataFrame:
 def consolidate_all_tables(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild all fifteen tables from the catalog, without denylisted and faulty modules."""
-    return publish_all(Store(spark, store_dir), collections.catalogued(spark, data_dir))
+    """Rebuild all fifteen tables from the catalog, without denylisted and faulty modules.
+
+    Each is published or refused on its own. Its raw text becomes the SQL view
+    ``<mtype>_<table>_text``, and the widths of its columns go to ``all.column_widths``.
+    """
+    return _publish_everything(Store(spark, store_dir), collections.catalogued(spark, data_dir))
 
 
 def _unchecked_rows(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:

@@ -67,7 +67,7 @@ def attach_folders(store: Store) -> None:
 def validate_editions(store: Store) -> None:
     """Check every attached translation again, and record the verdicts in the ledger."""
     ledger = store.read(VERSION_LEDGER)
-    editions = ledger.where("attached AND mtype = 'bible'").select("edition", "mtype")
+    editions = ledger.where("attached AND mtype = 'bible'").select("edition", "mtype").distinct()
     staging = catalog.scanned_staging(store.read(STAGED), BIBLE_LAYOUTS, "edition")
     with store.transaction() as change:
         change.replace(EDITIONS, inspect_modules(staging, editions))

@@ -45,15 +45,14 @@ class Staging:
     """Raw rows with the catalog that says which of them exist.
 
     ``catalog`` lists (source, table_name, column_name). Rows of a table that it does not list are
-    leftovers, and a column that it does not list reads as null. ``read_errors`` optionally lists
-    (source, mtype, table_name) for tables that could not be read. ``source`` names the column
-    that tells modules apart.
+    leftovers, and a column that it does not list reads as null. It may also have a ``read_error``,
+    set for tables whose rows could not be read. ``source`` names the column that tells modules
+    apart.
     """
 
     catalog: DataFrame
     row_tables: tuple[RowTable, ...]
     layouts: tuple[Layout, ...]
-    read_errors: DataFrame | None = None
     source: str = "module"
 
     def only(self, layouts: Sequence[Layout]) -> Staging:

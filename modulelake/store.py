@@ -24,6 +24,9 @@ from modulelake.scratch import scratch_path
 
 CONCURRENT_WRITES = 8
 
+# A commit lists the folders of each table's rows, and those of the groups that merges replaced.
+_SECTIONS = ("tables", "replaced")
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer committed to the store since it was opened."""
@@ -131,7 +134,7 @@ class Transaction:
         self._pool = pool
         self._state = copy.deepcopy(store._state)
         self._state["commit"] += 1
-        self._writes: dict[tuple[str, str], Future] = {}
+        self._writes: dict[tuple[str, str], tuple[Future, dict]] = {}
 
     @property
     def number(self) -> int:
@@ -142,8 +145,7 @@ class Transaction:
         self._write("tables", name, rows)
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        self._state["tables"].pop(name, None)
-        self._state["replaced"].pop(name, None)
+        self.drop(name)
         self.append(name, rows)
 
     def merge(self, name: str, rows: DataFrame, groups: DataFrame) -> None:
@@ -155,18 +157,30 @@ class Transaction:
             self._write("replaced", name, groups)
         self.append(name, rows)
 
+    def drop(self, name: str) -> None:
+        """Forget a table, if there is one. Its files stay."""
+        for section in _SECTIONS:
+            self._state[section].pop(name, None)
+
+    def withhold(self, name: str) -> None:
+        """Leave a table as it was before this transaction, whatever has been written for it."""
+        self.drop(name)
+        for section in _SECTIONS:
+            if name in self._store._state[section]:
+                self._state[section][name] = self._store._state[section][name]
+
     def mark(self, name: str, value: Any) -> None:
         self._state["marks"][name] = value
 
     def written(self, name: str) -> DataFrame:
         """Wait for this transaction's write to a table, and read back just those rows."""
-        self._writes["tables", name].result()
-        table = self._state["tables"][name]
-        return self._store._scan(table | {"folders": table["folders"][-1:]}).drop("_commit")
+        write, part = self._writes["tables", name]
+        write.result()
+        return self._store._scan(part).drop("_commit")
 
     def finish(self) -> dict:
         """Wait for all writes and return the state to commit."""
-        for write in self._writes.values():
+        for write, _ in self._writes.values():
             write.result()
         return self._state
 
@@ -182,4 +196,5 @@ class Transaction:
         folder = f"{section}/{name}/{self.number}-{uuid.uuid4().hex}"
         table["folders"].append(folder)
         write = inheritable_thread_target(self._store.spark)(rows.write.parquet)
-        self._writes[section, name] = self._pool.submit(write, f"{self._store.root}/{folder}")
+        future = self._pool.submit(write, f"{self._store.root}/{folder}")
+        self._writes[section, name] = future, table | {"folders": [folder]}
