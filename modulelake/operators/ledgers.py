@@ -80,6 +80,17 @@ def attach_outcomes(tried: DataFrame, opened: DataFrame, source: str = "module")
     )
 
 
+def changed_verdicts(ledger: DataFrame, inspected: DataFrame) -> DataFrame:
+    """The modules that fresh verdicts would admit, reject, or reject for other reasons."""
+    saved = ledger.selectExpr("module", "valid AS was_valid", "validation_error AS saved_error")
+    change = "CASE WHEN valid = was_valid THEN 'reworded' WHEN valid THEN 'admitted' ELSE 'rejected' END"
+    return (
+        inspected.join(saved, "module")
+        .where("valid <> was_valid OR NOT validation_error <=> saved_error")
+        .selectExpr("module", "mtype", f"{change} AS change", "saved_error", "validation_error")
+    )
+
+
 def validation_batch(ledger: DataFrame, size: int) -> DataFrame:
     """The first ``size`` attached translations by name. Only those reach the numbering task."""
     return (

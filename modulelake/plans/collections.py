@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from modulelake.functions.text import LAYOUT_NAME, lookup
+from modulelake.functions.text import LAYOUT_NAME, literals, lookup
 from modulelake.layouts import ALL_LAYOUTS, BIBLE_LAYOUTS, DICTIONARY_LAYOUTS, Layout
 from modulelake.operators import catalog, ledgers
 from modulelake.operators.consolidation import consolidate, exclusion_reason, table_sizes
@@ -102,7 +102,7 @@ def catalogued(spark: SparkSession, data_dir: str) -> Collection:
     return checked(staging, catalog.tag_by_name(allowed), all_keys=True)
 
 
-def from_files(files: DataFrame, layouts: Sequence[Layout]) -> Collection:
+def from_files(files: DataFrame, layouts: Sequence[Layout], all_keys: bool = False) -> Collection:
     """Open listed module files once, stage their rows and check them.
 
     The modules keep the files' other columns, and gain ``attached`` and ``attach_error``. Only an
@@ -115,18 +115,21 @@ def from_files(files: DataFrame, layouts: Sequence[Layout]) -> Collection:
         *described, f"{error} IS NULL AS attached", f"{error} AS attach_error"
     )
     staging = catalog.scanned_staging(scanned, layouts)
-    covered = " OR ".join(sorted({f"mtype = '{layout.mtype}'" for layout in layouts}))
-    inspected = inspect_modules(staging, modules).selectExpr(
+    covered = literals(sorted({layout.mtype for layout in layouts}))
+    inspected = inspect_modules(staging, modules, all_keys).selectExpr(
         "* EXCEPT (valid, validation_error)",
-        f"attached AND valid AND ({covered}) AS valid",
+        f"attached AND valid AND mtype IN ({covered}) AS valid",
         "IF(attached, validation_error, NULL) AS validation_error",
     )
     return Collection(staging, materialize(inspected, "verdicts"))
 
 
+def folder_files(spark: SparkSession, data_dir: str, *mtypes: str) -> DataFrame:
+    """The module folder's files of the given types, ready for ``from_files``."""
+    files = catalog.list_modules(read_table(spark, data_dir, "module_files"))
+    return files.where(f"mtype IN ({literals(mtypes)})").select("module", "abr", "mtype", "content")
+
+
 def folder_translations(spark: SparkSession, data_dir: str) -> Collection:
     """The translations among the files of the module folder."""
-    files = catalog.list_modules(read_table(spark, data_dir, "module_files"))
-    return from_files(
-        files.where("mtype = 'bible'").select("module", "abr", "mtype", "content"), BIBLE_LAYOUTS
-    )
+    return from_files(folder_files(spark, data_dir, "bible"), BIBLE_LAYOUTS)

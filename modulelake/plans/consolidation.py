@@ -126,8 +126,7 @@ def dictionary_from_files(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Go from a folder of SQLite files to one entry table, reading every column as text."""
-    files = catalog.list_modules(read_table(spark, data_dir, "module_files"))
-    files = files.where("mtype = 'dictionary'").select("module", "abr", "mtype", "content")
+    files = collections.folder_files(spark, data_dir, "dictionary")
     allowed = catalog.apply_denylist(files, read_table(spark, data_dir, "denylist"))
     folder = collections.from_files(allowed, layouts.DICTIONARY_LAYOUTS)
     return folder.publish(layouts.ENTRIES, Store(spark, store_dir))
@@ -186,6 +185,16 @@ def consolidate_all_tables(
     return _publish_everything(Store(spark, store_dir), collections.catalogued(spark, data_dir))
 
 
+def consolidate_folder_tables(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Rebuild all fifteen tables straight from the folder's SQLite files, opening each once."""
+    files = collections.folder_files(spark, data_dir, "bible", "dictionary")
+    allowed = catalog.apply_denylist(files, read_table(spark, data_dir, "denylist"))
+    folder = collections.from_files(allowed, layouts.ALL_LAYOUTS, all_keys=True)
+    return _publish_everything(Store(spark, store_dir), folder)
+
+
 def _unchecked_rows(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
     """One table's raw rows in all catalogued modules that are not denylisted."""
     staging = read_staging(spark, data_dir, [layout])

@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modulelake.functions.text import text_array
 from modulelake.layouts import BIBLE_LAYOUTS, IMPORTED_LAYOUTS, VERSES
 from modulelake.operators import catalog, ledgers
 from modulelake.operators.consolidation import share_out
@@ -20,7 +21,7 @@ from modulelake.operators.publishing import publish_versions
 from modulelake.operators.skew import skew_join, union_all
 from modulelake.operators.validation import inspect_modules
 from modulelake.plans.downloads import FILES, FOLDERS, Mirrors, download_pending, recorded_mirrors
-from modulelake.plans.registry import DOWNLOAD_LEDGER, MANIFEST, load_documents
+from modulelake.plans.registry import DOWNLOAD_LEDGER, MANIFEST, SNAPSHOTS, load_documents
 from modulelake.scratch import materialize
 from modulelake.sources import sqlite
 from modulelake.sources.tables import read_table
@@ -135,6 +136,31 @@ def module_summary(store: Store) -> DataFrame:
     return ledger.join(published, key, "left").fillna(0, ["published_verses"])
 
 
+def version_summary(store: Store) -> DataFrame:
+    """One row per version of an import: how much got through each stage, and what stopped it."""
+    turns = text_array(layout.table for layout in IMPORTED_LAYOUTS)
+    facts = [
+        store.read(SNAPSHOTS).select("version"),
+        store.read(DOWNLOAD_LEDGER).select("version", "downloaded"),
+        store.read(VERSION_LEDGER).select("version", "attached", "valid"),
+        store.read(PUBLISHED_VERSES).selectExpr("version", "true AS is_verse"),
+        store.read(f"{PREFIX}.key_conflicts").select("version", "table_name"),
+    ]
+    return (
+        union_all(facts)
+        .groupBy("version")
+        .agg(
+            F.expr("count(downloaded) AS entries"),
+            F.expr("count_if(downloaded) AS downloaded"),
+            F.expr("count(attached) AS modules"),
+            F.expr("count_if(attached) AS attached"),
+            F.expr("count_if(valid) AS valid"),
+            F.expr("count(is_verse) AS published_verses"),
+            F.expr(f"min_by(table_name, array_position({turns}, table_name)) AS refused_table"),
+        )
+    )
+
+
 def import_all_versions(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
@@ -144,6 +170,15 @@ def import_all_versions(
     return store.read(PUBLISHED_VERSES)
 
 
+def import_version_report(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Run or resume the whole import, and show where each version loses entries and modules."""
+    store = Store(spark, store_dir)
+    run_import(store, data_dir)
+    return version_summary(store)
+
+
 def import_restart(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Rehearse recovery: stop the import amid the downloads and after attaching, then finish it.
 

@@ -89,7 +89,7 @@ def storage_class_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suggest_column_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest, from its values, which renamed column fills a module's missing required one."""
-    files = _module_files(spark, data_dir).where("mtype IN ('bible', 'dictionary')")
+    files = collections.folder_files(spark, data_dir, "bible", "dictionary")
     outlines = materialize(sqlite.scan_schemas(files, ["module", "mtype"]), "schemas")
     return suggest_columns(outlines, sqlite.scan_cells(files, ["module", "mtype"]), ALL_LAYOUTS)
 

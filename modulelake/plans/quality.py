@@ -40,6 +40,11 @@ def _inspect_attached(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.inspect_modules(read_staging(spark, data_dir, ALL_LAYOUTS), modules)
 
 
+def _checked_attached(spark: SparkSession, data_dir: str) -> collections.Collection:
+    modules = collections.attached(spark, data_dir, ALL_LAYOUTS)
+    return collections.checked(read_staging(spark, data_dir, ALL_LAYOUTS), modules)
+
+
 def _unchecked(spark: SparkSession, data_dir: str) -> tuple[Staging, DataFrame]:
     """The attached translations and dictionaries, with the tables and columns that they have."""
     staging = read_staging(spark, data_dir, ALL_LAYOUTS)
@@ -88,6 +93,12 @@ def fault_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.summarize_faults(_inspect_attached(spark, data_dir))
 
 
+def stale_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview what validating again would change in the ledger, without changing it."""
+    ledger = read_table(spark, data_dir, "modules_status")
+    return ledgers.changed_verdicts(ledger, _checked_attached(spark, data_dir).modules)
+
+
 def denylist_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the denylist with actual faults, to find needless, mistyped and missing entries."""
     modules = read_table(spark, data_dir, "modules_status").where("attached").select("module", "mtype")
@@ -97,9 +108,7 @@ def denylist_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every key that repeats within a module, and whether its rows are copies or disagree."""
-    attached = collections.checked(
-        read_staging(spark, data_dir, ALL_LAYOUTS), collections.attached(spark, data_dir, ALL_LAYOUTS)
-    )
+    attached = _checked_attached(spark, data_dir)
     return keys.duplicate_keys(attached.staging, attached.modules)
 
 

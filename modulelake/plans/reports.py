@@ -41,6 +41,11 @@ def numbering_tradition_clusters(spark: SparkSession, data_dir: str) -> DataFram
     return find_traditions(translations(spark, data_dir).table(VERSES)).members()
 
 
+def numbering_tradition_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List, for each numbering tradition, the chapters that it ends at another verse than usual."""
+    return find_traditions(translations(spark, data_dir).table(VERSES)).mappings()
+
+
 def parallel_verses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Align each translation, verse by verse, with the fullest one in its language."""
     modules = translations(spark, data_dir)

@@ -43,7 +43,8 @@ def _transfer(url: str, schemes: Sequence[str], timeout: float, deadline: float)
         return {"reason": str(error) or type(error).__name__}
 
 
-def _fail_over(urls: Sequence[str], **limits) -> Iterator[dict]:
+def try_in_order(urls: Sequence[str], **limits) -> Iterator[dict]:
+    """The answers of the addresses, up to the first that serves a sound archive."""
     for url in urls:
         answer = _transfer(url, **limits) | {"url": url}
         try:
@@ -81,7 +82,7 @@ def fetch_live(
     )
     transfers = expand_records(
         wanted,
-        partial(_fail_over, schemes=tuple(schemes), timeout=timeout, deadline=deadline),
+        partial(try_in_order, schemes=tuple(schemes), timeout=timeout, deadline=deadline),
         ["urls"],
         [],
         "url STRING, status INT, content BINARY, reason STRING, sound BOOLEAN",

@@ -94,6 +94,11 @@ class Store:
         """Rewrite a table that many appends or merges have left in many small folders."""
         self.replace(name, self.read(name))
 
+    def create_views(self) -> None:
+        """Expose every table to ``spark.sql``, with underscores for the dots in its name."""
+        for name in self.tables():
+            self.read(name).createOrReplaceTempView(name.replace(".", "_"))
+
     def _scan(self, table: dict) -> DataFrame:
         folders = [f"{self.root}/{folder}" for folder in table["folders"]]
         return self.spark.read.schema(StructType.fromJson(table["schema"])).parquet(*folders)

@@ -166,14 +166,38 @@ class BruteForce:
             for version, folder in folders.items()
         }
 
+    @staticmethod
+    def conflicts(modules, layout):
+        rows = [row for each in modules for row in each.table(layout)]
+        return bool(layout.key) and repeats(rows, ["abr", *layout.key])
+
     def import_all_versions(self):
         for version, modules in self.imported.items():
-            for layout in layouts.IMPORTED_LAYOUTS[:4]:
-                rows = [row for each in modules if each.is_valid() for row in each.table(layout)]
-                if repeats(rows, ["abr", *layout.key]):
-                    break
-            else:
-                yield from ({"version": version} | row for row in rows)
+            valid = [each for each in modules if each.is_valid()]
+            if not any(self.conflicts(valid, layout) for layout in layouts.IMPORTED_LAYOUTS[:4]):
+                for each in valid:
+                    yield from ({"version": version} | row for row in each.table(layouts.VERSES))
+
+    def import_version_report(self):
+        verses = Counter(row["version"] for row in self.import_all_versions())
+        entries = self.manifest + self.sql("stream_registry_manifest")
+        stored = [row["version"] for row in read_rows(self.data_dir, "registry_snapshots")]
+        loaded = [row for row in self.sql("load_registry") if row["outcome"] == "loaded"]
+        for version in stored + [row["requested_version"] for row in loaded]:
+            own = [entry for entry in entries if entry["version"] == version]
+            modules = self.imported.get(version, [])
+            valid = [each for each in modules if each.is_valid()]
+            refused = (it.table for it in layouts.IMPORTED_LAYOUTS if self.conflicts(valid, it))
+            yield dict(
+                version=version,
+                entries=len(own),
+                downloaded=sum(bool(self.good_urls(entry)) for entry in own),
+                modules=len(modules),
+                attached=sum(each.attached for each in modules),
+                valid=len(valid),
+                published_verses=verses[version],
+                refused_table=next(refused, None),
+            )
 
     def import_restart(self):
         verses = Counter((row["version"], row["module"]) for row in self.import_all_versions())
@@ -333,6 +357,25 @@ class BruteForce:
             if each.is_valid("dictionary") and each.name not in denied:
                 yield from each.table(layouts.ENTRIES)
 
+    def consolidate_folder_tables(self):
+        denied = {row["module"] for row in read_rows(self.data_dir, "denylist")}
+        for own in (layouts.BIBLE_LAYOUTS, layouts.DICTIONARY_LAYOUTS):
+            kept = [
+                each
+                for each in self.folder
+                if each.is_valid(own[0].mtype)
+                and each.name not in denied
+                and not any(self.conflicts([each], layout) for layout in own)
+            ]
+            for layout in own:
+                yield dict(
+                    mtype=layout.mtype,
+                    table_name=layout.table,
+                    modules=sum(layout.table in each.rows for each in kept),
+                    row_count=sum(len(each.table(layout)) for each in kept),
+                    published=not self.conflicts(kept, layout),
+                )
+
     def merge_redelivered_verses(self):
         delivered = {each.name for each in self.folder if each.attached and each.mtype == "bible"}
         for row in self.sql("bible_verses"):

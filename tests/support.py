@@ -13,6 +13,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from modulelake.operators.catalog import list_modules
 from modulelake.sources.tables import SCHEMAS
 
 _ARROW_TYPES = {
@@ -69,6 +70,12 @@ def database(tables: dict[str, tuple[str, list]], *statements: str, encoding="UT
         return connection.serialize()
 
 
+def listed(spark, contents: dict[str, bytes]):
+    """Module files by module name, as a listed folder."""
+    rows = [(f"{name}.SQLite3", content) for name, content in contents.items()]
+    return list_modules(spark.createDataFrame(rows, "path STRING, content BINARY"))
+
+
 def archive(*members: tuple[str, bytes], compression=zipfile.ZIP_STORED) -> bytes:
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w", compression) as packed, warnings.catch_warnings():
