@@ -48,3 +48,7 @@ def read_as(value: str, to: str, stored: DataType = StringType()) -> str:
     if isinstance(stored, FractionalType):
         return f"try_cast(IF({value} % 1 = 0, {value}, round({value})) AS {to})"
     return read_int(read_as(value, "string", stored), to)
+
+
+def is_unreadable(value: str, to: str, stored: DataType = StringType()) -> str:
+    return f"({value} IS NOT NULL AND {read_as(value, to, stored)} IS NULL)"

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modulelake.functions import names
-from modulelake.functions.text import LAYOUT_NAME, literals, lookup, text_array
+from modulelake.functions.text import LAYOUT_NAME, literals, lookup
 from modulelake.layouts import Layout
 from modulelake.operators.skew import skew_join
+from modulelake.scratch import materialize
 from modulelake.staging import RowTable, Staging
 
 
@@ -92,44 +93,60 @@ def scanned_staging(
     return Staging(catalog, row_tables, tuple(layouts), source)
 
 
-def holdings(staging: Staging) -> DataFrame:
-    """One row per catalogued module, with the layout ``tables`` and ``columns`` that it has.
+class CatalogMasks:
+    """The layout tables and columns that each catalogued module has, as one bit mask per table.
 
-    A column reads 'table.column', and ``unread`` lists the tables with a read error. They are
-    gathered as bit masks over the layouts' names, which keeps the aggregation small and hash-based
-    however many other tables a module has.
+    Masks keep the aggregation small and hash-based, however many other tables a module has. The
+    methods give expressions over ``per_module``, which are false for a module without a row.
     """
-    expected: dict[str, set[str]] = {}
-    for layout in staging.layouts:
-        expected.setdefault(layout.table, set()).update(layout.columns)
-    failed = "read_error IS NOT NULL" if "read_error" in staging.catalog.columns else "false"
-    aggregates, tables, unread, columns = [], [], [], []
-    for table, own in expected.items():
-        aggregates.append(f"max(IF(table_name = '{table}', failed, NULL)) AS `{table} failed`")
-        tables.append(f"IF(`{table} failed` IS NULL, NULL, '{table}')")
-        unread.append(f"IF(`{table} failed`, '{table}', NULL)")
-        for word, batch in enumerate(itertools.batched(sorted(own), 63)):
-            mask = f"`{table} {word}`"
-            bit = lookup("column_name", {name: f"{1 << n}L" for n, name in enumerate(batch)})
-            aggregates.append(f"bit_or(IF(table_name = '{table}', {bit}, NULL)) AS {mask}")
-            known = text_array(f"{table}.{name}" for name in batch)
-            columns.append(f"filter({known}, (name, n) -> getbit({mask}, n) = 1)")
-    return (
-        staging.catalog.selectExpr(
+
+    def __init__(self, staging: Staging) -> None:
+        expected: dict[str, set[str]] = {}
+        for layout in staging.layouts:
+            expected.setdefault(layout.table, set()).update(layout.columns)
+        self._tables = list(expected)
+        self._bits: dict[tuple[str, str], str] = {}
+        aggregates = []
+        for table, columns in expected.items():
+            own = f"table_name = '{table}'"
+            aggregates.append(f"max(IF({own}, unread, NULL)) AS `{table} unread`")
+            for word, batch in enumerate(itertools.batched(sorted(columns), 63)):
+                mask, bits = f"`{table} {word}`", {name: 1 << n for n, name in enumerate(batch)}
+                aggregates.append(f"bit_or(IF({own}, {lookup('column_name', bits)}, 0)) AS {mask}")
+                for name, bit in bits.items():
+                    self._bits[table, name] = f"(({mask} & {bit}) <=> {bit})"
+        self.tracks_reads = "read_error" in staging.catalog.columns
+        listed = staging.catalog.selectExpr(
             staging.source,
             "lower(table_name) AS table_name",
             "lower(column_name) AS column_name",
-            f"{failed} AS failed",
+            f"{'read_error IS NOT NULL' if self.tracks_reads else 'false'} AS unread",
         )
-        .groupBy(staging.source)
-        .agg(*map(F.expr, aggregates))
-        .selectExpr(
-            staging.source,
+        self.per_module = listed.groupBy(staging.source).agg(*map(F.expr, aggregates))
+
+    def has_table(self, table: str) -> str:
+        return f"(`{table} unread` IS NOT NULL)"
+
+    def has_column(self, table: str, column: str) -> str:
+        return self._bits[table, column]
+
+    def is_unread(self, table: str) -> str:
+        return f"(`{table} unread` <=> true)"
+
+    def as_arrays(self) -> list[str]:
+        """The columns ``tables`` and ``columns``, the latter with names like 'books.long_name'."""
+        tables = (f"IF({self.has_table(table)}, '{table}', NULL)" for table in self._tables)
+        columns = (f"IF({held}, '{'.'.join(name)}', NULL)" for name, held in self._bits.items())
+        return [
             f"array_compact(array({', '.join(tables)})) AS tables",
-            f"concat({', '.join(columns)}) AS columns",
-            f"array_compact(array({', '.join(unread)})) AS unread",
-        )
-    )
+            f"array_compact(array({', '.join(columns)})) AS columns",
+        ]
+
+
+def holdings(staging: Staging) -> DataFrame:
+    """One row per catalogued module, with the layout ``tables`` and ``columns`` that it has."""
+    masks = CatalogMasks(staging)
+    return masks.per_module.selectExpr(staging.source, *masks.as_arrays())
 
 
 def with_table(modules: DataFrame, layout: Layout) -> DataFrame:
@@ -154,10 +171,10 @@ def column_presence(catalog: DataFrame, modules: DataFrame, layouts: Sequence[La
         )
         for layout in layouts
     }
-    expected = literals(sorted({name for layout in layouts for name in layout.columns}))
+    known = literals(sorted({name for layout in layouts for name in layout.columns}))
     column = "struct(ordinal, declared_type, lower(column_name) AS name)"
     tables = catalog.groupBy("module", F.expr("lower(table_name) AS table_name")).agg(
-        F.expr(f"collect_list({column}) FILTER (WHERE lower(column_name) IN ({expected})) AS listed")
+        F.expr(f"collect_list({column}) FILTER (WHERE lower(column_name) IN ({known})) AS listed")
     )
     return (
         skew_join(tables, modules.select("module", "mtype"), ["module"])
@@ -181,16 +198,13 @@ def schema_variants(catalog: DataFrame, modules: DataFrame) -> DataFrame:
     shapes = catalog.groupBy("module", F.expr("lower(table_name) AS table_name")).agg(
         F.expr("array_join(sort_array(collect_set(lower(column_name))), ',') AS shape")
     )
-    variants = (
+    variants = materialize(
         skew_join(shapes, modules.select("module", "mtype"), ["module"])
         .groupBy("mtype", "table_name", "shape")
-        .agg(F.expr("count(*) AS modules"), F.expr("min(module) AS example_module"))
+        .agg(F.expr("count(*) AS modules"), F.expr("min(module) AS example_module")),
+        "variants",
     )
-    return variants.selectExpr(
-        "mtype",
-        "table_name",
-        "shape",
-        "modules",
-        "modules / sum(modules) OVER (PARTITION BY mtype, table_name) AS share",
-        "example_module",
+    holders = variants.groupBy("mtype", "table_name").agg(F.expr("sum(modules) AS holders"))
+    return skew_join(variants, holders, ["mtype", "table_name"]).selectExpr(
+        "mtype", "table_name", "shape", "modules", "modules / holders AS share", "example_module"
     )

@@ -106,7 +106,7 @@ def suggest_columns(outlines: DataFrame, cells: DataFrame, layouts: Sequence[Lay
     unsound = missing.select("module").union(profiles.where(miscast).select("module")).distinct()
     examples = skew_join(profiles, unsound, ["module"], "left_anti")
     wanted = ["mtype", "table_name", "missing_column"]
-    labelled = examples.where(f"NOT {unexpected}").withColumnRenamed("column_name", "missing_column")
+    labelled = examples.where(f"NOT {unexpected}").selectExpr("*", "column_name AS missing_column")
 
     candidates = profiles.where(unexpected)
     rivals = _rivals(examples, examples.where(unexpected))

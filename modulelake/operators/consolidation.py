@@ -26,10 +26,11 @@ def listed_rows(
 
     A column that a module's table lacks is null. Nothing is deduplicated.
     """
-    admitted = with_table(modules, layout).selectExpr(
-        *dict.fromkeys([staging.source, *tags]),
-        *(f"array_contains(columns, '{layout.table}.{name}') AS has_{name}" for name in layout.columns),
+    flags = (
+        f"array_contains(columns, '{layout.table}.{name}') AS has_{name}" for name in layout.columns
     )
+    carried = dict.fromkeys([staging.source, *tags])
+    admitted = with_table(modules, layout).selectExpr(*carried, *flags)
     return skew_join(staging.rows(layout), admitted, [staging.source]).selectExpr(
         *tags, *(f"IF(has_{name}, {name}, NULL) AS {name}" for name in layout.columns)
     )
@@ -66,11 +67,11 @@ def share_out(
     )
     if not measured["crowded"]:
         return staging, modules
-    crowded = materialize(modules.where("shares > 1").select(source, "shares").distinct(), "crowded")
+    crowded = materialize(shares.where("shares > 1"), "crowded")
     tasks = modules.sparkSession.sparkContext.defaultParallelism
 
     def salted(rows: DataFrame, share: str) -> DataFrame:
-        return rows.selectExpr(f"concat({source}, '#', {share}) AS {source}", f"* EXCEPT ({source})")
+        return rows.withColumn(source, F.expr(f"concat({source}, '#', {share})"))
 
     def spread(table: RowTable) -> RowTable:
         copies = skew_join(table.rows, crowded, [source]).selectExpr(

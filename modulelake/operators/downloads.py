@@ -32,14 +32,14 @@ def fetch_plan(entries: DataFrame) -> DataFrame:
 
 def served(answers: DataFrame, wanted: DataFrame) -> DataFrame:
     """The (url, content) of those addresses in ``wanted`` that answer with status 200."""
-    addresses = wanted.select("url").distinct()
-    return answers.where("status = 200").join(addresses, "url", "left_semi").select("url", "content")
+    delivered = answers.where("status = 200").select("url", "content")
+    return delivered.join(wanted.select("url").distinct(), "url", "left_semi")
 
 
 def _refusals(answers: DataFrame) -> DataFrame:
-    reasons = ["concat('HTTP ', status)", *{"reason"} & set(answers.columns), "'no answer'"]
+    reason = "reason" if "reason" in answers.columns else "NULL"
     return answers.where("NOT status <=> 200").selectExpr(
-        "url", "'refused' AS state", f"coalesce({', '.join(reasons)}) AS error"
+        "url", "'refused' AS state", f"coalesce('HTTP ' || status, {reason}, 'no answer') AS error"
     )
 
 
@@ -115,7 +115,7 @@ def transfer_report(tries: DataFrame, members: DataFrame) -> DataFrame:
     unpacked = members.groupBy("url").agg(
         F.expr("count(member) AS files"), F.expr("count(error) > 0 AS broken")
     )
-    outcome = "CASE WHEN url IS NULL THEN 'failed' WHEN broken THEN 'bad_archive' ELSE 'unpacked' END"
+    outcome = "IF(url IS NULL, 'failed', IF(broken, 'bad_archive', 'unpacked'))"
     return skew_join(per_name, unpacked, ["url"], "left").selectExpr(
         *per_name.columns, f"{outcome} AS outcome", "INT(coalesce(files, 0)) AS files"
     )

@@ -66,7 +66,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             f"xxhash64(one, {seed}) AS one_rank",
             f"xxhash64(other, {seed}) AS other_rank",
         )
-        stars = materialize(ranked.mapInArrow(_contract_partition, "node STRING, root STRING"), "stars")
+        stars = ranked.mapInArrow(_contract_partition, "node STRING, root STRING")
+        stars = materialize(stars, "stars")
         merged, measured = materialize_measured(
             stars.groupBy("node").agg(
                 F.expr(f"min_by(root, (xxhash64(root, {seed}), root)) AS component"),
@@ -79,8 +80,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges.append(merged)
         if not measured["bridges"]:
             break
-        moved = skew_join(stars, merged.toDF("node", "one"), ["node"])
-        moved = skew_join(moved.select("one", "root").distinct(), merged.toDF("root", "other"), ["root"])
+        moved = skew_join(stars, merged.toDF("node", "one"), ["node"]).select("one", "root")
+        moved = skew_join(moved.distinct(), merged.toDF("root", "other"), ["root"])
         edges = moved.where("one <> other").select("one", "other").distinct()
 
     labels = merges.pop()

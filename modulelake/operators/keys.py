@@ -15,7 +15,6 @@ from modulelake.functions.casts import read_as
 from modulelake.functions.text import LAYOUT_NAME, lookup, text_array
 from modulelake.layouts import Field, Layout
 from modulelake.operators.skew import ranked, skew_join, union_all
-from modulelake.scratch import materialize
 from modulelake.staging import RowTable, Staging
 
 
@@ -36,7 +35,7 @@ def require_unique(rows: DataFrame, key: Sequence[str]) -> None:
 
 def checked_fields(layout: Layout) -> list[Field]:
     """The fields that checks must read: the key, then the other fields that need a cast."""
-    others = [field for field in layout.fields if not field.is_text and field.name not in layout.key]
+    others = [each for each in layout.fields if not each.is_text and each.name not in layout.key]
     return layout.key_fields + others
 
 

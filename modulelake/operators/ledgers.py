@@ -68,7 +68,7 @@ def attached_modules(ledger: DataFrame, *mtypes: str) -> DataFrame:
 
 
 def attach_outcomes(tried: DataFrame, opened: DataFrame, source: str = "module") -> DataFrame:
-    """Add ``attached`` and ``attach_error`` to modules, given the (source, error) of their files."""
+    """Add ``attached`` and ``attach_error`` to modules, given their files' (source, error)."""
     error = """
         CASE WHEN mtype IS NULL THEN 'unknown module type'
              WHEN has_file IS NULL THEN 'file not found'
@@ -83,7 +83,7 @@ def attach_outcomes(tried: DataFrame, opened: DataFrame, source: str = "module")
 def changed_verdicts(ledger: DataFrame, inspected: DataFrame) -> DataFrame:
     """The modules that fresh verdicts would admit, reject, or reject for other reasons."""
     saved = ledger.selectExpr("module", "valid AS was_valid", "validation_error AS saved_error")
-    change = "CASE WHEN valid = was_valid THEN 'reworded' WHEN valid THEN 'admitted' ELSE 'rejected' END"
+    change = "IF(valid = was_valid, 'reworded', IF(valid, 'admitted', 'rejected'))"
     return (
         inspected.join(saved, "module")
         .where("valid <> was_valid OR NOT validation_error <=> saved_error")

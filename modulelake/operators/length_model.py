@@ -77,7 +77,7 @@ def _module_effects(observed: DataFrame, tolerance: float) -> DataFrame:
 
 
 def fit_verse_lengths(verses: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
-    """Each non-empty verse with its ``expected_log`` length and its ``residual``, by least squares."""
+    """Each non-empty verse with its least-squares ``expected_log`` length and its ``residual``."""
     observed = materialize(
         placed(verses).where("text <> ''").selectExpr("module", *PLACE, "length(text) AS chars"),
         "lengths",
@@ -85,5 +85,5 @@ def fit_verse_lengths(verses: DataFrame, tolerance: float = TOLERANCE) -> DataFr
     effects = _module_effects(observed, tolerance)
     fitted = skew_join(observed, effects, ["module"], "left").fillna(0.0, ["effect"])
     return _beside_verse_mean(fitted, "ln(chars) - effect").selectExpr(
-        *observed.columns, "effect + mean AS expected_log", "ln(chars) - (effect + mean) AS residual"
+        *observed.columns, "effect + mean AS expected_log", "ln(chars) - expected_log AS residual"
     )

@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modulelake.functions.casts import read_as
+from modulelake.functions.casts import is_unreadable, read_as
 from modulelake.functions.text import literals, lookup
 from modulelake.layouts import Field, Layout
 from modulelake.operators.consolidation import TAGS
@@ -115,10 +115,8 @@ def column_widths(staging: Staging, modules: DataFrame) -> DataFrame:
     """The longest value, at least 1, of each text column and tag that the modules would publish."""
 
     def measures(field: Field) -> dict[str, str]:
-        if not field.is_text:
-            return {"row_count": "count(*)", "filled": "BIGINT(NULL)", "width": "INT(NULL)"}
-        name = field.name
-        return {"row_count": "count(*)", "filled": f"count({name})", "width": f"max(length({name}))"}
+        text = field.name if field.is_text else "STRING(NULL)"
+        return dict(row_count="count(*)", filled=f"count({text})", width=f"max(length({text}))")
 
     source = staging.source
     listed = (
@@ -152,8 +150,7 @@ def unreadable_rows(staging: Staging, modules: DataFrame) -> DataFrame:
         cells, unreadable = {}, {}
         for layout in table.layouts:
             failures = ", ".join(
-                f"IF({field.name} IS NOT NULL AND {read_as(field.name, field.type)} IS NULL, "
-                f"'{field.name}', NULL)"
+                f"IF({is_unreadable(field.name, field.type)}, '{field.name}', NULL)"
                 for field in layout.fields
                 if not field.is_text
             )
@@ -189,7 +186,7 @@ def unreadable_rows(staging: Staging, modules: DataFrame) -> DataFrame:
 def unreadable_values(quarantined: DataFrame) -> DataFrame:
     """Count the distinct bad values in the result of ``unreadable_rows``."""
     return (
-        quarantined.selectExpr("module", "table_name", "cells", "explode(unreadable) AS column_name")
+        quarantined.selectExpr("*", "explode(unreadable) AS column_name")
         .groupBy("module", "table_name", "column_name", F.expr("cells[column_name] AS value"))
         .agg(F.expr("count(*) AS cells"))
     )

@@ -58,7 +58,7 @@ def publish_tables(
     label: str,
     in_turn: bool = False,
 ) -> dict[Layout, Publication]:
-    """Consolidate each staged layout from the ``accepted`` modules, and publish it if its key holds.
+    """Consolidate each layout from the ``accepted`` modules, and publish it if its key holds.
 
     The tables are written while their keys are checked. One with a repeated key keeps its earlier
     content, and with ``in_turn`` so do all after it. Each outcome is saved as the store's mark

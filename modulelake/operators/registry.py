@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modulelake.functions import json, urls
+from modulelake.functions import loose_json, urls
 from modulelake.operators.skew import skew_join
 
 # The fields of the registry format.
@@ -35,7 +35,8 @@ def _once(struct: str) -> str:
 
 
 def _parse_document(text: str) -> str:
-    return f"from_json({json.keep_spelling(text, HOST_FIELDS + TEXT_FIELDS)}, '{DOCUMENT_SCHEMA}')"
+    spelled = loose_json.keep_spelling(text, HOST_FIELDS + TEXT_FIELDS)
+    return f"from_json({spelled}, '{DOCUMENT_SCHEMA}')"
 
 
 def _tags(snapshots: DataFrame) -> list[str]:
@@ -44,12 +45,12 @@ def _tags(snapshots: DataFrame) -> list[str]:
 
 
 def _documents(snapshots: DataFrame) -> DataFrame:
-    host = ", ".join(f"{json.as_text(f'host.{name}')} AS {name}" for name in HOST_FIELDS)
+    host = ", ".join(f"{loose_json.as_text(f'host.{name}')} AS {name}" for name in HOST_FIELDS)
     parsed_hosts = f"transform(coalesce(hosts, array()), raw -> {_parse('raw', HOST_FIELDS)})"
     tags = _tags(snapshots)
     parts = f"struct(transform({parsed_hosts}, host -> struct({host})) AS hosts, downloads)"
-    parsed = snapshots.selectExpr(*tags, f"{_once(_parse_document('doc'))} AS (_, hosts, downloads)")
-    return parsed.selectExpr(*tags, _once(parts))
+    lists = f"{_once(_parse_document('doc'))} AS (stated_version, hosts, downloads)"
+    return snapshots.selectExpr(*tags, lists).selectExpr(*tags, _once(parts))
 
 
 def hosts(snapshots: DataFrame) -> DataFrame:
@@ -64,10 +65,10 @@ def hosts(snapshots: DataFrame) -> DataFrame:
 
 def entries(snapshots: DataFrame) -> DataFrame:
     """One row per snapshot and entry: its fields, its ``masks`` and its document's ``hosts``."""
-    readers = {name: json.as_text(name) for name in TEXT_FIELDS}
-    readers |= {name: json.as_flag(name) for name in FLAG_FIELDS}
+    readers = {name: loose_json.as_text(name) for name in TEXT_FIELDS}
+    readers |= {name: loose_json.as_flag(name) for name in FLAG_FIELDS}
     # A variant refuses repeated keys, so free-form JSON is parsed apart, with a fallback.
-    readers["lds"] = json.restore_spelling(
+    readers["lds"] = loose_json.restore_spelling(
         f"coalesce(to_json({_parse('entry', ['lds'])}.lds), get_json_object(entry, '$.lds'))"
     )
     tags = _tags(snapshots)
@@ -79,7 +80,7 @@ def entries(snapshots: DataFrame) -> DataFrame:
         .selectExpr(
             *tags,
             *(f"{readers[name]} AS {name}" for name in ENTRY_FIELDS),
-            f"{json.as_text_list('url')} AS masks",
+            f"{loose_json.as_text_list('url')} AS masks",
             "hosts",
         )
     )
@@ -161,10 +162,10 @@ def inspect_fetches(fetches: DataFrame) -> DataFrame:
     """
     tags = [name for name in fetches.columns if name != "body"]
     raw_names = f"transform(downloads, entry -> {_parse('entry', ['abr'])}.abr)"
-    names = f"coalesce(transform({raw_names}, abr -> {json.as_text('abr')}), array())"
+    names = f"coalesce(transform({raw_names}, abr -> {loose_json.as_text('abr')}), array())"
     facts = (
-        f"struct({json.is_json_object('doc')} AS is_object, "
-        f"{json.as_whole_number('version')} AS stated_version, {names} AS names)"
+        f"struct({loose_json.is_json_object('doc')} AS is_object, "
+        f"{loose_json.as_whole_number('version')} AS stated_version, {names} AS names)"
     )
     problem = """
         CASE WHEN NOT is_object THEN 'bad_json'
@@ -172,7 +173,7 @@ def inspect_fetches(fetches: DataFrame) -> DataFrame:
              WHEN size(array_distinct(array_compact(names))) < size(names) THEN 'bad_key' END
     """
     return (
-        fetches.selectExpr(*tags, f"{json.strip_byte_order_mark('body')} AS doc")
+        fetches.selectExpr(*tags, f"{loose_json.strip_byte_order_mark('body')} AS doc")
         .selectExpr("*", _once(_parse_document("doc")))
         .selectExpr(*tags, "doc", _once(facts))
         .selectExpr(

@@ -49,13 +49,14 @@ class Traditions:
 
     def members(self) -> DataFrame:
         """One row per translation. ``exceptions`` counts the chapters its tradition gets wrong."""
+        predicted = "coalesce(expected, usual_last_verse)"
         members = (
             self._compared()
             .groupBy("module", "tradition")
             .agg(
                 F.expr("count(*) AS chapters"),
                 F.expr("count_if(last_verse <> usual_last_verse) AS unusual_chapters"),
-                F.expr("count_if(last_verse <> coalesce(expected, usual_last_verse)) AS exceptions"),
+                F.expr(f"count_if(last_verse <> {predicted}) AS exceptions"),
             )
         )
         sizes = members.groupBy("tradition").agg(F.expr("count(*) AS tradition_size"))
@@ -69,7 +70,9 @@ class Traditions:
             self._compared()
             .where("expected IS NOT NULL")
             .groupBy("tradition", *CHAPTER, "usual_last_verse", "expected")
-            .agg(F.expr("count(*) AS modules"), F.expr("count_if(last_verse = expected) AS agreeing"))
+            .agg(
+                F.expr("count(*) AS modules"), F.expr("count_if(last_verse = expected) AS agreeing")
+            )
             .withColumnRenamed("expected", "last_verse")
         )
 
@@ -86,7 +89,7 @@ def _votes(chapters: DataFrame) -> DataFrame:
     )
 
 
-def _proposals(chapters: DataFrame, dissent: DataFrame, first: int, room: int) -> DataFrame:
+def _proposals(chapters: DataFrame, dissent: DataFrame, known: int, room: int) -> DataFrame:
     """New traditions, copied from the translations that best stand for the shared ``dissent``."""
     dissenters = skew_join(chapters, dissent, _RULE, "left_semi")
     weights = dissenters.groupBy("module").agg(F.expr("count(*) AS weight"))
@@ -98,7 +101,7 @@ def _proposals(chapters: DataFrame, dissent: DataFrame, first: int, room: int) -
         .agg(F.expr("-sum(votes) AS rank"))
         .orderBy("rank", "module")
         .limit(room)
-        .selectExpr("module", f"{first - 1} + row_number() OVER (ORDER BY rank, module) AS tradition")
+        .selectExpr("module", f"{known} + row_number() OVER (ORDER BY rank, module) AS tradition")
     )
     departures = chapters.where("last_verse <> usual_last_verse").drop("tradition")
     return departures.join(founders, "module").select(*_RULE)
@@ -116,8 +119,9 @@ def _gains(chapters: DataFrame, rules: DataFrame) -> DataFrame:
 
 def _worth_keeping(gains: DataFrame, rules: DataFrame, settings: Settings) -> list[int]:
     """The traditions that improve on all earlier ones by more chapters than they have rules."""
-    earlier = "PARTITION BY module ORDER BY tradition ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    margins = gains.selectExpr("tradition", f"gain - greatest(max(gain) OVER ({earlier}), 0) AS margin")
+    earlier = "ORDER BY tradition ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    best_before = f"greatest(max(gain) OVER (PARTITION BY module {earlier}), 0)"
+    margins = gains.selectExpr("tradition", f"gain - {best_before} AS margin")
     kept = (
         union_all([margins, rules])
         .groupBy("tradition")
@@ -130,42 +134,48 @@ def _worth_keeping(gains: DataFrame, rules: DataFrame, settings: Settings) -> li
     return [row.tradition for row in sorted(kept.collect(), key=lambda row: (-row.saving, row[0]))]
 
 
+def _assign(gains: DataFrame, kept: list[int]) -> tuple[DataFrame, int]:
+    """Each translation's best tradition, renumbered as in ``kept``, and the chapters explained."""
+    renumbered = f"INT(array_position(array({', '.join(map(str, kept))}), tradition))"
+    best = (
+        gains.selectExpr("module", "gain", f"{renumbered} AS tradition")
+        .where("tradition > 0 AND gain > 0")
+        .groupBy("module")
+        .agg(F.expr("min_by(tradition, (-gain, tradition)) AS tradition"), F.expr("max(gain) gain"))
+    )
+    members, measured = materialize_measured(best, "members", explained="sum(gain)")
+    return members.drop("gain"), measured["explained"]
+
+
+def _with_tradition(chapters: DataFrame, members: DataFrame | None) -> DataFrame:
+    if members is None:
+        return chapters.selectExpr("*", "0 AS tradition")
+    return skew_join(chapters, members, ["module"], "left").fillna(0, ["tradition"])
+
+
 def find_traditions(verses: DataFrame, settings: Settings = Settings()) -> Traditions:
-    """Cluster the translations until a pass no longer explains more chapters."""
+    """Cluster the translations until a pass explains hardly any more of their chapters."""
     lengths = materialize(chapter_lengths(verses), "chapter_lengths")
     contested = lengths.where("usual_modules < modules")
-
-    def with_tradition(chapters: DataFrame) -> DataFrame:
-        if members is None:
-            return chapters.selectExpr("*", "0 AS tradition")
-        return skew_join(chapters, members.drop("gain"), ["module"], "left").fillna(0, ["tradition"])
-
-    members, traditions, explained = None, 0, 0
     shared_dissent = f"NOT wins AND {settings.has_quorum('votes', 'voters')}"
+    members, traditions, explained, settled = None, 0, 0, False
     for passes in range(settings.max_passes + 1):
-        chapters = with_tradition(contested)
+        chapters = _with_tradition(contested, members)
         votes, found = materialize_measured(
             _votes(chapters), "votes", dissent=f"count_if({shared_dissent})"
         )
         rules = candidates = votes.where("wins AND last_verse <> usual_last_verse").select(*_RULE)
-        if passes == settings.max_passes:
+        if settled or passes == settings.max_passes:
             break
         if found["dissent"] and (room := settings.max_traditions - 1 - traditions):
-            proposed = _proposals(chapters, votes.where(shared_dissent), traditions + 1, room)
+            proposed = _proposals(chapters, votes.where(shared_dissent), traditions, room)
             candidates = materialize(rules.unionByName(proposed), "candidates")
         gains = materialize(_gains(contested, candidates), "gains")
         if not (kept := _worth_keeping(gains, candidates, settings)):
             break
-        renumbered = f"INT(array_position(array({', '.join(map(str, kept))}), tradition))"
-        best, measured = materialize_measured(
-            gains.selectExpr("module", "gain", f"{renumbered} AS tradition")
-            .where("tradition > 0 AND gain > 0")
-            .groupBy("module")
-            .agg(F.expr("min_by(tradition, (-gain, tradition)) AS tradition"), F.expr("max(gain) AS gain")),
-            "members",
-            explained="sum(gain)",
-        )
-        if measured["explained"] <= explained:
+        assigned, now_explained = _assign(gains, kept)
+        if now_explained <= explained:
             break
-        members, traditions, explained = best, len(kept), measured["explained"]
-    return Traditions(with_tradition(lengths), rules)
+        settled = now_explained < explained * (1 + settings.min_share)
+        members, traditions, explained = assigned, len(kept), now_explained
+    return Traditions(_with_tradition(lengths, members), rules)

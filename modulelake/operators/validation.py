@@ -8,14 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modulelake.functions.casts import read_as
+from modulelake.functions.casts import is_unreadable, read_as
 from modulelake.functions.text import text_array
 from modulelake.layouts import Layout
-from modulelake.operators.catalog import holdings
+from modulelake.operators.catalog import CatalogMasks
 from modulelake.operators.keys import KeySlots
 from modulelake.operators.skew import skew_join, union_all
 from modulelake.staging import RowTable, Staging
@@ -31,7 +32,7 @@ _SECTION = r"""concat(
 
 @dataclass(frozen=True)
 class _Check:
-    """A possible finding, as expressions over one module's holdings and row ``measures``."""
+    """A possible finding, as expressions over one module's catalog masks and row ``measures``."""
 
     kind: str
     condition: str
@@ -40,22 +41,19 @@ class _Check:
     measures: tuple[str, ...] = ()
 
 
-def _checks(layout: Layout, slots: KeySlots, may_be_unread: bool) -> Iterator[_Check]:
+def _checks(layout: Layout, held: CatalogMasks, slots: KeySlots) -> Iterator[_Check]:
     """All checks of one table. Of several that fail, a verdict names the first."""
-
-    def has(column: str) -> str:
-        return f"array_contains(columns, '{layout.table}.{column}')"
-
+    has_table, has = held.has_table(layout.table), partial(held.has_column, layout.table)
     table = f"'{layout.table}'"
     own_rows = f"mtype = '{layout.mtype}' AND table_name = {table}"
     if layout.required:
-        yield _Check("missing_table", f"NOT array_contains(tables, {table})", table)
+        yield _Check("missing_table", f"NOT {has_table}", table)
     for field in layout.fields:
         if field.required:
-            lacking = f"array_contains(tables, {table}) AND NOT {has(field.name)}"
+            lacking = f"{has_table} AND NOT {has(field.name)}"
             yield _Check("missing_column", lacking, f"'{field.name}'")
-    if may_be_unread:
-        yield _Check("read_error", f"array_contains(unread, {table})", table)
+    if held.tracks_reads:
+        yield _Check("read_error", held.is_unread(layout.table), table)
     for field in layout.fields:
         if not field.is_text:
             cells = f"`{layout.name} unreadable {field.name}`"
@@ -122,16 +120,17 @@ def inspect_modules(staging: Staging, modules: DataFrame, all_keys: bool = False
     verdict: ``faulty_tables``, ``valid`` and ``validation_error``. A repeated key in a table
     without a strict key is a finding, but counts against the module only with ``all_keys``.
     """
-    source, slots = staging.source, KeySlots(staging.layouts)
+    source, held, slots = staging.source, CatalogMasks(staging), KeySlots(staging.layouts)
     measures, outcomes = ["count(*) AS faulty_keys"], []
     for layout in staging.layouts:
-        for check in _checks(layout, slots, "read_error" in staging.catalog.columns):
+        for check in _checks(layout, held, slots):
             measures.extend(check.measures)
             outcomes.append(
                 f"IF(mtype = '{layout.mtype}' AND {check.condition}, "
                 f"struct('{layout.table}' AS table_name, '{check.kind}' AS kind, "
                 f"{check.detail} AS detail, {check.occurrences} AS occurrences), NULL)"
             )
+    found = f"array_compact(array({', '.join(outcomes)}))"
     lenient = text_array(each.name for each in staging.layouts if not (all_keys or each.strict_key))
     faults = f"""filter(findings, (it, i) ->
         NOT get(findings, i - 1).table_name <=> it.table_name
@@ -142,15 +141,9 @@ def inspect_modules(staging: Staging, modules: DataFrame, all_keys: bool = False
     measured = _faulty_keys(staging, slots).groupBy(source).agg(*map(F.expr, measures))
     # Both aggregates are already partitioned by module, so they are joined where they are.
     return (
-        modules.join(holdings(staging).hint("merge"), source, "left")
+        modules.join(held.per_module.hint("merge"), source, "left")
         .join(measured.hint("merge"), source, "left")
-        .withColumns({name: F.expr(f"coalesce({name}, array())") for name in ("tables", "columns")})
-        .selectExpr(
-            *modules.columns,
-            "tables",
-            "columns",
-            f"array_compact(array({', '.join(outcomes)})) AS findings",
-        )
+        .selectExpr(*modules.columns, *held.as_arrays(), f"{found} AS findings")
         .selectExpr("*", f"{faults} AS faults")
         .selectExpr(
             "* EXCEPT (faults)",
@@ -161,9 +154,24 @@ def inspect_modules(staging: Staging, modules: DataFrame, all_keys: bool = False
     )
 
 
-def findings(inspected: DataFrame) -> DataFrame:
+def findings(inspected: DataFrame, *carried: str) -> DataFrame:
     """One row per fault of the inspected modules."""
-    return inspected.selectExpr("module", "mtype", "inline_outer(findings)").where("kind IS NOT NULL")
+    # An inner inline would make Spark work out the findings twice, once to filter on their size.
+    listed = inspected.selectExpr("module", "mtype", *carried, "inline_outer(findings)")
+    return listed.where("kind IS NOT NULL")
+
+
+def typed_keys(rows: DataFrame, layout: Layout, source: str) -> DataFrame:
+    """Reduce one table's rows to their source, their cast key and whether a cell is unreadable."""
+    stored = {field.name: field.dataType for field in rows.schema}
+    typed = [field for field in layout.fields if not field.is_text]
+    failures = [is_unreadable(field.name, field.type, stored[field.name]) for field in typed]
+    key = [read_as(field.name, field.type, stored[field.name]) for field in layout.key_fields]
+    return rows.selectExpr(
+        source,
+        *(f"{cast} AS {name}" for cast, name in zip(key, layout.key)),
+        f"{' OR '.join(failures) or 'false'} AS unreadable",
+    )
 
 
 def check_table(rows: DataFrame, layout: Layout, source: str) -> DataFrame:
@@ -172,27 +180,14 @@ def check_table(rows: DataFrame, layout: Layout, source: str) -> DataFrame:
     Columns may be text or already typed. ``bad_casts`` counts the rows with an unreadable cell,
     and the struct ``first_key`` is the smallest repeated key.
     """
-
-    def cast(name: str, kind: str) -> str:
-        if name not in rows.columns:
-            return f"CAST(NULL AS {kind})"
-        return read_as(name, kind, rows.schema[name].dataType)
-
-    present = [field for field in layout.fields if field.name in rows.columns]
-    if missing := [each.name for each in layout.fields if each.required and each not in present]:
+    absent = [field for field in layout.fields if field.name not in rows.columns]
+    if missing := [field.name for field in absent if field.required]:
         raise ValueError(f"{layout.name} lacks required columns: {', '.join(missing)}")
-    failures = [
-        f"({field.name} IS NOT NULL AND {cast(field.name, field.type)} IS NULL)" for field in present
-    ]
+    rows = rows.selectExpr("*", *(f"STRING(NULL) AS {field.name}" for field in absent))
     whole = [f"{name} IS NOT NULL" for name in layout.key] or ["false"]
     repeated = f"copies > 1 AND {' AND '.join(whole)}"
     return (
-        rows.where(f"{source} IS NOT NULL")
-        .selectExpr(
-            source,
-            *(f"{cast(field.name, field.type)} AS {field.name}" for field in layout.key_fields),
-            f"{' OR '.join(failures or ['false'])} AS unreadable",
-        )
+        typed_keys(rows.where(f"{source} IS NOT NULL"), layout, source)
         .groupBy(source, *layout.key)
         .agg(F.expr("count(*) AS copies"), F.expr("count_if(unreadable) AS unreadable"))
         .groupBy(source)
@@ -212,9 +207,7 @@ def summarize_faults(inspected: DataFrame) -> DataFrame:
     ``only_here`` counts the modules that repairing this one group would save.
     """
     levels = ["mtype", "table_name", "kind"]
-    found = inspected.selectExpr(
-        "module", "mtype", "size(findings) AS total", "inline_outer(findings)"
-    ).where("kind IS NOT NULL")
+    found = findings(inspected, "size(findings) AS total")
     per_module = found.groupingSets(
         [["module", "total", *levels[:depth]] for depth in range(len(levels) + 1)],
         "module",

@@ -134,7 +134,10 @@ def parallel(verses: DataFrame, info: DataFrame) -> DataFrame:
         "left_semi",
     )
     aligned = skew_join(
-        skew_join(verses, followers, ["module"]), base_verses, ["base_module", *PLACE], "left"
+        skew_join(verses, materialize(followers, "followers"), ["module"]),
+        materialize(base_verses, "base_verses"),
+        ["base_module", *PLACE],
+        "left",
     )
     return aligned.selectExpr(
         "module",
@@ -189,13 +192,16 @@ def story_passages(
     )
     in_block = "PARTITION BY module, book_number, block"
     in_book = "PARTITION BY module, book_number, inner_block ORDER BY block, heading"
+    closed_in_block = f"heading < max(heading) OVER ({in_block})"
     pieces = (
         events.selectExpr(
             "*", f"max(IF(is_verse, NULL, place)) OVER ({in_block} ORDER BY place) AS heading"
         )
         .groupBy(*book, "block", "heading")
-        .agg(F.expr("count_if(is_verse) AS verses"), F.expr("max(IF(is_verse, place, NULL)) AS end"))
-        .selectExpr("*", f"IF(heading < max(heading) OVER ({in_block}), block, NULL) AS inner_block")
+        .agg(
+            F.expr("count_if(is_verse) AS verses"), F.expr("max(IF(is_verse, place, NULL)) AS end")
+        )
+        .selectExpr("*", f"IF({closed_in_block}, block, NULL) AS inner_block")
     )
     passages = (
         pieces.selectExpr(*book, "verses", "end", f"max(heading) OVER ({in_book}) AS place")

@@ -16,8 +16,8 @@ from modulelake.operators import catalog, profiling
 from modulelake.operators.consolidation import listed_rows
 from modulelake.operators.publishing import merge_modules
 from modulelake.operators.skew import skew_join
-from modulelake.plans import collections
-from modulelake.plans.collections import Collection, dictionaries, translations
+from modulelake.plans import corpora
+from modulelake.plans.corpora import Corpus, dictionaries, folder_translations, translations
 from modulelake.sources.tables import read_staging, read_table
 from modulelake.store import Store
 
@@ -118,7 +118,7 @@ def verses_from_files(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Go from a folder of SQLite files to one verse table: attach, validate and consolidate."""
-    folder = collections.folder_translations(spark, data_dir)
+    folder = folder_translations(spark, data_dir)
     return folder.publish(layouts.VERSES, Store(spark, store_dir))
 
 
@@ -126,9 +126,9 @@ def dictionary_from_files(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Go from a folder of SQLite files to one entry table, reading every column as text."""
-    files = collections.folder_files(spark, data_dir, "dictionary")
+    files = corpora.folder_files(spark, data_dir, "dictionary")
     allowed = catalog.apply_denylist(files, read_table(spark, data_dir, "denylist"))
-    folder = collections.from_files(allowed, layouts.DICTIONARY_LAYOUTS)
+    folder = corpora.from_files(allowed, layouts.DICTIONARY_LAYOUTS)
     return folder.publish(layouts.ENTRIES, Store(spark, store_dir))
 
 
@@ -141,10 +141,11 @@ def merge_redelivered_verses(
     nothing. ``origin`` tells the rows of these files from those that were kept.
     """
     store, verses = Store(spark, store_dir), layouts.VERSES
-    current = store.get(verses.name)
-    if current is None:
-        current = translations(spark, data_dir).publish(verses, store)
-    folder = collections.folder_translations(spark, data_dir)
+    if verses.name in store:
+        current, folder = store.read(verses.name), folder_translations(spark, data_dir)
+    else:
+        old, folder = corpora.side_by_side(spark, data_dir, translations, folder_translations)
+        current = old.publish(verses, store)
     delivered = folder.modules.where("attached").select("module")
     merged = merge_modules(store, verses, current, folder.table(verses), delivered)
     origins = delivered.selectExpr("module", "'file' AS origin")
@@ -156,13 +157,13 @@ def accumulate_bible_modules(
 ) -> DataFrame:
     """Rebuild the six main translation tables in turn, until one breaks its unique key."""
     checked = translations(spark, data_dir)
-    modules = Collection(checked.staging.only(layouts.IMPORTED_LAYOUTS), checked.modules)
+    modules = Corpus(checked.staging.only(layouts.IMPORTED_LAYOUTS), checked.modules)
     with Store(spark, store_dir).transaction() as change:
         report = modules.publish_all(change, "bible", in_turn=True)
     return report.drop("mtype")
 
 
-def _publish_everything(store: Store, modules: Collection) -> DataFrame:
+def _publish_everything(store: Store, modules: Corpus) -> DataFrame:
     with store.transaction() as change:
         change.replace("all.column_widths", profiling.column_widths(modules.staging, modules.valid))
         for layout in modules.staging.layouts:
@@ -182,16 +183,16 @@ def consolidate_all_tables(
     Each is published or refused on its own. Its raw text becomes the SQL view
     ``<mtype>_<table>_text``, and the widths of its columns go to ``all.column_widths``.
     """
-    return _publish_everything(Store(spark, store_dir), collections.catalogued(spark, data_dir))
+    return _publish_everything(Store(spark, store_dir), corpora.catalogued(spark, data_dir))
 
 
 def consolidate_folder_tables(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Rebuild all fifteen tables straight from the folder's SQLite files, opening each once."""
-    files = collections.folder_files(spark, data_dir, "bible", "dictionary")
+    files = corpora.folder_files(spark, data_dir, "bible", "dictionary")
     allowed = catalog.apply_denylist(files, read_table(spark, data_dir, "denylist"))
-    folder = collections.from_files(allowed, layouts.ALL_LAYOUTS, all_keys=True)
+    folder = corpora.from_files(allowed, layouts.ALL_LAYOUTS, all_keys=True)
     return _publish_everything(Store(spark, store_dir), folder)
 
 

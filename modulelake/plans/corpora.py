@@ -6,9 +6,11 @@ of a job then see the same verdicts, and Spark knows their size before it plans
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from modulelake.functions.text import LAYOUT_NAME, literals, lookup
@@ -25,7 +27,7 @@ from modulelake.store import Store, Transaction
 
 
 @dataclass(frozen=True)
-class Collection:
+class Corpus:
     """Staged content with its inspected modules."""
 
     staging: Staging
@@ -77,24 +79,25 @@ def attached(spark: SparkSession, data_dir: str, layouts: Sequence[Layout]) -> D
     return ledgers.attached_modules(read_table(spark, data_dir, "modules_status"), *mtypes)
 
 
-def checked(staging: Staging, modules: DataFrame, all_keys: bool = False) -> Collection:
-    return Collection(staging, materialize(inspect_modules(staging, modules, all_keys), "verdicts"))
+def checked(staging: Staging, modules: DataFrame, all_keys: bool = False) -> Corpus:
+    return Corpus(staging, materialize(inspect_modules(staging, modules, all_keys), "verdicts"))
 
 
-def translations(spark: SparkSession, data_dir: str) -> Collection:
+def translations(spark: SparkSession, data_dir: str) -> Corpus:
     """The attached translations, checked now. Old verdicts and the denylist don't count."""
     staging = read_staging(spark, data_dir, BIBLE_LAYOUTS)
     return checked(staging, attached(spark, data_dir, BIBLE_LAYOUTS))
 
 
-def dictionaries(spark: SparkSession, data_dir: str) -> Collection:
+def dictionaries(spark: SparkSession, data_dir: str) -> Corpus:
     """The attached dictionaries that are not denylisted, checked now."""
     staging = read_staging(spark, data_dir, DICTIONARY_LAYOUTS)
     modules = attached(spark, data_dir, DICTIONARY_LAYOUTS)
-    return checked(staging, catalog.apply_denylist(modules, read_table(spark, data_dir, "denylist")))
+    allowed = catalog.apply_denylist(modules, read_table(spark, data_dir, "denylist"))
+    return checked(staging, allowed)
 
 
-def catalogued(spark: SparkSession, data_dir: str) -> Collection:
+def catalogued(spark: SparkSession, data_dir: str) -> Corpus:
     """The catalog's modules that are not denylisted, whatever the ledger says, all keys checked."""
     staging = read_staging(spark, data_dir, ALL_LAYOUTS)
     names = staging.catalog.select("module").distinct()
@@ -102,7 +105,7 @@ def catalogued(spark: SparkSession, data_dir: str) -> Collection:
     return checked(staging, catalog.tag_by_name(allowed), all_keys=True)
 
 
-def from_files(files: DataFrame, layouts: Sequence[Layout], all_keys: bool = False) -> Collection:
+def from_files(files: DataFrame, layouts: Sequence[Layout], all_keys: bool = False) -> Corpus:
     """Open listed module files once, stage their rows and check them.
 
     The modules keep the files' other columns, and gain ``attached`` and ``attach_error``. Only an
@@ -121,7 +124,17 @@ def from_files(files: DataFrame, layouts: Sequence[Layout], all_keys: bool = Fal
         f"attached AND valid AND mtype IN ({covered}) AS valid",
         "IF(attached, validation_error, NULL) AS validation_error",
     )
-    return Collection(staging, materialize(inspected, "verdicts"))
+    return Corpus(staging, materialize(inspected, "verdicts"))
+
+
+def side_by_side(
+    spark: SparkSession, data_dir: str, *builders: Callable[[SparkSession, str], Corpus]
+) -> list[Corpus]:
+    """Check several corpora at the same time, so that small stages do not idle the cluster."""
+    with ThreadPoolExecutor(len(builders)) as pool:
+        targets = [inheritable_thread_target(spark)(build) for build in builders]
+        running = [pool.submit(target, spark, data_dir) for target in targets]
+        return [each.result() for each in running]
 
 
 def folder_files(spark: SparkSession, data_dir: str, *mtypes: str) -> DataFrame:
@@ -130,6 +143,6 @@ def folder_files(spark: SparkSession, data_dir: str, *mtypes: str) -> DataFrame:
     return files.where(f"mtype IN ({literals(mtypes)})").select("module", "abr", "mtype", "content")
 
 
-def folder_translations(spark: SparkSession, data_dir: str) -> Collection:
+def folder_translations(spark: SparkSession, data_dir: str) -> Corpus:
     """The translations among the files of the module folder."""
     return from_files(folder_files(spark, data_dir, "bible"), BIBLE_LAYOUTS)

@@ -85,7 +85,7 @@ def download_modules(spark: SparkSession, data_dir: str, store_dir: str | None =
 def download_from_live_mirrors(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, mirrors: Mirrors = fetch_live
 ) -> DataFrame:
-    """Fetch each pending archive over HTTP, with the failover and result of ``download_modules``."""
+    """Fetch each pending archive over HTTP from the first mirror that works, and unpack it."""
     return _download_run(Store(spark, store_dir), data_dir, mirrors)
 
 

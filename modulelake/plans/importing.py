@@ -131,7 +131,7 @@ def run_import(
 def module_summary(store: Store) -> DataFrame:
     """One row per version and module of an import, with the verses that it has published."""
     key = ["version", "module"]
-    published = store.read(PUBLISHED_VERSES).groupBy(*key).agg(F.expr("count(*) AS published_verses"))
+    published = store.read(PUBLISHED_VERSES).groupBy(*key).count().toDF(*key, "published_verses")
     ledger = store.read(VERSION_LEDGER).select(*key, "mtype", "attached", "valid")
     return ledger.join(published, key, "left").fillna(0, ["published_verses"])
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from modulelake.layouts import ALL_LAYOUTS
 from modulelake.operators import catalog, ledgers, profiling
 from modulelake.operators.column_mapping import suggest_columns
-from modulelake.plans import collections
+from modulelake.plans import corpora
 from modulelake.scratch import materialize
 from modulelake.sources import sqlite
 from modulelake.sources.tables import read_table
@@ -59,7 +59,7 @@ def attach_modules(spark: SparkSession, data_dir: str, store_dir: str | None = N
 def reattach_all_modules(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild the catalog from every module file, and list each column found or the file's error."""
+    """Rebuild the catalog from every module file, listing each column or the file's error."""
     store = Store(spark, store_dir)
     scanned = materialize(sqlite.scan_schemas(_module_files(spark, data_dir)), "schemas")
     attachments = catalog.opened_files(scanned).selectExpr(
@@ -71,8 +71,10 @@ def reattach_all_modules(
     return store.read(CATALOG).join(store.read(ATTACHMENTS), "module", "right")
 
 
-def scan_module_cells(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Stage every table of every module file, of any type and schema, as one long table of cells."""
+def scan_module_cells(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Stage every table of every module file, whatever its schema, as one long table of cells."""
     store = Store(spark, store_dir)
     with store.transaction() as change:
         change.replace(CELLS, sqlite.scan_cells(_module_files(spark, data_dir)))
@@ -89,13 +91,13 @@ def storage_class_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suggest_column_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest, from its values, which renamed column fills a module's missing required one."""
-    files = collections.folder_files(spark, data_dir, "bible", "dictionary")
+    files = corpora.folder_files(spark, data_dir, "bible", "dictionary")
     outlines = materialize(sqlite.scan_schemas(files, ["module", "mtype"]), "schemas")
     return suggest_columns(outlines, sqlite.scan_cells(files, ["module", "mtype"]), ALL_LAYOUTS)
 
 
 def table_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expose the tables of all modules that are not denylisted as the SQL view ``module_tables``."""
+    """Expose the tables of all modules not denylisted as the SQL view ``module_tables``."""
     tables = catalog.table_catalog(
         read_table(spark, data_dir, "module_columns"), read_table(spark, data_dir, "denylist")
     )
@@ -105,8 +107,9 @@ def table_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which expected columns each attached module has, for each expected table it holds."""
-    modules = collections.attached(spark, data_dir, ALL_LAYOUTS)
-    return catalog.column_presence(read_table(spark, data_dir, "module_columns"), modules, ALL_LAYOUTS)
+    modules = corpora.attached(spark, data_dir, ALL_LAYOUTS)
+    columns = read_table(spark, data_dir, "module_columns")
+    return catalog.column_presence(columns, modules, ALL_LAYOUTS)
 
 
 def schema_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,5 +126,5 @@ def ledger_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def validation_batch(
     spark: SparkSession, data_dir: str, size: int = VALIDATION_BATCH_SIZE
 ) -> DataFrame:
-    """Pick the translations that one validation run of limited size takes, in a repeatable order."""
+    """Pick the translations that one capped validation run takes, in a repeatable order."""
     return ledgers.validation_batch(read_table(spark, data_dir, "modules_status"), size)

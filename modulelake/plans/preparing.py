@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from modulelake.layouts import ALL_LAYOUTS
 from modulelake.operators import catalog
-from modulelake.plans.collections import from_files
+from modulelake.plans.corpora import from_files
 from modulelake.sources.folders import read_documents, read_folder
 from modulelake.sources.tables import ROW_TABLES, SCHEMAS, read_table, table_path
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from modulelake.layouts import ALL_LAYOUTS, BIBLE_LAYOUTS, DICTIONARY_LAYOUTS, Field, Layout
 from modulelake.operators import catalog, keys, ledgers, profiling, validation
-from modulelake.plans import collections
+from modulelake.plans import corpora
 from modulelake.plans.modules import MODULE_LEDGER, module_ledger
 from modulelake.sources.tables import read_staging, read_table
 from modulelake.staging import Staging
@@ -36,19 +36,19 @@ def _revalidate(store: Store, data_dir: str, layouts: Sequence[Layout]) -> DataF
 
 
 def _inspect_attached(spark: SparkSession, data_dir: str) -> DataFrame:
-    modules = collections.attached(spark, data_dir, ALL_LAYOUTS)
+    modules = corpora.attached(spark, data_dir, ALL_LAYOUTS)
     return validation.inspect_modules(read_staging(spark, data_dir, ALL_LAYOUTS), modules)
 
 
-def _checked_attached(spark: SparkSession, data_dir: str) -> collections.Collection:
-    modules = collections.attached(spark, data_dir, ALL_LAYOUTS)
-    return collections.checked(read_staging(spark, data_dir, ALL_LAYOUTS), modules)
+def _checked_attached(spark: SparkSession, data_dir: str) -> corpora.Corpus:
+    modules = corpora.attached(spark, data_dir, ALL_LAYOUTS)
+    return corpora.checked(read_staging(spark, data_dir, ALL_LAYOUTS), modules)
 
 
 def _unchecked(spark: SparkSession, data_dir: str) -> tuple[Staging, DataFrame]:
     """The attached translations and dictionaries, with the tables and columns that they have."""
     staging = read_staging(spark, data_dir, ALL_LAYOUTS)
-    modules = collections.attached(spark, data_dir, ALL_LAYOUTS)
+    modules = corpora.attached(spark, data_dir, ALL_LAYOUTS)
     return staging, catalog.holdings(staging).join(modules, "module")
 
 
@@ -71,8 +71,8 @@ def validate_dictionary_modules(
 
 def validate_custom_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the same checks to a layout of the user's own: here, order lines by supplier."""
-    checked = validation.check_table(read_table(spark, data_dir, "lineitem"), ORDER_LINES, "l_suppkey")
-    return checked.selectExpr(
+    lines = read_table(spark, data_dir, "lineitem")
+    return validation.check_table(lines, ORDER_LINES, source="l_suppkey").selectExpr(
         "l_suppkey",
         "row_count",
         "bad_casts",
@@ -101,8 +101,9 @@ def stale_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def denylist_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the denylist with actual faults, to find needless, mistyped and missing entries."""
-    modules = read_table(spark, data_dir, "modules_status").where("attached").select("module", "mtype")
-    attached = collections.checked(read_staging(spark, data_dir, ALL_LAYOUTS), modules)
+    modules = read_table(spark, data_dir, "modules_status").where("attached")
+    staging = read_staging(spark, data_dir, ALL_LAYOUTS)
+    attached = corpora.checked(staging, modules.select("module", "mtype"))
     return validation.audit_denylist(read_table(spark, data_dir, "denylist"), attached.modules)
 
 
@@ -114,7 +115,7 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unique_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the keys that would block publishing a table although all its modules are valid."""
-    translations = collections.translations(spark, data_dir)
+    translations = corpora.translations(spark, data_dir)
     return keys.key_conflicts(translations.staging, translations.valid).drop("mtype")
 
 
@@ -131,7 +132,7 @@ def column_maxima(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_widths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the longest value of each text column of the fifteen tables, to size a schema."""
-    modules = collections.catalogued(spark, data_dir)
+    modules = corpora.catalogued(spark, data_dir)
     return profiling.column_widths(modules.staging, modules.valid)
 
 

@@ -10,7 +10,13 @@ from modulelake.operators import lexicon, verses
 from modulelake.operators.consolidation import consolidate
 from modulelake.operators.length_model import fit_verse_lengths
 from modulelake.operators.traditions import find_traditions
-from modulelake.plans.collections import Collection, dictionaries, folder_translations, translations
+from modulelake.plans.corpora import (
+    Corpus,
+    dictionaries,
+    folder_translations,
+    side_by_side,
+    translations,
+)
 
 
 def translation_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,18 +77,18 @@ def verse_length_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def verse_revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which verses a newly delivered file adds, removes or rewords in its attached module."""
 
-    def shared_verses(own: Collection, other: Collection) -> DataFrame:
+    def shared_verses(own: Corpus, other: Corpus) -> DataFrame:
         both = own.valid.join(other.valid.select("module"), "module", "left_semi")
         return consolidate(own.staging, both, VERSES)
 
-    old, new = translations(spark, data_dir), folder_translations(spark, data_dir)
+    old, new = side_by_side(spark, data_dir, translations, folder_translations)
     return verses.revision_diff(shared_verses(old, new), shared_verses(new, old))
 
 
 def word_location_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the verse locations that dictionaries cite against the consolidated verses."""
-    words = dictionaries(spark, data_dir).table(layouts.WORDS)
-    return lexicon.location_coverage(words, translations(spark, data_dir).table(VERSES))
+    citing, cited = side_by_side(spark, data_dir, dictionaries, translations)
+    return lexicon.location_coverage(citing.table(layouts.WORDS), cited.table(VERSES))
 
 
 def morphology_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,12 +10,17 @@ import functools
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+_short_lived_paths: ContextVar[list[str] | None] = ContextVar("short_lived_paths", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back to a temporary one."""
@@ -40,8 +45,24 @@ def _run_folder(context: SparkContext, parent: str) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A fresh path that lives as long as the application."""
-    return f"{_run_folder(spark.sparkContext, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+    """A fresh path that lives as long as the application, or as the enclosing ``short_lived``."""
+    path = f"{_run_folder(spark.sparkContext, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+    if (made := _short_lived_paths.get()) is not None:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the tables that it materialized, and nothing else."""
+    made: list[str] = []
+    token = _short_lived_paths.set(made)
+    try:
+        yield
+    finally:
+        _short_lived_paths.reset(token)
+        for path in map(spark._jvm.org.apache.hadoop.fs.Path, made):
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:

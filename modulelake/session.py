@@ -12,6 +12,11 @@ SETTINGS = {
     # Joins on a module name rely on adaptive execution to split the largest modules.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The streaming key check keeps a count for every key, more than a heap could hold.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # An import runs several hundred distinct pieces of generated code; the default keeps 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression dominates the time to build a plan.

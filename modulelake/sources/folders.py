@@ -21,7 +21,8 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     Spark's ``binaryFile`` source would skip empty files and names that start with '_', and both are
     modules. So the names are listed with Arrow's file systems, and the executors read the bytes.
     """
-    file_system, root = fs.FileSystem.from_uri(folder if "://" in folder else os.path.abspath(folder))
+    address = folder if "://" in folder else os.path.abspath(folder)
+    file_system, root = fs.FileSystem.from_uri(address)
     files = [info for info in file_system.get_file_info(fs.FileSelector(root)) if info.is_file]
     listing = pa.table(
         {

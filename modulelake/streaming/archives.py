@@ -17,7 +17,9 @@ MEMBERS = "stream.archive_members"
 BROKEN = "stream.broken_archives"
 
 
-def follow_archives(store: Store, answers: DataFrame, interval: str | None = None) -> StreamingQuery:
+def follow_archives(
+    store: Store, answers: DataFrame, interval: str | None = None
+) -> StreamingQuery:
     """Index the members of every served archive, and keep their bytes by SHA-256."""
 
     def handle(change: Transaction, batch: DataFrame) -> None:
@@ -28,7 +30,8 @@ def follow_archives(store: Store, answers: DataFrame, interval: str | None = Non
         change.append(MEMBERS, members.drop("content", "error"))
         unseen = members.select("sha256", "content")
         if CONTENTS in store:
-            unseen = skew_join(unseen, store.read(CONTENTS).select("sha256"), ["sha256"], "left_anti")
+            stored = store.read(CONTENTS).select("sha256")
+            unseen = skew_join(unseen, stored, ["sha256"], "left_anti")
         change.append(CONTENTS, unseen.dropDuplicates(["sha256"]))
 
     return follow(store, "archives", answers, handle, interval)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from modulelake.functions.casts import read_as
 from modulelake.layouts import VERSES, Layout
 from modulelake.operators.skew import union_all
+from modulelake.operators.validation import typed_keys
 from modulelake.scratch import materialize
 from modulelake.store import Store, Transaction
 from modulelake.streaming.runner import follow, table_stream
@@ -24,19 +24,10 @@ def _running_counts(rows: DataFrame, layout: Layout) -> DataFrame:
     Spark's state store counts every key, spread by module and key. There is no watermark, because
     a repeat counts however late its second row comes.
     """
-    failures = [
-        f"({field.name} IS NOT NULL AND {read_as(field.name, field.type)} IS NULL)"
-        for field in layout.fields
-        if not field.is_text
-    ]
-    typed = rows.selectExpr(
-        "module",
-        *(f"{read_as(field.name, field.type)} AS {field.name}" for field in layout.key_fields),
-        f"{' OR '.join(failures or ['false'])} AS unreadable",
-    )
     whole = " AND ".join(f"{name} IS NOT NULL" for name in layout.key)
     return (
-        typed.groupingSets([["module", *layout.key], ["module"]], "module", *layout.key)
+        typed_keys(rows, layout, "module")
+        .groupingSets([["module", *layout.key], ["module"]], "module", *layout.key)
         .agg(
             F.expr("grouping_id() > 0 AS is_total"),
             F.expr("count(*) AS row_count"),

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from modulelake.layouts import BIBLE_LAYOUTS, VERSES
 from modulelake.operators import catalog
 from modulelake.operators.publishing import in_key_order
-from modulelake.plans.collections import from_files
+from modulelake.plans.corpora import from_files
 from modulelake.store import Store, Transaction
 from modulelake.streaming.runner import follow, table_stream
 
@@ -17,7 +17,9 @@ LEDGER = "stream.modules"
 STREAMED_VERSES = "stream.verses"
 
 
-def follow_module_files(store: Store, files: DataFrame, interval: str | None = None) -> StreamingQuery:
+def follow_module_files(
+    store: Store, files: DataFrame, interval: str | None = None
+) -> StreamingQuery:
     """Keep a module ledger and the verses of the valid translations.
 
     If a module is delivered again, the file modified last decides, in whatever order they come.

@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from modulelake.scratch import short_lived
 from modulelake.sources.tables import SCHEMAS, read_table, table_path
 from modulelake.store import Store, Transaction
 
@@ -36,7 +37,7 @@ def follow(
             # The batch must still run, or a stateful stream would not save its state.
             batch.write.format("noop").mode("append").save()
             return
-        with store.transaction() as change:
+        with short_lived(store.spark), store.transaction() as change:
             handle(change, batch)
             change.mark(mark, number)
 

@@ -300,7 +300,8 @@ class BruteForce:
         ledger = {row["module"]: row for row in read_rows(self.data_dir, "modules_status")}
         for each in self.folder:
             state = dict(attached=False, attach_error=None, valid=False, validation_error=None)
-            ledger.setdefault(each.name, dict(module=each.name, abr=each.abr, mtype=each.mtype) | state)
+            named = dict(module=each.name, abr=each.abr, mtype=each.mtype)
+            ledger.setdefault(each.name, named | state)
         readable = {each.name for each in self.folder if each.schema is not None}
         for name, row in ledger.items():
             works = name in readable and row["mtype"] is not None
@@ -349,7 +350,8 @@ class BruteForce:
                     )
 
     def verses_from_files(self):
-        return [row for each in self.folder if each.is_valid() for row in each.table(layouts.VERSES)]
+        valid = [each for each in self.folder if each.is_valid()]
+        return [row for each in valid for row in each.table(layouts.VERSES)]
 
     def dictionary_from_files(self):
         denied = {row["module"] for row in read_rows(self.data_dir, "denylist")}

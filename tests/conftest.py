@@ -12,6 +12,9 @@ def pytest_addoption(parser):
     parser.addoption(
         "--tables", default="sf0.01", help="the folder under TEST_DATA_DIR that jobs are checked on"
     )
+    parser.addoption(
+        "--thorough", action="store_true", help="check every job on damaged and empty tables too"
+    )
 
 
 @pytest.fixture(scope="session")
@@ -20,6 +23,7 @@ def spark():
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.default.parallelism": "8",
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
         },

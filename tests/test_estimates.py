@@ -44,7 +44,8 @@ def test_length_quantiles_are_close(spark, data_dir, cells):
                 assert estimate is None
                 continue
             assert estimate in lengths
-            assert np.mean(lengths < estimate) - 0.005 <= share <= np.mean(lengths <= estimate) + 0.005
+            assert np.mean(lengths < estimate) <= share + 0.005
+            assert np.mean(lengths <= estimate) >= share - 0.005
 
 
 def assert_least_squares(fitted):

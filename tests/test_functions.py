@@ -4,7 +4,7 @@ from hypothesis import strategies as st
 from pyspark.sql.types import DoubleType
 
 from modulelake import Field, Layout
-from modulelake.functions import casts, json, names, text, urls
+from modulelake.functions import casts, loose_json, names, text, urls
 from tests.brute_force import as_int
 
 
@@ -78,7 +78,7 @@ def test_exactly_one_json_object(spark):
     whole = ["{}", ' {"a": [1, {"b": null}]}\n', '{"a": 1, "a": 2}', '{"end_mark": [1]}']
     broken = [None, "", "null", "[{}]", "{} x", "{}{}", "{},{}", "{}]", '{"a": 1', "{'a': 1}"]
     expected = dict.fromkeys(whole, True) | dict.fromkeys([*broken, '{"a": NaN}'], False)
-    check(spark, json.is_json_object("x"), expected)
+    check(spark, loose_json.is_json_object("x"), expected)
 
 
 def test_literals_keep_quotes_and_backslashes(spark):

@@ -44,4 +44,5 @@ def test_chains_of_any_length_and_the_cycles_they_run_into(spark):
 
     rows = [(*key, target) for key, target in links.items()]
     frame = spark.createDataFrame(rows, "module STRING, node STRING, next STRING")
-    assert rows_of(follow_chains(frame, ["module"])) == [(*key, *walk(*key)) for key in sorted(links)]
+    expected = [(*key, *walk(*key)) for key in sorted(links)]
+    assert rows_of(follow_chains(frame, ["module"])) == expected

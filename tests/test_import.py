@@ -57,12 +57,13 @@ def test_the_command_line_goes_from_real_files_to_sql(spark, tmp_path, capsys):
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_bytes(content)
     data, store = f"{tmp_path}/data", f"{tmp_path}/store"
-    cli.main(["prepare", data, f"--modules={tmp_path}/modules", f"--documents={tmp_path}/documents"])
-    ledger = {row["module"]: (row["attached"], row["valid"]) for row in read_rows(data, "modules_status")}
+    cli.main(["prepare", data, *(f"--{n}={tmp_path}/{n}" for n in ("modules", "documents"))])
+    saved = read_rows(data, "modules_status")
+    ledger = {row["module"]: (row["attached"], row["valid"]) for row in saved}
     assert ledger == {"_A b+": (True, True), "EMPTY": (True, False), "UNREAD": (False, False)}
 
-    cli.main(["run", "load_registry", data, f"--store={store}", f"--output={tmp_path}/loads.parquet"])
-    loads = {row["requested_version"]: row["outcome"] for row in read_rows(tmp_path, "loads")}
+    cli.main(["run", "load_registry", data, f"--store={store}", f"--output={data}/loads.parquet"])
+    loads = {row["requested_version"]: row["outcome"] for row in read_rows(data, "loads")}
     assert loads == {7: "loaded", 8: "wrong_version"}
 
     cli.main(["run", "bible_verses", data, f"--store={store}"])

@@ -1,13 +1,31 @@
 """Every job with a fixed result, against plain SQL or brute force over the same tables."""
 
+from functools import cache
+
 import pytest
 
 from modulelake.jobs import all_jobs
 from modulelake.plain_sql import has_statement, statement
 from tests.brute_force import BruteForce
-from tests.support import assert_same_rows, run_sql
+from tests.rough_tables import roughen
+from tests.support import assert_same_rows, run_sql, write_tables
 
 JOBS = all_jobs()
+FIXED_RESULTS = [name for name in JOBS if has_statement(name) or hasattr(BruteForce, name)]
+
+# The jobs that most others build on. They run on the damaged tables even without --thorough.
+FOUNDATIONS = [
+    "download_manifest",
+    "download_history",
+    "version_folder_files",
+    "validate_bible_modules",
+    "validate_custom_layout",
+    "validation_findings",
+    "duplicate_keys",
+    "accumulate_bible_modules",
+    "merge_redelivered_verses",
+]
+
 SPARK_TYPES = {
     "int32": "int",
     "int64": "bigint",
@@ -16,21 +34,30 @@ SPARK_TYPES = {
 }
 
 
-@pytest.fixture(scope="module")
-def brute_force(data_dir, tmp_path_factory):
-    return BruteForce(data_dir, tmp_path_factory.mktemp("modules"))
-
-
-@pytest.mark.parametrize("name", [name for name in JOBS if has_statement(name)])
-def test_job_equals_its_sql(spark, data_dir, name):
-    expected = run_sql(data_dir, statement(name))
-    result = JOBS[name](spark, data_dir)
-    types = [(field.name, str(field.type)) for field in expected.schema]
-    assert result.dtypes == [(column, SPARK_TYPES.get(kind, kind)) for column, kind in types]
-    assert_same_rows(result, expected.to_pylist())
+def pytest_generate_tests(metafunc):
+    cases = {"given": FIXED_RESULTS, "damaged": FOUNDATIONS}
+    if metafunc.config.getoption("--thorough"):
+        cases = dict.fromkeys(["given", "damaged", "empty"], FIXED_RESULTS)
+    metafunc.parametrize("tables, name", [(kind, name) for kind in cases for name in cases[kind]])
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if hasattr(BruteForce, name)])
-def test_job_equals_brute_force(spark, data_dir, brute_force, name):
-    expected = getattr(brute_force, name)()
-    assert_same_rows(JOBS[name](spark, data_dir), expected, worded=("errors", "attach_error"))
+@pytest.fixture(scope="module")
+def brute_force(data_dir, tmp_path_factory):
+    folders = {
+        "given": data_dir,
+        "damaged": roughen(data_dir, tmp_path_factory.mktemp("damaged"), seed=1),
+        "empty": write_tables(tmp_path_factory.mktemp("empty")),
+    }
+    return cache(lambda tables: BruteForce(folders[tables], tmp_path_factory.mktemp("modules")))
+
+
+def test_job_gives_the_plain_answer(spark, brute_force, tables, name):
+    plain = brute_force(tables)
+    result = JOBS[name](spark, plain.data_dir)
+    if has_statement(name):
+        expected = run_sql(plain.data_dir, statement(name))
+        types = [(field.name, str(field.type)) for field in expected.schema]
+        assert result.dtypes == [(column, SPARK_TYPES.get(kind, kind)) for column, kind in types]
+        assert_same_rows(result, expected.to_pylist())
+    else:
+        assert_same_rows(result, getattr(plain, name)(), worded=("errors", "attach_error"))

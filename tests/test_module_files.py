@@ -3,7 +3,7 @@
 import pytest
 
 from modulelake import Field, Layout, Store, layouts
-from modulelake.plans import collections, modules
+from modulelake.plans import corpora, modules
 from modulelake.sources import sqlite
 from tests.samples import in_write_ahead_mode, minute, translation
 from tests.support import database, listed, rows_of, write_tables
@@ -36,18 +36,27 @@ SOUND = {
 FAULTY = {
     "ROUNDDUP": (with_verse("(10, 1, 1.2, 'x')"), fault("verses", "Not unique verses: 10 1 1")),
     "SMALLEST": (
-        with_verse("(9, 1, -17, ''), (9, 1, -17, ''), (9, 1, -2, ''), (9, 1, -2, ''), (10, 1, 1, '')"),
+        with_verse("(9, 1, -2, ''), (9, 1, -17, ''), " * 2 + "(10, 1, 1, '')"),
         fault("verses", "Not unique verses: 9 1 -17"),
     ),
-    "BADCAST": (with_verse("(10, 'x', '3a', ''), (10, 1, 1, '')"), fault("verses", "bad_cast: chapter")),
-    "BADUTF": (with_verse("(10, 1, 3, CAST(x'ff' AS TEXT))"), fault("verses", "read_error: verses")),
+    "BADCAST": (
+        with_verse("(10, 'x', '3a', ''), (10, 1, 1, '')"),
+        fault("verses", "bad_cast: chapter"),
+    ),
+    "BADUTF": (
+        with_verse("(10, 1, 3, CAST(x'ff' AS TEXT))"),
+        fault("verses", "read_error: verses"),
+    ),
     "BLOB": (with_verse("(10, 1, x'33', 'x')"), fault("verses", "read_error: verses")),
     "NOBOOKS": (translation("DROP TABLE books"), fault("books", "missing_table: books")),
     "NOCOLOR": (
         translation("ALTER TABLE books DROP book_color", twice("books")),
         fault("books", "missing_column: book_color"),
     ),
-    "DUPALL": (translation(twice("books_all"), full=True), fault("books_all", "Not unique books_all: 10")),
+    "DUPALL": (
+        translation(twice("books_all"), full=True),
+        fault("books_all", "Not unique books_all: 10"),
+    ),
     "TWOERR": (
         translation(twice("books"), twice("info")),
         fault("info", "Not unique info: description") + fault("books", "Not unique books: 10"),
@@ -59,7 +68,7 @@ FAULTY = {
 @pytest.fixture(scope="module")
 def folder(spark):
     contents = {name: content for name, (content, _) in (SOUND | FAULTY).items()}
-    return collections.from_files(listed(spark, contents), layouts.BIBLE_LAYOUTS)
+    return corpora.from_files(listed(spark, contents), layouts.BIBLE_LAYOUTS)
 
 
 def test_sound_modules_are_published_and_faulty_ones_recorded(folder, store):
@@ -92,7 +101,7 @@ def test_users_can_declare_layouts_for_other_module_types(spark):
             "C.plan": [(1, "one", 1, None), ("01", "one", 1, None)],
         }.items()
     }
-    plans = collections.from_files(listed(spark, contents), [layout])
+    plans = corpora.from_files(listed(spark, contents), [layout])
     assert rows_of(plans.table(layout), "abr", "week", "day", "done", "note_9", "note_0") == [
         ("A", "one", 1, True, "kept", None),
         ("A", "two", 1, False, None, None),
@@ -141,7 +150,8 @@ def test_attaching_again_retries_only_unattached_modules(spark, store, tmp_path)
     def attach(name, **contents):
         files = [(f"{module}.SQLite3", minute(0), content) for module, content in contents.items()]
         data = write_tables(tmp_path / name, module_files=files)
-        return dict(rows_of(modules.attach_modules(spark, data, store.root), "module", "attach_error"))
+        ledger = modules.attach_modules(spark, data, store.root)
+        return dict(rows_of(ledger, "module", "attach_error"))
 
     first = attach("first", A=database({"old": ("x", [])}), B=b"junk" * 50, **{"C.notes": b""})
     assert first == {"A": None, "B": "file is not a database", "C.notes": "unknown module type"}

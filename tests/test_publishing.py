@@ -2,7 +2,7 @@ import pytest
 
 from modulelake import layouts
 from modulelake.operators.publishing import merge_modules
-from modulelake.plans.collections import Collection, from_files
+from modulelake.plans.corpora import Corpus, from_files
 from tests.samples import translation
 from tests.support import listed, rows_of
 
@@ -14,7 +14,7 @@ TWIN = translation("DELETE FROM info", "DELETE FROM books", "DELETE FROM verses
 def twins(spark):
     files = listed(spark, {"A": translation(full=True), "A.bible": TWIN})
     folder = from_files(files, layouts.BIBLE_LAYOUTS)
-    return Collection(folder.staging.only(layouts.IMPORTED_LAYOUTS), folder.modules)
+    return Corpus(folder.staging.only(layouts.IMPORTED_LAYOUTS), folder.modules)
 
 
 @pytest.mark.parametrize("in_turn, later", [(True, "skipped"), (False, "published")])
@@ -41,7 +41,8 @@ def test_a_refused_table_keeps_its_earlier_content(spark, store, twins, in_turn,
 def test_a_refused_merge_leaves_the_table_readable(spark, store):
     def verses(*rows):
         schema = "module STRING, abr STRING, book_number INT, chapter INT, verse INT, text STRING"
-        return spark.createDataFrame([(name, name[0], 1, 1, 1, text) for name, text in rows], schema)
+        tagged = [(name, name[0], 1, 1, 1, text) for name, text in rows]
+        return spark.createDataFrame(tagged, schema)
 
     def merge(names, *rows):
         delivered = spark.createDataFrame([(name,) for name in names], "module STRING")

@@ -33,7 +33,8 @@ def test_mirrors_are_ordered_as_text_and_never_cross_versions(snapshots):
     ]
     first = json.dumps({"hosts": HOSTS, "downloads": downloads})
     second = json.dumps({"downloads": downloads[:1]})
-    assert rows_of(registry.manifest(snapshots((1, first), (2, second))), "version", "abr", "urls") == [
+    manifest = registry.manifest(snapshots((1, first), (2, second)))
+    assert rows_of(manifest, "version", "abr", "urls") == [
         (1, "ALL", ["b/X/X", None, "c/X", "a/X", "u/X"]),
         (1, "LONE", ["a/X ◇"]),
         (1, "NOHOST", None),
@@ -48,7 +49,8 @@ def test_fields_are_read_as_written(snapshots):
         {"abr": 7, "aln": 1.50, "reg": 1e3, "des": "[1]", "inf": [1], "fil": {"a": 1}, "upd": true,
          "cmt": "\"siz\": 1.50", "siz": -0, "lds": {"des": 2.50}, "def": "true", "hid": 1},
         {"lds": {"k": 1, "k": 2}, "abr": "first", "abr": "last", "def": "TRUE", "hid": false},
-        {"abr": "quoted", "lds": "text", "aln": "{}", "siz": 123456789012345678901234567890123456789012}
+        {"abr": "quoted", "lds": "text", "aln": "{}",
+         "siz": 123456789012345678901234567890123456789012}
     ]}"""
     plain, repeated, quoted = registry.entries(snapshots((1, doc))).orderBy("abr").collect()
     assert plain[1:13] == (
@@ -58,7 +60,8 @@ def test_fields_are_read_as_written(snapshots):
     assert (repeated.abr, repeated["def"], repeated.hid) == ("last", None, False)
     assert json.loads(repeated.lds) == {"k": 2}
     assert (quoted.lds, quoted.aln, len(quoted.siz)) == ('"text"', "{}", 42)
-    assert rows_of(registry.hosts(snapshots((1, doc))), "position", "alias", "priority", "weight") == [
+    hosts = registry.hosts(snapshots((1, doc)))
+    assert rows_of(hosts, "position", "alias", "priority", "weight") == [
         (1, None, None, None),
         (2, "1", "2.0", None),
     ]
@@ -81,7 +84,7 @@ def test_each_version_loads_once_and_a_second_run_adds_nothing(spark, store, tmp
     data = write_tables(
         tmp_path / "data",
         registry_snapshots=[(1, document(1, "A"))],
-        registry_fetches=[(-n, version, minute(n), body) for n, (version, body, _) in enumerate(tried)],
+        registry_fetches=[(-n, row[0], minute(n), row[1]) for n, row in enumerate(tried)],
         downloads_status=[(2, "A", True, "kept")],
     )
     outcomes = jobs.load_registry(spark, data, store.root).orderBy("fetch_id", ascending=False)

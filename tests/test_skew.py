@@ -11,7 +11,7 @@ from modulelake.operators import verses
 from modulelake.operators.consolidation import consolidate, share_out
 from modulelake.operators.skew import consecutive_runs, ranked, skew_join
 from modulelake.operators.validation import inspect_modules
-from modulelake.plans import collections
+from modulelake.plans import corpora
 from modulelake.plans.registry import fetch_lists
 from modulelake.sources.tables import read_staging
 from tests.support import rows_of
@@ -97,7 +97,10 @@ def test_gaps_reach_across_words_of_verse_numbers(spark):
 def test_an_edition_in_many_versions_is_repeated_by_many_tasks(spark):
     layout = layouts.BIBLE_INFO
     rows = spark.range(0, 40, 1, 1).selectExpr(
-        "IF(id < 30, 'hot', 'rare') AS edition", "'info' AS table_name", "STRING(id) AS name", "'' AS value"
+        "IF(id < 30, 'hot', 'rare') AS edition",
+        "'info' AS table_name",
+        "STRING(id) AS name",
+        "'' AS value",
     )
     modules = spark.range(402).selectExpr(
         "id AS version",
@@ -110,13 +113,14 @@ def test_an_edition_in_many_versions_is_repeated_by_many_tasks(spark):
     shared = consolidate(*share_out(staging, modules, fan_out=10), layout, ["version"])
     assert rows_of(shared) == rows_of(consolidate(staging, modules, layout, ["version"]))
     per_task = shared.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
-    assert max(count for _, count in per_task) < 400 * 30 * 3 / spark.sparkContext.defaultParallelism
+    even_share = 400 * 30 / spark.sparkContext.defaultParallelism
+    assert max(count for _, count in per_task) < 3 * even_share
 
 
 def test_validation_reads_no_text_and_runs_no_python(spark, data_dir, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     staging = read_staging(spark, data_dir, layouts.ALL_LAYOUTS)
-    plan = plan_of(inspect_modules(staging, collections.attached(spark, data_dir, layouts.ALL_LAYOUTS)))
+    plan = plan_of(inspect_modules(staging, corpora.attached(spark, data_dir, layouts.ALL_LAYOUTS)))
     scans = re.findall(r"ReadSchema: struct<(.*)>", plan)
     assert len(scans) == 6
     assert not re.search(r"\b(text|definition|introduction|fragment):", " ".join(scans))

@@ -1,10 +1,12 @@
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.errors import PySparkException
 
 from modulelake import Store
-from modulelake.scratch import materialize_measured, shared_folder
+from modulelake.scratch import materialize, materialize_measured, shared_folder, short_lived
 from modulelake.store import ConcurrentWriteError
 from tests.support import rows_of
 
@@ -64,6 +66,17 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in rows.inputFiles())
 
 
+def test_only_tables_made_in_a_short_lived_block_are_removed(spark):
+    def on_disk(rows):
+        return [Path(urlsplit(file).path) for file in rows.inputFiles()]
+
+    before = on_disk(materialize(spark.range(1), "before"))
+    with short_lived(spark):
+        within = on_disk(materialize(spark.range(1), "within"))
+    assert all(path.exists() for path in before)
+    assert within and not any(path.exists() for path in within)
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

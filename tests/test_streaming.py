@@ -78,7 +78,8 @@ def test_the_newest_file_of_a_module_decides(spark, store, deliver):
         verdicts = deliver(modules.stream_module_verdicts, "module_files", *rows)
         return rows_of(verdicts, "module", "faulty_tables", "verses")
 
-    assert landed(("A", 5, edition("kept")), ("B", 5, translation())) == [("A", [], 3), ("B", [], 3)]
+    first = landed(("A", 5, edition("kept")), ("B", 5, translation()))
+    assert first == [("A", [], 3), ("B", [], 3)]
     assert landed(
         ("A", 1, edition("outdated")), ("B", 9, translation("DROP TABLE books")), ("C.plan", 0, b"")
     ) == [("A", [], 3), ("B", ["books"], 0), ("C.plan", None, 0)]
