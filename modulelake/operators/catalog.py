@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from modulelake.functions import names
 from modulelake.functions.text import LAYOUT_NAME, literals, lookup
 from modulelake.layouts import Layout
-from modulelake.operators.skew import skew_join
+from modulelake.operators.skew import skew_join, union_all
 from modulelake.scratch import materialize
 from modulelake.staging import RowTable, Staging
 
@@ -93,6 +94,19 @@ def scanned_staging(
     return Staging(catalog, row_tables, tuple(layouts), source)
 
 
+def overlay(older: Staging, newer: Staging, modules: DataFrame) -> Staging:
+    """Take the content of ``modules`` from ``newer``, and that of all others from ``older``."""
+
+    def combine(old: DataFrame, new: DataFrame) -> DataFrame:
+        return union_all([skew_join(old, modules, [older.source], "left_anti"), new])
+
+    row_tables = tuple(
+        RowTable(combine(table.rows, newer.only(table.layouts).row_tables[0].rows), table.layouts)
+        for table in older.row_tables
+    )
+    return replace(older, catalog=combine(older.catalog, newer.catalog), row_tables=row_tables)
+
+
 class CatalogMasks:
     """The layout tables and columns that each catalogued module has, as one bit mask per table.
 

@@ -15,6 +15,7 @@ from modulelake.functions.casts import read_as
 from modulelake.functions.text import LAYOUT_NAME, lookup, text_array
 from modulelake.layouts import Field, Layout
 from modulelake.operators.skew import ranked, skew_join, union_all
+from modulelake.scratch import materialize
 from modulelake.staging import RowTable, Staging
 
 
@@ -132,9 +133,8 @@ def duplicate_keys(staging: Staging, modules: DataFrame) -> DataFrame:
     """
     staging, source = _keyed(staging), staging.source
     slots = KeySlots(staging.layouts)
-    faulty = modules.selectExpr(source, "mtype", "columns", "inline(findings)").where(
-        "kind = 'duplicate_key'"
-    )
+    found = modules.selectExpr(source, "mtype", "columns", "inline(findings)")
+    faulty = materialize(found.where("kind = 'duplicate_key'"), "faulty")
 
     def content(layout: Layout) -> str:
         cells = (
@@ -175,9 +175,8 @@ def key_conflicts(staging: Staging, modules: DataFrame, scope: Sequence[str] = (
     suspect = "count(*) > 1 OR bool_or(array_contains(findings.kind, 'duplicate_key'))"
     contested = modules.groupBy(*owner).agg(F.expr(f"{suspect} AS suspect")).where("suspect")
     carried = [*scope, "abr", "module", "columns"]
-    suspects = skew_join(modules, contested, owner, "left_semi").select(
-        *dict.fromkeys([source, "mtype", *carried])
-    )
+    suspects = skew_join(modules, contested, owner, "left_semi")
+    suspects = materialize(suspects.select(*dict.fromkeys([source, "mtype", *carried])), "suspects")
 
     def suspect_keys(table: RowTable) -> DataFrame:
         rows = skew_join(table.stacked, suspects.where(f"mtype = '{table.mtype}'"), [source])

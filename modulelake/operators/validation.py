@@ -156,9 +156,7 @@ def inspect_modules(staging: Staging, modules: DataFrame, all_keys: bool = False
 
 def findings(inspected: DataFrame, *carried: str) -> DataFrame:
     """One row per fault of the inspected modules."""
-    # An inner inline would make Spark work out the findings twice, once to filter on their size.
-    listed = inspected.selectExpr("module", "mtype", *carried, "inline_outer(findings)")
-    return listed.where("kind IS NOT NULL")
+    return inspected.selectExpr("module", "mtype", *carried, "inline(findings)")
 
 
 def typed_keys(rows: DataFrame, layout: Layout, source: str) -> DataFrame:

@@ -7,6 +7,8 @@ mark ``<table>.status`` and its table ``<table>.key_conflicts`` tell which happe
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from modulelake import layouts
@@ -22,96 +24,100 @@ from modulelake.sources.tables import read_staging, read_table
 from modulelake.store import Store
 
 
+def _publish(store: Store, data_dir: str, layout: Layout) -> DataFrame:
+    modules = translations if layout.mtype == "bible" else dictionaries
+    return modules(store.spark, data_dir, store).publish(layout, store)
+
+
 def bible_info(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Publish the name and value metadata of all valid translations."""
-    return translations(spark, data_dir).publish(layouts.BIBLE_INFO, Store(spark, store_dir))
+    return _publish(Store(spark, store_dir), data_dir, layouts.BIBLE_INFO)
 
 
 def bible_books(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Publish the book names and colours of all valid translations."""
-    return translations(spark, data_dir).publish(layouts.BOOKS, Store(spark, store_dir))
+    return _publish(Store(spark, store_dir), data_dir, layouts.BOOKS)
 
 
 def bible_books_all(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Publish the full book lists, with presence flags, of the valid translations."""
-    return translations(spark, data_dir).publish(layouts.BOOKS_ALL, Store(spark, store_dir))
+    return _publish(Store(spark, store_dir), data_dir, layouts.BOOKS_ALL)
 
 
 def bible_verses(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Publish the verses of all valid translations."""
-    return translations(spark, data_dir).publish(layouts.VERSES, Store(spark, store_dir))
+    return _publish(Store(spark, store_dir), data_dir, layouts.VERSES)
 
 
 def bible_introductions(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Publish the book introductions of the valid translations that repeat no book in them."""
-    return translations(spark, data_dir).publish(layouts.INTRODUCTIONS, Store(spark, store_dir))
+    return _publish(Store(spark, store_dir), data_dir, layouts.INTRODUCTIONS)
 
 
 def bible_stories(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Publish the story headings of the valid translations that repeat no place in them."""
-    return translations(spark, data_dir).publish(layouts.STORIES, Store(spark, store_dir))
+    return _publish(Store(spark, store_dir), data_dir, layouts.STORIES)
 
 
 def bible_morphology_indications(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Publish the meanings of grammar codes of the valid translations that repeat no code."""
-    return translations(spark, data_dir).publish(layouts.BIBLE_MORPHOLOGY, Store(spark, store_dir))
+    return _publish(Store(spark, store_dir), data_dir, layouts.BIBLE_MORPHOLOGY)
 
 
 def dictionary_info(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Publish the name and value metadata of all accepted dictionaries."""
-    return dictionaries(spark, data_dir).publish(layouts.DICTIONARY_INFO, Store(spark, store_dir))
+    return _publish(Store(spark, store_dir), data_dir, layouts.DICTIONARY_INFO)
 
 
 def dictionary_content_fragments(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Publish the reusable text fragments of all accepted dictionaries."""
-    return dictionaries(spark, data_dir).publish(layouts.CONTENT_FRAGMENTS, Store(spark, store_dir))
+    return _publish(Store(spark, store_dir), data_dir, layouts.CONTENT_FRAGMENTS)
 
 
 def dictionary_entries(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Publish the topics and definitions of all accepted dictionaries."""
-    return dictionaries(spark, data_dir).publish(layouts.ENTRIES, Store(spark, store_dir))
+    return _publish(Store(spark, store_dir), data_dir, layouts.ENTRIES)
 
 
 def dictionary_morphology_indications(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Publish the meanings of grammar codes of all accepted dictionaries."""
-    store = Store(spark, store_dir)
-    return dictionaries(spark, data_dir).publish(layouts.DICTIONARY_MORPHOLOGY, store)
+    return _publish(Store(spark, store_dir), data_dir, layouts.DICTIONARY_MORPHOLOGY)
 
 
 def dictionary_morphology_topics(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Publish the links from grammar codes to topics of all accepted dictionaries."""
-    return dictionaries(spark, data_dir).publish(layouts.MORPHOLOGY_TOPICS, Store(spark, store_dir))
+    return _publish(Store(spark, store_dir), data_dir, layouts.MORPHOLOGY_TOPICS)
 
 
 def dictionary_cognate_strong_numbers(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Publish the cognate groups of lexicon numbers of all accepted dictionaries."""
-    return dictionaries(spark, data_dir).publish(layouts.COGNATES, Store(spark, store_dir))
+    return _publish(Store(spark, store_dir), data_dir, layouts.COGNATES)
 
 
 def dictionary_words(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Publish the word variations and standard forms of all accepted dictionaries; repeats stay."""
-    return dictionaries(spark, data_dir).publish(layouts.WORDS, Store(spark, store_dir))
+    return _publish(Store(spark, store_dir), data_dir, layouts.WORDS)
 
 
 def dictionary_words_processing(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Publish the word replacement rules of all accepted dictionaries, without applying them."""
-    return dictionaries(spark, data_dir).publish(layouts.WORDS_PROCESSING, Store(spark, store_dir))
+    return _publish(Store(spark, store_dir), data_dir, layouts.WORDS_PROCESSING)
 
 
 def verses_from_files(
@@ -144,7 +150,8 @@ def merge_redelivered_verses(
     if verses.name in store:
         current, folder = store.read(verses.name), folder_translations(spark, data_dir)
     else:
-        old, folder = corpora.side_by_side(spark, data_dir, translations, folder_translations)
+        attached = partial(translations, store=store)
+        old, folder = corpora.side_by_side(spark, data_dir, attached, folder_translations)
         current = old.publish(verses, store)
     delivered = folder.modules.where("attached").select("module")
     merged = merge_modules(store, verses, current, folder.table(verses), delivered)
@@ -156,9 +163,10 @@ def accumulate_bible_modules(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the six main translation tables in turn, until one breaks its unique key."""
-    checked = translations(spark, data_dir)
+    store = Store(spark, store_dir)
+    checked = translations(spark, data_dir, store)
     modules = Corpus(checked.staging.only(layouts.IMPORTED_LAYOUTS), checked.modules)
-    with Store(spark, store_dir).transaction() as change:
+    with store.transaction() as change:
         report = modules.publish_all(change, "bible", in_turn=True)
     return report.drop("mtype")
 

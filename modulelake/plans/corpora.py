@@ -25,6 +25,8 @@ from modulelake.sources.tables import read_staging, read_table
 from modulelake.staging import Staging
 from modulelake.store import Store, Transaction
 
+MODULE_LEDGER = "ledger.modules"
+
 
 @dataclass(frozen=True)
 class Corpus:
@@ -37,6 +39,11 @@ class Corpus:
     def valid(self) -> DataFrame:
         return self.modules.where("valid")
 
+    def within(self, other: Corpus) -> Corpus:
+        """The valid modules that are valid in ``other`` too."""
+        shared = self.valid.join(other.valid.select("module"), "module", "left_semi")
+        return Corpus(self.staging, materialize(shared, "shared"))
+
     def _left_out(self, reason: str) -> DataFrame:
         if "attach_error" in self.modules.columns:
             reason = f"coalesce(attach_error, {reason})"
@@ -73,26 +80,45 @@ class Corpus:
         )
 
 
-def attached(spark: SparkSession, data_dir: str, layouts: Sequence[Layout]) -> DataFrame:
-    """The ledger's attached modules of the types that the layouts cover."""
+def module_ledger(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """The store's module ledger, or the data folder's until a store has one."""
+    if store is not None and MODULE_LEDGER in store:
+        return store.read(MODULE_LEDGER)
+    return read_table(spark, data_dir, "modules_status")
+
+
+def attached(
+    spark: SparkSession, data_dir: str, layouts: Sequence[Layout], store: Store | None = None
+) -> tuple[Staging, DataFrame]:
+    """The staged content and the attached modules of the types that the layouts cover.
+
+    A module that has been attached in ``store`` is not in the row tables, so its file is read.
+    """
+    staging = read_staging(spark, data_dir, layouts)
     mtypes = sorted({layout.mtype for layout in layouts})
-    return ledgers.attached_modules(read_table(spark, data_dir, "modules_status"), *mtypes)
+    modules = ledgers.attached_modules(module_ledger(spark, data_dir, store), *mtypes)
+    if store is not None and MODULE_LEDGER in store:
+        earlier = module_ledger(spark, data_dir).where("attached")
+        added = materialize(modules.join(earlier, "module", "left_anti"), "added")
+        files = catalog.list_modules(read_table(spark, data_dir, "module_files"))
+        files = files.select("module", "content").join(added, "module")
+        scanned = materialize(sqlite.scan_layouts(files, layouts, ["module", "mtype"]), "staged")
+        staging = catalog.overlay(staging, catalog.scanned_staging(scanned, layouts), added)
+    return staging, modules
 
 
 def checked(staging: Staging, modules: DataFrame, all_keys: bool = False) -> Corpus:
     return Corpus(staging, materialize(inspect_modules(staging, modules, all_keys), "verdicts"))
 
 
-def translations(spark: SparkSession, data_dir: str) -> Corpus:
+def translations(spark: SparkSession, data_dir: str, store: Store | None = None) -> Corpus:
     """The attached translations, checked now. Old verdicts and the denylist don't count."""
-    staging = read_staging(spark, data_dir, BIBLE_LAYOUTS)
-    return checked(staging, attached(spark, data_dir, BIBLE_LAYOUTS))
+    return checked(*attached(spark, data_dir, BIBLE_LAYOUTS, store))
 
 
-def dictionaries(spark: SparkSession, data_dir: str) -> Corpus:
+def dictionaries(spark: SparkSession, data_dir: str, store: Store | None = None) -> Corpus:
     """The attached dictionaries that are not denylisted, checked now."""
-    staging = read_staging(spark, data_dir, DICTIONARY_LAYOUTS)
-    modules = attached(spark, data_dir, DICTIONARY_LAYOUTS)
+    staging, modules = attached(spark, data_dir, DICTIONARY_LAYOUTS, store)
     allowed = catalog.apply_denylist(modules, read_table(spark, data_dir, "denylist"))
     return checked(staging, allowed)
 

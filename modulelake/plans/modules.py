@@ -8,12 +8,12 @@ from modulelake.layouts import ALL_LAYOUTS
 from modulelake.operators import catalog, ledgers, profiling
 from modulelake.operators.column_mapping import suggest_columns
 from modulelake.plans import corpora
+from modulelake.plans.corpora import MODULE_LEDGER
 from modulelake.scratch import materialize
 from modulelake.sources import sqlite
 from modulelake.sources.tables import read_table
 from modulelake.store import Store
 
-MODULE_LEDGER = "ledger.modules"
 CATALOG = "catalog.columns"
 ATTACHMENTS = "catalog.attachments"
 CELLS = "staging.cells"
@@ -22,11 +22,6 @@ UNREADABLE = "staging.unreadable"
 VALIDATION_BATCH_SIZE = 20_000
 
 
-def module_ledger(store: Store, data_dir: str) -> DataFrame:
-    """The store's module ledger, or the data folder's until the store has one."""
-    return store.read(MODULE_LEDGER, read_table(store.spark, data_dir, "modules_status"))
-
-
 def _module_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.list_modules(read_table(spark, data_dir, "module_files"))
 
@@ -40,7 +35,7 @@ def attach_modules(spark: SparkSession, data_dir: str, store_dir: str | None = N
     """Register new module files, open those not yet attached, and catalog their tables."""
     store = Store(spark, store_dir)
     files = _module_files(spark, data_dir)
-    before = module_ledger(store, data_dir)
+    before = corpora.module_ledger(spark, data_dir, store)
     waiting = files.join(before.where("attached").select("module"), "module", "left_anti")
     scanned = materialize(sqlite.scan_schemas(waiting, ["module", "abr", "mtype"]), "schemas")
     opened = catalog.opened_files(scanned)
@@ -107,7 +102,7 @@ def table_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which expected columns each attached module has, for each expected table it holds."""
-    modules = corpora.attached(spark, data_dir, ALL_LAYOUTS)
+    modules = read_table(spark, data_dir, "modules_status").where("attached")
     columns = read_table(spark, data_dir, "module_columns")
     return catalog.column_presence(columns, modules, ALL_LAYOUTS)
 

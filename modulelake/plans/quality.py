@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from modulelake.layouts import ALL_LAYOUTS, BIBLE_LAYOUTS, DICTIONARY_LAYOUTS, Field, Layout
 from modulelake.operators import catalog, keys, ledgers, profiling, validation
 from modulelake.plans import corpora
-from modulelake.plans.modules import MODULE_LEDGER, module_ledger
 from modulelake.sources.tables import read_staging, read_table
 from modulelake.staging import Staging
 from modulelake.store import Store
@@ -26,29 +25,20 @@ ORDER_LINES = Layout(
 
 def _revalidate(store: Store, data_dir: str, layouts: Sequence[Layout]) -> DataFrame:
     """Check the attached modules of one type again, and merge the verdicts into the ledger."""
-    ledger = module_ledger(store, data_dir)
-    inspected = validation.inspect_modules(
-        read_staging(store.spark, data_dir, layouts),
-        ledgers.attached_modules(ledger, layouts[0].mtype),
-    )
+    ledger = corpora.module_ledger(store.spark, data_dir, store)
+    inspected = validation.inspect_modules(*corpora.attached(store.spark, data_dir, layouts, store))
     verdicts = inspected.select("module", "valid", "validation_error")
-    return store.replace(MODULE_LEDGER, ledgers.record(ledger, verdicts, ["module"]))
-
+    return store.replace(corpora.MODULE_LEDGER, ledgers.record(ledger, verdicts, ["module"]))
 
-def _inspect_attached(spark: SparkSession, data_dir: str) -> DataFrame:
-    modules = corpora.attached(spark, data_dir, ALL_LAYOUTS)
-    return validation.inspect_modules(read_staging(spark, data_dir, ALL_LAYOUTS), modules)
 
-
-def _checked_attached(spark: SparkSession, data_dir: str) -> corpora.Corpus:
-    modules = corpora.attached(spark, data_dir, ALL_LAYOUTS)
-    return corpora.checked(read_staging(spark, data_dir, ALL_LAYOUTS), modules)
+def _attached(spark: SparkSession, data_dir: str) -> corpora.Corpus:
+    """The attached translations and dictionaries, checked now."""
+    return corpora.checked(*corpora.attached(spark, data_dir, ALL_LAYOUTS))
 
 
 def _unchecked(spark: SparkSession, data_dir: str) -> tuple[Staging, DataFrame]:
     """The attached translations and dictionaries, with the tables and columns that they have."""
-    staging = read_staging(spark, data_dir, ALL_LAYOUTS)
-    modules = corpora.attached(spark, data_dir, ALL_LAYOUTS)
+    staging, modules = corpora.attached(spark, data_dir, ALL_LAYOUTS)
     return staging, catalog.holdings(staging).join(modules, "module")
 
 
@@ -85,18 +75,18 @@ def validate_custom_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validation_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report every fault of every attached module, not just the first in each table."""
-    return validation.findings(_inspect_attached(spark, data_dir))
+    return validation.findings(_attached(spark, data_dir).modules)
 
 
 def fault_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise why modules are faulty, and how many a single repair would save."""
-    return validation.summarize_faults(_inspect_attached(spark, data_dir))
+    return validation.summarize_faults(_attached(spark, data_dir).modules)
 
 
 def stale_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview what validating again would change in the ledger, without changing it."""
     ledger = read_table(spark, data_dir, "modules_status")
-    return ledgers.changed_verdicts(ledger, _checked_attached(spark, data_dir).modules)
+    return ledgers.changed_verdicts(ledger, _attached(spark, data_dir).modules)
 
 
 def denylist_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +99,7 @@ def denylist_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every key that repeats within a module, and whether its rows are copies or disagree."""
-    attached = _checked_attached(spark, data_dir)
+    attached = _attached(spark, data_dir)
     return keys.duplicate_keys(attached.staging, attached.modules)
 
 

@@ -7,16 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from modulelake import layouts
 from modulelake.layouts import VERSES
 from modulelake.operators import lexicon, verses
-from modulelake.operators.consolidation import consolidate
 from modulelake.operators.length_model import fit_verse_lengths
 from modulelake.operators.traditions import find_traditions
-from modulelake.plans.corpora import (
-    Corpus,
-    dictionaries,
-    folder_translations,
-    side_by_side,
-    translations,
-)
+from modulelake.plans.corpora import dictionaries, folder_translations, side_by_side, translations
 
 
 def translation_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,13 +69,8 @@ def verse_length_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def verse_revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which verses a newly delivered file adds, removes or rewords in its attached module."""
-
-    def shared_verses(own: Corpus, other: Corpus) -> DataFrame:
-        both = own.valid.join(other.valid.select("module"), "module", "left_semi")
-        return consolidate(own.staging, both, VERSES)
-
     old, new = side_by_side(spark, data_dir, translations, folder_translations)
-    return verses.revision_diff(shared_verses(old, new), shared_verses(new, old))
+    return verses.revision_diff(old.within(new).table(VERSES), new.within(old).table(VERSES))
 
 
 def word_location_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,6 +40,7 @@ SCHEMAS = {
         "module STRING, table_name STRING, column_name STRING, ordinal INT, declared_type STRING"
     ),
     "denylist": "module STRING",
+    # Not part of an import: the example of a table with a layout of its own.
     "lineitem": "l_suppkey BIGINT, l_orderkey BIGINT, l_linenumber INT, l_quantity DOUBLE",
 } | {name: _row_schema(layouts) for name, layouts in ROW_TABLES.items()}
 

@@ -3,7 +3,7 @@
 import pytest
 
 from modulelake import Field, Layout, Store, layouts
-from modulelake.plans import corpora, modules
+from modulelake.plans import consolidation, corpora, modules, quality
 from modulelake.sources import sqlite
 from tests.samples import in_write_ahead_mode, minute, translation
 from tests.support import database, listed, rows_of, write_tables
@@ -161,3 +161,30 @@ def test_attaching_again_retries_only_unattached_modules(spark, store, tmp_path)
         ("A", "old", "x", 1, ""),
         ("B", "new", "y", 1, "INT"),
     ]
+
+
+def test_later_stages_see_the_modules_attached_in_their_store(spark, store, tmp_path):
+    files = {"NEW": translation(), "BAD": FAULTY["BADUTF"][0]}
+    data = write_tables(
+        tmp_path / "data",
+        module_files=[(f"{name}.SQLite3", minute(0), content) for name, content in files.items()],
+        modules_status=[("OLD", "OLD", "bible", True, None, False, "stale")],
+        module_columns=[
+            ("OLD", layout.table, name, 1, "")
+            for layout in layouts.BIBLE_LAYOUTS
+            for name in layout.columns
+        ],
+        verse_rows=[("OLD", "10", "1", "1", "staged"), ("NEW", "10", "1", "1", "leftover")],
+    )
+    modules.attach_modules(spark, data, store.root)
+    assert rows_of(quality.validate_bible_modules(spark, data, store.root)) == [
+        ("BAD", False, FAULTY["BADUTF"][1]),
+        ("NEW", True, None),
+        ("OLD", True, None),
+    ]
+    assert rows_of(consolidation.bible_verses(spark, data, store.root), "module", "text") == [
+        ("NEW", None),
+        ("NEW", "alpha"),
+        ("NEW", "beta"),
+        ("OLD", "staged"),
+    ]

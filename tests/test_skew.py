@@ -13,7 +13,6 @@ from modulelake.operators.skew import consecutive_runs, ranked, skew_join
 from modulelake.operators.validation import inspect_modules
 from modulelake.plans import corpora
 from modulelake.plans.registry import fetch_lists
-from modulelake.sources.tables import read_staging
 from tests.support import rows_of
 
 # Settings under which small tables behave like large ones.
@@ -119,8 +118,7 @@ def test_an_edition_in_many_versions_is_repeated_by_many_tasks(spark):
 
 def test_validation_reads_no_text_and_runs_no_python(spark, data_dir, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
-    staging = read_staging(spark, data_dir, layouts.ALL_LAYOUTS)
-    plan = plan_of(inspect_modules(staging, corpora.attached(spark, data_dir, layouts.ALL_LAYOUTS)))
+    plan = plan_of(inspect_modules(*corpora.attached(spark, data_dir, layouts.ALL_LAYOUTS)))
     scans = re.findall(r"ReadSchema: struct<(.*)>", plan)
     assert len(scans) == 6
     assert not re.search(r"\b(text|definition|introduction|fragment):", " ".join(scans))
