@@ -18,6 +18,8 @@ from modulelake.operators.skew import ranked, skew_join, union_all
 from modulelake.scratch import materialize
 from modulelake.staging import RowTable, Staging
 
+LANES = 16
+
 
 class DuplicateKeyError(ValueError):
     """A table repeats a key that must be unique."""
@@ -34,6 +36,21 @@ def require_unique(rows: DataFrame, key: Sequence[str]) -> None:
         raise DuplicateKeyError(f"repeated key: {example.asDict()}")
 
 
+def lane_base(number: str) -> str:
+    """The first of the consecutive numbers that ``lane_counters`` counts in one group."""
+    return f"({number} & {-LANES})"
+
+
+def lane_counters(number: str) -> str:
+    """An aggregate that gives the copies of each number of a group, from its base upwards.
+
+    Where a key ends in a number, as a verse's does, this lets neighbouring keys share a row. The
+    counts are exact, and a shuffle or a state store holds about a tenth of the rows.
+    """
+    counters = (f"count(IF(({number} & {LANES - 1}) = {lane}, 1, NULL))" for lane in range(LANES))
+    return f"array({', '.join(counters)})"
+
+
 def checked_fields(layout: Layout) -> list[Field]:
     """The fields that checks must read: the key, then the other fields that need a cast."""
     others = [each for each in layout.fields if not each.is_text and each.name not in layout.key]

@@ -17,13 +17,10 @@ from modulelake.functions.casts import is_unreadable, read_as
 from modulelake.functions.text import text_array
 from modulelake.layouts import Layout
 from modulelake.operators.catalog import CatalogMasks
-from modulelake.operators.keys import KeySlots
+from modulelake.operators.keys import KeySlots, lane_base, lane_counters
 from modulelake.operators.skew import skew_join, union_all
 from modulelake.staging import RowTable, Staging
 
-# How many consecutive values of a key's last number are counted in one row.
-LANES = 16
-
 # The format of a verdict's reasons: a heading and a message for each faulty table.
 _SECTION = r"""concat(
     '\n----- ', it.table_name, ' ------\n',
@@ -71,11 +68,7 @@ def _checks(layout: Layout, held: CatalogMasks, slots: KeySlots) -> Iterator[_Ch
 
 
 def _count_keys(table: RowTable, source: str, slots: KeySlots) -> DataFrame:
-    """The ``copies`` and unreadable cells of each key; keys that are fine may be left out.
-
-    Where a key ends in a number, as a verse's does, neighbouring keys share a row with a counter
-    for each. The result is the same, and the shuffle moves about a tenth of the rows.
-    """
+    """The ``copies`` and unreadable cells of each key; keys that are fine may be left out."""
     rows = slots.project(table, source)
     group = [source, "mtype", "table_name", *slots.key]
     unreadable = [F.expr(f"count(IF({name}, 1, NULL)) AS {name}") for name in slots.unreadable]
@@ -84,11 +77,9 @@ def _count_keys(table: RowTable, source: str, slots: KeySlots) -> DataFrame:
         return rows.groupBy(*group).agg(F.expr("count(*) AS copies"), *unreadable)
     last = f"key_{len(key) - 1}_int"
     group.remove(last)
-    counters = ", ".join(f"count(IF(lane = {lane}, 1, NULL))" for lane in range(LANES))
     return (
-        rows.selectExpr("*", f"{last} & {LANES - 1} AS lane", f"{last} & {-LANES} AS base")
-        .groupBy(*group, "base")
-        .agg(F.expr(f"array({counters}) AS counters"), *unreadable)
+        rows.groupBy(*group, F.expr(f"{lane_base(last)} AS base"))
+        .agg(F.expr(f"{lane_counters(last)} AS counters"), *unreadable)
         .where(f"array_max(counters) > 1 OR {' + '.join(slots.unreadable)} > 0")
         .selectExpr("*", "posexplode_outer(counters) AS (lane, copies)")
         .selectExpr(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from modulelake.layouts import VERSES, Layout
+from modulelake.operators.keys import lane_base, lane_counters
 from modulelake.operators.skew import union_all
 from modulelake.operators.validation import typed_keys
 from modulelake.scratch import materialize
@@ -24,16 +25,26 @@ def _running_counts(rows: DataFrame, layout: Layout) -> DataFrame:
     Spark's state store counts every key, spread by module and key. There is no watermark, because
     a repeat counts however late its second row comes.
     """
-    whole = " AND ".join(f"{name} IS NOT NULL" for name in layout.key)
+    *prefix, last = layout.key
+    if layout.key_fields[-1].type == "int":
+        base, counters, value = lane_base(last), lane_counters(last), "base + lane"
+    else:
+        base, counters, value = last, f"array(count({last}))", "base"
+    group = ["module", *prefix, "base"]
+    whole = " AND ".join(f"{name} IS NOT NULL" for name in group)
     return (
         typed_keys(rows, layout, "module")
-        .groupingSets([["module", *layout.key], ["module"]], "module", *layout.key)
+        .selectExpr("*", f"{base} AS base")
+        .groupingSets([group, ["module"]], *group)
         .agg(
             F.expr("grouping_id() > 0 AS is_total"),
             F.expr("count(*) AS row_count"),
             F.expr("count_if(unreadable) AS unreadable_rows"),
+            F.expr(f"{counters} AS counters"),
         )
-        .where(f"is_total OR (row_count > 1 AND {whole})")
+        .selectExpr("* EXCEPT (counters)", "posexplode(counters) AS (lane, copies)")
+        .where(f"IF(is_total, lane = 0, copies > 1 AND {whole})")
+        .selectExpr("* EXCEPT (base, lane, copies)", f"{value} AS {last}")
     )
 
 
@@ -73,5 +84,6 @@ def stream_verse_checks(
 ) -> DataFrame:
     """Check verse rows for unreadable ints and repeated keys as they arrive, module by module."""
     store = Store(spark, store_dir)
-    follow_rows(store, table_stream(store, data_dir, "verse_rows"), VERSES).awaitTermination()
+    rows = table_stream(store, data_dir, "verse_rows", unused=["text"])
+    follow_rows(store, rows, VERSES).awaitTermination()
     return store.read(verdict_table(VERSES))

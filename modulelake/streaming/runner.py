@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from modulelake.scratch import short_lived
-from modulelake.sources.tables import SCHEMAS, read_table, table_path
+from modulelake.sources.tables import read_table, table_path
 from modulelake.store import Store, Transaction
 
 BATCHES = 3
@@ -51,21 +52,33 @@ def follow(
     )
 
 
-def table_stream(store: Store, data_dir: str, name: str, batches: int = BATCHES) -> DataFrame:
-    """Read an input table as a stream that catches up in about ``batches`` batches.
+def _landed(store: Store, name: str, table: DataFrame, batches: int) -> str:
+    """Split a table into several files per task, once, and return the folder that holds them."""
+    mark = f"landing.{name}"
+    if store.mark(mark) is None:
+        folder = f"_landing/{name}-{uuid.uuid4().hex}"
+        per_file = math.ceil(table.count() / batches / max(table.rdd.getNumPartitions(), 1))
+        table.write.option("maxRecordsPerFile", per_file).parquet(f"{store.root}/{folder}")
+        with store.transaction() as change:
+            change.mark(mark, folder)
+    return f"{store.root}/{store.mark(mark)}"
+
+
+def table_stream(
+    store: Store, data_dir: str, name: str, unused: Sequence[str] = (), batches: int = BATCHES
+) -> DataFrame:
+    """Read an input table, less its ``unused`` columns, as a stream of about ``batches`` batches.
 
     A folder of files is followed where it lies, so a later run picks up the files added since. A
     batch cannot hold less than a file, so a table that is one file is first split into the store.
     """
     spark, folder = store.spark, table_path(data_dir, name)
-    table = read_table(spark, data_dir, name)
+    table = read_table(spark, data_dir, name).drop(*unused)
     files = table.inputFiles()
     if len(files) == 1 and files[0].endswith(f"/{name}.parquet"):
-        landed = f"landing.{name}"
-        if landed not in store:
-            store.replace(landed, table.repartition(batches * max(table.rdd.getNumPartitions(), 1)))
-        (folder,), files = store.folders(landed), store.read(landed).inputFiles()
+        folder = _landed(store, name, table, batches)
+        files = spark.read.schema(table.schema).parquet(folder).inputFiles()
     per_batch = max(math.ceil(len(files) / batches), 1)
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", per_batch)
+    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch)
     # A file counts however old it is when it lands.
     return reader.option("maxFileAge", "36500d").parquet(folder)

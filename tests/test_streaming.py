@@ -6,9 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from modulelake import Store
+from modulelake.layouts import ENTRIES
 from modulelake.streaming import archives, checks, modules, registry
+from modulelake.streaming.runner import table_stream
 from tests.samples import document, edition, minute, translation
-from tests.support import archive, arrow_table, rows_of
+from tests.support import archive, arrow_table, rows_of, write_tables
 
 
 @pytest.fixture
@@ -96,3 +98,11 @@ def test_a_repeat_counts_once_however_late_it_comes(deliver):
     assert checked(("A", "1"), ("B", None), ("B", None)) == [("A", 1, 0, 0, True), untouched]
     assert checked(("A", "1.2"), ("A", "3a")) == [("A", 3, 1, 1, False), untouched]
     assert checked(("A", "01"), ("A", "3a")) == [("A", 5, 2, 1, False), untouched]
+
+
+def test_rows_with_a_text_key_are_checked_in_several_batches(store, tmp_path):
+    topics = ["G1", None, "g1", None, "G2", "G1"]
+    data = write_tables(tmp_path / "data", entry_rows=[("A", topic) for topic in topics])
+    checks.follow_rows(store, table_stream(store, data, "entry_rows"), ENTRIES).awaitTermination()
+    assert store.mark(f"{ENTRIES.name}.batch") == 2
+    assert rows_of(store.read(checks.verdict_table(ENTRIES))) == [("A", 6, 0, 1, False)]
