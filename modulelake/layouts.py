@@ -11,6 +11,9 @@ from dataclasses import dataclass
 
 FIELD_TYPES = ("string", "int", "bigint", "boolean")
 
+# The columns that operators put beside a layout's own.
+RESERVED_NAMES = ("module", "abr", "mtype", "table_name", "columns")
+
 # The kinds of module that a file name may announce.
 MODULE_TYPES = (
     "bible",
@@ -38,6 +41,8 @@ class Field:
 
     def __post_init__(self) -> None:
         _check_name(self.name)
+        if self.name in RESERVED_NAMES:
+            raise ValueError(f"{self.name} is reserved")
         if self.type not in FIELD_TYPES:
             raise ValueError(f"the type of {self.name} must be one of {FIELD_TYPES}")
 

@@ -26,7 +26,7 @@ class DuplicateKeyError(ValueError):
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The values of ``key`` that occur more than once in any table, with their ``copies``."""
+    """The values of ``key`` that a table holds more than once, with their ``copies``."""
     whole = rows.where(" AND ".join(f"{name} IS NOT NULL" for name in key))
     return whole.groupBy(*key).agg(F.expr("count(*) AS copies")).where("copies > 1")
 
@@ -66,14 +66,13 @@ class KeySlots:
 
     def __init__(self, layouts: Sequence[Layout]) -> None:
         self.layouts = layouts
-        self.slots = sorted(
-            {
-                (position, field.type)
-                for layout in layouts
-                for position, field in enumerate(checked_fields(layout))
-            }
-            | {(0, "int")}
-        )
+        used = {
+            (position, field.type)
+            for layout in layouts
+            for position, field in enumerate(checked_fields(layout))
+        }
+        # With one int slot always there, layouts without keys or casts are no special case.
+        self.slots = sorted(used | {(0, "int")})
         self.key = [f"key_{position}_{kind}" for position, kind in self.slots]
         self.unreadable = [f"unreadable_{n}_{kind}" for n, kind in self.slots if kind != "string"]
 

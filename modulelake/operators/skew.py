@@ -41,7 +41,8 @@ def ranked(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: st
 
     The rows are cut into sorted ranges of similar size. Each range is numbered on its own and
     shifted by the number of the group's rows in earlier ranges. The ranges are written down,
-    because their bounds come from a sample and would differ if they were computed again.
+    because their bounds come from a sample and would differ if they were computed again. The
+    ``group`` columns must not be null.
     """
     sliced = materialize(
         rows.repartitionByRange(*group, *order).selectExpr("*", "spark_partition_id() AS _slice"),

@@ -1,7 +1,7 @@
 """Check the tables, columns, casts and keys of all modules at once.
 
 Rows are reduced to their faults before they meet the catalog or the ledger. So validation reads
-only key and number columns, shuffles each distinct key once, and joins no rows at all.
+only key and number columns, shuffles each key at most once, and joins no rows at all.
 """
 
 from __future__ import annotations

@@ -18,7 +18,7 @@ from modulelake.operators import catalog, profiling
 from modulelake.operators.consolidation import listed_rows
 from modulelake.operators.publishing import merge_modules
 from modulelake.operators.skew import skew_join
-from modulelake.plans import corpora
+from modulelake.plans import corpora, downloads
 from modulelake.plans.corpora import Corpus, dictionaries, folder_translations, translations
 from modulelake.sources.tables import read_staging, read_table
 from modulelake.store import Store
@@ -132,7 +132,7 @@ def dictionary_from_files(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Go from a folder of SQLite files to one entry table, reading every column as text."""
-    files = corpora.folder_files(spark, data_dir, "dictionary")
+    files = corpora.modules_of_type(read_table(spark, data_dir, "module_files"), "dictionary")
     allowed = catalog.apply_denylist(files, read_table(spark, data_dir, "denylist"))
     folder = corpora.from_files(allowed, layouts.DICTIONARY_LAYOUTS)
     return folder.publish(layouts.ENTRIES, Store(spark, store_dir))
@@ -194,14 +194,29 @@ def consolidate_all_tables(
     return _publish_everything(Store(spark, store_dir), corpora.catalogued(spark, data_dir))
 
 
+def _publish_folder(store: Store, data_dir: str, folder: DataFrame) -> DataFrame:
+    files = corpora.modules_of_type(folder, "bible", "dictionary")
+    allowed = catalog.apply_denylist(files, read_table(store.spark, data_dir, "denylist"))
+    modules = corpora.from_files(allowed, layouts.ALL_LAYOUTS, all_keys=True)
+    return _publish_everything(store, modules)
+
+
 def consolidate_folder_tables(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Rebuild all fifteen tables straight from the folder's SQLite files, opening each once."""
-    files = corpora.folder_files(spark, data_dir, "bible", "dictionary")
-    allowed = catalog.apply_denylist(files, read_table(spark, data_dir, "denylist"))
-    folder = corpora.from_files(allowed, layouts.ALL_LAYOUTS, all_keys=True)
-    return _publish_everything(Store(spark, store_dir), folder)
+    folder = read_table(spark, data_dir, "module_files")
+    return _publish_folder(Store(spark, store_dir), data_dir, folder)
+
+
+def consolidate_current_version(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Download the newest registry version, and build all fifteen tables from its files."""
+    root = Store(spark, store_dir).root
+    downloads.download_current_version(spark, data_dir, root)
+    store = Store(spark, root)
+    return _publish_folder(store, data_dir, downloads.version_files(store))
 
 
 def _unchecked_rows(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:

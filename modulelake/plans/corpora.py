@@ -163,12 +163,13 @@ def side_by_side(
         return [each.result() for each in running]
 
 
-def folder_files(spark: SparkSession, data_dir: str, *mtypes: str) -> DataFrame:
-    """The module folder's files of the given types, ready for ``from_files``."""
-    files = catalog.list_modules(read_table(spark, data_dir, "module_files"))
-    return files.where(f"mtype IN ({literals(mtypes)})").select("module", "abr", "mtype", "content")
+def modules_of_type(folder: DataFrame, *mtypes: str) -> DataFrame:
+    """The module files of the given types in a (path, content) folder, ready for ``from_files``."""
+    files = catalog.list_modules(folder).where(f"mtype IN ({literals(mtypes)})")
+    return files.select("module", "abr", "mtype", "content")
 
 
 def folder_translations(spark: SparkSession, data_dir: str) -> Corpus:
     """The translations among the files of the module folder."""
-    return from_files(folder_files(spark, data_dir, "bible"), BIBLE_LAYOUTS)
+    files = modules_of_type(read_table(spark, data_dir, "module_files"), "bible")
+    return from_files(files, BIBLE_LAYOUTS)

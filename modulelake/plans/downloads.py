@@ -65,6 +65,13 @@ def download_pending(
     return outcomes
 
 
+def version_files(store: Store, version: int | None = None) -> DataFrame:
+    """One version's folder as (path, content); by default the current version's."""
+    folder = read_version(store, FOLDERS, version).selectExpr("file_name AS path", "file_id")
+    files = store.read(FILES).join(materialize(folder, "folder"), "file_id")
+    return files.select("path", "content")
+
+
 def _download_run(store: Store, data_dir: str, mirrors: Mirrors) -> DataFrame:
     spark = store.spark
     ledger = store.read(DOWNLOAD_LEDGER, read_table(spark, data_dir, "downloads_status"))

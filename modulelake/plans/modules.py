@@ -86,7 +86,8 @@ def storage_class_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suggest_column_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest, from its values, which renamed column fills a module's missing required one."""
-    files = corpora.folder_files(spark, data_dir, "bible", "dictionary")
+    folder = read_table(spark, data_dir, "module_files")
+    files = corpora.modules_of_type(folder, "bible", "dictionary")
     outlines = materialize(sqlite.scan_schemas(files, ["module", "mtype"]), "schemas")
     return suggest_columns(outlines, sqlite.scan_cells(files, ["module", "mtype"]), ALL_LAYOUTS)
 

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 from modulelake.layouts import ALL_LAYOUTS
 from modulelake.operators import catalog
 from modulelake.plans.corpora import from_files
+from modulelake.scratch import write_parquet
 from modulelake.sources.folders import read_documents, read_folder
 from modulelake.sources.tables import ROW_TABLES, SCHEMAS, read_table, table_path
 
@@ -44,7 +45,7 @@ def prepare_data_folder(
     def write(name: str, rows: DataFrame | None) -> None:
         schema = schemas.pop(name)
         rows = spark.createDataFrame([], schema) if rows is None else rows.select(*schema.names)
-        rows.write.parquet(table_path(target_dir, name))
+        write_parquet(rows, table_path(target_dir, name))
 
     tables = {}
     if module_dir:

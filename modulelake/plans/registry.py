@@ -9,7 +9,7 @@ from modulelake.operators.keys import require_unique
 from modulelake.operators.ledgers import DOWNLOAD_KEY
 from modulelake.scratch import materialize
 from modulelake.sources.tables import read_table
-from modulelake.store import Store
+from modulelake.store import Store, Transaction
 
 SNAPSHOTS = "registry.snapshots"
 UNCHECKED_SNAPSHOTS = "registry.unchecked_snapshots"
@@ -34,6 +34,12 @@ def _with_stored(store: Store, name: str, rows: DataFrame) -> DataFrame:
     return store.read(name).unionByName(rows) if name in store else rows
 
 
+def _mark_current(store: Store, change: Transaction, snapshots: DataFrame) -> None:
+    """The current version is the highest that was ever stored."""
+    versions = {registry.current_version(snapshots), store.mark(CURRENT_VERSION)} - {None}
+    change.mark(CURRENT_VERSION, max(versions, default=None))
+
+
 def load_documents(
     store: Store, fetches: DataFrame, snapshots: DataFrame, ledger: DataFrame | None = None
 ) -> DataFrame:
@@ -50,6 +56,7 @@ def load_documents(
         with store.transaction() as change:
             change.append(SNAPSHOTS, new)
             change.replace(MANIFEST, registry.manifest(_with_stored(store, SNAPSHOTS, new)))
+            _mark_current(store, change, change.written(SNAPSHOTS))
             rows = ledgers.new_downloads(change.written(MANIFEST))
             if ledger is not None or DOWNLOAD_LEDGER in store:
                 rows = ledgers.seed(store.read(DOWNLOAD_LEDGER, ledger), rows, DOWNLOAD_KEY)
@@ -61,14 +68,13 @@ def write_versions(store: Store, snapshots: DataFrame) -> None:
     """Store the manifests of these versions, and leave those of all other versions untouched.
 
     Files hold sorted ranges of versions, so reading one version skips the others without the cost
-    of a folder for each. The highest version ever written is marked as current.
+    of a folder for each.
     """
     manifest = materialize(registry.manifest(snapshots), "manifest")
     in_ranges = manifest.repartitionByRange(*DOWNLOAD_KEY).sortWithinPartitions(*DOWNLOAD_KEY)
     with store.transaction() as change:
         change.merge(MANIFEST, in_ranges, snapshots.select("version"))
-        versions = {registry.current_version(snapshots), store.mark(CURRENT_VERSION)} - {None}
-        change.mark(CURRENT_VERSION, max(versions, default=None))
+        _mark_current(store, change, snapshots)
 
 
 def read_version(store: Store, name: str = MANIFEST, version: int | None = None) -> DataFrame:

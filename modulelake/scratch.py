@@ -65,11 +65,22 @@ def short_lived(spark: SparkSession) -> Iterator[None]:
             path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def write_parquet(rows: DataFrame, path: str, **options: object) -> None:
+    """Write a new Parquet folder.
+
+    Parquet looks at a row group's size only every hundred rows or more. Where each row is a whole
+    file, that would make groups too large to write or read, so it is told to look after every row.
+    """
+    if "binary" in dict(rows.dtypes).values():
+        options |= {"parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1}
+    rows.write.options(**options).parquet(path)
+
+
 def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
     """Write ``rows`` once and read them back, in ``spark`` if given."""
     spark = spark or rows.sparkSession
     path = scratch_path(spark, label)
-    rows.write.parquet(path)
+    write_parquet(rows, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

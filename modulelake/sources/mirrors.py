@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import http.client
+import string
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Iterator, Sequence
-from functools import partial
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,60 +19,81 @@ from modulelake.scratch import materialize
 from modulelake.sources.archives import MAX_MEMBER_BYTES, BrokenArchive, list_members
 from modulelake.sources.records import expand_records, ship_with_tasks
 
-WEB_SCHEMES = ("http", "https")
 
+@dataclass
+class MirrorClient:
+    """How mirrors are asked. Each task works with a copy of its own.
 
-def _transfer(url: str, schemes: Sequence[str], timeout: float, deadline: float) -> dict:
-    """Ask one address. ``timeout`` bounds each wait, and ``deadline`` the whole transfer."""
-    try:
-        if urllib.parse.urlsplit(url).scheme not in schemes:
-            raise ValueError("this kind of address is not allowed")
+    ``timeout`` bounds each wait and ``deadline`` a whole transfer, in seconds. A host that gives no
+    answer ``patience`` times in a row is passed over for ``rest`` seconds, so a dead first mirror
+    does not cost every entry a timeout. Addresses come from the registry, which is not trusted: add
+    'file' to ``schemes`` only for a mirror that is mounted on the executors.
+    """
+
+    timeout: float = 30.0
+    deadline: float = 1800.0
+    patience: int = 3
+    rest: float = 120.0
+    schemes: Sequence[str] = ("http", "https")
+    _silences: dict[str, list[float]] = field(default_factory=dict, init=False, repr=False)
+
+    def try_in_order(self, urls: Sequence[str]) -> Iterator[dict]:
+        """The answers of the addresses, up to the first that serves a sound archive."""
+        for url in urls:
+            answer = self._ask(url)
+            try:
+                list_members(answer.get("content"))
+                sound = answer["status"] == 200
+            except BrokenArchive:
+                sound = False
+            yield answer | {"url": url, "sound": sound}
+            if sound:
+                return
+
+    def _ask(self, url: str) -> dict:
+        silences = []
+        try:
+            scheme, host, *_ = urllib.parse.urlsplit(url)
+            if scheme not in self.schemes:
+                return {"reason": "this kind of address is not allowed"}
+            if host:
+                silences = self._silences.setdefault(host, [])
+            if len(silences) >= self.patience and time.monotonic() < silences[-1] + self.rest:
+                return {"reason": "passed over, because its host does not answer"}
+            answer = self._transfer(url)
+        except OSError as error:
+            silences.append(time.monotonic())
+            return {"reason": str(error)}
+        except (ValueError, http.client.HTTPException) as error:
+            return {"reason": str(error)}
+        silences.clear()
+        return answer
+
+    def _transfer(self, url: str) -> dict:
         # A request line must be ASCII; everything that already is stays as it is.
-        address = urllib.parse.quote(url, safe="".join(map(chr, range(33, 127))))
-        give_up = time.monotonic() + deadline
-        with urllib.request.urlopen(address, timeout=timeout) as response:
-            content = bytearray()
-            while block := response.read1(1 << 20):
-                content += block
-                if len(content) > MAX_MEMBER_BYTES or time.monotonic() > give_up:
-                    raise ValueError(f"gave up after {len(content)} bytes")
-            return {"status": response.status or 200, "content": bytes(content)}
-    except urllib.error.HTTPError as refusal:
-        refusal.close()
-        return {"status": refusal.code}
-    except (OSError, ValueError, http.client.HTTPException) as error:
-        return {"reason": str(error) or type(error).__name__}
-
-
-def try_in_order(urls: Sequence[str], **limits) -> Iterator[dict]:
-    """The answers of the addresses, up to the first that serves a sound archive."""
-    for url in urls:
-        answer = _transfer(url, **limits) | {"url": url}
+        address = urllib.parse.quote(url, safe=string.punctuation)
+        give_up = time.monotonic() + self.deadline
         try:
-            list_members(answer.get("content"))
-            sound = answer["status"] == 200
-        except BrokenArchive:
-            sound = False
-        yield answer | {"sound": sound}
-        if sound:
-            return
+            with urllib.request.urlopen(address, timeout=self.timeout) as response:
+                content = bytearray()
+                while block := response.read1(1 << 20):
+                    content += block
+                    if len(content) > MAX_MEMBER_BYTES or time.monotonic() > give_up:
+                        raise ValueError(f"gave up after {len(content)} bytes")
+                return {"status": response.status or 200, "content": bytes(content)}
+        except urllib.error.HTTPError as refusal:
+            refusal.close()
+            return {"status": refusal.code}
 
 
 def fetch_live(
-    entries: DataFrame,
-    connections: int | None = None,
-    timeout: float = 30.0,
-    deadline: float = 1800.0,
-    schemes: Sequence[str] = WEB_SCHEMES,
+    entries: DataFrame, connections: int | None = None, client: MirrorClient | None = None
 ) -> DataFrame:
     """Try each entry's ``urls`` in order until one serves a sound archive.
 
     Returns what the mirrors answered, as (url, status, content, reason) with one row per address.
     Entries with the same addresses share one transfer, and at most ``connections`` transfers run
     at a time. The answers are written down at once, so later steps never ask a mirror again.
-
-    Addresses come from the registry, which is not trusted. Add 'file' to ``schemes`` only for a
-    mirror that is mounted on the executors.
     """
     connections = connections or entries.sparkSession.sparkContext.defaultParallelism
     wanted = (
@@ -82,7 +104,7 @@ def fetch_live(
     )
     transfers = expand_records(
         wanted,
-        partial(try_in_order, schemes=tuple(schemes), timeout=timeout, deadline=deadline),
+        (client or MirrorClient()).try_in_order,
         ["urls"],
         [],
         "url STRING, status INT, content BINARY, reason STRING, sound BOOLEAN",

@@ -24,7 +24,8 @@ BUFFERED_FILE_BYTES = 8 << 20
 
 _STORAGE_CLASSES = {type(None): "null", int: "integer", float: "real", str: "text", bytes: "blob"}
 _TABLES = """
-    SELECT name FROM sqlite_master WHERE type = 'table' AND substr(name, 1, 7) <> 'sqlite_'
+    SELECT CAST(name AS TEXT) FROM sqlite_master
+    WHERE type = 'table' AND substr(name, 1, 7) <> 'sqlite_'
 """
 _UNREADABLE = (sqlite3.Error, ValueError)
 _OUTLINE = (

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from modulelake.operators.skew import skew_join
-from modulelake.scratch import scratch_path
+from modulelake.scratch import scratch_path, write_parquet
 
 CONCURRENT_WRITES = 8
 
@@ -200,6 +200,6 @@ class Transaction:
             raise ValueError(f"{name} holds {stored}, not {rows.schema.simpleString()}")
         folder = f"{section}/{name}/{self.number}-{uuid.uuid4().hex}"
         table["folders"].append(folder)
-        write = inheritable_thread_target(self._store.spark)(rows.write.parquet)
-        future = self._pool.submit(write, f"{self._store.root}/{folder}")
+        write = inheritable_thread_target(self._store.spark)(write_parquet)
+        future = self._pool.submit(write, rows, f"{self._store.root}/{folder}")
         self._writes[section, name] = future, table | {"folders": [folder]}

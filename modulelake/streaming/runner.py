@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from modulelake.scratch import short_lived
+from modulelake.scratch import short_lived, write_parquet
 from modulelake.sources.tables import read_table, table_path
 from modulelake.store import Store, Transaction
 
@@ -58,7 +58,7 @@ def _landed(store: Store, name: str, table: DataFrame, batches: int) -> str:
     if store.mark(mark) is None:
         folder = f"_landing/{name}-{uuid.uuid4().hex}"
         per_file = math.ceil(table.count() / batches / max(table.rdd.getNumPartitions(), 1))
-        table.write.option("maxRecordsPerFile", per_file).parquet(f"{store.root}/{folder}")
+        write_parquet(table, f"{store.root}/{folder}", maxRecordsPerFile=per_file)
         with store.transaction() as change:
             change.mark(mark, folder)
     return f"{store.root}/{store.mark(mark)}"
@@ -75,7 +75,7 @@ def table_stream(
     spark, folder = store.spark, table_path(data_dir, name)
     table = read_table(spark, data_dir, name).drop(*unused)
     files = table.inputFiles()
-    if len(files) == 1 and files[0].endswith(f"/{name}.parquet"):
+    if all(file.endswith(f"/{name}.parquet") for file in files):
         folder = _landed(store, name, table, batches)
         files = spark.read.schema(table.schema).parquet(folder).inputFiles()
     per_batch = max(math.ceil(len(files) / batches), 1)

@@ -360,11 +360,20 @@ class BruteForce:
                 yield from each.table(layouts.ENTRIES)
 
     def consolidate_folder_tables(self):
+        return self.fifteen_tables(self.folder)
+
+    def consolidate_current_version(self):
+        fetched = [row for row in self.download_current_version() if row["url"]]
+        folders = self.folders([row | dict(urls=[row["url"]]) for row in fetched]).values()
+        files = {name: writes[-1][1] for folder in folders for name, writes in folder.items()}
+        return self.fifteen_tables(self.modules(files))
+
+    def fifteen_tables(self, modules):
         denied = {row["module"] for row in read_rows(self.data_dir, "denylist")}
         for own in (layouts.BIBLE_LAYOUTS, layouts.DICTIONARY_LAYOUTS):
             kept = [
                 each
-                for each in self.folder
+                for each in modules
                 if each.is_valid(own[0].mtype)
                 and each.name not in denied
                 and not any(self.conflicts([each], layout) for layout in own)

@@ -3,6 +3,8 @@ import urllib.error
 import urllib.request
 from functools import partial
 
+import pytest
+
 from modulelake import Store
 from modulelake.plans import downloads as jobs
 from modulelake.sources import archives, mirrors
@@ -92,7 +94,7 @@ def test_live_fetching_fails_over_between_mounted_mirrors(spark, store, tmp_path
     )
     refused = jobs.download_from_live_mirrors(spark, data, store.root).collect()
     assert all("not allowed" in row.errors for row in refused)
-    mounted = partial(mirrors.fetch_live, schemes=["file"])
+    mounted = partial(mirrors.fetch_live, client=mirrors.MirrorClient(schemes=["file"]))
     ledger = jobs.download_from_live_mirrors(spark, data, store.root, mounted)
     assert rows_of(ledger, "abr", "downloaded", "attempts") == [
         ("A ◇", True, 2),
@@ -102,23 +104,42 @@ def test_live_fetching_fails_over_between_mounted_mirrors(spark, store, tmp_path
     assert folder(spark, store.root)["A ◇.SQLite3"] == b"module"
 
 
-def test_http_failover_stops_at_the_first_sound_archive(monkeypatch):
+@pytest.fixture
+def requests(monkeypatch):
+    """Answer HTTP requests as the name of their host says, and note them."""
+    asked = []
+
     class Response(io.BytesIO):
         status = 200
 
     def answer(url, timeout):
-        if url.endswith("busy"):
+        asked.append(url)
+        if "busy" in url:
             raise urllib.error.HTTPError(url, 503, "busy", {}, io.BytesIO())
-        if url.endswith("silent"):
+        if "silent" in url:
             raise TimeoutError("timed out")
-        return Response(GOOD if url.endswith("good") else b"<html>")
+        return Response(GOOD if "good" in url else b"<html>")
 
     monkeypatch.setattr(urllib.request, "urlopen", answer)
-    urls = [f"https://a.example/{name}" for name in ("busy", "silent", "page", "good", "unused")]
-    answers = mirrors.try_in_order(urls, schemes=["https"], timeout=1, deadline=60)
+    return asked
+
+
+def test_http_failover_stops_at_the_first_sound_archive(requests):
+    urls = [f"https://{host}.example/A" for host in ("busy", "silent", "page", "good", "unused")]
+    answers = mirrors.MirrorClient().try_in_order(urls)
     assert [(each.get("status"), each.get("reason"), each["sound"]) for each in answers] == [
         (503, None, False),
         (None, "timed out", False),
         (200, None, False),
         (200, None, True),
     ]
+    assert requests == urls[:4]
+
+
+@pytest.mark.parametrize("rest, tries", [(600, 2), (0, 5)])
+def test_a_silent_host_is_passed_over_for_a_while(requests, rest, tries):
+    client = mirrors.MirrorClient(patience=2, rest=rest)
+    for _ in range(5):
+        *_, last = client.try_in_order(["https://silent.example/A", "https://good.example/A"])
+        assert last["sound"]
+    assert requests.count("https://silent.example/A") == tries

@@ -89,6 +89,7 @@ def test_literals_keep_quotes_and_backslashes(spark):
     "declare",
     [
         lambda: Field("drop table"),
+        lambda: Field("module"),
         lambda: Field("size", "float"),
         lambda: Layout("plan", "days", (Field("day"), Field("day"))),
         lambda: Layout("plan", "days", (Field("day"),), key=("week",)),

@@ -1,5 +1,7 @@
 """From SQLite files to verdicts and tables. The damaged files are made up for these tests."""
 
+import random
+
 import pytest
 
 from modulelake import Field, Layout, Store, layouts
@@ -146,6 +148,18 @@ def test_a_large_file_is_streamed_whole_or_not_at_all(spark):
     assert rows_of(in_place.groupBy(*in_place.columns).count()) == [("whole", True, 9000)]
 
 
+def test_no_damage_to_a_file_fails_the_scan(spark):
+    chance, contents = random.Random(9), {}
+    for number in range(400):
+        damaged = bytearray(SOUND["FULL"][0])
+        for _ in range(4):
+            damaged[chance.randrange(len(damaged))] = chance.randrange(256)
+        contents[f"M{number}"] = bytes(damaged)
+    scanned = sqlite.scan_layouts(listed(spark, contents), layouts.BIBLE_LAYOUTS)
+    assert scanned.where("record = 'file'").count() == 400
+    assert set(rows_of(scanned.where("error IS NOT NULL"), "record")) == {("file",), ("table",)}
+
+
 def test_attaching_again_retries_only_unattached_modules(spark, store, tmp_path):
     def attach(name, **contents):
         files = [(f"{module}.SQLite3", minute(0), content) for module, content in contents.items()]
