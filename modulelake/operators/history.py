@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modulelake.functions.names import abbreviation
-from modulelake.operators.skew import consecutive_runs, ranked, skew_join
-from modulelake.scratch import materialize_measured
+from modulelake.operators.skew import consecutive_runs, numbered, skew_join
+from modulelake.scratch import materialize
 
 # An archive must be fetched again when one of these fields of its entry changes.
 EDITION_FIELDS = ("fil", "upd", "siz")
@@ -15,9 +15,8 @@ EDITION_FIELDS = ("fil", "upd", "siz")
 
 def _timeline(versions: DataFrame) -> tuple[DataFrame, int]:
     """Number the versions without gaps, as (version, step), and count them."""
-    steps = ranked(versions.select("version"), [], ["version"], "step")
-    timeline, measured = materialize_measured(steps, "timeline", steps="count(*)")
-    return timeline, measured["steps"]
+    timeline, steps = numbered(versions.select("version"), ["version"], "step")
+    return materialize(timeline, "timeline"), steps
 
 
 def version_diff(entries: DataFrame, versions: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,27 +37,42 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def _in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Cut the rows into sorted ranges of similar size, numbered in ``_range``.
+
+    They are written down, because their bounds come from a sample and would differ a second time.
+    """
+    cut = rows.repartitionByRange(*order).selectExpr("*", "spark_partition_id() AS _range")
+    return materialize(cut, "ranges")
+
+
+def _place_in_range(group: Sequence[str], order: Sequence[str]) -> str:
+    piece = ", ".join([*group, "_range"])
+    return f"row_number() OVER (PARTITION BY {piece} ORDER BY {', '.join(order)})"
+
+
+def numbered(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataFrame, int]:
+    """Number all rows from 1 and count them. Only the size of each range is collected."""
+    ranges = _in_ranges(rows, order)
+    sizes = dict(ranges.groupBy("_range").count().collect())
+    offsets = [0, *accumulate(sizes.get(index, 0) for index in range(max(sizes, default=0) + 1))]
+    offset = f"array({', '.join(f'{offset}L' for offset in offsets)})[_range]"
+    number = f"{offset} + {_place_in_range([], order)} AS {name}"
+    return ranges.selectExpr(*rows.columns, number), offsets[-1]
+
+
 def ranked(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number the rows of each group from 1, without giving a whole group to one task.
 
-    The rows are cut into sorted ranges of similar size. Each range is numbered on its own and
-    shifted by the number of the group's rows in earlier ranges. The ranges are written down,
-    because their bounds come from a sample and would differ if they were computed again. The
+    Each range is numbered on its own, and shifted by the group's rows in earlier ranges. The
     ``group`` columns must not be null.
     """
-    sliced = materialize(
-        rows.repartitionByRange(*group, *order).selectExpr("*", "spark_partition_id() AS _slice"),
-        "ranges",
-    )
-    piece = [*group, "_slice"]
-    within_group = f"PARTITION BY {', '.join(group)}" if group else ""
-    offsets = (
-        sliced.groupBy(*piece)
-        .agg(F.expr("count(*) AS _rows"))
-        .selectExpr(*piece, f"sum(_rows) OVER ({within_group} ORDER BY _slice) - _rows AS _offset")
+    ranges, piece = _in_ranges(rows, [*group, *order]), [*group, "_range"]
+    earlier = f"sum(_rows) OVER (PARTITION BY {', '.join(group)} ORDER BY _range) - _rows"
+    sizes = ranges.groupBy(*piece).agg(F.expr("count(*) AS _rows"))
+    return ranges.join(sizes.selectExpr(*piece, f"{earlier} AS _offset"), piece).selectExpr(
+        *rows.columns, f"_offset + {_place_in_range(group, order)} AS {name}"
     )
-    local = f"row_number() OVER (PARTITION BY {', '.join(piece)} ORDER BY {', '.join(order)})"
-    return sliced.join(offsets, piece).selectExpr(*rows.columns, f"_offset + {local} AS {name}")
 
 
 def consecutive_runs(

@@ -9,7 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from modulelake.operators import downloads, ledgers, registry
 from modulelake.operators.ledgers import DOWNLOAD_KEY
 from modulelake.operators.skew import skew_join
-from modulelake.plans.registry import CURRENT_VERSION, DOWNLOAD_LEDGER, read_version
+from modulelake.plans.registry import (
+    CURRENT_VERSION,
+    DOWNLOAD_LEDGER,
+    known_snapshots,
+    read_version,
+)
 from modulelake.scratch import materialize
 from modulelake.sources import archives
 from modulelake.sources.mirrors import fetch_live
@@ -34,10 +39,6 @@ def recorded_mirrors(answers: DataFrame) -> Mirrors:
     return lambda entries: answers
 
 
-def _manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return registry.manifest(read_table(spark, data_dir, "registry_snapshots"))
-
-
 def _unpack_into_folders(
     change: Transaction, fetched: DataFrame, answers: DataFrame, folders: DataFrame | None
 ) -> None:
@@ -73,9 +74,9 @@ def version_files(store: Store, version: int | None = None) -> DataFrame:
 
 
 def _download_run(store: Store, data_dir: str, mirrors: Mirrors) -> DataFrame:
-    spark = store.spark
-    ledger = store.read(DOWNLOAD_LEDGER, read_table(spark, data_dir, "downloads_status"))
-    outcomes = download_pending(store, _manifest(spark, data_dir), ledger, mirrors)
+    manifest = registry.manifest(known_snapshots(store, data_dir))
+    ledger = store.read(DOWNLOAD_LEDGER, read_table(store.spark, data_dir, "downloads_status"))
+    outcomes = download_pending(store, manifest, ledger, mirrors)
     tried = outcomes.select(*DOWNLOAD_KEY, "attempts", "url")
     return store.read(DOWNLOAD_LEDGER).join(tried, DOWNLOAD_KEY, "left").fillna(0, ["attempts"])
 
@@ -102,7 +103,8 @@ def version_folder_files(
     """Rebuild every version's folder from all of its archives, whatever the ledger says."""
     store = Store(spark, store_dir)
     answers = read_table(spark, data_dir, "mirror_files")
-    outcomes = materialize(downloads.fail_over(_manifest(spark, data_dir), answers), "outcomes")
+    manifest = registry.manifest(known_snapshots(store, data_dir))
+    outcomes = materialize(downloads.fail_over(manifest, answers), "outcomes")
     with store.transaction() as change:
         _unpack_into_folders(change, outcomes, answers, None)
     return store.read(FOLDERS).select("version", "file_name", "abr", "size", "sha256", "writes")
@@ -116,7 +118,7 @@ def download_current_version(
     Archives are kept as they were delivered, even broken ones, and a rerun skips those.
     """
     store = Store(spark, store_dir)
-    snapshots = read_table(spark, data_dir, "registry_snapshots")
+    snapshots = known_snapshots(store, data_dir)
     answers = read_table(spark, data_dir, "mirror_files")
     version = registry.current_version(snapshots)
     entries = registry.manifest(snapshots.where(snapshots.version == version))
@@ -155,6 +157,6 @@ def mirror_host_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mirror_copy_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find downloads whose mirrors serve different editions, so that the import is a lottery."""
-    answers = read_table(spark, data_dir, "mirror_files")
-    return downloads.copy_conflicts(_manifest(spark, data_dir), answers)
+    """Find downloads whose mirrors serve different editions, so it matters which one answers."""
+    manifest = registry.manifest(read_table(spark, data_dir, "registry_snapshots"))
+    return downloads.copy_conflicts(manifest, read_table(spark, data_dir, "mirror_files"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from modulelake.operators import downloads, history, ledgers, registry
 from modulelake.operators.keys import require_unique
 from modulelake.operators.ledgers import DOWNLOAD_KEY
+from modulelake.operators.skew import skew_join
 from modulelake.scratch import materialize
 from modulelake.sources.tables import read_table
 from modulelake.store import Store, Transaction
@@ -34,12 +35,27 @@ def _with_stored(store: Store, name: str, rows: DataFrame) -> DataFrame:
     return store.read(name).unionByName(rows) if name in store else rows
 
 
+def known_snapshots(store: Store, data_dir: str) -> DataFrame:
+    """The data folder's snapshots, and those that have been loaded into the store."""
+    given = _snapshots(store.spark, data_dir)
+    return _with_stored(store, SNAPSHOTS, _unstored(store, SNAPSHOTS, given))
+
+
 def _mark_current(store: Store, change: Transaction, snapshots: DataFrame) -> None:
     """The current version is the highest that was ever stored."""
     versions = {registry.current_version(snapshots), store.mark(CURRENT_VERSION)} - {None}
     change.mark(CURRENT_VERSION, max(versions, default=None))
 
 
+def _extended_manifest(store: Store, new: DataFrame) -> DataFrame:
+    """The manifest of all versions, for which only the ``new`` snapshots are parsed."""
+    manifest = registry.manifest(new)
+    if MANIFEST not in store:
+        return manifest
+    earlier = skew_join(store.read(MANIFEST), new.select("version"), ["version"], "left_anti")
+    return earlier.unionByName(manifest)
+
+
 def load_documents(
     store: Store, fetches: DataFrame, snapshots: DataFrame, ledger: DataFrame | None = None
 ) -> DataFrame:
@@ -55,7 +71,7 @@ def load_documents(
     if SNAPSHOTS not in store or not new.isEmpty():
         with store.transaction() as change:
             change.append(SNAPSHOTS, new)
-            change.replace(MANIFEST, registry.manifest(_with_stored(store, SNAPSHOTS, new)))
+            change.replace(MANIFEST, _extended_manifest(store, new))
             _mark_current(store, change, change.written(SNAPSHOTS))
             rows = ledgers.new_downloads(change.written(MANIFEST))
             if ledger is not None or DOWNLOAD_LEDGER in store:
@@ -121,7 +137,7 @@ def download_manifest(
     """Flatten every snapshot into one row per download, with its mirror addresses in order."""
     store = Store(spark, store_dir)
     with store.transaction() as change:
-        change.replace(MANIFEST, registry.manifest(_snapshots(spark, data_dir)))
+        change.replace(MANIFEST, registry.manifest(known_snapshots(store, data_dir)))
         require_unique(change.written(MANIFEST), DOWNLOAD_KEY)
     return store.read(MANIFEST)
 
@@ -129,7 +145,7 @@ def download_manifest(
 def current_manifest(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store each version's manifest so that it can be read alone, and read back the newest."""
     store = Store(spark, store_dir)
-    write_versions(store, _snapshots(spark, data_dir))
+    write_versions(store, known_snapshots(store, data_dir))
     return read_version(store).select("version", "abr", "fil", "upd", "siz", "hid", "urls")
 
 
@@ -154,7 +170,7 @@ def seed_download_ledger(
     """Add a ledger row for every entry that lacks one; ``is_new`` marks the added rows."""
     store = Store(spark, store_dir)
     before = store.read(DOWNLOAD_LEDGER, read_table(spark, data_dir, "downloads_status"))
-    listed = ledgers.new_downloads(registry.entries(_snapshots(spark, data_dir)))
+    listed = ledgers.new_downloads(registry.entries(known_snapshots(store, data_dir)))
     after = store.replace(DOWNLOAD_LEDGER, ledgers.seed(before, listed, DOWNLOAD_KEY))
     existing = before.selectExpr(*DOWNLOAD_KEY, "false AS is_new")
     return after.join(existing, DOWNLOAD_KEY, "left").fillna(True, ["is_new"])

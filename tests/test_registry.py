@@ -6,8 +6,9 @@ from modulelake import Store
 from modulelake.operators import registry
 from modulelake.operators.keys import DuplicateKeyError
 from modulelake.plans import registry as jobs
+from modulelake.plans.downloads import download_modules
 from tests.samples import document, minute
-from tests.support import rows_of, write_tables
+from tests.support import archive, rows_of, write_tables
 
 HOSTS = [
     {"alias": "a", "path": "a/%s", "priority": 2, "weight": 1},
@@ -115,3 +116,18 @@ def test_a_manifest_with_a_repeated_key_is_not_stored(spark, store, tmp_path):
     with pytest.raises(DuplicateKeyError):
         jobs.download_manifest(spark, data, store.root)
     assert jobs.MANIFEST not in Store(spark, store.root)
+
+
+def test_later_loads_and_downloads_build_on_the_store(spark, store, tmp_path):
+    for version in (1, 2):
+        data = write_tables(
+            tmp_path / str(version),
+            registry_fetches=[(1, version, minute(0), document(version, "A"))],
+            mirror_files=[("https://a.example/A.zip", 200, archive())],
+        )
+        jobs.load_registry(spark, data, store.root)
+    loaded = Store(spark, store.root)
+    assert rows_of(loaded.read(jobs.MANIFEST), "version") == [(1,), (2,)]
+    assert rows_of(jobs.read_version(loaded), "version") == [(2,)]
+    ledger = download_modules(spark, data, store.root)
+    assert rows_of(ledger, "version", "downloaded") == [(1, True), (2, True)]

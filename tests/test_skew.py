@@ -9,7 +9,7 @@ import pytest
 from modulelake import RowTable, Staging, layouts
 from modulelake.operators import verses
 from modulelake.operators.consolidation import consolidate, share_out
-from modulelake.operators.skew import consecutive_runs, ranked, skew_join
+from modulelake.operators.skew import consecutive_runs, numbered, ranked, skew_join
 from modulelake.operators.validation import inspect_modules
 from modulelake.plans import corpora
 from modulelake.plans.registry import fetch_lists
@@ -52,6 +52,8 @@ def test_ranks_run_on_across_tasks(spark, configure):
         for rank, row in enumerate(group, 1)
     ]
     assert rows_of(ranked(frame, ["module"], ["number"], "rank")) == expected
+    overall, count = numbered(frame, ["number"], "rank")
+    assert rows_of(overall, "number", "rank") == [(number, number + 1) for number in range(count)]
 
 
 def test_runs_join_up_across_blocks(spark):
