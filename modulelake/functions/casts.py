@@ -51,4 +51,5 @@ def read_as(value: str, to: str, stored: DataType = StringType()) -> str:
 
 
 def is_unreadable(value: str, to: str, stored: DataType = StringType()) -> str:
+    """Whether a value is there but cannot be cast."""
     return f"({value} IS NOT NULL AND {read_as(value, to, stored)} IS NULL)"

@@ -9,6 +9,7 @@ _SPELLING = "number_as_written"
 
 
 def strip_byte_order_mark(text: str) -> str:
+    """Drop one leading U+FEFF, which JSON parsers refuse."""
     return rf"IF(startswith({text}, '\uFEFF'), substring({text}, 2), {text})"
 
 
@@ -37,6 +38,7 @@ def keep_spelling(document: str, fields: Iterable[str]) -> str:
 
 
 def restore_spelling(json_text: str) -> str:
+    """Undo ``keep_spelling`` in compact JSON text."""
     return rf"""regexp_replace({json_text}, r'\{{"{_SPELLING}":"([^"]*)"\}}', '$1')"""
 
 

@@ -17,10 +17,12 @@ def is_module_file(path: str) -> str:
 
 
 def module_name(path: str) -> str:
+    """A module file's path without its ending."""
     return f"substring({path}, 1, length({path}) - {len(MODULE_ENDING)})"
 
 
 def abbreviation(name: str) -> str:
+    """The first dot segment."""
     return f"substring_index({name}, '.', 1)"
 
 

@@ -9,14 +9,17 @@ LAYOUT_NAME = "concat(mtype, '.', table_name)"
 
 
 def literal(value: str) -> str:
+    """A string constant."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def literals(values: Iterable[str]) -> str:
+    """String constants with commas between them, as for ``IN``."""
     return ", ".join(literal(value) for value in values)
 
 
 def text_array(values: Iterable[str]) -> str:
+    """A constant array of strings, typed even if it is empty."""
     listed = literals(values)
     return f"array({listed})" if listed else "CAST(array() AS ARRAY<STRING>)"
 

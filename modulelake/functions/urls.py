@@ -7,18 +7,22 @@ ESCAPES = {" ": "%20", "◇": "%E2%97%87"}
 
 
 def mask_alias(mask: str) -> str:
+    """What stands before the first '}', less its first character."""
     return f"substring(substring_index({mask}, '}}', 1), 2)"
 
 
 def mask_name(mask: str) -> str:
+    """What follows the first '}', up to any second one."""
     return f"split_part({mask}, '}}', 2)"
 
 
 def expand_url(template: str, name: str) -> str:
+    """Put the name in the place of every '%s' of a host's template."""
     return f"replace({template}, '%s', {name})"
 
 
 def escape_url(url: str) -> str:
+    """The address as it is fetched. Escaping twice changes nothing."""
     for character, escaped in ESCAPES.items():
         url = f"replace({url}, '{character}', '{escaped}')"
     return url

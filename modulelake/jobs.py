@@ -24,6 +24,7 @@ JOB_MODULES = (
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Each job by its name, in the order of ``JOB_MODULES``."""
     jobs = {}
     for module_name in JOB_MODULES:
         module = importlib.import_module(f"modulelake.{module_name}")

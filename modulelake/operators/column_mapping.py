@@ -47,10 +47,12 @@ def _profiles(cells: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
         f"struct('{name}' AS feature, {aggregate} AS trait, {least}D AS least_spread)"
         for name, (aggregate, least) in FEATURES.items()
     )
+    # A cast that fails is slow, and most of these cells are prose.
+    number = rf"IF(value RLIKE r'^[-+.0-9\s]+$', {read_int('value')}, NULL)"
     return (
         cells.where("record = 'rows' AND value IS NOT NULL")
         .where(f"concat(mtype, '.', table_name) IN ({literals(each.name for each in layouts)})")
-        .selectExpr("*", f"{read_int('value')} AS number")
+        .selectExpr("*", f"{number} AS number")
         .groupBy(*_TABLE, "column_name")
         .agg(F.expr(f"array({traits}) AS traits"))
         .selectExpr(*_TABLE, "column_name", "inline_outer(traits)")

@@ -32,6 +32,7 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def require_unique(rows: DataFrame, key: Sequence[str]) -> None:
+    """Raise ``DuplicateKeyError`` if the key repeats."""
     if example := repeated_keys(rows, key).first():
         raise DuplicateKeyError(f"repeated key: {example.asDict()}")
 
@@ -78,6 +79,7 @@ class KeySlots:
 
     @staticmethod
     def unreadable_flag(layout: Layout, field: Field) -> str:
+        """The name of the flag for one of the layout's typed fields."""
         return f"unreadable_{checked_fields(layout).index(field)}_{field.type}"
 
     @staticmethod

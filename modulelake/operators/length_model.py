@@ -26,16 +26,14 @@ def _beside_verse_mean(rows: DataFrame, value: str) -> DataFrame:
 
 def _module_effects(observed: DataFrame, tolerance: float) -> DataFrame:
     """Solve for (module, effect), until the gradient is negligible beside the squared error."""
-    start = (
-        _beside_verse_mean(observed, "ln(chars)")
-        .where("peers > 1")
-        .groupBy("module")
-        .agg(
-            F.expr("sum(1 - 1 / peers) AS diagonal"),
-            F.expr("sum(ln(chars) - mean) AS gradient"),
-            F.expr("sum(pow(ln(chars) - mean, 2)) AS error"),
-        )
+    # A verse that only one translation has is fitted exactly, and says nothing about the others.
+    shared = materialize(_beside_verse_mean(observed, "ln(chars)").where("peers > 1"), "shared")
+    start = shared.groupBy("module").agg(
+        F.expr("sum(1 - 1 / peers) AS diagonal"),
+        F.expr("sum(ln(chars) - mean) AS gradient"),
+        F.expr("sum(pow(ln(chars) - mean, 2)) AS error"),
     )
+    shared = shared.select("module", *PLACE)
     state, sums = materialize_measured(
         start, "fit", error="sum(error)", steepness="sum(gradient * gradient / diagonal)"
     )
@@ -44,7 +42,7 @@ def _module_effects(observed: DataFrame, tolerance: float) -> DataFrame:
         "module", "diagonal", "0D AS effect", "gradient", "gradient / diagonal AS direction"
     )
     while steepness > tolerance * (max(error, 0.0) + 0.01):
-        moved = skew_join(observed, state.select("module", "direction"), ["module"])
+        moved = skew_join(shared, state.select("module", "direction"), ["module"])
         pulls = (
             _beside_verse_mean(moved, "direction")
             .groupBy("module")

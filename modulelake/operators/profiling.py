@@ -34,30 +34,23 @@ def measure_columns(staging: Staging, measures: Measures, by: Sequence[str] = ()
     ``measures`` gives the named aggregates of a field, or none to skip it.
     """
 
-    def measure(table: RowTable) -> DataFrame | None:
-        layouts = {
-            layout.table: fields
-            for layout in table.layouts
-            if (fields := [field for field in layout.fields if measures(field)])
-        }
-        if not layouts:
-            return None
+    def pack(field: Field) -> str:
+        parts = ", ".join(f"{aggregate} AS {name}" for name, aggregate in measures(field).items())
+        return f"struct('{field.name}' AS column_name, {parts})"
+
+    def measure(table: RowTable) -> DataFrame:
         packed = {
-            name: "array({})".format(", ".join(pack(field) for field in fields))
-            for name, fields in layouts.items()
+            layout.table: f"array({', '.join(map(pack, filter(measures, layout.fields)))})"
+            for layout in table.layouts
         }
         return (
             table.rows.groupBy(*by, "table_name")
             .agg(F.expr(f"{lookup('table_name', packed)} AS measured"))
             .selectExpr(*by, f"'{table.mtype}' AS mtype", "table_name", "inline_outer(measured)")
-            .where("column_name IS NOT NULL")
         )
 
-    def pack(field: Field) -> str:
-        parts = ", ".join(f"{aggregate} AS {name}" for name, aggregate in measures(field).items())
-        return f"struct('{field.name}' AS column_name, {parts})"
-
-    return union_all(filter(None, map(measure, staging.row_tables)))
+    wanted = staging.only([each for each in staging.layouts if any(map(measures, each.fields))])
+    return union_all(map(measure, wanted.row_tables))
 
 
 def _every_column(
@@ -118,20 +111,19 @@ def column_widths(staging: Staging, modules: DataFrame) -> DataFrame:
         text = field.name if field.is_text else "STRING(NULL)"
         return dict(row_count="count(*)", filled=f"count({text})", width=f"max(length({text}))")
 
-    source = staging.source
-    listed = (
-        measure_columns(staging, measures, [source])
-        .join(modules, [source, "mtype"])
-        .where("array_contains(tables, table_name)")
-    )
-    cells = listed.where("array_contains(columns, concat(table_name, '.', column_name))")
-    tags = ", ".join(f"'{tag}', row_count, length({tag})" for tag in TAGS)
+    held = "array_contains(columns, concat(table_name, '.', column_name))"
+    # Each row has its tags once, so they are counted along with its table's first column.
     first_columns = literals(f"{layout.name}.{layout.columns[0]}" for layout in staging.layouts)
-    labels = listed.where(
-        f"concat_ws('.', mtype, table_name, column_name) IN ({first_columns})"
-    ).selectExpr("mtype", "table_name", f"stack(2, {tags}) AS (column_name, filled, width)")
+    is_first = f"concat_ws('.', mtype, table_name, column_name) IN ({first_columns})"
+    cells = [f"{held}, column_name, filled, width"]
+    cells += [f"{is_first}, '{tag}', row_count, length({tag})" for tag in TAGS]
+    stacked = f"stack({len(cells)}, {', '.join(cells)}) AS (counts, column_name, filled, width)"
     widths = (
-        union_all([cells.select(*labels.columns), labels])
+        measure_columns(staging, measures, [staging.source])
+        .join(modules, [staging.source, "mtype"])
+        .where("array_contains(tables, table_name)")
+        .selectExpr("mtype", "table_name", stacked)
+        .where("counts")
         .groupBy(*COLUMN)
         .agg(F.expr("sum(filled) AS filled"), F.expr("max(width) AS width"))
     )

@@ -22,7 +22,7 @@ ENTRY_FIELDS = ("abr", "aln", "reg", "des", "lds", "inf", "fil", "upd", "cmt", "
 FLAG_FIELDS = ("def", "hid")
 TEXT_FIELDS = tuple(name for name in ENTRY_FIELDS if name not in (*FLAG_FIELDS, "lds"))
 
-DOCUMENT_SCHEMA = "version VARIANT, hosts ARRAY<STRING>, downloads ARRAY<STRING>"
+DOCUMENT_SCHEMA = {"version": "VARIANT", "hosts": "ARRAY<STRING>", "downloads": "ARRAY<STRING>"}
 
 
 def _parse(text: str, fields: Sequence[str]) -> str:
@@ -34,9 +34,17 @@ def _once(struct: str) -> str:
     return f"inline(array({struct}))"
 
 
-def _parse_document(text: str) -> str:
-    spelled = loose_json.keep_spelling(text, HOST_FIELDS + TEXT_FIELDS)
-    return f"from_json({spelled}, '{DOCUMENT_SCHEMA}')"
+def _parse_document(*fields: str) -> str:
+    """The named fields of the column ``doc``. List elements stay JSON text, to be parsed later."""
+    spelled = loose_json.keep_spelling("doc", HOST_FIELDS + TEXT_FIELDS)
+    schema = ", ".join(f"{name} {DOCUMENT_SCHEMA[name]}" for name in fields)
+    return f"from_json({spelled}, '{schema}')"
+
+
+def _parse_hosts(hosts: str) -> str:
+    host = ", ".join(f"{loose_json.as_text(f'host.{name}')} AS {name}" for name in HOST_FIELDS)
+    parsed = f"transform(coalesce({hosts}, array()), raw -> {_parse('raw', HOST_FIELDS)})"
+    return f"transform({parsed}, host -> struct({host}))"
 
 
 def _tags(snapshots: DataFrame) -> list[str]:
@@ -44,23 +52,12 @@ def _tags(snapshots: DataFrame) -> list[str]:
     return [name for name in snapshots.columns if name != "doc"]
 
 
-def _documents(snapshots: DataFrame) -> DataFrame:
-    host = ", ".join(f"{loose_json.as_text(f'host.{name}')} AS {name}" for name in HOST_FIELDS)
-    parsed_hosts = f"transform(coalesce(hosts, array()), raw -> {_parse('raw', HOST_FIELDS)})"
-    tags = _tags(snapshots)
-    parts = f"struct(transform({parsed_hosts}, host -> struct({host})) AS hosts, downloads)"
-    lists = f"{_once(_parse_document('doc'))} AS (stated_version, hosts, downloads)"
-    return snapshots.selectExpr(*tags, lists).selectExpr(*tags, _once(parts))
-
-
 def hosts(snapshots: DataFrame) -> DataFrame:
     """One row per snapshot and host, numbered in document order."""
     tags = _tags(snapshots)
-    return (
-        _documents(snapshots)
-        .selectExpr(*tags, "posexplode(hosts) AS (index, host)")
-        .selectExpr(*tags, "index + 1 AS position", "host.*")
-    )
+    listed = _parse_hosts(f"{_parse_document('hosts')}.hosts")
+    numbered = snapshots.selectExpr(*tags, f"posexplode({listed}) AS (index, host)")
+    return numbered.selectExpr(*tags, "index + 1 AS position", "host.*")
 
 
 def entries(snapshots: DataFrame) -> DataFrame:
@@ -73,7 +70,8 @@ def entries(snapshots: DataFrame) -> DataFrame:
     )
     tags = _tags(snapshots)
     return (
-        _documents(snapshots)
+        snapshots.selectExpr(*tags, _once(_parse_document("hosts", "downloads")))
+        .selectExpr(*tags, _once(f"struct({_parse_hosts('hosts')} AS hosts, downloads)"))
         .selectExpr(*tags, "hosts", "posexplode(downloads) AS (index, entry)")
         .repartition(*tags, "index")
         .selectExpr("*", _once(_parse("entry", [*TEXT_FIELDS, *FLAG_FIELDS, "url"])))
@@ -174,7 +172,7 @@ def inspect_fetches(fetches: DataFrame) -> DataFrame:
     """
     return (
         fetches.selectExpr(*tags, f"{loose_json.strip_byte_order_mark('body')} AS doc")
-        .selectExpr("*", _once(_parse_document("doc")))
+        .selectExpr("*", _once(_parse_document("version", "downloads")))
         .selectExpr(*tags, "doc", _once(facts))
         .selectExpr(
             *tags,

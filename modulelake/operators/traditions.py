@@ -32,6 +32,7 @@ class Settings:
     max_passes: int = 10
 
     def has_quorum(self, backers: str, among: str) -> str:
+        """Whether a count of ``backers`` is enough, out of ``among`` translations."""
         return f"{backers} >= greatest({self.min_members}, {self.min_share} * {among})"
 
 

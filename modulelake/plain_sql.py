@@ -16,6 +16,7 @@ def _files() -> dict[str, Path]:
 
 
 def has_statement(name: str) -> bool:
+    """Whether SQL can state the named job."""
     return name in _files()
 
 

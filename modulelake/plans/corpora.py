@@ -108,6 +108,7 @@ def attached(
 
 
 def checked(staging: Staging, modules: DataFrame, all_keys: bool = False) -> Corpus:
+    """Inspect any staged modules, and write their verdicts down."""
     return Corpus(staging, materialize(inspect_modules(staging, modules, all_keys), "verdicts"))
 
 

@@ -29,6 +29,7 @@ from modulelake.store import Store
 
 log = logging.getLogger(__name__)
 
+# The tables of an import, beside those of the registry and download stages.
 PREFIX = "versions"
 VERSION_LEDGER = "versions.modules"
 STAGED = "versions.staged"
@@ -38,31 +39,38 @@ PUBLISHED_VERSES = f"{PREFIX}.{VERSES.name}"
 _MODULE = ["version", "module", "abr", "mtype", "edition"]
 
 
+def _stage_editions(store: Store, change: Transaction, modules: DataFrame) -> DataFrame:
+    """Stage one copy of each edition that is not open yet; return every edition's ``error``."""
+    unread, opened = modules.where("mtype IS NOT NULL"), []
+    if STAGED in store:
+        opened.append(catalog.opened_files(store.read(STAGED)).where("error IS NULL"))
+        unread = skew_join(unread, opened[0].select("edition"), ["edition"], "left_anti")
+    copies = unread.groupBy("edition", "mtype").agg(F.expr("min(file_id) AS file_id"))
+    files = store.read(FILES).join(materialize(copies, "editions"), "file_id")
+    change.append(STAGED, sqlite.scan_layouts(files, BIBLE_LAYOUTS, ["edition", "mtype"]))
+    return union_all([*opened, catalog.opened_files(change.written(STAGED))])
+
+
 def attach_folders(store: Store) -> None:
-    """Give every module file of every version a ledger row, and stage the editions not yet open.
+    """Give every module file of every version a ledger row, and open those not yet attached.
 
     An attached module is left alone, unless a later download has overwritten its file.
     """
     waiting = catalog.list_modules(store.read(FOLDERS), "file_name").selectExpr(
-        *_MODULE[:-1], "concat_ws(':', sha256, mtype) AS edition", "file_id"
+        "*", "concat_ws(':', sha256, mtype) AS edition"
     )
-    settled, staged = [], []
-    unread = waiting.where("mtype IS NOT NULL")
+    unchanged = []
     if VERSION_LEDGER in store:
         attached = store.read(VERSION_LEDGER).where("attached")
-        settled = [attached.join(waiting, ["version", "module", "edition"], "left_semi")]
-        waiting = waiting.join(attached, ["version", "module", "edition"], "left_anti")
-        staged = [catalog.opened_files(store.read(STAGED)).where("error IS NULL")]
-        unread = skew_join(unread, staged[0].select("edition"), ["edition"], "left_anti")
-    copies = unread.groupBy("edition", "mtype").agg(F.expr("min(file_id) AS file_id"))
-    files = store.read(FILES).join(materialize(copies, "editions"), "file_id")
+        same_file = ["version", "module", "edition"]
+        unchanged.append(attached.join(waiting, same_file, "left_semi"))
+        waiting = waiting.join(attached, same_file, "left_anti")
     with store.transaction() as change:
-        change.append(STAGED, sqlite.scan_layouts(files, BIBLE_LAYOUTS, ["edition", "mtype"]))
-        opened = union_all([catalog.opened_files(change.written(STAGED)), *staged])
+        opened = _stage_editions(store, change, waiting)
         tried = ledgers.attach_outcomes(waiting.select(*_MODULE), opened, "edition").selectExpr(
             "*", "false AS valid", "STRING(NULL) AS validation_error"
         )
-        change.replace(VERSION_LEDGER, union_all([tried, *settled]))
+        change.replace(VERSION_LEDGER, union_all([tried, *unchanged]))
 
 
 def validate_editions(store: Store) -> None:

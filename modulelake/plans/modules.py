@@ -19,6 +19,7 @@ ATTACHMENTS = "catalog.attachments"
 CELLS = "staging.cells"
 UNREADABLE = "staging.unreadable"
 
+# The most translations that one capped validation run takes.
 VALIDATION_BATCH_SIZE = 20_000
 
 

@@ -6,7 +6,6 @@ import hashlib
 import io
 import zipfile
 from collections.abc import Iterator
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -14,45 +13,57 @@ from modulelake.sources.records import expand_records, ship_with_tasks
 
 # A Spark value holds less than 2 GiB, and the rest of its batch needs room too.
 MAX_MEMBER_BYTES = 2_000_000_000
+BUFFERED_BYTES = 64 << 20
 
 
 class BrokenArchive(Exception):
     """The content is no ZIP archive, or one of its members does not read."""
 
 
-def list_members(content: bytes | None) -> list[dict]:
-    """Stream through all members, which verifies their checksums, and describe the files."""
-    files = []
+def _read_member(archive: zipfile.ZipFile, info: zipfile.ZipInfo, keep: bool) -> dict:
+    if info.file_size > MAX_MEMBER_BYTES:
+        raise ValueError(f"{info.filename} unpacks to {info.file_size} bytes")
+    digest, size, kept = hashlib.sha256(), 0, []
+    with archive.open(info) as member:
+        while block := member.read(1 << 20):
+            digest.update(block)
+            size += len(block)
+            if keep:
+                kept.append(block)
+    described = {"member": info.filename, "size": size, "sha256": digest.hexdigest()}
+    return described | {"content": b"".join(kept)} if keep else described
+
+
+def list_members(content: bytes | None, buffer_bytes: int = 0) -> list[dict]:
+    """Stream through all members, which verifies their checksums, and describe the files.
+
+    They keep their ``content`` if together they unpack to less than ``buffer_bytes``.
+    """
     try:
         with zipfile.ZipFile(io.BytesIO(content or b"")) as archive:
-            for position, info in enumerate(archive.infolist(), start=1):
-                if info.file_size > MAX_MEMBER_BYTES:
-                    raise ValueError(f"{info.filename} unpacks to {info.file_size} bytes")
-                digest, size = hashlib.sha256(), 0
-                with archive.open(info) as member:
-                    while block := member.read(1 << 20):
-                        digest.update(block)
-                        size += len(block)
-                if not info.filename.endswith("/"):
-                    name, sha256 = info.filename, digest.hexdigest()
-                    files.append(dict(position=position, member=name, size=size, sha256=sha256))
+            keep = sum(info.file_size for info in archive.infolist()) < buffer_bytes
+            members = [
+                _read_member(archive, info, keep) | {"position": position}
+                for position, info in enumerate(archive.infolist(), start=1)
+            ]
     except MemoryError:
         raise
     except Exception as error:
         # Each codec reports damage with exceptions of its own.
-        raise BrokenArchive(f"bad archive: {error or type(error).__name__}") from error
-    return files
+        raise BrokenArchive(f"bad archive: {str(error) or type(error).__name__}") from error
+    return [member for member in members if not member["member"].endswith("/")]
 
 
-def _unpack(content: bytes | None, with_bytes: bool) -> Iterator[dict]:
+def _unpack(content: bytes | None) -> Iterator[dict]:
     try:
-        files = list_members(content)
+        files = list_members(content, BUFFERED_BYTES)
     except BrokenArchive as error:
         yield {"position": 0, "error": str(error)}
         return
-    if not with_bytes:
+    if all("content" in file for file in files):
         yield from files
         return
+    # The archive is sound but too large to hold unpacked, so its files are read again one by one.
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         for file in files:
             yield file | {"content": archive.read(archive.infolist()[file["position"] - 1])}
@@ -72,7 +83,7 @@ def _other_columns(archives: DataFrame) -> list[str]:
     return [name for name in archives.columns if name != "content"]
 
 
-def unpack(archives: DataFrame, with_bytes: bool = True) -> DataFrame:
+def unpack(archives: DataFrame) -> DataFrame:
     """Turn each archive in ``content`` into one row per file, keeping the other columns.
 
     ``position`` counts members from 1, directories included, although those give no row. A broken
@@ -80,7 +91,7 @@ def unpack(archives: DataFrame, with_bytes: bool = True) -> DataFrame:
     """
     return expand_records(
         archives,
-        partial(_unpack, with_bytes=with_bytes),
+        _unpack,
         ["content"],
         _other_columns(archives),
         "position INT, member STRING, size BIGINT, sha256 STRING, content BINARY, error STRING",

@@ -147,9 +147,11 @@ class Transaction:
         return self._state["commit"]
 
     def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a table, which is created if need be."""
         self._write("tables", name, rows)
 
     def replace(self, name: str, rows: DataFrame) -> None:
+        """Replace a table in full. The rows may come from the table itself."""
         self.drop(name)
         self.append(name, rows)
 
@@ -175,6 +177,7 @@ class Transaction:
                 self._state[section][name] = self._store._state[section][name]
 
     def mark(self, name: str, value: Any) -> None:
+        """Save a small JSON value with this commit."""
         self._state["marks"][name] = value
 
     def written(self, name: str) -> DataFrame:

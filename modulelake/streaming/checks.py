@@ -16,6 +16,7 @@ from modulelake.streaming.runner import follow, table_stream
 
 
 def verdict_table(layout: Layout) -> str:
+    """The table of the store in which ``follow_rows`` keeps its verdicts."""
     return f"stream.{layout.name}.verdicts"
 
 

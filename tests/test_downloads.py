@@ -1,6 +1,7 @@
 import io
 import urllib.error
 import urllib.request
+import zipfile
 from functools import partial
 
 import pytest
@@ -36,6 +37,16 @@ def test_an_archive_gives_all_of_its_files_or_none(spark):
     ]
 
 
+def test_an_archive_too_large_to_buffer_is_unpacked_whole(spark):
+    members = [("small", b"x"), ("large", bytes(archives.BUFFERED_BYTES))]
+    packed = archive(*members, compression=zipfile.ZIP_DEFLATED)
+    unpacked = archives.unpack(spark.createDataFrame([(packed,)], "content BINARY"))
+    assert rows_of(unpacked.selectExpr("position", "size", "sha2(content, 256) = sha256")) == [
+        (1, 1, True),
+        (2, archives.BUFFERED_BYTES, True),
+    ]
+
+
 def test_a_rerun_retries_only_the_failures(spark, store, tmp_path):
     def run(name, *answers):
         data = write_tables(
