@@ -25,6 +25,10 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.default.parallelism": "8",
             "spark.driver.memory": "4g",
+            # Many short jobs gain nothing from the optimising compiler.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
             "spark.ui.showConsoleProgress": "false",
         },
     )
