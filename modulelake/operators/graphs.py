@@ -22,6 +22,16 @@ from modulelake.sources.records import ship_with_tasks
 EDGES_IN_MEMORY = 1_000_000
 
 
+def merge_roots(root: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Update each node's ``root``, the lowest number connected with it, for more edges."""
+    while (apart := root[one] != root[other]).any():
+        one, other = root[one[apart]], root[other[apart]]
+        np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
+        while not np.array_equal(root[root], root):
+            root = root[root]
+    return root
+
+
 def _stars(edges: pa.Table) -> pa.Table:
     """Link every node of these edges to the node of lowest rank that they connect it with."""
     ends = pa.chunked_array(edges["one"].chunks + edges["other"].chunks)
@@ -29,13 +39,7 @@ def _stars(edges: pa.Table) -> pa.Table:
     distinct = pa.table({"rank": ranks, "node": ends}).group_by(["rank", "node"], use_threads=False)
     nodes = distinct.aggregate([]).sort_by([("rank", "ascending"), ("node", "ascending")])["node"]
     one, other = np.split(pc.index_in(ends, nodes).to_numpy(), 2)
-    root = np.arange(len(nodes))
-    while len(one):
-        np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
-        while not np.array_equal(root[root], root):
-            root = root[root]
-        apart = root[one] != root[other]
-        one, other = root[one][apart], root[other][apart]
+    root = merge_roots(np.arange(len(nodes)), one, other)
     return pa.table({"node": nodes, "root": nodes.take(root)})
 
 
@@ -52,13 +56,13 @@ def _contract_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label the nodes of (one, other) text edges: (node, component), equal where connected.
+    """Label the text or number nodes of (one, other) edges: (node, component), equal if connected.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass, tasks first
     reduce their own edges to stars. Every node then merges into its lowest-ranked root, which
     leaves a fraction of the nodes for the next pass. No task ever holds a node's neighbours.
     """
-    merges = []
+    merges, kind = [], edges.schema["one"].dataType.simpleString()
     for seed in itertools.count():
         ranked = edges.selectExpr(
             "one",
@@ -66,7 +70,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             f"xxhash64(one, {seed}) AS one_rank",
             f"xxhash64(other, {seed}) AS other_rank",
         )
-        stars = ranked.mapInArrow(_contract_partition, "node STRING, root STRING")
+        stars = ranked.mapInArrow(_contract_partition, f"node {kind}, root {kind}")
         stars = materialize(stars, "stars")
         merged, measured = materialize_measured(
             stars.groupBy("node").agg(
