@@ -191,19 +191,20 @@ def pack_documents(
     return union_all([*finished, sequences]).drop("leftover")
 
 
-def piece_checksums(sequences: DataFrame) -> DataFrame:
-    """One row for each piece of the sequences, with the CRC-32 of its ids as ``ids_crc32``."""
-    checksum = "crc32(substring(token_ids, INT(4 * piece.offset + 1), INT(4 * piece.length)))"
+def sequence_pieces(sequences: DataFrame) -> DataFrame:
+    """One row for each piece of the sequences, with its own ``token_ids`` and their CRC-32."""
+    ids = "substring(token_ids, INT(4 * piece.offset + 1), INT(4 * piece.length))"
     return sequences.selectExpr(
-        "sequence_id", f"inline(transform(pieces, piece -> struct(piece, {checksum}))) AS (piece, crc)"
+        "sequence_id", f"inline(transform(pieces, piece -> struct(piece, {ids}))) AS (piece, ids)"
     ).selectExpr(
         "piece.doc_id",
         "piece.start",
         "piece.length",
-        "crc AS ids_crc32",
+        "crc32(ids) AS ids_crc32",
         "piece.doc_tokens",
         "sequence_id",
         "piece.offset",
+        "ids AS token_ids",
     )
 
 

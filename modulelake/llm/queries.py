@@ -4,15 +4,33 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from modulelake.llm import quality, toxicity
 from modulelake.llm.decontamination import find_contamination
 from modulelake.llm.line_dedup import dedup_lines
-from modulelake.llm.packing import pack_documents, piece_checksums
+from modulelake.llm.main_text import extract_main_text
+from modulelake.llm.packing import pack_documents, sequence_pieces
 from modulelake.llm.simhash import near_duplicate_groups
 from modulelake.llm.tables import read_corpus
 from modulelake.llm.tokens import count_tokens
 
 CONTEXT_TOKENS = 2048
 
+# The documents whose labels each classifier never sees, so that it can be measured on them.
+TOXICITY_HELD_OUT = "crc32(STRING(doc_id)) % 3 <=> 1"
+QUALITY_HELD_OUT = "crc32(STRING(doc_id)) % 5 <=> 0"
+
+
+def training_labels(spark: SparkSession, data_dir: str, column: str, held_out: str) -> DataFrame:
+    """One column of ``labels`` as (doc_id, label), without the rows that are ``held_out``."""
+    labels = read_corpus(spark, data_dir, "labels").selectExpr("doc_id", f"{column} AS label")
+    return labels.where(f"NOT ({held_out})")
+
+
+def _verdicts(scored: DataFrame, held_out: str, threshold: float) -> DataFrame:
+    return scored.selectExpr(
+        "doc_id", f"{held_out} AS held_out", "score", f"INT(score >= {threshold}D) AS predicted"
+    )
+
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document loses to earlier ones, and a digest of the text that stays."""
@@ -31,7 +49,23 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its checksum."""
     docs = read_corpus(spark, data_dir, "documents")
-    return piece_checksums(pack_documents(docs, CONTEXT_TOKENS))
+    return sequence_pieces(pack_documents(docs, CONTEXT_TOKENS)).drop("token_ids")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, from a model trained on two thirds of the labels."""
+    docs = read_corpus(spark, data_dir, "documents")
+    labels = training_labels(spark, data_dir, "toxic", TOXICITY_HELD_OUT)
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels))
+    return _verdicts(scored, TOXICITY_HELD_OUT, toxicity.THRESHOLD)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, from a model trained on four fifths of the labels."""
+    docs = read_corpus(spark, data_dir, "documents")
+    labels = training_labels(spark, data_dir, "quality", QUALITY_HELD_OUT)
+    scored = quality.score_quality(docs, quality.fit_quality(docs, labels))
+    return _verdicts(scored, QUALITY_HELD_OUT, quality.THRESHOLD)
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,3 +86,10 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         "sha2(array_join(item_ids, ','), 256) AS items_sha256",
         "n_hit > 0 AS contaminated",
     )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    return extract_main_text(read_corpus(spark, data_dir, "pages")).selectExpr(
+        "page_id", "url", "text", "BIGINT(length(text)) AS n_chars"
+    )
