@@ -78,8 +78,11 @@ class SuffixAutomaton:
             nearest = nearest[nearest]
         self._nearest_window = nearest
 
-        _, ends, states = self.find(words, offsets)
-        held = sorted_distinct(states << 32 | owners(offsets)[ends - 1])
+        # A short item that occurs inside a longer one is no window of that one.
+        starts, ends, states = self.find(words, offsets)
+        item = owners(offsets)[starts]
+        is_own = ends - starts == np.minimum(np.diff(offsets), window)[item]
+        held = sorted_distinct((states << 32 | item)[is_own])
         self._items = held & 0xFFFFFFFF
         self._item_offsets = offsets_of(np.bincount(held >> 32, minlength=len(links)))
 
@@ -126,6 +129,9 @@ class SuffixAutomaton:
                 move = self._moves.get_indexer(state[stuck] << 32 | words[at[stuck]])
                 state[stuck[move >= 0]] = self._targets[move[move >= 0]]
                 stuck = stuck[move < 0]
+                # Not even the root knows these words, so the match that ends with them is empty.
+                matched[stuck[state[stuck] == 0]] = -1
+                stuck = stuck[state[stuck] > 0]
                 state[stuck] = self._links[state[stuck]]
                 matched[stuck] = self._longest[state[stuck]]
             matched += 1
