@@ -52,7 +52,8 @@ def _majority(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.packbits(2 * ones > counts[:, None], bitorder="little").view("<i8")
 
 
-def _simhashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray]:
+def simhashes(texts: pa.Array, shingle_words: int = SHINGLE_WORDS) -> np.ndarray:
+    """The signed fingerprints of binary texts."""
     words = split_words(texts)
     lengths = words.ends - words.starts + 1
     # Keep one space after each word, so that every shingle is a span of the bytes.
@@ -67,7 +68,7 @@ def _simhashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray]:
     counts = n_words - width + (n_words > 0)
     first = ranges(words.offsets[:-1], counts)
     hashes = xxh64(data, starts[first], starts[first + np.repeat(width, counts)] - 1)
-    return (_majority(hashes, counts),)
+    return _majority(hashes, counts)
 
 
 def with_simhash(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -77,7 +78,10 @@ def with_simhash(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     XXH64 of more than half of the shingles, repeats included; a tie leaves it clear. A text of
     fewer words is one shingle, and a null or blank text has the fingerprint zero.
     """
-    compute = partial(_simhashes, shingle_words=shingle_words)
+
+    def compute(texts: pa.Array) -> tuple[np.ndarray]:
+        return (simhashes(texts, shingle_words),)
+
     return with_outputs(docs, "fingerprint BIGINT", lambda: compute)
 
 
