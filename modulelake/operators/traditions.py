@@ -3,7 +3,8 @@
 A tradition is a set of chapters that end at another verse than usual; tradition 0 is the usual
 numbering. Translations hold different books, so each is compared with a tradition only on the
 chapters that it has. The method is k-modes that finds k as it goes: departures that several
-translations share propose a new tradition, which stays if it explains more than it takes to state.
+translations share propose a new tradition, which stays if it explains more chapters than it takes
+to state its rules and its members. That test alone decides how many there are, and how small.
 Translations are never compared with each other.
 """
 
@@ -23,17 +24,15 @@ _RULE = ["tradition", *CHAPTER, "last_verse"]
 
 @dataclass(frozen=True)
 class Settings:
-    """``max_traditions`` bounds k. A departure or a tradition needs ``min_members`` translations
-    behind it, and ``min_share`` of those that could show it."""
+    """``slip_rate`` is how often a translation ends a chapter at a given other verse by accident.
 
-    max_traditions: int = 16
-    min_members: int = 3
-    min_share: float = 0.04
-    max_passes: int = 10
+    A tradition needs ``min_members``. Proposals are weighed ``proposals_per_pass`` at a time, the
+    most promising first, until all have had their turn.
+    """
 
-    def has_quorum(self, backers: str, among: str) -> str:
-        """Whether a count of ``backers`` is enough, out of ``among`` translations."""
-        return f"{backers} >= greatest({self.min_members}, {self.min_share} * {among})"
+    slip_rate: float = 0.01
+    min_members: int = 3
+    proposals_per_pass: int = 64
 
 
 @dataclass(frozen=True)
@@ -90,22 +89,33 @@ def _votes(chapters: DataFrame) -> DataFrame:
     )
 
 
-def _proposals(chapters: DataFrame, dissent: DataFrame, known: int, room: int) -> DataFrame:
-    """New traditions, copied from the translations that best stand for the shared ``dissent``."""
-    dissenters = skew_join(chapters, dissent, _RULE, "left_semi")
+def _founders(
+    chapters: DataFrame, dissent: DataFrame, failed: list[DataFrame], settings: Settings
+) -> DataFrame:
+    """The next translations that best stand for the shared ``dissent``, numbered from 1."""
+    dissenters = skew_join(chapters, dissent.select(*_RULE, "voters"), _RULE)
     weights = dissenters.groupBy("module").agg(F.expr("count(*) AS weight"))
+    beyond_chance = f"count(*) - {settings.slip_rate} * max(voters) AS votes"
     founders = (
         skew_join(dissenters, weights, ["module"])
         .groupBy(*_RULE)
-        .agg(F.expr("min_by(module, (-weight, module)) AS module"), F.expr("count(*) AS votes"))
+        .agg(F.expr("min_by(module, (-weight, module)) AS module"), F.expr(beyond_chance))
         .groupBy("module")
         .agg(F.expr("-sum(votes) AS rank"))
-        .orderBy("rank", "module")
-        .limit(room)
-        .selectExpr("module", f"{known} + row_number() OVER (ORDER BY rank, module) AS tradition")
     )
-    departures = chapters.where("last_verse <> usual_last_verse").drop("tradition")
-    return departures.join(founders, "module").select(*_RULE)
+    if failed:
+        founders = founders.join(union_all(failed), "module", "left_anti")
+    return (
+        founders.orderBy("rank", "module")
+        .limit(settings.proposals_per_pass)
+        .selectExpr("module", "row_number() OVER (ORDER BY rank, module) AS number")
+    )
+
+
+def _proposals(chapters: DataFrame, founders: DataFrame, known: int) -> DataFrame:
+    """New traditions after the ``known`` ones, each copied from one of the ``founders``."""
+    departures = chapters.where("last_verse <> usual_last_verse").join(founders, "module")
+    return departures.withColumn("tradition", known + F.col("number")).select(*_RULE)
 
 
 def _gains(chapters: DataFrame, rules: DataFrame) -> DataFrame:
@@ -119,7 +129,12 @@ def _gains(chapters: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _worth_keeping(gains: DataFrame, rules: DataFrame, settings: Settings) -> list[int]:
-    """The traditions that improve on all earlier ones by more chapters than they have rules."""
+    """The traditions that improve on all earlier ones by more chapters than they cost.
+
+    A rule costs one chapter. So does a slip, which takes ln(1 / slip_rate) nats to state, and
+    picking m members out of n translations takes about 1 + ln(n / m) nats for each.
+    """
+    membership = f"members * (1 + ln(eligible / members)) / -ln({settings.slip_rate})"
     earlier = "ORDER BY tradition ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     best_before = f"greatest(max(gain) OVER (PARTITION BY module {earlier}), 0)"
     margins = gains.selectExpr("tradition", f"gain - {best_before} AS margin")
@@ -127,10 +142,13 @@ def _worth_keeping(gains: DataFrame, rules: DataFrame, settings: Settings) -> li
         union_all([margins, rules])
         .groupBy("tradition")
         .agg(
-            F.expr("sum(greatest(margin, 0)) - count(last_verse) AS saving"),
-            F.expr(f"{settings.has_quorum('count_if(margin > 0)', 'count(margin)')} AS backed"),
+            F.expr("sum(greatest(margin, 0)) - count(last_verse) AS net_gain"),
+            F.expr("nullif(count_if(margin > 0), 0) AS members"),
+            F.expr("count(margin) AS eligible"),
         )
-        .where("backed AND saving > 0")
+        .where(f"members >= {settings.min_members}")
+        .selectExpr("tradition", f"net_gain - {membership} AS saving")
+        .where("saving > 0")
     )
     return [row.tradition for row in sorted(kept.collect(), key=lambda row: (-row.saving, row[0]))]
 
@@ -155,28 +173,30 @@ def _with_tradition(chapters: DataFrame, members: DataFrame | None) -> DataFrame
 
 
 def find_traditions(verses: DataFrame, settings: Settings = Settings()) -> Traditions:
-    """Cluster the translations until a pass explains hardly any more of their chapters."""
+    """Cluster the translations until no proposal pays for itself and no member moves."""
     lengths = materialize(chapter_lengths(verses), "chapter_lengths")
     contested = lengths.where("usual_modules < modules")
-    shared_dissent = f"NOT wins AND {settings.has_quorum('votes', 'voters')}"
-    members, traditions, explained, settled = None, 0, 0, False
-    for passes in range(settings.max_passes + 1):
+    is_shared = f"votes >= {settings.min_members} AND votes > {settings.slip_rate} * voters"
+    members, traditions, explained, failed = None, 0, 0, []
+    while True:
         chapters = _with_tradition(contested, members)
         votes, found = materialize_measured(
-            _votes(chapters), "votes", dissent=f"count_if({shared_dissent})"
+            _votes(chapters), "votes", dissent=f"count_if(NOT wins AND {is_shared})"
         )
         rules = candidates = votes.where("wins AND last_verse <> usual_last_verse").select(*_RULE)
-        if settled or passes == settings.max_passes:
-            break
-        if found["dissent"] and (room := settings.max_traditions - 1 - traditions):
-            proposed = _proposals(chapters, votes.where(shared_dissent), traditions, room)
+        more_wait = False
+        if found["dissent"]:
+            founders = _founders(chapters, votes.where(f"NOT wins AND {is_shared}"), failed, settings)
+            founders, found = materialize_measured(founders, "founders", count="count(*)")
+            more_wait = found["count"] == settings.proposals_per_pass
+            proposed = _proposals(contested, founders, traditions)
             candidates = materialize(rules.unionByName(proposed), "candidates")
         gains = materialize(_gains(contested, candidates), "gains")
-        if not (kept := _worth_keeping(gains, candidates, settings)):
-            break
-        assigned, now_explained = _assign(gains, kept)
-        if now_explained <= explained:
-            break
-        settled = now_explained < explained * (1 + settings.min_share)
-        members, traditions, explained = assigned, len(kept), now_explained
-    return Traditions(_with_tradition(lengths, members), rules)
+        kept = _worth_keeping(gains, candidates, settings)
+        assigned, now_explained = _assign(gains, kept) if kept else (None, 0)
+        if now_explained > explained:
+            members, traditions, explained, failed = assigned, len(kept), now_explained, []
+        elif more_wait:
+            failed.append(founders)
+        else:
+            return Traditions(_with_tradition(lengths, members), rules)
