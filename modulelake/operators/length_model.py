@@ -15,7 +15,11 @@ from modulelake.operators.skew import skew_join
 from modulelake.operators.verses import PLACE, placed
 from modulelake.scratch import materialize, materialize_measured
 
-TOLERANCE = 1e-6
+# The squared error is guaranteed to exceed the smallest possible one by less than this share.
+TOLERANCE = 0.005
+
+# Below this share of the error, a squared gradient is rounding noise.
+_PRECISION = 1e-24
 
 
 def _beside_verse_mean(rows: DataFrame, value: str) -> DataFrame:
@@ -25,7 +29,12 @@ def _beside_verse_mean(rows: DataFrame, value: str) -> DataFrame:
 
 
 def _module_effects(observed: DataFrame, tolerance: float) -> DataFrame:
-    """Solve for (module, effect), until the gradient is negligible beside the squared error."""
+    """Solve for (module, effect), until the error is provably within ``tolerance`` of the best.
+
+    A small gradient alone proves little where groups of translations share few verses. The excess
+    is at most the squared gradient over the system's smallest positive eigenvalue, and even a chain
+    of translations linked by single verses keeps that above 1 / (2 * translations * rows).
+    """
     # A verse that only one translation has is fitted exactly, and says nothing about the others.
     shared = materialize(_beside_verse_mean(observed, "ln(chars)").where("peers > 1"), "shared")
     start = shared.groupBy("module").agg(
@@ -35,13 +44,18 @@ def _module_effects(observed: DataFrame, tolerance: float) -> DataFrame:
     )
     shared = shared.select("module", *PLACE)
     state, sums = materialize_measured(
-        start, "fit", error="sum(error)", steepness="sum(gradient * gradient / diagonal)"
+        start,
+        "fit",
+        error="sum(error)",
+        steepness="sum(gradient * gradient / diagonal)",
+        slack="2 * count(*) * sum(diagonal)",
     )
+    negligible = max(tolerance / (sums["slack"] or 1.0), _PRECISION)
     error, steepness = sums["error"] or 0.0, sums["steepness"] or 0.0
     state = state.selectExpr(
         "module", "diagonal", "0D AS effect", "gradient", "gradient / diagonal AS direction"
     )
-    while steepness > tolerance * (max(error, 0.0) + 0.01):
+    while steepness > negligible * (max(error, 0.0) + 0.01):
         moved = skew_join(shared, state.select("module", "direction"), ["module"])
         pulls = (
             _beside_verse_mean(moved, "direction")
