@@ -28,8 +28,11 @@ def is_json_object(text: str) -> str:
 def keep_spelling(document: str, fields: Iterable[str]) -> str:
     """Wrap those numbers of the named fields that parsing would respell, such as 1.50 or 1e3.
 
-    ``as_text`` and ``restore_spelling`` take the wrapping off again.
+    ``as_text`` and ``restore_spelling`` take the wrapping off again. A key of the document's own
+    that could be mistaken for the wrapping gets one more underscore until then.
     """
+    escaped = rf"""regexp_replace({document}, r'("{_SPELLING}_*+)("\s*+:)', '$1_$2')"""
+    document = f"IF(contains({document}, '{_SPELLING}'), {escaped}, {document})"
     respelled = r"-?\d++[.eE][-+.\deE]++|-0|-?\d{19,}"
     pattern = rf'("(?:{"|".join(fields)})"\s*:\s*)({respelled})'
     wrapped = f"""regexp_replace({document}, r'{pattern}', '$1{{"{_SPELLING}":"$2"}}')"""
@@ -39,7 +42,8 @@ def keep_spelling(document: str, fields: Iterable[str]) -> str:
 
 def restore_spelling(json_text: str) -> str:
     """Undo ``keep_spelling`` in compact JSON text."""
-    return rf"""regexp_replace({json_text}, r'\{{"{_SPELLING}":"([^"]*)"\}}', '$1')"""
+    unwrapped = rf"""regexp_replace({json_text}, r'\{{"{_SPELLING}":"([^"]*)"\}}', '$1')"""
+    return f"""regexp_replace({unwrapped}, '("{_SPELLING}_*)_":', '$1":')"""
 
 
 def as_text(value: str) -> str:

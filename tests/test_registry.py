@@ -45,6 +45,13 @@ def test_mirrors_are_ordered_as_text_and_never_cross_versions(snapshots):
     ]
 
 
+def test_no_key_of_a_document_is_mistaken_for_a_wrapped_number(snapshots):
+    lookalike = {"number_as_written": "x"}
+    downloads = [{"abr": "A", "des": lookalike, "lds": [lookalike, {"number_as_written_": 1}]}]
+    entry = registry.entries(snapshots((1, json.dumps({"downloads": downloads})))).first()
+    assert (entry.des, json.loads(entry.lds)) == (None, downloads[0]["lds"])
+
+
 def test_fields_are_read_as_written(snapshots):
     doc = r"""{"hosts": [7, {"alias": 1, "priority": 2.0, "weight": [1]}], "downloads": [
         {"abr": 7, "aln": 1.50, "reg": 1e3, "des": "[1]", "inf": [1], "fil": {"a": 1}, "upd": true,
