@@ -6,12 +6,13 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from modulelake.jobs import all_jobs
-from modulelake.plans.importing import run_import, version_summary
+from modulelake.plans.importing import Import, version_summary
 from modulelake.plans.preparing import prepare_data_folder
 from modulelake.session import build_session
 from modulelake.sources.mirrors import fetch_live
@@ -46,8 +47,10 @@ def _run(options: argparse.Namespace) -> None:
 def _import(options: argparse.Namespace) -> None:
     store = Store(build_session(), options.store)
     mirrors = partial(fetch_live, connections=options.connections) if options.live else None
-    run_import(store, options.data_dir, mirrors, options.batches)
-    _deliver(version_summary(store), options)
+    chosen = Import(store, options.data_dir, "bible", options.version, mirrors, options.batch_size)
+    if options.dictionaries:
+        replace(chosen, mtype="dictionary").run()
+    _deliver(version_summary(chosen.run()), options)
 
 
 def _sql(options: argparse.Namespace) -> None:
@@ -60,6 +63,11 @@ def _compact(options: argparse.Namespace) -> None:
     Store(build_session(), options.store).compact(options.table)
 
 
+def _unused(options: argparse.Namespace) -> None:
+    for folder in Store(build_session(), options.store).unused_folders():
+        print(folder)
+
+
 def _parser() -> argparse.ArgumentParser:
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--output", help="write the result to this new Parquet folder")
@@ -90,7 +98,9 @@ def _parser() -> argparse.ArgumentParser:
     whole.add_argument("store")
     whole.add_argument("--live", action="store_true", help="fetch over HTTP, not from mirror_files")
     whole.add_argument("--connections", type=int, help="live transfers at a time")
-    whole.add_argument("--batches", type=int, default=1, help="commits of the download stage")
+    whole.add_argument("--batch-size", type=int, help="transfers between two commits")
+    whole.add_argument("--version", type=int, help="import only this registry version")
+    whole.add_argument("--dictionaries", action="store_true", help="publish the dictionaries too")
 
     sql = command("sql", _sql, "query a store, where bible.verses is called bible_verses", [result])
     sql.add_argument("store")
@@ -99,6 +109,9 @@ def _parser() -> argparse.ArgumentParser:
     compact = command("compact", _compact, "rewrite a table after many appends or merges")
     compact.add_argument("store")
     compact.add_argument("table")
+
+    unused = command("unused", _unused, "list the folders that no table needs any more")
+    unused.add_argument("store")
     return parser
 
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 FIELD_TYPES = ("string", "int", "bigint", "boolean")
 
 # The columns that operators put beside a layout's own.
-RESERVED_NAMES = ("module", "abr", "mtype", "table_name", "columns")
+RESERVED_NAMES = ("module", "abr", "mtype", "table_name", "tables", "columns")
 
 # The kinds of module that a file name may announce.
 MODULE_TYPES = (

@@ -89,7 +89,7 @@ def scanned_staging(
         for mtype in dict.fromkeys(layout.mtype for layout in layouts)
     )
     catalog = scanned.where("record = 'table'").selectExpr(
-        source, "table_name", "inline(columns)", "error AS read_error"
+        source, "table_name", "inline_outer(columns)", "error AS read_error"
     )
     return Staging(catalog, row_tables, tuple(layouts), source)
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modulelake.functions.casts import read_as
+from modulelake.functions.text import literals
 from modulelake.layouts import Layout
 from modulelake.operators.catalog import with_table
 from modulelake.operators.skew import skew_join, union_all
@@ -49,6 +50,27 @@ def consolidate(
     return cast_to_layout(listed_rows(staging, modules, layout, tags), layout)
 
 
+def consolidate_stacked(
+    table: RowTable, source: str, modules: DataFrame, tags: Sequence[str] = TAGS
+) -> DataFrame:
+    """``consolidate`` for all layouts of a row table in one pass, with each row's ``table_name``.
+
+    Columns outside a row's layout are null. Layouts must agree on the type of a shared column.
+    """
+    cells = []
+    for name, kind in {it.name: it.type for layout in table.layouts for it in layout.fields}.items():
+        tables = literals(layout.table for layout in table.layouts if name in layout.columns)
+        held = f"table_name IN ({tables}) AND array_contains(columns, table_name || '.{name}')"
+        cells.append(f"IF({held}, {read_as(name, kind)}, NULL) AS {name}")
+    own = modules.where(f"mtype = '{table.mtype}'")
+    admitted = own.select(*dict.fromkeys([source, *tags]), "tables", "columns")
+    return (
+        skew_join(table.rows, admitted, [source])
+        .where("array_contains(tables, table_name)")
+        .selectExpr("table_name", *tags, *cells)
+    )
+
+
 def share_out(
     staging: Staging, modules: DataFrame, fan_out: int = MAX_FAN_OUT
 ) -> tuple[Staging, DataFrame]:
@@ -92,15 +114,21 @@ def exclusion_reason(layout: Layout) -> str:
     return f"coalesce(validation_error, 'Not unique {layout.table}: ' || get({repeats}, 0).detail)"
 
 
-def table_sizes(staging: Staging, modules: DataFrame) -> DataFrame:
-    """Per layout, even an empty one: how many of the modules have it, and how many rows in all."""
+def table_sizes(staging: Staging, modules: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    """Per layout, even an empty one: how many of the modules have it, and how many rows in all.
+
+    The rows are not read if ``counts`` already has the ``row_count`` of each module's tables.
+    """
     key = [staging.source, "mtype", "table_name"]
-    counts = union_all(
-        table.rows.groupBy(staging.source, "table_name").agg(
-            F.expr(f"'{table.mtype}' AS mtype"), F.expr("count(*) AS row_count")
+    if counts is not None:
+        counts = counts.select(*key, "row_count").distinct()
+    else:
+        counts = union_all(
+            table.rows.groupBy(staging.source, "table_name").agg(
+                F.expr(f"'{table.mtype}' AS mtype"), F.expr("count(*) AS row_count")
+            )
+            for table in staging.row_tables
         )
-        for table in staging.row_tables
-    )
     held = modules.selectExpr(staging.source, "mtype", "explode(tables) AS table_name")
     declared = ", ".join(
         f"('{layout.mtype}', '{layout.table}', {position})"

@@ -1,8 +1,8 @@
 """Mirror failover, unpacking and version folders.
 
-These operators work on ``answers``: a table of (url, status, content) with one row per address,
-which either records a mirror or comes from ``sources.mirrors.fetch_live``. An address is opened
-once, however many versions and entries list it, and archive bytes never enter a per-entry join.
+These operators work on ``answers``: a table of (url, status, location) with one row per address,
+which either records a mirror or comes from ``sources.mirrors.fetch_live``. Only addresses, digests
+and locations are joined; the bytes are read by the task that unpacks them.
 """
 
 from __future__ import annotations
@@ -16,9 +16,10 @@ from modulelake.operators.ledgers import DOWNLOAD_KEY
 from modulelake.operators.skew import skew_join, union_all
 from modulelake.scratch import materialize
 from modulelake.sources import archives
+from modulelake.sources.files import FileArea
 
 ADDRESS_STATES = ("good", "bad_archive", "refused", "not_found")
-_FILE = ("abr", "position", "size", "sha256", "file_id")
+_FILE = ("abr", "position", "size", "sha256")
 
 
 def fetch_plan(entries: DataFrame) -> DataFrame:
@@ -31,15 +32,28 @@ def fetch_plan(entries: DataFrame) -> DataFrame:
 
 
 def served(answers: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The (url, content) of those addresses in ``wanted`` that answer with status 200."""
-    delivered = answers.where("status = 200").select("url", "content")
+    """The (url, location) of those addresses in ``wanted`` that answer with status 200."""
+    delivered = answers.where("status = 200").select("url", "location")
     return delivered.join(wanted.select("url").distinct(), "url", "left_semi")
 
 
 def _refusals(answers: DataFrame) -> DataFrame:
     reason = "reason" if "reason" in answers.columns else "NULL"
+    state = "IF(asked, 'refused', 'not_asked')" if "asked" in answers.columns else "'refused'"
     return answers.where("NOT status <=> 200").selectExpr(
-        "url", "'refused' AS state", f"coalesce('HTTP ' || status, {reason}, 'no answer') AS error"
+        "url", f"{state} AS state", f"coalesce('HTTP ' || status, {reason}, 'no answer') AS error"
+    )
+
+
+def _tries(plan: DataFrame, answers: DataFrame) -> DataFrame:
+    """The attempts of a plan that were made, each with a ``location`` or an ``error``."""
+    delivered = answers.where("status = 200").selectExpr("url", "'delivered' AS state", "location")
+    tries = skew_join(plan, union_all([delivered, _refusals(answers)]), ["url"], "left")
+    return materialize(
+        tries.where("NOT state <=> 'not_asked'").selectExpr(
+            *plan.columns, "location", "IF(state IS NULL, 'not found', error) AS error"
+        ),
+        "tries",
     )
 
 
@@ -58,27 +72,40 @@ def probe(attempts: DataFrame, answers: DataFrame) -> DataFrame:
     )
 
 
-def fail_over(entries: DataFrame, answers: DataFrame) -> DataFrame:
-    """Each entry's outcome: the first address that serves a sound archive, or why all failed."""
+def fail_over(entries: DataFrame, answers: DataFrame, area: FileArea) -> tuple[DataFrame, DataFrame]:
+    """Unpack each entry's first sound archive into ``area``. Later copies are never opened.
+
+    Returns each entry's outcome, with the address that worked or why all failed, and the members
+    of the archives by address. Entries with the same copies share the work.
+    """
+    tries = _tries(fetch_plan(entries), answers)
+    in_order = "sort_array(collect_list(struct(attempt, struct(url, location) AS copy))).copy"
+    choices = tries.where("error IS NULL").groupBy(*DOWNLOAD_KEY).agg(F.expr(f"{in_order} AS copies"))
+    members = archives.unpack_first_sound(choices.select("copies").distinct(), area)
+    members = materialize(members, "members").distinct()
+
+    broken = members.where("error IS NOT NULL").selectExpr("url", "error AS damage")
     failure = "struct(attempt, concat(coalesce(url, 'no address'), ': ', error, '\\n') AS message)"
-    errors = "IF(addresses = 0, 'no mirrors', array_join(sort_array(failures).message, ''))"
-    return (
-        probe(fetch_plan(entries), answers)
+    errors = "IF(failures[0].attempt = 0, 'no mirrors', array_join(failures.message, ''))"
+    counted = "it.attempt > 0 AND (success IS NULL OR it.attempt < success.attempt)"
+    outcomes = (
+        skew_join(tries, broken, ["url"], "left")
+        .withColumn("error", F.coalesce("error", "damage"))
         .groupBy(*DOWNLOAD_KEY, "fil")
         .agg(
-            F.expr("min(struct(attempt, url)) FILTER (WHERE state = 'good') AS success"),
-            F.expr(f"collect_list({failure}) FILTER (WHERE state <> 'good') AS failures"),
-            F.expr("max(attempt) AS addresses"),
+            F.expr("min(struct(attempt, url)) FILTER (WHERE error IS NULL) AS success"),
+            F.expr(f"sort_array(collect_list({failure}) FILTER (WHERE error IS NOT NULL)) failures"),
         )
         .selectExpr(
             *DOWNLOAD_KEY,
             "fil",
             "success IS NOT NULL AS downloaded",
             f"IF(success IS NULL, {errors}, NULL) AS errors",
-            "coalesce(success.attempt, addresses) AS attempts",
+            f"size(filter(failures, it -> {counted})) + INT(success IS NOT NULL) AS attempts",
             "success.url",
         )
     )
+    return materialize(outcomes, "outcomes"), members
 
 
 def transfers_by_file_name(entries: DataFrame, answers: DataFrame) -> DataFrame:
@@ -87,12 +114,7 @@ def transfers_by_file_name(entries: DataFrame, answers: DataFrame) -> DataFrame:
     Tries go by abr and attempt, and end at the first status 200, whatever it delivers. Those
     before it have an ``error``.
     """
-    plan = fetch_plan(entries).where("fil IS NOT NULL AND url IS NOT NULL")
-    delivered = answers.where("status = 200").selectExpr("url", "'delivered' AS state")
-    tries = skew_join(plan, union_all([delivered, _refusals(answers)]), ["url"], "left")
-    tries = materialize(
-        tries.selectExpr(*plan.columns, "IF(state IS NULL, 'not found', error) AS error"), "tries"
-    )
+    tries = _tries(fetch_plan(entries).where("fil IS NOT NULL AND url IS NOT NULL"), answers)
     successes = (
         tries.where("error IS NULL")
         .groupBy("version", "fil")
@@ -101,7 +123,7 @@ def transfers_by_file_name(entries: DataFrame, answers: DataFrame) -> DataFrame:
     return (
         skew_join(tries, successes, ["version", "fil"], "left")
         .where("success IS NULL OR struct(abr, attempt) <= success")
-        .drop("success")
+        .drop("success", "location")
     )
 
 
@@ -130,19 +152,14 @@ def place_members(fetched: DataFrame, members: DataFrame) -> DataFrame:
         fetched.where("url IS NOT NULL").select(*DOWNLOAD_KEY, "fil", "url"),
         members.where("error IS NULL").select("url", "member", *_FILE[1:]),
         ["url"],
-    ).selectExpr(
-        "version", f"{unpacked_name('member', 'fil')} AS file_name", *_FILE, "1L AS writes"
-    )
+    ).selectExpr("version", f"{unpacked_name('member', 'fil')} AS file_name", *_FILE, "url")
 
 
 def version_folders(placed: DataFrame) -> DataFrame:
-    """The file that each name ends up with: that of the greatest abr, and last in its archive.
-
-    The result can be stacked with further placed members and passed in again.
-    """
+    """The file that each name ends up with: that of the greatest abr, and last in its archive."""
     return (
         placed.groupBy("version", "file_name")
-        .agg(F.expr(f"max(struct({', '.join(_FILE)})) AS last"), F.expr("sum(writes) AS writes"))
+        .agg(F.expr(f"max(struct({', '.join(_FILE)})) AS last"), F.expr("count(*) AS writes"))
         .select("version", "file_name", "last.*", "writes")
     )
 

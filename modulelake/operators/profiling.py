@@ -16,6 +16,7 @@ from modulelake.functions.text import literals, lookup
 from modulelake.layouts import Field, Layout
 from modulelake.operators.consolidation import TAGS
 from modulelake.operators.skew import skew_join, union_all
+from modulelake.sources.sqlite import SOUND_COLUMN
 from modulelake.staging import RowTable, Staging
 
 COLUMN = ["mtype", "table_name", "column_name"]
@@ -104,13 +105,21 @@ def column_maxima(staging: Staging, modules: DataFrame) -> DataFrame:
     )
 
 
-def column_widths(staging: Staging, modules: DataFrame) -> DataFrame:
-    """The longest value, at least 1, of each text column and tag that the modules would publish."""
+def measure_text(staging: Staging) -> DataFrame:
+    """Per module and layout column: its table's rows, and its ``filled`` texts and their ``width``."""
 
     def measures(field: Field) -> dict[str, str]:
         text = field.name if field.is_text else "STRING(NULL)"
         return dict(row_count="count(*)", filled=f"count({text})", width=f"max(length({text}))")
 
+    return measure_columns(staging, measures, [staging.source])
+
+
+def column_widths(staging: Staging, modules: DataFrame, measured: DataFrame) -> DataFrame:
+    """The longest value, at least 1, of each text column and tag that the modules would publish.
+
+    ``measured`` is the result of ``measure_text``.
+    """
     held = "array_contains(columns, concat(table_name, '.', column_name))"
     # Each row has its tags once, so they are counted along with its table's first column.
     first_columns = literals(f"{layout.name}.{layout.columns[0]}" for layout in staging.layouts)
@@ -119,8 +128,7 @@ def column_widths(staging: Staging, modules: DataFrame) -> DataFrame:
     cells += [f"{is_first}, '{tag}', row_count, length({tag})" for tag in TAGS]
     stacked = f"stack({len(cells)}, {', '.join(cells)}) AS (counts, column_name, filled, width)"
     widths = (
-        measure_columns(staging, measures, [staging.source])
-        .join(modules, [staging.source, "mtype"])
+        measured.join(modules, [staging.source, "mtype"])
         .where("array_contains(tables, table_name)")
         .selectExpr("mtype", "table_name", stacked)
         .where("counts")
@@ -228,9 +236,11 @@ def storage_drift(cells: DataFrame) -> DataFrame:
     whole = "contains(declared_type, 'INT')"
     numeric = f"{whole} OR (declared_type <> '' AND NOT declared_type RLIKE 'CHAR|CLOB|TEXT|BLOB')"
     classes = ("integer", "real", "text", "blob")
+    counts = (F.expr(f"count_if(storage = '{name}') AS {name}_cells") for name in classes)
     return (
-        cells.where(f"record = 'rows' AND ({numeric})")
+        cells.where(numeric)
         .groupBy("module", "table_name", "column_name", "declared_type")
-        .agg(*(F.expr(f"count_if(storage = '{name}') AS {name}_cells") for name in classes))
-        .where(f"text_cells + blob_cells > 0 OR ({whole} AND real_cells > 0)")
+        .agg(*counts, F.expr(f"{SOUND_COLUMN} AS sound"))
+        .where(f"sound AND (text_cells + blob_cells > 0 OR ({whole} AND real_cells > 0))")
+        .drop("sound")
     )

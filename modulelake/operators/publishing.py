@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from modulelake.functions.text import lookup
+from modulelake.functions.text import lookup, text_array
 from modulelake.layouts import Layout
-from modulelake.operators.consolidation import TAGS, consolidate
+from modulelake.operators.consolidation import TAGS, consolidate, consolidate_stacked
 from modulelake.operators.keys import key_conflicts, repeated_keys
-from modulelake.operators.skew import skew_join, union_all
+from modulelake.operators.skew import skew_join
 from modulelake.staging import Staging
 from modulelake.store import Store, Transaction
 
@@ -51,6 +53,33 @@ def _settle(change: Transaction, layout: Layout, outcome: Publication) -> None:
         log.warning("%s is %s; %d keys repeat", layout.name, outcome.status, outcome.repeated_keys)
 
 
+def _replace_tables(
+    change: Transaction, staging: Staging, accepted: DataFrame, label: str = "", *scope: str
+) -> None:
+    """Write all staged layouts, reading each row table once for all that are stacked in it.
+
+    A table's name starts with ``label``, or else with its module type.
+    """
+    tags = [*scope, *TAGS]
+    for table in staging.row_tables:
+        prefix = label or table.mtype
+        typed = {(field.name, field.type) for layout in table.layouts for field in layout.fields}
+        if len(table.layouts) == 1 or len(typed) > len(dict(typed)):
+            for layout in table.layouts:
+                rows = consolidate(staging, accepted, layout, tags)
+                change.replace(f"{prefix}.{layout.table}", in_key_order(rows, layout, *scope))
+            continue
+        # Each key column sorts at the latest place that it has in any key.
+        places = sorted(place for layout in table.layouts for place in enumerate(layout.key))
+        latest = {name: place for place, name in places}
+        rows = consolidate_stacked(table, staging.source, accepted, tags)
+        change.replace_stacked(
+            prefix,
+            rows.sortWithinPartitions("table_name", *scope, "abr", *sorted(latest, key=latest.get)),
+            {layout.table: [*tags, *layout.columns] for layout in table.layouts},
+        )
+
+
 def publish_tables(
     change: Transaction,
     staging: Staging,
@@ -60,12 +89,10 @@ def publish_tables(
 ) -> dict[Layout, Publication]:
     """Consolidate each layout from the ``accepted`` modules, and publish it if its key holds.
 
-    The tables are written while their keys are checked. One with a repeated key keeps its earlier
+    Keys are checked first. A table with a repeated key is not written and keeps its earlier
     content, and with ``in_turn`` so do all after it. Each outcome is saved as the store's mark
     ``<table>.status``, and the offending keys as the table ``<label>.key_conflicts``.
     """
-    for layout in staging.layouts:
-        change.replace(layout.name, in_key_order(consolidate(staging, accepted, layout), layout))
     repeats = {}
     if any(layout.key for layout in staging.layouts):
         repeats = _audit(change, f"{label}.key_conflicts", key_conflicts(staging, accepted))
@@ -76,6 +103,8 @@ def publish_tables(
         stopped = in_turn and status != "published"
         outcomes[layout] = Publication(status, repeated)
         _settle(change, layout, outcomes[layout])
+    published = [layout for layout, outcome in outcomes.items() if outcome.status == "published"]
+    _replace_tables(change, staging.only(published), accepted)
     return outcomes
 
 
@@ -107,24 +136,60 @@ def merge_modules(
     return kept.unionByName(rows) if repeats else store.read(name)
 
 
-def publish_versions(store: Store, staging: Staging, accepted: DataFrame, prefix: str) -> None:
-    """Publish the staged layouts in turn for every version at once, as ``<prefix>.<table>``.
+def _without_own_repeats(accepted: DataFrame, layout: Layout) -> DataFrame:
+    """Treat the modules that repeat a key of the layout as if they lacked its table."""
+    repeats = f"array_contains(findings.table_name, '{layout.table}')"
+    keeps = f"it -> NOT ({repeats} AND substring_index(it, '.', 1) = '{layout.table}')"
+    return accepted.withColumns({it: F.expr(f"filter({it}, {keeps})") for it in ("tables", "columns")})
+
 
-    A version stops at its first table with a repeated key, and keeps its earlier rows in that
-    table and all later ones. No version holds up another.
+def put_version(change: Transaction, name: str, rows: DataFrame, version: int | None) -> None:
+    """Replace one version's rows and rewrite no others, or without a version the whole table."""
+    if version is None:
+        change.replace(name, rows)
+    else:
+        change.merge(name, rows, rows.sparkSession.sql(f"SELECT {version:d}L AS version"))
+
+
+def publish_versions(
+    store: Store,
+    staging: Staging,
+    accepted: DataFrame,
+    label: str,
+    in_turn: Sequence[Layout] = (),
+    version: int | None = None,
+) -> None:
+    """Publish the staged layouts as ``<label>.<table>``, for one ``version`` or for all at once.
+
+    A version's table is withheld if its key repeats, or that of a table before it ``in_turn``. It
+    then keeps its earlier rows, and is listed in ``<label>.withheld``; ``<label>.key_conflicts``
+    has the keys. No version holds up another. The tables that are not in turn leave out modules
+    that repeat a key on their own.
     """
-    turn = lookup("table_name", {layout.table: n for n, layout in enumerate(staging.layouts)})
+    stops = {}
+    for layout in staging.layouts:
+        stopped = in_turn[in_turn.index(layout) :] if layout in in_turn else [layout]
+        stops[layout.table] = text_array(each.table for each in stopped)
+        if layout not in in_turn and not layout.strict_key:
+            accepted = _without_own_repeats(accepted, layout)
     with store.transaction() as change:
-        change.replace(f"{prefix}.key_conflicts", key_conflicts(staging, accepted, ["version"]))
-        conflicts = change.written(f"{prefix}.key_conflicts")
-        refused_turns = [row[0] for row in conflicts.selectExpr(turn).distinct().collect()]
-        for position, layout in enumerate(staging.layouts):
-            name = f"{prefix}.{layout.name}"
-            going, held = accepted, []
-            if any(refused <= position for refused in refused_turns):
-                stopped = conflicts.where(f"{turn} <= {position}").select("version").distinct()
-                going = skew_join(accepted, stopped, ["version"], "left_anti")
-                if name in store:
-                    held = [skew_join(store.read(name), stopped, ["version"], "left_semi")]
-            rows = union_all([consolidate(staging, going, layout, ["version", *TAGS]), *held])
-            change.replace(name, in_key_order(rows, layout, "version"))
+        conflicts = key_conflicts(staging, accepted, ["version"])
+        put_version(change, f"{label}.key_conflicts", conflicts, version)
+        withheld = change.written(f"{label}.key_conflicts").selectExpr(
+            "version", f"explode({lookup('table_name', stops)}) AS table_name"
+        )
+        put_version(change, f"{label}.withheld", withheld.distinct(), version)
+        troubled = {row.table_name for row in withheld.select("table_name").distinct().collect()}
+        whole = [it for it in staging.layouts if version is None and it.table not in troubled]
+        _replace_tables(change, staging.only(whole), accepted, label, "version")
+        for layout in (each for each in staging.layouts if each not in whole):
+            name = f"{label}.{layout.table}"
+            stopped = change.written(f"{label}.withheld").where(f"table_name = '{layout.table}'")
+            going = skew_join(accepted, stopped.select("version"), ["version"], "left_anti")
+            rows = consolidate(staging, going, layout, ["version", *TAGS])
+            if version is None:
+                versions = store.read(name, rows).select("version").distinct()
+            else:
+                versions = store.spark.sql(f"SELECT {version:d}L AS version")
+            renewed = versions.join(stopped, "version", "left_anti")
+            change.merge(name, in_key_order(rows, layout, "version"), renewed)

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modulelake.functions import loose_json, urls
 from modulelake.operators.skew import skew_join
+from modulelake.scratch import materialize
 
 # The fields of the registry format.
 HOST_FIELDS = ("alias", "path", "priority", "weight")
@@ -153,35 +154,59 @@ def current_version(snapshots: DataFrame) -> int | None:
     return snapshots.selectExpr("max(version)").first()[0]
 
 
-def inspect_fetches(fetches: DataFrame) -> DataFrame:
+def _badly_keyed(documents: DataFrame) -> DataFrame:
+    """The ``digest`` of each document whose ``downloads`` lack or repeat an abr.
+
+    Entries are spread over the cluster first, so the longest document is no task's alone.
+    """
+    return (
+        documents.selectExpr("digest", "posexplode(downloads) AS (index, entry)")
+        .repartition("digest", "index")
+        .selectExpr("digest", "index", _once(_parse("entry", ["abr"])))
+        .groupBy("digest", F.expr(f"{loose_json.as_text('abr')} AS name"))
+        .agg(F.expr("min(index) < max(index) AS repeats"))
+        .where("repeats OR name IS NULL")
+        .select("digest")
+        .distinct()
+    )
+
+
+def inspect_fetches(fetches: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Replace each ``body`` by its ``doc``, its ``own_version``, its ``entries`` and a ``problem``.
 
     The problem is 'bad_json', 'wrong_version', 'bad_key' (an abr is missing or repeats) or null.
+    The findings are written down, and read back in ``spark`` if given.
     """
     tags = [name for name in fetches.columns if name != "body"]
-    raw_names = f"transform(downloads, entry -> {_parse('entry', ['abr'])}.abr)"
-    names = f"coalesce(transform({raw_names}, abr -> {loose_json.as_text('abr')}), array())"
     facts = (
         f"struct({loose_json.is_json_object('doc')} AS is_object, "
-        f"{loose_json.as_whole_number('version')} AS stated_version, {names} AS names)"
+        f"{loose_json.as_whole_number('version')} AS stated_version)"
     )
     problem = """
         CASE WHEN NOT is_object THEN 'bad_json'
-             WHEN NOT stated_version <=> requested_version THEN 'wrong_version'
-             WHEN size(array_distinct(array_compact(names))) < size(names) THEN 'bad_key' END
+             WHEN NOT stated_version <=> requested_version THEN 'wrong_version' END
     """
-    return (
+    parsed = (
         fetches.selectExpr(*tags, f"{loose_json.strip_byte_order_mark('body')} AS doc")
         .selectExpr("*", _once(_parse_document("version", "downloads")))
-        .selectExpr(*tags, "doc", _once(facts))
+        .selectExpr(*tags, "doc", "downloads", _once(facts))
         .selectExpr(
             *tags,
             "doc",
             "IF(is_object, stated_version, NULL) AS own_version",
-            "CAST(size(names) AS BIGINT) AS entries",
+            "BIGINT(size(coalesce(downloads, array()))) AS entries",
             f"{problem} AS problem",
+            "sha2(doc, 256) AS digest",
+            "downloads",
         )
     )
+    parsed = materialize(parsed, "fetches", spark)
+    faulty = materialize(_badly_keyed(parsed.where("problem IS NULL")), "bad_keys")
+    return (
+        parsed.join(faulty.selectExpr("digest", "'bad_key' AS fault"), "digest", "left")
+        .withColumn("problem", F.coalesce("problem", "fault"))
+        .drop("digest", "downloads", "fault")
+    )
 
 
 def unseen_fetches(fetches: DataFrame, snapshots: DataFrame) -> DataFrame:

@@ -49,13 +49,15 @@ def _checks(layout: Layout, held: CatalogMasks, slots: KeySlots) -> Iterator[_Ch
         if field.required:
             lacking = f"{has_table} AND NOT {has(field.name)}"
             yield _Check("missing_column", lacking, f"'{field.name}'")
+    # The rows of a table that could not be read to its end prove nothing.
+    whole = f"NOT {held.is_unread(layout.table)}" if held.tracks_reads else "true"
     if held.tracks_reads:
         yield _Check("read_error", held.is_unread(layout.table), table)
     for field in layout.fields:
         if not field.is_text:
             cells = f"`{layout.name} unreadable {field.name}`"
             measure = f"sum(IF({own_rows}, {slots.unreadable_flag(layout, field)}, 0)) AS {cells}"
-            failing = f"{cells} > 0 AND {has(field.name)}"
+            failing = f"{cells} > 0 AND {whole} AND {has(field.name)}"
             yield _Check("bad_cast", failing, f"'{field.name}'", cells, (measure,))
     if layout.key:
         keys, smallest = f"`{layout.name} repeats`", f"`{layout.name} smallest`"
@@ -63,7 +65,7 @@ def _checks(layout: Layout, held: CatalogMasks, slots: KeySlots) -> Iterator[_Ch
             f"count(IF(repeated AND {own_rows}, 1, NULL)) AS {keys}",
             f"min(IF(repeated AND {own_rows}, key, NULL)).text AS {smallest}",
         )
-        failing = " AND ".join([f"{keys} > 0", *map(has, layout.key)])
+        failing = " AND ".join([f"{keys} > 0", whole, *map(has, layout.key)])
         yield _Check("duplicate_key", failing, smallest, keys, measures)
 
 

@@ -17,10 +17,12 @@ from modulelake.layouts import Layout
 from modulelake.operators import catalog, profiling
 from modulelake.operators.consolidation import listed_rows
 from modulelake.operators.publishing import merge_modules
+from modulelake.operators.salvage import lacking_columns, salvage
 from modulelake.operators.skew import skew_join
 from modulelake.plans import corpora, downloads
 from modulelake.plans.corpora import Corpus, dictionaries, folder_translations, translations
-from modulelake.sources.tables import read_staging, read_table
+from modulelake.scratch import materialize
+from modulelake.sources.tables import read_located, read_staging, read_table
 from modulelake.store import Store
 
 
@@ -132,7 +134,7 @@ def dictionary_from_files(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Go from a folder of SQLite files to one entry table, reading every column as text."""
-    files = corpora.modules_of_type(read_table(spark, data_dir, "module_files"), "dictionary")
+    files = corpora.modules_of_type(read_located(spark, data_dir, "module_files"), "dictionary")
     allowed = catalog.apply_denylist(files, read_table(spark, data_dir, "denylist"))
     folder = corpora.from_files(allowed, layouts.DICTIONARY_LAYOUTS)
     return folder.publish(layouts.ENTRIES, Store(spark, store_dir))
@@ -159,6 +161,26 @@ def merge_redelivered_verses(
     return skew_join(merged, origins, ["module"], "left").fillna("kept", ["origin"])
 
 
+def salvage_rejected_verses(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Recover the sound verses of rejected translations into ``salvage.verses``.
+
+    The rows at fault go to ``salvage.quarantine``, and modules without a usable verse table to
+    ``salvage.incomplete``. No verdict and no published table changes.
+    """
+    store, verses = Store(spark, store_dir), layouts.VERSES
+    checked = translations(spark, data_dir, store)
+    rejected = checked.modules.where("NOT valid").selectExpr("*", f"{lacking_columns(verses)} lacks")
+    raw = listed_rows(checked.staging, rejected.where("size(lacks) = 0"), verses)
+    recovered, quarantined = salvage(raw, verses)
+    with store.transaction() as change:
+        change.replace("salvage.verses", recovered)
+        change.replace("salvage.quarantine", quarantined)
+        change.replace("salvage.incomplete", rejected.select("module", "lacks").where("size(lacks) > 0"))
+    return store.read("salvage.verses")
+
+
 def accumulate_bible_modules(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
@@ -172,12 +194,14 @@ def accumulate_bible_modules(
 
 
 def _publish_everything(store: Store, modules: Corpus) -> DataFrame:
+    measured = materialize(profiling.measure_text(modules.staging), "measured")
     with store.transaction() as change:
-        change.replace("all.column_widths", profiling.column_widths(modules.staging, modules.valid))
+        widths = profiling.column_widths(modules.staging, modules.valid, measured)
+        change.replace("all.column_widths", widths)
         for layout in modules.staging.layouts:
             text = listed_rows(modules.staging, modules.valid, layout)
             text.createOrReplaceTempView(f"{layout.mtype}_{layout.table}_text")
-        report = modules.publish_all(change, "all")
+        report = modules.publish_all(change, "all", row_counts=measured)
     return report.selectExpr(
         "mtype", "table_name", "modules", "row_count", "status = 'published' AS published"
     )
@@ -191,7 +215,8 @@ def consolidate_all_tables(
     Each is published or refused on its own. Its raw text becomes the SQL view
     ``<mtype>_<table>_text``, and the widths of its columns go to ``all.column_widths``.
     """
-    return _publish_everything(Store(spark, store_dir), corpora.catalogued(spark, data_dir))
+    store = Store(spark, store_dir)
+    return _publish_everything(store, corpora.catalogued(spark, data_dir, store))
 
 
 def _publish_folder(store: Store, data_dir: str, folder: DataFrame) -> DataFrame:
@@ -205,16 +230,19 @@ def consolidate_folder_tables(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Rebuild all fifteen tables straight from the folder's SQLite files, opening each once."""
-    folder = read_table(spark, data_dir, "module_files")
+    folder = read_located(spark, data_dir, "module_files")
     return _publish_folder(Store(spark, store_dir), data_dir, folder)
 
 
 def consolidate_current_version(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    mirrors: downloads.Mirrors | None = None,
 ) -> DataFrame:
     """Download the newest registry version, and build all fifteen tables from its files."""
     root = Store(spark, store_dir).root
-    downloads.download_current_version(spark, data_dir, root)
+    downloads.download_current_version(spark, data_dir, root, mirrors)
     store = Store(spark, root)
     return _publish_folder(store, data_dir, downloads.version_files(store))
 

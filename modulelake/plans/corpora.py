@@ -21,12 +21,17 @@ from modulelake.operators.publishing import publish_tables
 from modulelake.operators.validation import inspect_modules
 from modulelake.scratch import materialize
 from modulelake.sources import sqlite
-from modulelake.sources.tables import read_staging, read_table
+from modulelake.sources.files import described
+from modulelake.sources.tables import read_located, read_staging, read_table
 from modulelake.staging import Staging
 from modulelake.store import Store, Transaction
 
 MODULE_LEDGER = "ledger.modules"
 
+# The columns that attaching has discovered, and each file's outcome if all were attached anew.
+CATALOG = "catalog.columns"
+ATTACHMENTS = "catalog.attachments"
+
 
 @dataclass(frozen=True)
 class Corpus:
@@ -63,13 +68,20 @@ class Corpus:
         """
         with store.transaction() as change:
             change.replace(f"{layout.name}.left_out", self._left_out(exclusion_reason(layout)))
-            publish_tables(change, self.staging.only([layout]), self._accepted(layout), layout.name)
-        return change.written(layout.name)
-
-    def publish_all(self, change: Transaction, label: str, in_turn: bool = False) -> DataFrame:
+            staging = self.staging.only([layout])
+            outcome = publish_tables(change, staging, self._accepted(layout), layout.name)[layout]
+        return change.written(layout.name) if outcome.status == "published" else self.table(layout)
+
+    def publish_all(
+        self,
+        change: Transaction,
+        label: str,
+        in_turn: bool = False,
+        row_counts: DataFrame | None = None,
+    ) -> DataFrame:
         """Publish every table of all valid modules, and report each one's size and outcome."""
         change.replace(f"{label}.left_out", self._left_out("validation_error"))
-        change.replace(f"{label}.sizes", table_sizes(self.staging, self.valid))
+        change.replace(f"{label}.sizes", table_sizes(self.staging, self.valid, row_counts))
         outcomes = publish_tables(change, self.staging, self.valid, label, in_turn)
         repeats = {layout.name: f"{each.repeated_keys}L" for layout, each in outcomes.items()}
         statuses = {layout.name: f"'{each.status}'" for layout, each in outcomes.items()}
@@ -87,6 +99,25 @@ def module_ledger(spark: SparkSession, data_dir: str, store: Store | None = None
     return read_table(spark, data_dir, "modules_status")
 
 
+def module_catalog(spark: SparkSession, data_dir: str, store: Store) -> DataFrame:
+    """The data folder's catalog, as attaching in ``store`` has extended or replaced it."""
+    given = read_table(spark, data_dir, "module_columns")
+    if CATALOG not in store:
+        return given
+    found = store.read(CATALOG)
+    if ATTACHMENTS in store:
+        return found
+    return given.join(found.select("module").distinct(), "module", "left_anti").unionByName(found)
+
+
+def _staged_files(data_dir: str, modules: DataFrame, layouts: Sequence[Layout]) -> Staging:
+    """The content of these (module, mtype), read from their files in the data folder."""
+    files = catalog.list_modules(read_located(modules.sparkSession, data_dir, "module_files"))
+    files = files.select("module", "location").join(modules, "module")
+    scanned = materialize(sqlite.scan_layouts(files, layouts, ["module", "mtype"]), "staged")
+    return catalog.scanned_staging(scanned, layouts)
+
+
 def attached(
     spark: SparkSession, data_dir: str, layouts: Sequence[Layout], store: Store | None = None
 ) -> tuple[Staging, DataFrame]:
@@ -100,10 +131,7 @@ def attached(
     if store is not None and MODULE_LEDGER in store:
         earlier = module_ledger(spark, data_dir).where("attached")
         added = materialize(modules.join(earlier, "module", "left_anti"), "added")
-        files = catalog.list_modules(read_table(spark, data_dir, "module_files"))
-        files = files.select("module", "content").join(added, "module")
-        scanned = materialize(sqlite.scan_layouts(files, layouts, ["module", "mtype"]), "staged")
-        staging = catalog.overlay(staging, catalog.scanned_staging(scanned, layouts), added)
+        staging = catalog.overlay(staging, _staged_files(data_dir, added, layouts), added)
     return staging, modules
 
 
@@ -124,12 +152,22 @@ def dictionaries(spark: SparkSession, data_dir: str, store: Store | None = None)
     return checked(staging, allowed)
 
 
-def catalogued(spark: SparkSession, data_dir: str) -> Corpus:
-    """The catalog's modules that are not denylisted, whatever the ledger says, all keys checked."""
+def catalogued(spark: SparkSession, data_dir: str, store: Store) -> Corpus:
+    """The catalog's modules that are not denylisted, whatever the ledger says, all keys checked.
+
+    Those that were catalogued in ``store`` are read from their files.
+    """
+
+    def allowed(columns: DataFrame) -> DataFrame:
+        names, denylist = columns.select("module").distinct(), read_table(spark, data_dir, "denylist")
+        return catalog.tag_by_name(catalog.apply_denylist(names, denylist))
+
     staging = read_staging(spark, data_dir, ALL_LAYOUTS)
-    names = staging.catalog.select("module").distinct()
-    allowed = catalog.apply_denylist(names, read_table(spark, data_dir, "denylist"))
-    return checked(staging, catalog.tag_by_name(allowed), all_keys=True)
+    if CATALOG in store:
+        added = materialize(allowed(store.read(CATALOG)), "added")
+        newer = _staged_files(data_dir, added, ALL_LAYOUTS)
+        staging = newer if ATTACHMENTS in store else catalog.overlay(staging, newer, added)
+    return checked(staging, allowed(module_catalog(spark, data_dir, store)), all_keys=True)
 
 
 def from_files(files: DataFrame, layouts: Sequence[Layout], all_keys: bool = False) -> Corpus:
@@ -138,11 +176,10 @@ def from_files(files: DataFrame, layouts: Sequence[Layout], all_keys: bool = Fal
     The modules keep the files' other columns, and gain ``attached`` and ``attach_error``. Only an
     attached module of a type that the layouts cover can be valid.
     """
-    described = [name for name in files.columns if name != "content"]
-    scanned = materialize(sqlite.scan_layouts(files, layouts, described), "staged")
+    scanned = materialize(sqlite.scan_layouts(files, layouts, described(files)), "staged")
     error = "IF(mtype IS NULL, 'unknown module type', error)"
     modules = catalog.opened_files(scanned).selectExpr(
-        *described, f"{error} IS NULL AS attached", f"{error} AS attach_error"
+        *described(files), f"{error} IS NULL AS attached", f"{error} AS attach_error"
     )
     staging = catalog.scanned_staging(scanned, layouts)
     covered = literals(sorted({layout.mtype for layout in layouts}))
@@ -165,9 +202,9 @@ def side_by_side(
 
 
 def modules_of_type(folder: DataFrame, *mtypes: str) -> DataFrame:
-    """The module files of the given types in a (path, content) folder, ready for ``from_files``."""
+    """The module files of the given types in a folder, ready for ``from_files``."""
     files = catalog.list_modules(folder).where(f"mtype IN ({literals(mtypes)})")
-    return files.select("module", "abr", "mtype", "content")
+    return files.select("module", "abr", "mtype", *{"content", "location"} & {*files.columns})
 
 
 def folder_translations(spark: SparkSession, data_dir: str) -> Corpus:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,14 +16,14 @@ from modulelake.plans.registry import (
     known_snapshots,
     read_version,
 )
-from modulelake.scratch import materialize
+from modulelake.scratch import materialize, materialize_measured, scratch_path, short_lived
 from modulelake.sources import archives
 from modulelake.sources.mirrors import fetch_live
-from modulelake.sources.tables import read_table
-from modulelake.store import Store, Transaction
+from modulelake.sources.tables import read_located, read_table
+from modulelake.store import Store
 
-# The bytes of unpacked files, by file_id, and the folders that name them, by version.
-FILES = "downloads.files"
+# Every file that an entry delivered, and those that each version's folder ends up with.
+DELIVERIES = "downloads.deliveries"
 FOLDERS = "downloads.folders"
 ARCHIVES = "downloads.archives"
 TRANSFERS = "downloads.transfers"
@@ -30,71 +31,96 @@ FAILED_TRANSFERS = "downloads.failed_transfers"
 MEMBERS = "archives.members"
 BROKEN_ARCHIVES = "archives.broken"
 
-# Given entries with ``urls``, returns what the mirrors answer as (url, status, content).
+# Given entries with ``urls``, returns what the mirrors answer as (url, status, location).
 Mirrors = Callable[[DataFrame], DataFrame]
 
+# By default, progress is committed after so many transfers for each core.
+TRANSFERS_PER_CORE = 500
 
-def recorded_mirrors(answers: DataFrame) -> Mirrors:
-    """Mirrors whose answers already lie in a table."""
-    return lambda entries: answers
 
+def recorded_mirrors(spark: SparkSession, data_dir: str) -> Mirrors:
+    """Mirrors whose answers already lie in the data folder's ``mirror_files``."""
+    answers = read_located(spark, data_dir, "mirror_files")
+    return lambda entries: answers
 
-def _unpack_into_folders(
-    change: Transaction, fetched: DataFrame, answers: DataFrame, folders: DataFrame | None
-) -> None:
-    """Unpack each fetched address once, and write its members over the ``folders`` so far."""
-    members = archives.unpack(downloads.served(answers, fetched))
-    file_id = f"concat_ws(':', {change.number}, position, url) AS file_id"
-    change.append(FILES, members.selectExpr(file_id, "*"))
-    placed = downloads.place_members(fetched, change.written(FILES))
-    if folders is not None:
-        placed = placed.unionByName(folders)
-    change.replace(FOLDERS, downloads.version_folders(placed))
 
+def download_batches(
+    store: Store,
+    pending: DataFrame,
+    mirrors: Mirrors,
+    commit: Callable[[DataFrame, DataFrame], None],
+    batch_size: int | None = None,
+) -> Iterator[int]:
+    """Fetch and unpack entries in batches of about ``batch_size`` transfers, yielding after each.
 
-def download_pending(
-    store: Store, manifest: DataFrame, ledger: DataFrame, mirrors: Mirrors
-) -> DataFrame:
-    """Fetch the pending entries, commit their files with the ledger, and return their outcomes."""
-    pending = ledgers.pending_downloads(manifest, ledger)
-    answers = mirrors(pending)
-    outcomes = materialize(downloads.fail_over(pending, answers), "outcomes")
-    recorded = outcomes.select(*DOWNLOAD_KEY, "downloaded", "errors")
-    with store.transaction() as change:
-        change.replace(DOWNLOAD_LEDGER, ledgers.record(ledger, recorded, DOWNLOAD_KEY))
-        _unpack_into_folders(change, outcomes, answers, store.get(FOLDERS))
-    return outcomes
+    ``commit`` gets each batch's outcomes and delivered files, so a crash repeats at most one batch.
+    Entries with the same addresses share a batch, and with it the transfer.
+    """
+    pending, measured = materialize_measured(
+        pending.select(*DOWNLOAD_KEY, "fil", "urls"),
+        "pending",
+        transfers="approx_count_distinct(xxhash64(urls))",
+    )
+    size = batch_size or TRANSFERS_PER_CORE * store.spark.sparkContext.defaultParallelism
+    batches = max(math.ceil(measured["transfers"] / size), 1)
+    for batch in range(batches):
+        entries = pending.where(f"pmod(xxhash64(urls), {batches}) = {batch}")
+        with short_lived(store.spark):
+            outcomes, members = downloads.fail_over(entries, mirrors(entries), store.area)
+            commit(outcomes, downloads.place_members(outcomes, members))
+        yield batch
 
 
 def version_files(store: Store, version: int | None = None) -> DataFrame:
-    """One version's folder as (path, content); by default the current version's."""
-    folder = read_version(store, FOLDERS, version).selectExpr("file_name AS path", "file_id")
-    files = store.read(FILES).join(materialize(folder, "folder"), "file_id")
-    return files.select("path", "content")
+    """One version's folder as (path, location); by default the current version's."""
+    folder = store.area.located(read_version(store, FOLDERS, version))
+    return folder.selectExpr("file_name AS path", "location")
 
 
-def _download_run(store: Store, data_dir: str, mirrors: Mirrors) -> DataFrame:
+def _download_run(
+    store: Store, data_dir: str, mirrors: Mirrors, batch_size: int | None
+) -> DataFrame:
     manifest = registry.manifest(known_snapshots(store, data_dir))
     ledger = store.read(DOWNLOAD_LEDGER, read_table(store.spark, data_dir, "downloads_status"))
-    outcomes = download_pending(store, manifest, ledger, mirrors)
-    tried = outcomes.select(*DOWNLOAD_KEY, "attempts", "url")
+    log = scratch_path(store.spark, "tried")
+
+    def commit(outcomes: DataFrame, delivered: DataFrame) -> None:
+        recorded = outcomes.select(*ledger.columns)
+        with store.transaction() as change:
+            change.append(DELIVERIES, delivered)
+            if DOWNLOAD_LEDGER in store:
+                change.merge(DOWNLOAD_LEDGER, recorded, recorded.select(*DOWNLOAD_KEY))
+            else:
+                change.replace(DOWNLOAD_LEDGER, ledgers.record(ledger, recorded, DOWNLOAD_KEY))
+            outcomes.select(*DOWNLOAD_KEY, "attempts", "url").write.parquet(log, mode="append")
+
+    pending = ledgers.pending_downloads(manifest, ledger)
+    list(download_batches(store, pending, mirrors, commit, batch_size))
+    store.replace(FOLDERS, downloads.version_folders(store.read(DELIVERIES)))
+    tried = store.spark.read.parquet(log)
     return store.read(DOWNLOAD_LEDGER).join(tried, DOWNLOAD_KEY, "left").fillna(0, ["attempts"])
 
 
-def download_modules(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def download_modules(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, batch_size: int | None = None
+) -> DataFrame:
     """Fetch each pending archive from the first recorded mirror that works, and unpack it.
 
     Returns the ledger, with this run's ``attempts`` and the ``url`` that worked.
     """
-    mirrors = recorded_mirrors(read_table(spark, data_dir, "mirror_files"))
-    return _download_run(Store(spark, store_dir), data_dir, mirrors)
+    mirrors = recorded_mirrors(spark, data_dir)
+    return _download_run(Store(spark, store_dir), data_dir, mirrors, batch_size)
 
 
 def download_from_live_mirrors(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, mirrors: Mirrors = fetch_live
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    mirrors: Mirrors = fetch_live,
+    batch_size: int | None = None,
 ) -> DataFrame:
     """Fetch each pending archive over HTTP from the first mirror that works, and unpack it."""
-    return _download_run(Store(spark, store_dir), data_dir, mirrors)
+    return _download_run(Store(spark, store_dir), data_dir, mirrors, batch_size)
 
 
 def version_folder_files(
@@ -102,38 +128,46 @@ def version_folder_files(
 ) -> DataFrame:
     """Rebuild every version's folder from all of its archives, whatever the ledger says."""
     store = Store(spark, store_dir)
-    answers = read_table(spark, data_dir, "mirror_files")
     manifest = registry.manifest(known_snapshots(store, data_dir))
-    outcomes = materialize(downloads.fail_over(manifest, answers), "outcomes")
+    answers = read_located(spark, data_dir, "mirror_files")
+    outcomes, members = downloads.fail_over(manifest, answers, store.area)
     with store.transaction() as change:
-        _unpack_into_folders(change, outcomes, answers, None)
+        change.replace(DELIVERIES, downloads.place_members(outcomes, members))
+        change.replace(FOLDERS, downloads.version_folders(change.written(DELIVERIES)))
     return store.read(FOLDERS).select("version", "file_name", "abr", "size", "sha256", "writes")
 
 
 def download_current_version(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, mirrors: Mirrors | None = None
 ) -> DataFrame:
     """Download the newest version, one archive per file name, and log the failed transfers.
 
-    Archives are kept as they were delivered, even broken ones, and a rerun skips those.
+    Archives are kept as they were delivered, even broken ones, and a rerun skips those. Without
+    ``mirrors``, the recorded ones are used.
     """
     store = Store(spark, store_dir)
     snapshots = known_snapshots(store, data_dir)
-    answers = read_table(spark, data_dir, "mirror_files")
     version = registry.current_version(snapshots)
     entries = registry.manifest(snapshots.where(snapshots.version == version))
     key = ["version", "fil"]
     if ARCHIVES in store:
         entries = skew_join(entries, store.read(ARCHIVES).select(*key), key, "left_anti")
+    answers = (mirrors or recorded_mirrors(spark, data_dir))(entries)
     tries = materialize(downloads.transfers_by_file_name(entries, answers), "transfers")
     fetched = tries.where("error IS NULL")
+    kept = materialize(store.area.copy_in(downloads.served(answers, fetched), ["url"]), "archives")
+    members = archives.unpack(store.area.located(kept).select("url", "location"), store.area)
+    members, earlier = materialize(members, "members"), store.get(DELIVERIES)
     with store.transaction() as change:
         change.mark(CURRENT_VERSION, version)
         change.append(FAILED_TRANSFERS, tries.where("error IS NOT NULL"))
-        change.append(ARCHIVES, skew_join(fetched, answers, ["url"]).select(*key, "url", "content"))
-        _unpack_into_folders(change, fetched, answers, store.get(FOLDERS))
-        report = downloads.transfer_report(tries, change.written(FILES))
+        change.append(ARCHIVES, skew_join(fetched, kept, ["url"]).select(*key, *kept.columns))
+        report = downloads.transfer_report(tries, members)
         change.merge(TRANSFERS, report, tries.select(*key).distinct())
+        change.append(DELIVERIES, downloads.place_members(fetched, members))
+        delivered = change.written(DELIVERIES)
+        delivered = delivered if earlier is None else earlier.unionByName(delivered)
+        change.replace(FOLDERS, downloads.version_folders(delivered))
     return read_version(store, TRANSFERS)
 
 
@@ -142,7 +176,7 @@ def unpack_archives(spark: SparkSession, data_dir: str, store_dir: str | None =
     store = Store(spark, store_dir)
     served = read_table(spark, data_dir, "mirror_files").where("status = 200").drop("status")
     with store.transaction() as change:
-        change.replace(MEMBERS, archives.unpack(served))
+        change.replace(MEMBERS, archives.unpack(served, store.area))
         broken = change.written(MEMBERS).where("error IS NOT NULL")
         change.replace(BROKEN_ARCHIVES, broken.select("url", "error"))
     return store.read(MEMBERS).selectExpr(
@@ -153,10 +187,10 @@ def unpack_archives(spark: SparkSession, data_dir: str, store_dir: str | None =
 def mirror_host_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate each mirror by how its addresses answer, and count the downloads that need it."""
     urls = registry.mirror_urls(read_table(spark, data_dir, "registry_snapshots"))
-    return downloads.host_health(urls, read_table(spark, data_dir, "mirror_files"))
+    return downloads.host_health(urls, read_located(spark, data_dir, "mirror_files"))
 
 
 def mirror_copy_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find downloads whose mirrors serve different editions, so it matters which one answers."""
     manifest = registry.manifest(read_table(spark, data_dir, "registry_snapshots"))
-    return downloads.copy_conflicts(manifest, read_table(spark, data_dir, "mirror_files"))
+    return downloads.copy_conflicts(manifest, read_located(spark, data_dir, "mirror_files"))

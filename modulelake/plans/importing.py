@@ -1,158 +1,227 @@
-"""The whole import, for all registry versions at once: load, download, attach, validate, publish.
+"""The whole import, for one registry version or all: load, download, attach, validate, publish.
 
 Every stage reads its input from the store and commits its result there, so an import that stops
-anywhere resumes when it is run again. Versions mostly list the same files. An *edition*, a file's
-bytes read as one module type, is therefore opened and checked once, however many versions hold it.
+anywhere resumes when it is run again. It keeps ledgers and folders of its own, whatever other jobs
+have recorded in the same store. Versions mostly list the same files. An *edition*, a file's bytes
+read as one module type, is therefore opened and checked once, however many versions hold it.
 """
 
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modulelake.functions.text import text_array
-from modulelake.layouts import BIBLE_LAYOUTS, IMPORTED_LAYOUTS, VERSES
-from modulelake.operators import catalog, ledgers
-from modulelake.operators.consolidation import share_out
-from modulelake.operators.publishing import publish_versions
+from modulelake.layouts import ALL_LAYOUTS, IMPORTED_LAYOUTS, VERSES, Layout
+from modulelake.operators import catalog, downloads, ledgers, registry
+from modulelake.operators.consolidation import TAGS, share_out
+from modulelake.operators.ledgers import DOWNLOAD_KEY
+from modulelake.operators.publishing import publish_versions, put_version
 from modulelake.operators.skew import skew_join, union_all
 from modulelake.operators.validation import inspect_modules
-from modulelake.plans.downloads import FILES, FOLDERS, Mirrors, download_pending, recorded_mirrors
-from modulelake.plans.registry import DOWNLOAD_LEDGER, MANIFEST, SNAPSHOTS, load_documents
+from modulelake.plans.downloads import Mirrors, download_batches, recorded_mirrors
+from modulelake.plans.registry import MANIFEST, SNAPSHOTS, load_documents
 from modulelake.scratch import materialize
 from modulelake.sources import sqlite
 from modulelake.sources.tables import read_table
+from modulelake.staging import Staging
 from modulelake.store import Store
 
 log = logging.getLogger(__name__)
 
-# The tables of an import, beside those of the registry and download stages.
-PREFIX = "versions"
+# The tables that the imports of all module types share.
+DOWNLOADS = "versions.downloads"
+DELIVERIES = "versions.deliveries"
 VERSION_LEDGER = "versions.modules"
-STAGED = "versions.staged"
-EDITIONS = "versions.editions"
-PUBLISHED_VERSES = f"{PREFIX}.{VERSES.name}"
 
-_MODULE = ["version", "module", "abr", "mtype", "edition"]
+_MODULE = ["version", "module", "abr", "mtype", "entry_abr", "sha256", "edition"]
 
+# The order of the layout columns where a job returns several tables stacked.
+_STACKED = {
+    "bible": """name value book_number book_color short_name title long_name is_present
+        sorting_order chapter verse text introduction order_if_several indication applicable_to
+        language meaning""",
+    "dictionary": """name value id fragment topic definition short_definition lexeme transliteration
+        pronunciation indication applicable_to meaning group_id strong_number variation
+        standard_form book_number chapter_number verse_number type input output""",
+}
 
-def _stage_editions(store: Store, change: Transaction, modules: DataFrame) -> DataFrame:
-    """Stage one copy of each edition that is not open yet; return every edition's ``error``."""
-    unread, opened = modules.where("mtype IS NOT NULL"), []
-    if STAGED in store:
-        opened.append(catalog.opened_files(store.read(STAGED)).where("error IS NULL"))
-        unread = skew_join(unread, opened[0].select("edition"), ["edition"], "left_anti")
-    copies = unread.groupBy("edition", "mtype").agg(F.expr("min(file_id) AS file_id"))
-    files = store.read(FILES).join(materialize(copies, "editions"), "file_id")
-    change.append(STAGED, sqlite.scan_layouts(files, BIBLE_LAYOUTS, ["edition", "mtype"]))
-    return union_all([*opened, catalog.opened_files(change.written(STAGED))])
 
+@dataclass(frozen=True)
+class Import:
+    """The import of the modules of ``mtype``, in one ``version`` or in all.
 
-def attach_folders(store: Store) -> None:
-    """Give every module file of every version a ledger row, and open those not yet attached.
-
-    An attached module is left alone, unless a later download has overwritten its file.
+    Its tables are named ``versions.<mtype>.<table>``. Without ``mirrors``, the data folder's
+    recorded ones are used. The denylist applies to dictionaries.
     """
-    waiting = catalog.list_modules(store.read(FOLDERS), "file_name").selectExpr(
-        "*", "concat_ws(':', sha256, mtype) AS edition"
-    )
-    unchanged = []
-    if VERSION_LEDGER in store:
-        attached = store.read(VERSION_LEDGER).where("attached")
-        same_file = ["version", "module", "edition"]
-        unchanged.append(attached.join(waiting, same_file, "left_semi"))
-        waiting = waiting.join(attached, same_file, "left_anti")
-    with store.transaction() as change:
-        opened = _stage_editions(store, change, waiting)
-        tried = ledgers.attach_outcomes(waiting.select(*_MODULE), opened, "edition").selectExpr(
-            "*", "false AS valid", "STRING(NULL) AS validation_error"
-        )
-        change.replace(VERSION_LEDGER, union_all([tried, *unchanged]))
-
-
-def validate_editions(store: Store) -> None:
-    """Check every attached translation again, and record the verdicts in the ledger."""
-    ledger = store.read(VERSION_LEDGER)
-    editions = ledger.where("attached AND mtype = 'bible'").select("edition", "mtype").distinct()
-    staging = catalog.scanned_staging(store.read(STAGED), BIBLE_LAYOUTS, "edition")
-    with store.transaction() as change:
-        change.replace(EDITIONS, inspect_modules(staging, editions))
-        verdicts = change.written(EDITIONS).select("edition", "valid", "validation_error")
-        judged = skew_join(ledger.drop("valid", "validation_error"), verdicts, ["edition"], "left")
-        change.replace(VERSION_LEDGER, judged.fillna(False, ["valid"]).select(*ledger.columns))
-
-
-def publish_editions(store: Store) -> None:
-    """Publish the translation tables of every version from its valid modules."""
-    valid = store.read(VERSION_LEDGER).where("valid").select(*_MODULE)
-    accepted = skew_join(valid, store.read(EDITIONS).drop("mtype"), ["edition"])
-    staging = catalog.scanned_staging(store.read(STAGED), IMPORTED_LAYOUTS, "edition")
-    publish_versions(store, *share_out(staging, accepted), PREFIX)
 
+    store: Store
+    data_dir: str
+    mtype: str = "bible"
+    version: int | None = None
+    mirrors: Mirrors | None = None
+    batch_size: int | None = None
+
+    @property
+    def layouts(self) -> tuple[Layout, ...]:
+        return tuple(layout for layout in ALL_LAYOUTS if layout.mtype == self.mtype)
+
+    @property
+    def label(self) -> str:
+        return f"versions.{self.mtype}"
+
+    def read(self, name: str) -> DataFrame:
+        """The rows of a stored table that belong to the versions of this import."""
+        rows = self.store.read(name)
+        return rows if self.version is None else rows.where(rows.version == self.version)
+
+    def run(self, stop_after: str | None = None) -> Import:
+        """Run or resume the import, to the end or until the first step named ``stop_after``."""
+        for step in self.steps():
+            log.info("committed the step %s to %s", step, self.store.root)
+            if step == stop_after:
+                break
+        return self
+
+    def steps(self) -> Iterator[str]:
+        """Run the five stages in order, yielding the name of each step once it is committed."""
+        fetches, snapshots = map(self._given, ("registry_fetches", "registry_snapshots"))
+        load_documents(self.store, fetches, snapshots, version=self.version)
+        yield "load"
+        yield from ("download" for _ in self._download())
+        self._attach()
+        yield "attach"
+        self._validate()
+        yield "validate"
+        self._publish()
+        yield "publish"
+
+    def published(self, layout: Layout) -> DataFrame:
+        """What the latest run published in a table, without the rows that a refusal left there."""
+        withheld = self.read(f"{self.label}.withheld").where(f"table_name = '{layout.table}'")
+        rows = self.read(f"{self.label}.{layout.table}")
+        return skew_join(rows, withheld.select("version"), ["version"], "left_anti")
+
+    def all_published(self) -> DataFrame:
+        """The same for all tables, stacked with their ``table_name``."""
+        stacked = union_all(
+            self.read(f"{self.label}.{layout.table}").withColumn("table_name", F.lit(layout.table))
+            for layout in self.layouts
+        )
+        key = ["version", "table_name"]
+        rows = skew_join(stacked, self.read(f"{self.label}.withheld"), key, "left_anti")
+        return rows.select(*key, *TAGS, *_STACKED[self.mtype].split())
+
+    def _given(self, name: str) -> DataFrame:
+        return read_table(self.store.spark, self.data_dir, name)
+
+    def _staging(self) -> Staging:
+        staged = self.store.read(f"{self.label}.staged")
+        return catalog.scanned_staging(staged, self.layouts, "edition")
+
+    def _download(self) -> Iterator[int]:
+        """Fetch the entries that have not been delivered. Each batch writes only its own rows."""
+        store, pending = self.store, self.read(MANIFEST)
+        if DOWNLOADS in store:
+            done = self.read(DOWNLOADS).where("downloaded")
+            pending = pending.join(done, DOWNLOAD_KEY, "left_anti")
+
+        def commit(outcomes: DataFrame, delivered: DataFrame) -> None:
+            with store.transaction() as change:
+                change.merge(DOWNLOADS, outcomes, outcomes.select(*DOWNLOAD_KEY))
+                change.append(DELIVERIES, delivered)
+
+        mirrors = self.mirrors or recorded_mirrors(store.spark, self.data_dir)
+        return download_batches(store, pending, mirrors, commit, self.batch_size)
+
+    def _attach(self) -> None:
+        """Give every module file a ledger row, and stage one copy of each edition not yet read.
+
+        An attached module is left alone, unless a later download has overwritten its file.
+        """
+        store, staged = self.store, f"{self.label}.staged"
+        folders = downloads.version_folders(self.read(DELIVERIES))
+        files = catalog.list_modules(folders.withColumnRenamed("abr", "entry_abr"), "file_name")
+        files = files.withColumn("edition", F.concat_ws(":", "sha256", "mtype"))
+        modules = materialize(files.select(*_MODULE), "modules")
+        unread, opened = modules.where("mtype IS NOT NULL"), []
+        if staged in store:
+            opened.append(catalog.opened_files(store.read(staged)).where("error IS NULL"))
+        if VERSION_LEDGER in store:
+            opened.append(store.read(VERSION_LEDGER).where(f"attached AND mtype <> '{self.mtype}'"))
+            opened = [union_all(each.select("edition") for each in opened).distinct()]
+            unread = skew_join(unread, opened[0], ["edition"], "left_anti")
+        copies = store.area.located(unread.select("edition", "mtype", "sha256").distinct())
+        with store.transaction() as change:
+            change.append(staged, sqlite.scan_layouts(copies, self.layouts, ["edition", "mtype"]))
+            opened.append(catalog.opened_files(change.written(staged)))
+            tried = ledgers.attach_outcomes(modules, union_all(opened), "edition")
+            put_version(change, VERSION_LEDGER, self._with_saved_verdicts(tried), self.version)
+
+    def _with_saved_verdicts(self, modules: DataFrame) -> DataFrame:
+        if VERSION_LEDGER not in self.store:
+            return modules.selectExpr("*", "false AS valid", "STRING(NULL) AS validation_error")
+        same_file, verdict = ["version", "module", "edition"], ["valid", "validation_error"]
+        judged = modules.join(self.read(VERSION_LEDGER).select(*same_file, *verdict), same_file, "left")
+        return judged.fillna(False, ["valid"]).select(*modules.columns, *verdict)
+
+    def _validate(self) -> None:
+        """Check every attached module of the type again, and record the verdicts in the ledger."""
+        ledger, name = self.read(VERSION_LEDGER), f"{self.label}.editions"
+        is_own = f"attached AND mtype = '{self.mtype}'"
+        editions = ledger.where(is_own).select("edition", "mtype").distinct()
+        with self.store.transaction() as change:
+            if self.version is None:
+                change.drop(name)
+            change.merge(name, inspect_modules(self._staging(), editions), editions.select("edition"))
+            faults = change.written(name).selectExpr("edition", "validation_error AS fault")
+            judged = skew_join(ledger, faults, ["edition"], "left")
+            if self.mtype == "dictionary":
+                denied = self._given("denylist").distinct().selectExpr("*", "'denylisted' AS denial")
+                judged = skew_join(judged, denied, ["module"], "left")
+                judged = judged.withColumn("fault", F.coalesce("denial", "fault"))
+            judged = judged.withColumns(
+                {
+                    "valid": F.expr(f"IF({is_own}, fault IS NULL, valid)"),
+                    "validation_error": F.expr(f"IF({is_own}, fault, validation_error)"),
+                }
+            )
+            put_version(change, VERSION_LEDGER, judged.select(*ledger.columns), self.version)
+
+    def _publish(self) -> None:
+        valid = self.read(VERSION_LEDGER).where(f"valid AND mtype = '{self.mtype}'")
+        editions = self.store.read(f"{self.label}.editions").drop("mtype")
+        accepted = skew_join(valid.select(*_MODULE), editions, ["edition"])
+        staging, accepted = share_out(self._staging(), accepted)
+        publish_versions(self.store, staging, accepted, self.label, IMPORTED_LAYOUTS, self.version)
+
+
+def _with_verse_counts(done: Import) -> DataFrame:
+    key = ["version", "module"]
+    published = done.published(VERSES).groupBy(*key).count().toDF(*key, "published_verses")
+    return done.read(VERSION_LEDGER).join(published, key, "left").fillna(0, ["published_verses"])
 
-def import_stages(
-    store: Store, fetches: DataFrame, snapshots: DataFrame, mirrors: Mirrors, batches: int = 1
-) -> Iterator[str]:
-    """Run the five stages in order, yielding the name of each step once it is committed.
 
-    Downloads are committed in ``batches``, so a crash repeats at most one of them. Entries with the
-    same name share a batch, and with it the transfer.
-    """
-    load_documents(store, fetches, snapshots)
-    yield "load"
-    for batch in range(batches):
-        entries = store.read(MANIFEST).where(f"pmod(xxhash64(abr), {batches}) = {batch}")
-        download_pending(store, entries, store.read(DOWNLOAD_LEDGER), mirrors)
-        yield "download"
-    attach_folders(store)
-    yield "attach"
-    validate_editions(store)
-    yield "validate"
-    publish_editions(store)
-    yield "publish"
-
-
-def run_import(
-    store: Store,
-    data_dir: str,
-    mirrors: Mirrors | None = None,
-    batches: int = 1,
-    stop_after: str | None = None,
-) -> None:
-    """Import a data folder's registry into a store, to the end or until step ``stop_after``."""
-    spark = store.spark
-    for step in import_stages(
-        store,
-        read_table(spark, data_dir, "registry_fetches"),
-        read_table(spark, data_dir, "registry_snapshots"),
-        mirrors or recorded_mirrors(read_table(spark, data_dir, "mirror_files")),
-        batches,
-    ):
-        log.info("committed the step %s to %s", step, store.root)
-        if step == stop_after:
-            return
-
-
-def module_summary(store: Store) -> DataFrame:
+def module_summary(done: Import) -> DataFrame:
     """One row per version and module of an import, with the verses that it has published."""
-    key = ["version", "module"]
-    published = store.read(PUBLISHED_VERSES).groupBy(*key).count().toDF(*key, "published_verses")
-    ledger = store.read(VERSION_LEDGER).select(*key, "mtype", "attached", "valid")
-    return ledger.join(published, key, "left").fillna(0, ["published_verses"])
+    columns = "version", "module", "mtype", "attached", "valid AND mtype = 'bible' AS valid"
+    return _with_verse_counts(done).selectExpr(*columns, "published_verses")
 
 
-def version_summary(store: Store) -> DataFrame:
+def version_summary(done: Import) -> DataFrame:
     """One row per version of an import: how much got through each stage, and what stopped it."""
     turns = text_array(layout.table for layout in IMPORTED_LAYOUTS)
+    conflicts = done.read(f"{done.label}.key_conflicts")
     facts = [
-        store.read(SNAPSHOTS).select("version"),
-        store.read(DOWNLOAD_LEDGER).select("version", "downloaded"),
-        store.read(VERSION_LEDGER).select("version", "attached", "valid"),
-        store.read(PUBLISHED_VERSES).selectExpr("version", "true AS is_verse"),
-        store.read(f"{PREFIX}.key_conflicts").select("version", "table_name"),
+        done.read(SNAPSHOTS).select("version"),
+        done.read(DOWNLOADS).select("version", "downloaded"),
+        module_summary(done).select("version", "attached", "valid", "published_verses"),
+        conflicts.where(f"array_contains({turns}, table_name)").select("version", "table_name"),
     ]
     return (
         union_all(facts)
@@ -163,28 +232,91 @@ def version_summary(store: Store) -> DataFrame:
             F.expr("count(attached) AS modules"),
             F.expr("count_if(attached) AS attached"),
             F.expr("count_if(valid) AS valid"),
-            F.expr("count(is_verse) AS published_verses"),
+            F.expr("coalesce(sum(published_verses), 0) AS published_verses"),
             F.expr(f"min_by(table_name, array_position({turns}, table_name)) AS refused_table"),
         )
     )
 
 
+def lineage(done: Import) -> DataFrame:
+    """One row per entry and module that it delivered, with the stage at which it was lost."""
+    deliveries = done.read(DELIVERIES).withColumnRenamed("abr", "entry_abr")
+    entry = ["version", "entry_abr"]
+    delivered = catalog.list_modules(deliveries, "file_name").select(*entry, "module").distinct()
+    modules = _with_verse_counts(done).withColumnRenamed("entry_abr", "winner")
+    faults = done.store.read(f"{done.label}.editions").select("edition", "faulty_tables")
+    withheld = done.read(f"{done.label}.withheld").where(f"table_name = '{VERSES.table}'")
+    modules = skew_join(skew_join(modules, faults, ["edition"], "left"), withheld, ["version"], "left")
+    entries = done.read(DOWNLOADS).withColumnRenamed("abr", "entry_abr").join(delivered, entry, "left")
+    outcome = """
+        CASE WHEN attempts = 0 THEN 'no_mirrors'
+             WHEN NOT downloaded THEN 'download_failed'
+             WHEN module IS NULL THEN 'no_module'
+             WHEN winner <> entry_abr THEN 'overwritten'
+             WHEN NOT attached THEN 'not_attached'
+             WHEN mtype <> 'bible' THEN 'other_type'
+             WHEN NOT valid THEN 'invalid'
+             WHEN table_name IS NOT NULL THEN 'not_published'
+             ELSE 'published' END
+    """
+    return skew_join(entries, modules, ["version", "module"], "left").selectExpr(
+        *entry,
+        "module",
+        "url",
+        f"{outcome} AS outcome",
+        "IF(outcome = 'invalid', faulty_tables, NULL) AS faulty_tables",
+        "IF(outcome = 'published', published_verses, 0) AS verses",
+    )
+
+
 def import_all_versions(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, mirrors: Mirrors | None = None
+) -> DataFrame:
+    """Run the whole import for every registry version, and return the verses that it publishes."""
+    return Import(Store(spark, store_dir), data_dir, mirrors=mirrors).run().published(VERSES)
+
+
+def import_one_version(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    version: int | None = None,
+    mirrors: Mirrors | None = None,
 ) -> DataFrame:
-    """Run the whole import for every registry version, and return the published verses."""
-    store = Store(spark, store_dir)
-    run_import(store, data_dir)
-    return store.read(PUBLISHED_VERSES)
+    """Import one version's translations, leave all others alone, and return its seven tables.
+
+    The default is the highest version in ``registry_snapshots``; if that is empty, there is nothing
+    to import. A chosen version without a sound document raises ``LookupError``.
+    """
+    if version is None:
+        version = registry.current_version(read_table(spark, data_dir, "registry_snapshots"))
+    chosen = Import(Store(spark, store_dir), data_dir, version=version, mirrors=mirrors)
+    if version is not None:
+        return chosen.run().all_published()
+    types = {field.name: field.type for layout in chosen.layouts for field in layout.fields}
+    names = ["table_name", *TAGS, *_STACKED["bible"].split()]
+    fields = ", ".join(f"{name} {types.get(name, 'string')}" for name in names)
+    return spark.createDataFrame([], f"version BIGINT, {fields}")
+
+
+def import_all_dictionaries(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, mirrors: Mirrors | None = None
+) -> DataFrame:
+    """Import the dictionaries of every registry version, and return their eight tables."""
+    dictionaries = Import(Store(spark, store_dir), data_dir, "dictionary", mirrors=mirrors)
+    return dictionaries.run().all_published()
 
 
 def import_version_report(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Run or resume the whole import, and show where each version loses entries and modules."""
-    store = Store(spark, store_dir)
-    run_import(store, data_dir)
-    return version_summary(store)
+    return version_summary(Import(Store(spark, store_dir), data_dir).run())
+
+
+def import_lineage(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Run or resume the whole import, and trace every entry to its modules and verses."""
+    return lineage(Import(Store(spark, store_dir), data_dir).run())
 
 
 def import_restart(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -192,8 +324,8 @@ def import_restart(spark: SparkSession, data_dir: str, store_dir: str | None = N
 
     Each run opens the store anew and knows only what was committed to it.
     """
-    store = Store(spark, store_dir)
-    run_import(store, data_dir, batches=2, stop_after="download")
-    run_import(Store(spark, store.root), data_dir, stop_after="attach")
-    run_import(Store(spark, store.root), data_dir)
-    return module_summary(Store(spark, store.root))
+    loaded = Import(Store(spark, store_dir), data_dir).run(stop_after="load")
+    root, half = loaded.store.root, math.ceil(loaded.read(MANIFEST).select("urls").distinct().count() / 2)
+    Import(Store(spark, root), data_dir, batch_size=half).run(stop_after="download")
+    Import(Store(spark, root), data_dir).run(stop_after="attach")
+    return module_summary(Import(Store(spark, root), data_dir).run())

@@ -8,14 +8,12 @@ from modulelake.layouts import ALL_LAYOUTS
 from modulelake.operators import catalog, ledgers, profiling
 from modulelake.operators.column_mapping import suggest_columns
 from modulelake.plans import corpora
-from modulelake.plans.corpora import MODULE_LEDGER
+from modulelake.plans.corpora import ATTACHMENTS, CATALOG, MODULE_LEDGER
 from modulelake.scratch import materialize
 from modulelake.sources import sqlite
-from modulelake.sources.tables import read_table
+from modulelake.sources.tables import read_located, read_table
 from modulelake.store import Store
 
-CATALOG = "catalog.columns"
-ATTACHMENTS = "catalog.attachments"
 CELLS = "staging.cells"
 UNREADABLE = "staging.unreadable"
 
@@ -35,7 +33,7 @@ def classify_module_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_modules(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Register new module files, open those not yet attached, and catalog their tables."""
     store = Store(spark, store_dir)
-    files = _module_files(spark, data_dir)
+    files = catalog.list_modules(read_located(spark, data_dir, "module_files"))
     before = corpora.module_ledger(spark, data_dir, store)
     waiting = files.join(before.where("attached").select("module"), "module", "left_anti")
     scanned = materialize(sqlite.scan_schemas(waiting, ["module", "abr", "mtype"]), "schemas")
@@ -76,7 +74,7 @@ def scan_module_cells(
         change.replace(CELLS, sqlite.scan_cells(_module_files(spark, data_dir)))
         failed = change.written(CELLS).where("error IS NOT NULL")
         change.replace(UNREADABLE, failed.select("module", "table_name", "error"))
-    cells = store.read(CELLS).where("record = 'rows'")
+    cells = sqlite.sound_cells(store.read(CELLS), store.read(UNREADABLE))
     return cells.select("module", "table_name", "row_no", "column_name", "storage", "value")
 
 
@@ -93,11 +91,10 @@ def suggest_column_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     return suggest_columns(outlines, sqlite.scan_cells(files, ["module", "mtype"]), ALL_LAYOUTS)
 
 
-def table_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_catalog(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Expose the tables of all modules not denylisted as the SQL view ``module_tables``."""
-    tables = catalog.table_catalog(
-        read_table(spark, data_dir, "module_columns"), read_table(spark, data_dir, "denylist")
-    )
+    columns = corpora.module_catalog(spark, data_dir, Store(spark, store_dir))
+    tables = catalog.table_catalog(columns, read_table(spark, data_dir, "denylist"))
     tables.createOrReplaceTempView("module_tables")
     return spark.table("module_tables")
 
@@ -115,13 +112,19 @@ def schema_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.schema_variants(read_table(spark, data_dir, "module_columns"), modules)
 
 
-def ledger_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_stage_counts(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Count, per module type, what each stage would take from the ledger."""
-    return ledgers.stage_counts(read_table(spark, data_dir, "modules_status"))
+    return ledgers.stage_counts(corpora.module_ledger(spark, data_dir, Store(spark, store_dir)))
 
 
 def validation_batch(
-    spark: SparkSession, data_dir: str, size: int = VALIDATION_BATCH_SIZE
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    size: int = VALIDATION_BATCH_SIZE,
 ) -> DataFrame:
     """Pick the translations that one capped validation run takes, in a repeatable order."""
-    return ledgers.validation_batch(read_table(spark, data_dir, "modules_status"), size)
+    ledger = corpora.module_ledger(spark, data_dir, Store(spark, store_dir))
+    return ledgers.validation_batch(ledger, size)

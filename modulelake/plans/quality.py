@@ -83,10 +83,11 @@ def fault_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.summarize_faults(_attached(spark, data_dir).modules)
 
 
-def stale_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stale_verdicts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Preview what validating again would change in the ledger, without changing it."""
-    ledger = read_table(spark, data_dir, "modules_status")
-    return ledgers.changed_verdicts(ledger, _attached(spark, data_dir).modules)
+    store = Store(spark, store_dir)
+    now = corpora.checked(*corpora.attached(spark, data_dir, ALL_LAYOUTS, store))
+    return ledgers.changed_verdicts(corpora.module_ledger(spark, data_dir, store), now.modules)
 
 
 def denylist_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,10 +121,11 @@ def column_maxima(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.column_maxima(*_unchecked(spark, data_dir))
 
 
-def column_widths(spark: SparkSession, data_dir: str) -> DataFrame:
+def column_widths(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Measure the longest value of each text column of the fifteen tables, to size a schema."""
-    modules = corpora.catalogued(spark, data_dir)
-    return profiling.column_widths(modules.staging, modules.valid)
+    modules = corpora.catalogued(spark, data_dir, Store(spark, store_dir))
+    measured = profiling.measure_text(modules.staging)
+    return profiling.column_widths(modules.staging, modules.valid, measured)
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:

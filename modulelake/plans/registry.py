@@ -47,36 +47,41 @@ def _mark_current(store: Store, change: Transaction, snapshots: DataFrame) -> No
     change.mark(CURRENT_VERSION, max(versions, default=None))
 
 
-def _extended_manifest(store: Store, new: DataFrame) -> DataFrame:
-    """The manifest of all versions, for which only the ``new`` snapshots are parsed."""
-    manifest = registry.manifest(new)
-    if MANIFEST not in store:
-        return manifest
-    earlier = skew_join(store.read(MANIFEST), new.select("version"), ["version"], "left_anti")
-    return earlier.unionByName(manifest)
-
-
 def load_documents(
-    store: Store, fetches: DataFrame, snapshots: DataFrame, ledger: DataFrame | None = None
+    store: Store,
+    fetches: DataFrame,
+    snapshots: DataFrame,
+    ledger: DataFrame | None = None,
+    version: int | None = None,
 ) -> DataFrame:
-    """Store new versions with their manifest and ledger rows, and tell what became of each fetch.
+    """Store new versions with their manifest, and tell what became of each fetch.
 
-    ``snapshots`` are taken as already checked. ``ledger`` starts a store that has none yet.
+    ``snapshots`` are taken as already checked. The new entries are added to the store's download
+    ledger, which ``ledger`` starts if there is none yet. With a ``version``, only that is loaded;
+    if it can't be, ``LookupError`` is raised and nothing changes.
     """
+    if version is not None:
+        fetches = fetches.where(fetches.requested_version == version)
+        snapshots = snapshots.where(snapshots.version == version)
     adopted = _unstored(store, SNAPSHOTS, snapshots)
     unseen = registry.unseen_fetches(fetches, _with_stored(store, SNAPSHOTS, adopted))
-    inspected = materialize(registry.inspect_fetches(unseen), "fetches")
+    inspected = registry.inspect_fetches(unseen)
     sound = inspected.where("problem IS NULL")
     new = adopted.unionByName(registry.earliest_documents(sound).select("version", "doc"))
-    if SNAPSHOTS not in store or not new.isEmpty():
+    if version is not None:
+        if _with_stored(store, SNAPSHOTS, new).where(f"version = {version:d}").isEmpty():
+            raise LookupError(f"version {version} is not stored and has no sound document")
+    starts_ledger = ledger is not None and DOWNLOAD_LEDGER not in store
+    if SNAPSHOTS not in store or starts_ledger or not new.isEmpty():
         with store.transaction() as change:
             change.append(SNAPSHOTS, new)
-            change.replace(MANIFEST, _extended_manifest(store, new))
-            _mark_current(store, change, change.written(SNAPSHOTS))
-            rows = ledgers.new_downloads(change.written(MANIFEST))
-            if ledger is not None or DOWNLOAD_LEDGER in store:
-                rows = ledgers.seed(store.read(DOWNLOAD_LEDGER, ledger), rows, DOWNLOAD_KEY)
-            change.replace(DOWNLOAD_LEDGER, rows)
+            added = change.written(SNAPSHOTS)
+            change.merge(MANIFEST, registry.manifest(added), added.select("version"))
+            _mark_current(store, change, added)
+            if starts_ledger or DOWNLOAD_LEDGER in store:
+                rows = ledgers.new_downloads(_with_stored(store, MANIFEST, change.written(MANIFEST)))
+                before = store.read(DOWNLOAD_LEDGER, ledger)
+                change.replace(DOWNLOAD_LEDGER, ledgers.seed(before, rows.distinct(), DOWNLOAD_KEY))
     return registry.load_outcomes(fetches, inspected)
 
 
@@ -120,7 +125,7 @@ def refresh_mirror_urls(
     adopted = _unstored(store, UNCHECKED_SNAPSHOTS, _snapshots(spark, data_dir))
     known = _with_stored(store, UNCHECKED_SNAPSHOTS, adopted)
     unseen = registry.unseen_fetches(read_table(spark, data_dir, "registry_fetches"), known)
-    fetched = registry.earliest_documents(materialize(registry.inspect_fetches(unseen), "fetches"))
+    fetched = registry.earliest_documents(registry.inspect_fetches(unseen))
     gained = fetched.select("version", "doc").join(known.select("version"), "version", "left_anti")
     urls = registry.mirror_urls(known.unionByName(gained))
     with store.transaction() as change:
@@ -176,10 +181,13 @@ def seed_download_ledger(
     return after.join(existing, DOWNLOAD_KEY, "left").fillna(True, ["is_new"])
 
 
-def pending_fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def pending_fetch_plan(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """List, in order, the addresses that the next download run would try."""
-    manifest = registry.manifest(_snapshots(spark, data_dir))
-    ledger = read_table(spark, data_dir, "downloads_status")
+    store = Store(spark, store_dir)
+    manifest = registry.manifest(known_snapshots(store, data_dir))
+    ledger = store.read(DOWNLOAD_LEDGER, read_table(spark, data_dir, "downloads_status"))
     return downloads.fetch_plan(ledgers.pending_downloads(manifest, ledger))
 
 

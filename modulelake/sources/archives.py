@@ -1,4 +1,8 @@
-"""ZIP archives as tables. An archive is readable only if all of its members are."""
+"""ZIP archives as tables. An archive is readable only if all of its members are.
+
+Archives come with their ``content`` or their ``location``. Members are streamed, once and at any
+size, and those that are kept go straight to a ``FileArea``.
+"""
 
 from __future__ import annotations
 
@@ -6,106 +10,149 @@ import hashlib
 import io
 import zipfile
 from collections.abc import Iterator
+from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from modulelake.sources.files import FileArea, Opener, blocks_of, deal_out, described, expand_files
 from modulelake.sources.records import expand_records, ship_with_tasks
 
-# A Spark value holds less than 2 GiB, and the rest of its batch needs room too.
-MAX_MEMBER_BYTES = 2_000_000_000
-BUFFERED_BYTES = 64 << 20
+_MEMBER = "position INT, member STRING, size BIGINT, sha256 STRING, error STRING"
 
 
 class BrokenArchive(Exception):
     """The content is no ZIP archive, or one of its members does not read."""
 
 
-def _read_member(archive: zipfile.ZipFile, info: zipfile.ZipInfo, keep: bool) -> dict:
-    if info.file_size > MAX_MEMBER_BYTES:
-        raise ValueError(f"{info.filename} unpacks to {info.file_size} bytes")
-    digest, size, kept = hashlib.sha256(), 0, []
-    with archive.open(info) as member:
-        while block := member.read(1 << 20):
-            digest.update(block)
-            size += len(block)
-            if keep:
-                kept.append(block)
-    described = {"member": info.filename, "size": size, "sha256": digest.hexdigest()}
-    return described | {"content": b"".join(kept)} if keep else described
+class StorageFailure(Exception):
+    """The storage that holds an archive failed. The task is to be tried again."""
 
 
-def list_members(content: bytes | None, buffer_bytes: int = 0) -> list[dict]:
-    """Stream through all members, which verifies their checksums, and describe the files.
+class _StoredArchive(io.RawIOBase):
+    """Tells a failure of the storage from damage, for which some codecs raise OSError too."""
 
-    They keep their ``content`` if together they unpack to less than ``buffer_bytes``.
-    """
+    def __init__(self, file: pa.NativeFile) -> None:
+        self._file, self._size, self._position = file, file.size(), 0
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        if whence == io.SEEK_SET and offset < 0:
+            raise ValueError("an offset points before the start")
+        self._position = max((0, self._position, self._size)[whence] + offset, 0)
+        return self._position
+
+    def read(self, size: int = -1) -> bytes:
+        if (left := self._size - self._position) <= 0:
+            return b""
+        try:
+            data = self._file.read_at(left if size < 0 else min(size, left), self._position)
+        except OSError as error:
+            raise StorageFailure(str(error)) from error
+        self._position += len(data)
+        return data
+
+
+@contextmanager
+def _reporting_damage() -> Iterator[None]:
     try:
-        with zipfile.ZipFile(io.BytesIO(content or b"")) as archive:
-            keep = sum(info.file_size for info in archive.infolist()) < buffer_bytes
-            members = [
-                _read_member(archive, info, keep) | {"position": position}
-                for position, info in enumerate(archive.infolist(), start=1)
-            ]
-    except MemoryError:
+        yield
+    except (MemoryError, StorageFailure):
         raise
     except Exception as error:
         # Each codec reports damage with exceptions of its own.
         raise BrokenArchive(f"bad archive: {str(error) or type(error).__name__}") from error
-    return [member for member in members if not member["member"].endswith("/")]
 
 
-def _unpack(content: bytes | None) -> Iterator[dict]:
-    try:
-        files = list_members(content, BUFFERED_BYTES)
-    except BrokenArchive as error:
-        yield {"position": 0, "error": str(error)}
-        return
-    if all("content" in file for file in files):
-        yield from files
-        return
-    # The archive is sound but too large to hold unpacked, so its files are read again one by one.
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        for file in files:
-            yield file | {"content": archive.read(archive.infolist()[file["position"] - 1])}
-
-
-def _verify(content: bytes | None) -> Iterator[dict]:
-    try:
-        files = list_members(content)
-    except BrokenArchive as error:
-        yield {"error": str(error)}
-        return
-    listing = sorted({(file["member"], file["sha256"]) for file in files})
-    yield {"edition": hashlib.sha256(ascii(listing).encode()).hexdigest()}
+def _members(file: pa.NativeFile) -> Iterator[tuple[int, str, Iterator[bytes]]]:
+    """Each file's position, name and bytes. Reading those to their end verifies the checksum."""
+
+    def inflate(info: zipfile.ZipInfo) -> Iterator[bytes]:
+        with _reporting_damage(), archive.open(info) as member:
+            yield from blocks_of(member)
+
+    with file:
+        with _reporting_damage():
+            archive = zipfile.ZipFile(_StoredArchive(file))
+        for position, info in enumerate(archive.infolist(), start=1):
+            if info.filename.endswith("/"):
+                _digest(inflate(info))
+            else:
+                yield position, info.filename, inflate(info)
+
 
+def _digest(blocks: Iterator[bytes]) -> str:
+    digest = hashlib.sha256()
+    for block in blocks:
+        digest.update(block)
+    return digest.hexdigest()
 
-def _other_columns(archives: DataFrame) -> list[str]:
-    return [name for name in archives.columns if name != "content"]
 
+def edition_of(file: pa.NativeFile) -> str:
+    """A digest of the names and bytes that an archive unpacks to. Raises ``BrokenArchive``."""
+    listing = sorted({(name, _digest(blocks)) for _, name, blocks in _members(file)})
+    return hashlib.sha256(ascii(listing).encode()).hexdigest()
 
-def unpack(archives: DataFrame) -> DataFrame:
-    """Turn each archive in ``content`` into one row per file, keeping the other columns.
+
+def _unpack(file: pa.NativeFile, area: FileArea) -> list[dict]:
+    drafts = []
+    try:
+        for position, name, blocks in _members(file):
+            drafts.append((position, name, area.draft(blocks)))
+    except BrokenArchive as error:
+        for *_, draft in drafts:
+            area.discard(draft)
+        return [{"position": 0, "error": str(error)}]
+    for *_, draft in drafts:
+        area.keep(draft)
+    return [
+        {"position": position, "member": name, "size": draft.size, "sha256": draft.sha256}
+        for position, name, draft in drafts
+    ]
+
+
+def unpack(archives: DataFrame, area: FileArea) -> DataFrame:
+    """Write each archive's files to ``area``, and return one row per file with the other columns.
 
     ``position`` counts members from 1, directories included, although those give no row. A broken
-    archive gives a single row with position 0 and the ``error``.
+    archive leaves no files, and gives a single row with position 0 and the ``error``.
     """
-    return expand_records(
-        archives,
-        _unpack,
-        ["content"],
-        _other_columns(archives),
-        "position INT, member STRING, size BIGINT, sha256 STRING, content BINARY, error STRING",
-    )
+    opener = Opener()
+
+    def decode(source: bytes | str | None) -> list[dict]:
+        return _unpack(opener.open(source), area)
+
+    return expand_files(archives, decode, [], described(archives), _MEMBER)
+
+
+def unpack_first_sound(choices: DataFrame, area: FileArea) -> DataFrame:
+    """Like ``unpack`` for each list of (url, location) ``copies``, up to the first that is sound."""
+    opener = Opener()
+
+    def decode(copies: list[dict]) -> Iterator[dict]:
+        for copy in copies:
+            members = _unpack(opener.open(copy["location"]), area)
+            yield from (member | {"url": copy["url"]} for member in members)
+            if not any("error" in member for member in members):
+                return
+
+    dealt = deal_out(choices.selectExpr("copies", "copies[0].location AS location"))
+    return expand_records(dealt, decode, ["copies"], [], f"url STRING, {_MEMBER}")
 
 
 def verify(archives: DataFrame) -> DataFrame:
-    """Replace each archive's ``content`` by an ``error`` or by the digest of its ``edition``.
+    """Replace each archive by an ``error`` or by the digest of its ``edition``."""
+    opener = Opener()
 
-    Two archives are the same edition if they unpack to the same names with the same bytes.
-    """
-    return expand_records(
-        archives, _verify, ["content"], _other_columns(archives), "edition STRING, error STRING"
-    )
+    def decode(source: bytes | str | None) -> Iterator[dict]:
+        try:
+            yield {"edition": edition_of(opener.open(source))}
+        except BrokenArchive as error:
+            yield {"error": str(error)}
+
+    return expand_files(archives, decode, [], described(archives), "edition STRING, error STRING")
 
 
 ship_with_tasks(__name__)

@@ -2,43 +2,46 @@
 
 from __future__ import annotations
 
-import math
-import os
+import itertools
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
-from modulelake.sources.records import expand_records
+from modulelake.scratch import scratch_path
+from modulelake.sources.files import with_content
 
-BYTES_PER_TASK = 128 << 20
+NAMES_PER_PAGE = 50_000
 
+_LISTING = pa.schema({"path": pa.string(), "millis": pa.int64(), "location": pa.string()})
+
+
+def _statuses(spark: SparkSession, folder: str) -> Iterator[tuple[str, int, str]]:
+    root = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    statuses = root.getFileSystem(spark._jsc.hadoopConfiguration()).listStatusIterator(root)
+    while statuses.hasNext():
+        if (status := statuses.next()).isFile():
+            path = status.getPath()
+            yield path.getName(), status.getModificationTime(), path.toUri().toString()
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files at the top of a shared folder or bucket, as (path, modified_at, content).
+
+def list_folder(spark: SparkSession, folder: str, page: int = NAMES_PER_PAGE) -> DataFrame:
+    """The files at the top of a shared folder or bucket, as (path, modified_at, location).
 
     Spark's ``binaryFile`` source would skip empty files and names that start with '_', and both are
-    modules. So the names are listed with Arrow's file systems, and the executors read the bytes.
+    modules. So the names are streamed into a shared table, one ``page`` at a time.
     """
-    address = folder if "://" in folder else os.path.abspath(folder)
-    file_system, root = fs.FileSystem.from_uri(address)
-    files = [info for info in file_system.get_file_info(fs.FileSelector(root)) if info.is_file]
-    listing = pa.table(
-        {
-            "path": pa.array([info.base_name for info in files], pa.string()),
-            "modified_at": pa.array([info.mtime for info in files], pa.timestamp("us", "UTC")),
-        }
-    )
-    by_size = math.ceil(sum(info.size for info in files) / BYTES_PER_TASK)
-    tasks = max(by_size, min(len(files), spark.sparkContext.defaultParallelism), 1)
+    target = scratch_path(spark, "listing")
+    for rows in itertools.chain([()], itertools.batched(_statuses(spark, folder), page)):
+        table = pa.Table.from_struct_array(pa.array(rows, pa.struct(_LISTING)))
+        spark.createDataFrame(table).coalesce(1).write.parquet(target, mode="append")
+    listing = spark.read.parquet(target)
+    return listing.selectExpr("path", "timestamp_millis(millis) AS modified_at", "location")
 
-    def read(path: str) -> Iterator[dict]:
-        with file_system.open_input_stream(f"{root}/{path}", compression=None) as stream:
-            yield {"content": stream.readall()}
 
-    names = spark.createDataFrame(listing).repartition(tasks, "path")
-    return expand_records(names, read, ["path"], names.columns, "content BINARY")
+def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Like ``list_folder``, with the ``content`` that the executors read from each location."""
+    return with_content(list_folder(spark, folder))
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:

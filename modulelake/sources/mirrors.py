@@ -1,4 +1,4 @@
-"""Fetch archives from live mirrors, on the executors."""
+"""Fetch archives from live mirrors, on the executors and straight onto shared storage."""
 
 from __future__ import annotations
 
@@ -10,80 +10,91 @@ import urllib.parse
 import urllib.request
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modulelake.functions.urls import escape_url
-from modulelake.scratch import materialize
-from modulelake.sources.archives import MAX_MEMBER_BYTES, BrokenArchive, list_members
+from modulelake.scratch import materialize, scratch_path
+from modulelake.sources.archives import BrokenArchive, edition_of
+from modulelake.sources.files import FileArea, Opener, blocks_of
 from modulelake.sources.records import expand_records, ship_with_tasks
 
 
+class _NoDelivery(Exception):
+    """Carries what a mirror answered instead of an archive."""
+
+
+def _host(url: str) -> str:
+    return url.partition("://")[2].partition("/")[0]
+
+
 @dataclass
 class MirrorClient:
     """How mirrors are asked. Each task works with a copy of its own.
 
-    ``timeout`` bounds each wait and ``deadline`` a whole transfer, in seconds. A host that gives no
-    answer ``patience`` times in a row is passed over for ``rest`` seconds, so a dead first mirror
-    does not cost every entry a timeout. Addresses come from the registry, which is not trusted: add
+    A transfer may take any time and size, and fails only after ``timeout`` seconds without
+    progress. A host that gives no answer ``patience`` times in a row is asked last for the next
+    ``rest`` seconds, so a dead first mirror does not cost every entry a timeout. No entry fails
+    before all its addresses were asked. Addresses come from the registry, which is not trusted: add
     'file' to ``schemes`` only for a mirror that is mounted on the executors.
     """
 
     timeout: float = 30.0
-    deadline: float = 1800.0
     patience: int = 3
     rest: float = 120.0
     schemes: Sequence[str] = ("http", "https")
-    _silences: dict[str, list[float]] = field(default_factory=dict, init=False, repr=False)
-
-    def try_in_order(self, urls: Sequence[str]) -> Iterator[dict]:
-        """The answers of the addresses, up to the first that serves a sound archive."""
-        for url in urls:
-            answer = self._ask(url)
-            try:
-                list_members(answer.get("content"))
-                sound = answer["status"] == 200
-            except BrokenArchive:
-                sound = False
-            yield answer | {"url": url, "sound": sound}
-            if sound:
-                return
-
-    def _ask(self, url: str) -> dict:
-        silences = []
+    _silences: dict[str, tuple[int, float]] = field(default_factory=dict, init=False, repr=False)
+    _opener: Opener = field(default_factory=Opener, init=False, repr=False)
+
+    def try_in_order(self, area: FileArea, urls: Sequence[str]) -> Iterator[dict]:
+        """The answers of the addresses, up to the first that serves a sound archive.
+
+        Those that were put off, and then not needed, come last with ``asked`` false.
+        """
+        put_off = [url for url in urls if self._is_resting(url)]
+        queue = [url for url in urls if url not in put_off] + put_off
+        while queue:
+            answer = self._ask(area, queue.pop(0))
+            yield answer
+            if answer["sound"]:
+                break
+        yield from ({"url": url, "asked": False, "sound": False} for url in queue if url in put_off)
+
+    def _is_resting(self, url: str) -> bool:
+        silences, latest = self._silences.get(_host(url), (0, 0.0))
+        return silences >= self.patience and time.monotonic() < latest + self.rest
+
+    def _ask(self, area: FileArea, url: str) -> dict:
+        answer = {"url": url, "asked": True, "sound": False}
         try:
-            scheme, host, *_ = urllib.parse.urlsplit(url)
-            if scheme not in self.schemes:
-                return {"reason": "this kind of address is not allowed"}
-            if host:
-                silences = self._silences.setdefault(host, [])
-            if len(silences) >= self.patience and time.monotonic() < silences[-1] + self.rest:
-                return {"reason": "passed over, because its host does not answer"}
-            answer = self._transfer(url)
-        except OSError as error:
-            silences.append(time.monotonic())
-            return {"reason": str(error)}
-        except (ValueError, http.client.HTTPException) as error:
-            return {"reason": str(error)}
-        silences.clear()
-        return answer
-
-    def _transfer(self, url: str) -> dict:
-        # A request line must be ASCII; everything that already is stays as it is.
-        address = urllib.parse.quote(url, safe=string.punctuation)
-        give_up = time.monotonic() + self.deadline
+            answer |= {"status": 200, "location": area.keep(area.draft(self._transfer(url)))}
+            edition_of(self._opener.open(answer["location"]))
+        except _NoDelivery as refusal:
+            return answer | refusal.args[0]
+        except BrokenArchive:
+            return answer
+        return answer | {"sound": True}
+
+    def _transfer(self, url: str) -> Iterator[bytes]:
+        silences, _ = self._silences.pop(_host(url), (0, 0.0))
         try:
+            if urllib.parse.urlsplit(url).scheme not in self.schemes:
+                raise ValueError("this kind of address is not allowed")
+            # A request line must be ASCII; everything that already is stays as it is.
+            address = urllib.parse.quote(url, safe=string.punctuation)
             with urllib.request.urlopen(address, timeout=self.timeout) as response:
-                content = bytearray()
-                while block := response.read1(1 << 20):
-                    content += block
-                    if len(content) > MAX_MEMBER_BYTES or time.monotonic() > give_up:
-                        raise ValueError(f"gave up after {len(content)} bytes")
-                return {"status": response.status or 200, "content": bytes(content)}
+                if response.status not in (None, 200):
+                    raise _NoDelivery({"status": response.status})
+                yield from blocks_of(response)
         except urllib.error.HTTPError as refusal:
             refusal.close()
-            return {"status": refusal.code}
+            raise _NoDelivery({"status": refusal.code}) from refusal
+        except (OSError, ValueError, http.client.HTTPException) as error:
+            if isinstance(error, OSError) and _host(url):
+                self._silences[_host(url)] = silences + 1, time.monotonic()
+            raise _NoDelivery({"reason": str(error)}) from error
 
 
 def fetch_live(
@@ -91,26 +102,29 @@ def fetch_live(
 ) -> DataFrame:
     """Try each entry's ``urls`` in order until one serves a sound archive.
 
-    Returns what the mirrors answered, as (url, status, content, reason) with one row per address.
-    Entries with the same addresses share one transfer, and at most ``connections`` transfers run
-    at a time. The answers are written down at once, so later steps never ask a mirror again.
+    Returns what the mirrors answered, as (url, status, location, reason, asked) with one row per
+    address. Entries with the same addresses share one transfer, and at most ``connections``
+    transfers run at a time. Each task writes down its answers before anything is shuffled, so the
+    loss of an executor repeats only the transfers of its running tasks.
     """
-    connections = connections or entries.sparkSession.sparkContext.defaultParallelism
+    spark = entries.sparkSession
     wanted = (
         entries.where("urls IS NOT NULL")
         .selectExpr(f"transform(array_compact(urls), url -> {escape_url('url')}) AS urls")
         .distinct()
-        .repartition(connections)
+        .repartition(connections or spark.sparkContext.defaultParallelism)
     )
+    area = FileArea(spark, scratch_path(spark, "archives"))
     transfers = expand_records(
         wanted,
-        (client or MirrorClient()).try_in_order,
+        partial((client or MirrorClient()).try_in_order, area),
         ["urls"],
         [],
-        "url STRING, status INT, content BINARY, reason STRING, sound BOOLEAN",
+        "url STRING, status INT, location STRING, reason STRING, asked BOOLEAN, sound BOOLEAN",
     )
-    best = F.expr("max_by(struct(status, content, reason), sound) AS answer")
-    return materialize(transfers.groupBy("url").agg(best).select("url", "answer.*"), "answers")
+    best = F.expr("max(struct(sound, asked, status, location, reason)) AS answer")
+    answers = materialize(transfers, "transfers").groupBy("url").agg(best)
+    return answers.select("url", "answer.*").drop("sound")
 
 
 ship_with_tasks(__name__)

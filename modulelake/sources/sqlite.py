@@ -1,14 +1,14 @@
-"""SQLite files as tables, read on the executors from a binary ``content`` column.
+"""SQLite files as tables, read on the executors from their ``content`` or their ``location``.
 
-Databases are opened in memory, so no task touches a local disk. Whatever is wrong with a file comes
-back as a row, and never fails the job.
+A file on a mounted file system is read where it lies, and any other in memory, so no task touches
+a local disk. Each table is decoded once. Whatever is wrong with a file comes back as a row, and
+never fails the job.
 """
 
 from __future__ import annotations
 
 import math
 import sqlite3
-from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import closing
 from decimal import Decimal
@@ -17,17 +17,20 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from modulelake.layouts import Layout
-from modulelake.sources.records import expand_records, ship_with_tasks
+from modulelake.sources.files import Opener, expand_files
+from modulelake.sources.records import ship_with_tasks
 
 CHUNK_ROWS = 4096
-BUFFERED_FILE_BYTES = 8 << 20
+
+# An aggregate over the records of one column of ``scan_cells``: whether its cells count.
+SOUND_COLUMN = "every(record = 'rows')"
 
 _STORAGE_CLASSES = {type(None): "null", int: "integer", float: "real", str: "text", bytes: "blob"}
 _TABLES = """
     SELECT CAST(name AS TEXT) FROM sqlite_master
     WHERE type = 'table' AND substr(name, 1, 7) <> 'sqlite_'
 """
-_UNREADABLE = (sqlite3.Error, ValueError)
+_UNREADABLE = (sqlite3.Error, ValueError, OverflowError)
 _OUTLINE = (
     "record STRING, error STRING, table_name STRING, "
     "columns ARRAY<STRUCT<column_name: STRING, ordinal: INT, declared_type: STRING>>"
@@ -41,24 +44,23 @@ def _quoted(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
 
-def _load_schema(database: sqlite3.Connection, content: bytes) -> dict[str, Columns]:
+def _connect(opener: Opener, source: bytes | str | None) -> sqlite3.Connection:
+    if isinstance(source, str) and source.startswith("file:") and "#" not in source:
+        return sqlite3.connect(f"{source}?mode=ro&immutable=1", uri=True)
+    with opener.open(source) as file:
+        content = bytearray(file.read_buffer())
     if content[18:20] == b"\x02\x02":
         # These header bytes ask for a write-ahead log, which a database in memory cannot have.
-        content = bytearray(content)
         content[18:20] = b"\x01\x01"
+    database = sqlite3.connect(":memory:")
     if content:
         database.deserialize(content)
-    database.execute("PRAGMA trusted_schema = OFF")
-    return {
-        table: [
-            (name, index + 1, declared.upper())
-            for index, name, declared, *_, hidden in database.execute(
-                f"PRAGMA table_xinfo({_quoted(table)})"
-            )
-            if hidden != 1
-        ]
-        for (table,) in database.execute(_TABLES).fetchall()
-    }
+    return database
+
+
+def _columns(database: sqlite3.Connection, table: str) -> Columns:
+    listed = database.execute(f"PRAGMA table_xinfo({_quoted(table)})")
+    return [(name, index + 1, kind.upper()) for index, name, kind, *_, hidden in listed if hidden != 1]
 
 
 def _as_text(value: object) -> str | None:
@@ -76,25 +78,49 @@ def _column_as_text(values: Sequence, kinds: set[type]) -> Sequence[str | None]:
     return list(map(str if kinds == {int} else _as_text, values))
 
 
+def _in_stored_order(database: sqlite3.Connection, table: str) -> str:
+    """A table without row ids is stored in its primary key, and must be kept off other indexes."""
+    if database.execute(f"PRAGMA index_info({_quoted(table)})").fetchall():
+        for _, index, _, origin, _ in database.execute(f"PRAGMA index_list({_quoted(table)})"):
+            if origin == "pk":
+                return f"{_quoted(table)} INDEXED BY {_quoted(index)}"
+    return f"{_quoted(table)} NOT INDEXED"
+
+
 def _chunks(database: sqlite3.Connection, table: str, names: Iterable[str]) -> Iterator[list]:
-    """The table in stored order, a few thousand rows at a time, as one tuple per column."""
-    listed = ", ".join(map(_quoted, names))
-    cursor = database.execute(f"SELECT {listed} FROM {_quoted(table)} NOT INDEXED")
+    """The table in stored order, a few thousand rows at a time, as one sequence per column."""
+    listed, (encoding,) = list(map(_quoted, names)), database.execute("PRAGMA encoding").fetchone()
+    if encoding != "UTF-8":
+        # SQLite would make some other text of malformed UTF-16, so the bytes are decoded here.
+        listed = [
+            f"typeof({name}) = 'text', iif(typeof({name}) = 'text', CAST({name} AS BLOB), {name})"
+            for name in listed
+        ]
+    cursor = database.execute(f"SELECT {', '.join(listed)} FROM {_in_stored_order(database, table)}")
     while rows := cursor.fetchmany(CHUNK_ROWS):
-        yield list(zip(*rows))
+        columns = list(zip(*rows))
+        if encoding != "UTF-8":
+            columns = [
+                [cell.decode(encoding) if is_text else cell for is_text, cell in zip(flags, cells)]
+                for flags, cells in zip(columns[::2], columns[1::2])
+            ]
+        yield columns
 
 
 def _read_cells(database: sqlite3.Connection, table: str, columns: Columns) -> Iterator[dict]:
-    for number, chunk in enumerate(_chunks(database, table, (name for name, *_ in columns))):
-        for (name, _, declared), values in zip(columns, chunk):
-            kinds = list(map(type, values))
-            yield {
-                "column_name": name,
-                "declared_type": declared,
-                "first_row": number * CHUNK_ROWS + 1,
-                "storage": [_STORAGE_CLASSES[kind] for kind in kinds],
-                "value": _column_as_text(values, set(kinds)),
-            }
+    heads = [{"column_name": name, "declared_type": declared} for name, _, declared in columns]
+    try:
+        for number, chunk in enumerate(_chunks(database, table, (name for name, *_ in columns))):
+            for head, values in zip(heads, chunk):
+                kinds = list(map(type, values))
+                yield head | {
+                    "first_row": number * CHUNK_ROWS + 1,
+                    "storage": [_STORAGE_CLASSES[kind] for kind in kinds],
+                    "value": _column_as_text(values, set(kinds)),
+                }
+    except _UNREADABLE:
+        yield from (head | {"record": "void"} for head in heads)
+        raise
 
 
 def _read_wanted(
@@ -115,32 +141,27 @@ def _read_wanted(
         yield record
 
 
-def _decode(content: bytes, read: TableReader | None = None) -> Iterator[dict]:
-    """One 'file' record, one 'table' record per table, and the 'rows' that ``read`` gives."""
-    with closing(sqlite3.connect(":memory:")) as database:
+def _decode(
+    opener: Opener, read: TableReader | None, source: bytes | str | None
+) -> Iterator[dict]:
+    """One 'file' record, and for each table the 'rows' that ``read`` gives, then a 'table' record."""
+    with closing(_connect(opener, source)) as database:
         try:
-            schema = _load_schema(database, content)
+            database.execute("PRAGMA trusted_schema = OFF")
+            tables = database.execute(_TABLES).fetchall()
         except _UNREADABLE as error:
             yield {"record": "file", "error": str(error)}
             return
         yield {"record": "file"}
-        for table, columns in schema.items():
-            outline = {"record": "table", "table_name": table, "columns": columns}
-            # A table gives all of its rows or none. A large file is proofread instead of buffered.
+        for (table,) in tables:
+            outline = {"record": "table", "table_name": table}
             try:
-                if read is None:
-                    chunks = []
-                elif len(content) <= BUFFERED_FILE_BYTES:
-                    chunks = list(read(database, table, columns))
-                else:
-                    deque(read(database, table, columns), maxlen=0)
-                    chunks = read(database, table, columns)
+                outline["columns"] = _columns(database, table)
+                for chunk in read(database, table, outline["columns"]) if read else ():
+                    yield {"record": "rows", "table_name": table.lower()} | chunk
             except _UNREADABLE as error:
-                yield outline | {"error": str(error)}
-                continue
+                outline["error"] = str(error)
             yield outline
-            for chunk in chunks:
-                yield chunk | {"record": "rows", "table_name": table.lower()}
 
 
 def scan_schemas(files: DataFrame, keep: Sequence[str] = ("module",)) -> DataFrame:
@@ -148,20 +169,24 @@ def scan_schemas(files: DataFrame, keep: Sequence[str] = ("module",)) -> DataFra
 
     Every scan returns these records. ``record = 'file'`` comes once per file, with an ``error`` if
     its schema can't be read. ``record = 'table'`` comes once per table, with its ``columns``, and
-    with an ``error`` if its rows were asked for and can't be read.
+    with an ``error`` if those, or its rows if they were asked for, can't be read.
     """
-    return expand_records(files, _decode, ["content"], keep, _OUTLINE)
+    return expand_files(files, partial(_decode, Opener(), None), [], keep, _OUTLINE)
 
 
 def scan_cells(files: DataFrame, keep: Sequence[str] = ("module",)) -> DataFrame:
-    """The outline, plus one ``record = 'rows'`` per cell of every table, whatever its schema."""
+    """The outline, plus one ``record = 'rows'`` per cell of every table, whatever its schema.
+
+    Cells are sent as they are read. If their table then fails, a ``record = 'void'`` for each of
+    its columns takes them back; ``SOUND_COLUMN`` and ``sound_cells`` heed that.
+    """
     schema = (
         f"{_OUTLINE}, column_name STRING, declared_type STRING, first_row BIGINT, "
         "storage ARRAY<STRING>, value ARRAY<STRING>"
     )
     shared = [*keep, "record", "error", "table_name", "columns", "declared_type"]
     return (
-        expand_records(files, partial(_decode, read=_read_cells), ["content"], keep, schema)
+        expand_files(files, partial(_decode, Opener(), _read_cells), [], keep, schema)
         .selectExpr(
             *shared,
             "lower(column_name) AS column_name",
@@ -172,26 +197,35 @@ def scan_cells(files: DataFrame, keep: Sequence[str] = ("module",)) -> DataFrame
     )
 
 
+def sound_cells(scanned: DataFrame, failed: DataFrame) -> DataFrame:
+    """The cells of ``scan_cells``, without those of the ``failed`` (module, table_name)."""
+    tables = failed.selectExpr("module", "lower(table_name) AS table_name")
+    cells = scanned.where("record = 'rows'")
+    return cells if tables.isEmpty() else cells.join(tables, tables.columns, "left_anti")
+
+
 def scan_layouts(
     files: DataFrame, layouts: Sequence[Layout], keep: Sequence[str] = ("module",)
 ) -> DataFrame:
     """The outline, plus one ``record = 'rows'`` per row of each layout of the file's ``mtype``.
 
     The struct ``cells`` holds the layout's columns as text, whatever type is declared or stored.
-    A blob or malformed text in one of them makes the table unreadable.
+    A blob or malformed text in one of them makes the table unreadable. The rows before it have
+    been sent by then, and validation rejects them with their module.
     """
     wanted: dict[str, dict[str, list[str]]] = {}
     for layout in layouts:
         wanted.setdefault(layout.mtype, {})[layout.table] = layout.columns
+    opener = Opener()
 
-    def decode(content: bytes, mtype: str | None) -> Iterator[dict]:
-        return _decode(content, partial(_read_wanted, wanted.get(mtype, {})))
+    def decode(source: bytes | str | None, mtype: str | None) -> Iterator[dict]:
+        return _decode(opener, partial(_read_wanted, wanted.get(mtype, {})), source)
 
     names = list(dict.fromkeys(name for layout in layouts for name in layout.columns))
     schema = ", ".join([_OUTLINE, *(f"cells_{name} ARRAY<STRING>" for name in names)])
     arrays = ", ".join(f"coalesce(cells_{name}, array())" for name in names)
     row_type = ", ".join(f"`{name}`: STRING" for name in names)
-    return expand_records(files, decode, ["content", "mtype"], keep, schema).selectExpr(
+    return expand_files(files, decode, ["mtype"], keep, schema).selectExpr(
         *keep,
         "record",
         "error",

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from modulelake.layouts import BIBLE_LAYOUTS, DICTIONARY_LAYOUTS, ENTRIES, VERSES, Layout
+from modulelake.sources.files import locate
 from modulelake.staging import RowTable, Staging
 
 # Which table holds the raw rows of which layouts.
@@ -54,6 +55,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_located(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table of files with their ``location``, for a job that joins them with something."""
+    return locate(read_table(spark, data_dir, name))
+
+
 def read_staging(spark: SparkSession, data_dir: str, layouts: Sequence[Layout]) -> Staging:
     """The catalog and the raw rows of the given preset layouts."""
     row_tables = []

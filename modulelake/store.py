@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import copy
 import json
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
@@ -21,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from modulelake.operators.skew import skew_join
 from modulelake.scratch import scratch_path, write_parquet
+from modulelake.sources.files import FileArea
 
 CONCURRENT_WRITES = 8
 
@@ -33,7 +35,10 @@ class ConcurrentWriteError(RuntimeError):
 
 
 class Store:
-    """The tables under ``root``. Without a root, they last as long as the application."""
+    """The tables under ``root``. Without a root, they last as long as the application.
+
+    Tables name archives and unpacked files by their SHA-256, and ``area`` holds the bytes.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
@@ -41,6 +46,7 @@ class Store:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
         self._state = self._load_state()
+        self.area = FileArea(spark, f"{self.root}/files")
 
     def __contains__(self, name: str) -> bool:
         return name in self._state["tables"]
@@ -94,6 +100,21 @@ class Store:
         """Rewrite a table that many appends or merges have left in many small folders."""
         self.replace(name, self.read(name))
 
+    def unused_folders(self) -> list[str]:
+        """The folders that replaced tables and failed writes have left.
+
+        They may be removed while no writer is running, once earlier readers have finished.
+        """
+        tables = (table for section in _SECTIONS for table in self._state[section].values())
+        used = {"/".join(folder.split("/")[:3]) for table in tables for folder in table["folders"]}
+        found = (
+            f"{section}/{name}/{folder}"
+            for section in _SECTIONS
+            for name in self._names_in(section)
+            for folder in self._names_in(f"{section}/{name}")
+        )
+        return sorted(f"{self.root}/{folder}" for folder in found if folder not in used)
+
     def create_views(self) -> None:
         """Expose every table to ``spark.sql``, with underscores for the dots in its name."""
         for name in self.tables():
@@ -106,12 +127,17 @@ class Store:
     def _commit_path(self, number: int):
         return self._path(f"{self.root}/_commits/{number:010d}.json")
 
+    def _names_in(self, folder: str) -> list[str]:
+        path = self._path(f"{self.root}/{folder}")
+        statuses = self._files.listStatus(path) if self._files.isDirectory(path) else []
+        return [status.getPath().getName() for status in statuses]
+
     def _load_state(self) -> dict:
-        folder = self._commit_path(0).getParent()
-        commits = len(self._files.listStatus(folder)) if self._files.exists(folder) else 0
+        names = self._names_in("_commits")
+        commits = [int(name[:10]) for name in names if re.fullmatch(r"\d{10}\.json", name)]
         if not commits:
             return {"commit": 0, "tables": {}, "replaced": {}, "marks": {}}
-        stream = self._files.open(self._commit_path(commits))
+        stream = self._files.open(self._commit_path(max(commits)))
         try:
             return json.loads(stream.readAllBytes())
         finally:
@@ -155,12 +181,34 @@ class Transaction:
         self.drop(name)
         self.append(name, rows)
 
+    def replace_stacked(
+        self, prefix: str, rows: DataFrame, tables: Mapping[str, Sequence[str]]
+    ) -> None:
+        """Replace the tables ``<prefix>.<table_name>`` in one write of their stacked rows.
+
+        ``tables`` gives the columns of each, which are all that its readers see.
+        """
+        rows = rows.selectExpr("*", f"{self.number} AS _commit")
+        stack, store = f"tables/{prefix}/{self.number}-{uuid.uuid4().hex}", self._store
+
+        def write() -> None:
+            rows.write.partitionBy("table_name").parquet(f"{store.root}/{stack}")
+            for part in tables:
+                store._files.mkdirs(store._path(f"{store.root}/{stack}/table_name={part}"))
+
+        future = self._submit(write)
+        for part, columns in tables.items():
+            self.drop(name := f"{prefix}.{part}")
+            schema = StructType([rows.schema[column] for column in (*columns, "_commit")])
+            table = {"schema": schema.jsonValue(), "folders": [f"{stack}/table_name={part}"]}
+            self._state["tables"][name], self._writes["tables", name] = table, (future, table)
+
     def merge(self, name: str, rows: DataFrame, groups: DataFrame) -> None:
         """Put ``rows`` in the place of all stored rows that match a row of ``groups``.
 
         The rest of the table is not rewritten: readers skip the replaced groups.
         """
-        if name in self._store:
+        if name in self._state["tables"]:
             self._write("replaced", name, groups)
         self.append(name, rows)
 
@@ -203,6 +251,8 @@ class Transaction:
             raise ValueError(f"{name} holds {stored}, not {rows.schema.simpleString()}")
         folder = f"{section}/{name}/{self.number}-{uuid.uuid4().hex}"
         table["folders"].append(folder)
-        write = inheritable_thread_target(self._store.spark)(write_parquet)
-        future = self._pool.submit(write, rows, f"{self._store.root}/{folder}")
+        future = self._submit(lambda: write_parquet(rows, f"{self._store.root}/{folder}"))
         self._writes[section, name] = future, table | {"folders": [folder]}
+
+    def _submit(self, write: Callable[[], None]) -> Future:
+        return self._pool.submit(inheritable_thread_target(self._store.spark)(write))

@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from modulelake.operators.skew import skew_join
 from modulelake.scratch import materialize
 from modulelake.sources import archives
 from modulelake.store import Store, Transaction
 from modulelake.streaming.runner import follow, table_stream
 
-CONTENTS = "stream.file_contents"
 MEMBERS = "stream.archive_members"
 BROKEN = "stream.broken_archives"
 
@@ -20,19 +18,13 @@ BROKEN = "stream.broken_archives"
 def follow_archives(
     store: Store, answers: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Index the members of every served archive, and keep their bytes by SHA-256."""
+    """Index the members of every served archive, and keep their bytes in the store's ``area``."""
 
     def handle(change: Transaction, batch: DataFrame) -> None:
         served = batch.where("status = 200").select("url", "content")
-        unpacked = materialize(archives.unpack(served), "members", store.spark)
-        members = unpacked.where("error IS NULL")
+        unpacked = materialize(archives.unpack(served, store.area), "members", store.spark)
         change.append(BROKEN, unpacked.where("error IS NOT NULL").select("url", "error"))
-        change.append(MEMBERS, members.drop("content", "error"))
-        unseen = members.select("sha256", "content")
-        if CONTENTS in store:
-            stored = store.read(CONTENTS).select("sha256")
-            unseen = skew_join(unseen, stored, ["sha256"], "left_anti")
-        change.append(CONTENTS, unseen.dropDuplicates(["sha256"]))
+        change.append(MEMBERS, unpacked.where("error IS NULL").drop("error"))
 
     return follow(store, "archives", answers, handle, interval)
 

@@ -10,6 +10,7 @@ from modulelake.layouts import BIBLE_LAYOUTS, VERSES
 from modulelake.operators import catalog
 from modulelake.operators.publishing import in_key_order
 from modulelake.plans.corpora import from_files
+from modulelake.sources.files import locate
 from modulelake.store import Store, Transaction
 from modulelake.streaming.runner import follow, table_stream
 
@@ -22,6 +23,7 @@ def follow_module_files(
 ) -> StreamingQuery:
     """Keep a module ledger and the verses of the valid translations.
 
+    ``files`` is a stream of (path, modified_at, location), so choosing among them moves no bytes.
     If a module is delivered again, the file modified last decides, in whatever order they come.
     """
 
@@ -29,7 +31,7 @@ def follow_module_files(
         latest = (
             catalog.list_modules(batch)
             .groupBy("module", "abr", "mtype")
-            .agg(F.expr("max(struct(modified_at, content)) AS file"))
+            .agg(F.expr("max(struct(modified_at, location)) AS file"))
             .select("module", "abr", "mtype", "file.*")
         )
         if LEDGER in store:
@@ -67,5 +69,6 @@ def stream_module_verdicts(
 ) -> DataFrame:
     """Attach, validate and consolidate module files as they land, and return their verdicts."""
     store = Store(spark, store_dir)
-    follow_module_files(store, table_stream(store, data_dir, "module_files")).awaitTermination()
+    files = locate(table_stream(store, data_dir, "module_files"))
+    follow_module_files(store, files).awaitTermination()
     return module_verdicts(store)

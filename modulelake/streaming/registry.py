@@ -26,7 +26,7 @@ def follow_fetches(
 
     def handle(change: Transaction, batch: DataFrame) -> None:
         unseen = registry.unseen_fetches(batch, snapshots)
-        inspected = materialize(registry.inspect_fetches(unseen), "fetches", store.spark)
+        inspected = registry.inspect_fetches(unseen, store.spark)
         rejected = inspected.where("problem IS NOT NULL")
         change.append(REJECTED, rejected.select("fetch_id", "requested_version", "problem", "doc"))
         winners = registry.earliest_documents(inspected.where("problem IS NULL"))

@@ -13,7 +13,9 @@ from modulelake.scratch import short_lived, write_parquet
 from modulelake.sources.tables import read_table, table_path
 from modulelake.store import Store, Transaction
 
-BATCHES = 3
+# A batch holds at most so many bytes for each core, and a small input still comes in several.
+BYTES_PER_CORE = 256 << 20
+LEAST_BATCHES = 3
 
 BatchHandler = Callable[[Transaction, DataFrame], None]
 
@@ -52,33 +54,51 @@ def follow(
     )
 
 
-def _landed(store: Store, name: str, table: DataFrame, batches: int) -> str:
-    """Split a table into several files per task, once, and return the folder that holds them."""
-    mark = f"landing.{name}"
-    if store.mark(mark) is None:
-        folder = f"_landing/{name}-{uuid.uuid4().hex}"
-        per_file = math.ceil(table.count() / batches / max(table.rdd.getNumPartitions(), 1))
-        write_parquet(table, f"{store.root}/{folder}", maxRecordsPerFile=per_file)
-        with store.transaction() as change:
-            change.mark(mark, folder)
-    return f"{store.root}/{store.mark(mark)}"
+def _landed(store: Store, name: str, table: DataFrame, unused: Sequence[str]) -> str:
+    """Split the rows of a one-file table that are new to the store into several files per task.
+
+    A later file is taken to continue the earlier one. Returns a pattern for all rows so far.
+    """
+    spark, path = store.spark, store.spark._jvm.org.apache.hadoop.fs.Path
+    folder = path(f"{store.root}/_landing/{name}")
+    files, pattern = folder.getFileSystem(spark._jsc.hadoopConfiguration()), f"{folder}/from-*"
+    started = bool(files.globStatus(path(pattern)))
+    done = spark.read.schema(table.schema).parquet(pattern).count() if started else 0
+    new = table.where(f"_metadata.row_index >= {done}").drop(*unused)
+    if (rows := new.count()) or not started:
+        draft = path(folder, f"draft-{uuid.uuid4().hex}")
+        per_file = math.ceil(rows / LEAST_BATCHES / max(table.rdd.getNumPartitions(), 1))
+        write_parquet(new, str(draft), maxRecordsPerFile=per_file)
+        if not files.rename(draft, path(folder, f"from-{done}")):
+            raise OSError(f"could not rename {draft}")
+    return pattern
 
 
 def table_stream(
-    store: Store, data_dir: str, name: str, unused: Sequence[str] = (), batches: int = BATCHES
+    store: Store,
+    data_dir: str,
+    name: str,
+    unused: Sequence[str] = (),
+    batch_bytes: int | None = None,
 ) -> DataFrame:
-    """Read an input table, less its ``unused`` columns, as a stream of about ``batches`` batches.
+    """Read an input table, less its ``unused`` columns, as a stream of bounded batches.
 
     A folder of files is followed where it lies, so a later run picks up the files added since. A
     batch cannot hold less than a file, so a table that is one file is first split into the store.
     """
     spark, folder = store.spark, table_path(data_dir, name)
-    table = read_table(spark, data_dir, name).drop(*unused)
-    files = table.inputFiles()
-    if all(file.endswith(f"/{name}.parquet") for file in files):
-        folder = _landed(store, name, table, batches)
-        files = spark.read.schema(table.schema).parquet(folder).inputFiles()
-    per_batch = max(math.ceil(len(files) / batches), 1)
-    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch)
-    # A file counts however old it is when it lands.
-    return reader.option("maxFileAge", "36500d").parquet(folder)
+    table = read_table(spark, data_dir, name)
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    if path(folder).getFileSystem(spark._jsc.hadoopConfiguration()).isFile(path(folder)):
+        folder = _landed(store, name, table, unused)
+    files = path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+    parts = (status.getPath() for status in files.globStatus(path(folder)))
+    share = sum(files.getContentSummary(part).getLength() for part in parts) // (LEAST_BATCHES - 1)
+    bound = batch_bytes or BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return (
+        spark.readStream.schema(table.drop(*unused).schema)
+        .option("maxBytesPerTrigger", min(share - 1, bound) if share > 1 else bound)
+        # A file counts however old it is when it lands.
+        .option("maxFileAge", "36500d")
+        .parquet(folder)
+    )

@@ -178,6 +178,68 @@ class BruteForce:
                 for each in valid:
                     yield from ({"version": version} | row for row in each.table(layouts.VERSES))
 
+    @staticmethod
+    def stacked(version, modules, layout, names):
+        for each in modules:
+            for row in each.table(layout):
+                cells = {name: row.get(name) for name in ["module", "abr", *names.split()]}
+                yield dict(version=version, table_name=layout.table) | cells
+
+    def import_one_version(self):
+        names = """name value book_number book_color short_name title long_name is_present
+            sorting_order chapter verse text introduction order_if_several indication applicable_to
+            language meaning"""
+        stored = [row["version"] for row in read_rows(self.data_dir, "registry_snapshots")]
+        version = max(stored, default=None)
+        valid = [each for each in self.imported.get(version, []) if each.is_valid()]
+        for layout in layouts.IMPORTED_LAYOUTS:
+            if self.conflicts(valid, layout):
+                break
+            yield from self.stacked(version, valid, layout, names)
+        introduced = [each for each in valid if not self.conflicts([each], layouts.INTRODUCTIONS)]
+        if not self.conflicts(introduced, layouts.INTRODUCTIONS):
+            yield from self.stacked(version, introduced, layouts.INTRODUCTIONS, names)
+
+    def import_all_dictionaries(self):
+        names = """name value id fragment topic definition short_definition lexeme transliteration
+            pronunciation indication applicable_to meaning group_id strong_number variation
+            standard_form book_number chapter_number verse_number type input output"""
+        denied = {row["module"] for row in read_rows(self.data_dir, "denylist")}
+        for version, modules in self.imported.items():
+            kept = [each for each in modules if each.is_valid("dictionary") and each.name not in denied]
+            for layout in layouts.DICTIONARY_LAYOUTS:
+                if not self.conflicts(kept, layout):
+                    yield from self.stacked(version, kept, layout, names)
+
+    def import_lineage(self):
+        entries = self.manifest + self.sql("stream_registry_manifest")
+        folders = self.folders(entries)
+        refused = {row["version"]: row["refused_table"] for row in self.import_version_report()}
+        for entry in entries:
+            version, url = entry["version"], next(iter(self.good_urls(entry)), None)
+            files = {name: writes[-1][1] for name, writes in self.folders([entry])[version].items()}
+            for each in self.modules(files) or [None]:
+                if each is None:
+                    outcome = "no_module" if url else "download_failed" if entry["urls"] else "no_mirrors"
+                elif folders[version][f"{each.name}.SQLite3"][-1][0] != entry["abr"]:
+                    outcome = "overwritten"
+                elif not each.attached or each.mtype != "bible":
+                    outcome = "other_type" if each.attached else "not_attached"
+                elif each.faulty_tables:
+                    outcome = "invalid"
+                else:
+                    stopped = refused[version] in ("info", "books", "books_all", "verses")
+                    outcome = "not_published" if stopped else "published"
+                yield dict(
+                    version=version,
+                    entry_abr=entry["abr"],
+                    module=each and each.name,
+                    url=url,
+                    outcome=outcome,
+                    faulty_tables=each.faulty_tables if outcome == "invalid" else None,
+                    verses=len(each.table(layouts.VERSES)) if outcome == "published" else 0,
+                )
+
     def import_version_report(self):
         verses = Counter(row["version"] for row in self.import_all_versions())
         entries = self.manifest + self.sql("stream_registry_manifest")

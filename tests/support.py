@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from modulelake.operators.catalog import list_modules
+from modulelake.sources.files import with_content
 from modulelake.sources.tables import SCHEMAS
 
 _ARROW_TYPES = {
@@ -91,6 +92,16 @@ def rows_of(frame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(cell is not None, cell) for cell in row])
 
 
+def with_stored_content(store, rows):
+    """Add the ``content`` that a store keeps for each row's ``sha256``."""
+    return with_content(store.area.located(rows.where("sha256 IS NOT NULL")))
+
+
+def stored_contents(store) -> list[bytes]:
+    """The bytes of all files in a store's area, drafts included."""
+    return sorted(path.read_bytes() for path in Path(store.root).glob("files/*/*"))
+
+
 def _comparable(row: dict, worded: tuple[str, ...]) -> tuple:
     def cell(name, value):
         if value is None:

@@ -1,3 +1,4 @@
+import hashlib
 import io
 import urllib.error
 import urllib.request
@@ -9,8 +10,9 @@ import pytest
 from modulelake import Store
 from modulelake.plans import downloads as jobs
 from modulelake.sources import archives, mirrors
+from modulelake.sources.files import Draft
 from tests.samples import document
-from tests.support import archive, rows_of, write_tables
+from tests.support import archive, rows_of, stored_contents, with_stored_content, write_tables
 
 GOOD = archive((".SQLite3", b"module"), ("old/", b""), ("old/../../notes.txt", b"notes"))
 # Damage made up for these tests: a wrong checksum in the last member.
@@ -19,32 +21,50 @@ CORRUPT = GOOD.replace(b"txtnotes", b"txtNOTES")
 
 def folder(spark, store_dir):
     store = Store(spark, store_dir)
-    files = store.read(jobs.FOLDERS).join(store.read(jobs.FILES), "file_id")
+    files = with_stored_content(store, store.read(jobs.FOLDERS))
     return dict(rows_of(files, "file_name", "content"))
 
 
-def test_an_archive_gives_all_of_its_files_or_none(spark):
-    contents = {"good": GOOD, "corrupt": CORRUPT, "cut": GOOD[:-9], "empty": b"", "null": None}
+def test_an_archive_gives_all_of_its_files_or_none(spark, store):
+    corrupt = archive(("sound", b"lost too"), ("txt", b"notes")).replace(b"txtnotes", b"txtNOTES")
+    contents = {"good": GOOD, "corrupt": corrupt, "cut": GOOD[:-9], "empty": b"", "null": None}
     frame = spark.createDataFrame(list(contents.items()), "url STRING, content BINARY")
-    unpacked = archives.unpack(frame).selectExpr("url", "position", "content", "error IS NULL")
-    assert rows_of(unpacked) == [
+    unpacked = archives.unpack(frame, store.area)
+    assert rows_of(unpacked.selectExpr("url", "position", "sha256", "error IS NULL")) == [
         ("corrupt", 0, None, False),
         ("cut", 0, None, False),
         ("empty", 0, None, False),
-        ("good", 1, b"module", True),
-        ("good", 3, b"notes", True),
+        ("good", 1, hashlib.sha256(b"module").hexdigest(), True),
+        ("good", 3, hashlib.sha256(b"notes").hexdigest(), True),
         ("null", 0, None, False),
     ]
+    assert stored_contents(store) == [b"module", b"notes"]
 
 
-def test_an_archive_too_large_to_buffer_is_unpacked_whole(spark):
-    members = [("small", b"x"), ("large", bytes(archives.BUFFERED_BYTES))]
-    packed = archive(*members, compression=zipfile.ZIP_DEFLATED)
-    unpacked = archives.unpack(spark.createDataFrame([(packed,)], "content BINARY"))
-    assert rows_of(unpacked.selectExpr("position", "size", "sha2(content, 256) = sha256")) == [
-        (1, 1, True),
-        (2, archives.BUFFERED_BYTES, True),
-    ]
+def test_a_member_too_large_for_a_spark_value_is_read_whole(spark):
+    buffer, digest, block = io.BytesIO(), hashlib.sha256(), bytes(1 << 24)
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as packed:
+        with packed.open("large", "w", force_zip64=True) as member:
+            for _ in range(129):
+                member.write(block)
+                digest.update(block)
+
+    class Counting:
+        """Stands in for a file area, so that the test writes no gigabytes."""
+
+        def draft(self, blocks):
+            found, size = hashlib.sha256(), 0
+            for each in blocks:
+                found.update(each)
+                size += len(each)
+            return Draft("", size, found.hexdigest())
+
+        def keep(self, draft):
+            pass
+
+    frame = spark.createDataFrame([(buffer.getvalue(),)], "content BINARY")
+    unpacked = archives.unpack(frame, Counting())
+    assert rows_of(unpacked, "size", "sha256") == [(129 << 24, digest.hexdigest())]
 
 
 def test_a_rerun_retries_only_the_failures(spark, store, tmp_path):
@@ -89,7 +109,8 @@ def test_kept_archives_are_not_fetched_again(spark, store, tmp_path):
     second = run("second", *((f"https://a.example/{name}.zip", 200, GOOD) for name in "AB"))
     assert second == [("A", 2, "bad_archive", 0), ("B", 1, "unpacked", 2)]
     kept = Store(spark, store.root)
-    assert rows_of(kept.read(jobs.ARCHIVES), "fil", "content") == [("A", CORRUPT), ("B", GOOD)]
+    delivered = with_stored_content(kept, kept.read(jobs.ARCHIVES))
+    assert rows_of(delivered, "fil", "content") == [("A", CORRUPT), ("B", GOOD)]
     assert kept.read(jobs.FAILED_TRANSFERS).count() == 3
 
 
@@ -113,6 +134,8 @@ def test_live_fetching_fails_over_between_mounted_mirrors(spark, store, tmp_path
         ("ю", True, 1),
     ]
     assert folder(spark, store.root)["A ◇.SQLite3"] == b"module"
+    report = jobs.download_current_version(spark, data, mirrors=mounted)
+    assert rows_of(report, "outcome") == [("bad_archive",), ("failed",), ("unpacked",)]
 
 
 @pytest.fixture
@@ -129,15 +152,17 @@ def requests(monkeypatch):
             raise urllib.error.HTTPError(url, 503, "busy", {}, io.BytesIO())
         if "silent" in url:
             raise TimeoutError("timed out")
+        if "flaky" in url and len(asked) <= 3:
+            raise ConnectionResetError("reset")
         return Response(GOOD if "good" in url else b"<html>")
 
     monkeypatch.setattr(urllib.request, "urlopen", answer)
     return asked
 
 
-def test_http_failover_stops_at_the_first_sound_archive(requests):
+def test_http_failover_stops_at_the_first_sound_archive(requests, store):
     urls = [f"https://{host}.example/A" for host in ("busy", "silent", "page", "good", "unused")]
-    answers = mirrors.MirrorClient().try_in_order(urls)
+    answers = mirrors.MirrorClient().try_in_order(store.area, urls)
     assert [(each.get("status"), each.get("reason"), each["sound"]) for each in answers] == [
         (503, None, False),
         (None, "timed out", False),
@@ -148,9 +173,34 @@ def test_http_failover_stops_at_the_first_sound_archive(requests):
 
 
 @pytest.mark.parametrize("rest, tries", [(600, 2), (0, 5)])
-def test_a_silent_host_is_passed_over_for_a_while(requests, rest, tries):
+def test_a_silent_host_is_put_off_for_a_while(requests, store, rest, tries):
     client = mirrors.MirrorClient(patience=2, rest=rest)
-    for _ in range(5):
-        *_, last = client.try_in_order(["https://silent.example/A", "https://good.example/A"])
-        assert last["sound"]
-    assert requests.count("https://silent.example/A") == tries
+    silent, good = "https://silent.example/A", "https://good.example/A"
+    answers = [each for _ in range(5) for each in client.try_in_order(store.area, [silent, good])]
+    assert [each["sound"] for each in answers if each["url"] == good] == [True] * 5
+    assert requests.count(silent) == sum("reason" in each for each in answers) == tries
+
+
+def test_a_host_that_recovers_delivers_all_other_entries(requests, store):
+    client = mirrors.MirrorClient()
+    urls = [f"https://good-but-flaky.example/{number}" for number in range(1000)]
+    answers = [each for url in urls for each in client.try_in_order(store.area, [url])]
+    assert requests == urls and sum(each["sound"] for each in answers) == 997
+
+
+def test_an_address_that_was_not_asked_is_no_attempt(spark, tmp_path):
+    (tmp_path / "A.zip").write_bytes(GOOD)
+    answers = spark.createDataFrame(
+        [
+            ("https://a.example/A.zip", None, None, False),
+            ("https://b.example/A.zip", 200, (tmp_path / "A.zip").as_uri(), True),
+        ],
+        "url STRING, status INT, location STRING, asked BOOLEAN",
+    )
+    data = write_tables(
+        tmp_path / "data",
+        registry_snapshots=[(1, document(1, "A"))],
+        downloads_status=[(1, "A", False, None)],
+    )
+    ledger = jobs.download_from_live_mirrors(spark, data, mirrors=lambda entries: answers)
+    assert rows_of(ledger, "downloaded", "attempts") == [(True, 1)]

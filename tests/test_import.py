@@ -1,10 +1,13 @@
 import gzip
+from functools import partial
+
+import pytest
 
 from modulelake import Store, cli
-from modulelake.plans import importing
-from modulelake.plans.downloads import FILES
+from modulelake.plans import downloads, importing, registry
+from modulelake.sources.mirrors import MirrorClient, fetch_live
 from tests.samples import document, edition, minute, translation
-from tests.support import archive, read_rows, rows_of, write_tables
+from tests.support import archive, database, read_rows, rows_of, write_tables
 
 
 def served(name: str, *members):
@@ -31,14 +34,88 @@ def test_a_later_run_finishes_the_work_without_redoing_any(spark, store, tmp_pat
         served("NEWER", ("A.SQLite3", edition("lost")), ("A.SQLite3", edition("new"))),
         served("TWIN", ("A.bible.SQLite3", edition("old"))),
     )
-    assert second == [(1, "A", "old"), (2, "A", "new"), (3, "A", "old")]
+    assert second == [(1, "A", "old"), (2, "A", "new")]
     done = Store(spark, store.root)
-    assert done.read(FILES).count() == 4
-    assert done.read(importing.STAGED).where("record = 'file'").count() == 2
-    assert rows_of(importing.version_summary(done)) == [
+    assert done.read("versions.bible.verses").where("version = 3").count() == 3
+    assert done.read(importing.DELIVERIES).select("url", "position").distinct().count() == 4
+    assert done.read("versions.bible.staged").where("record = 'file'").count() == 2
+    assert rows_of(importing.version_summary(importing.Import(done, str(tmp_path / "second")))) == [
         (1, 1, 1, 1, 1, 1, 3, None),
         (2, 2, 2, 1, 1, 1, 3, None),
-        (3, 2, 2, 2, 2, 2, 3, "info"),
+        (3, 2, 2, 2, 2, 2, 0, "info"),
+    ]
+
+
+def test_one_version_is_imported_whatever_else_the_store_holds(spark, store, tmp_path):
+    data = write_tables(
+        tmp_path / "data",
+        registry_snapshots=[(1, document(1, "A"))],
+        registry_fetches=[(1, 2, minute(0), document(2, "A")), (2, 3, minute(0), "<html>")],
+        downloads_status=[(1, "A", True, None)],
+        mirror_files=[served("A", (".SQLite3", translation(full=True)))],
+    )
+    with pytest.raises(LookupError):
+        importing.import_one_version(spark, data, store.root, version=3)
+    assert Store(spark, store.root).tables() == []
+
+    registry.load_registry(spark, data, store.root)
+    first = rows_of(importing.import_one_version(spark, data, store.root), "version", "table_name")
+    assert len(first) == 12 and (1, "introductions") in first
+    folders = Store(spark, store.root).folders("versions.bible.verses")
+    second = importing.import_one_version(spark, data, store.root, version=2)
+    assert rows_of(second, "version", "table_name") == [(2, table) for _, table in first]
+    done = Store(spark, store.root)
+    assert done.folders("versions.bible.verses")[:-1] == folders
+    assert rows_of(done.read("versions.bible.verses"), "version") == [(1,)] * 3 + [(2,)] * 3
+
+
+def test_a_crash_repeats_only_its_own_batch_of_downloads(spark, store, tmp_path):
+    names = [f"M{number}" for number in range(12)]
+    data = write_tables(
+        tmp_path / "data",
+        registry_snapshots=[(1, document(1, *names))],
+        mirror_files=[served(name) for name in names],
+    )
+    asked = []
+
+    def mirrors(entries):
+        asked.append({row.abr for row in entries.collect()})
+        if len(asked) == 2:
+            raise ConnectionError("a crash made up for this test")
+        return downloads.recorded_mirrors(spark, data)(entries)
+
+    with pytest.raises(ConnectionError):
+        importing.Import(store, data, mirrors=mirrors, batch_size=4).run()
+    importing.Import(Store(spark, store.root), data, mirrors=mirrors).run(stop_after="download")
+    assert 0 < len(asked[0]) < 12 and asked[2] == set(names) - asked[0]
+
+
+def test_dictionaries_are_imported_from_live_mirrors_table_by_table(spark, store, tmp_path):
+    def dictionary(*topics):
+        entries = ("topic, definition", [(topic, "defined") for topic in topics])
+        return database({"info": ("name, value", [("language", "en")]), "dictionary": entries})
+
+    members = {
+        "A.dictionary": dictionary("G1"),
+        "A.v2.dictionary": dictionary("G2"),
+        "BAD.dictionary": dictionary("G1", "G1"),
+        "DENIED.dictionary": dictionary("G3"),
+    }
+    packed = archive(*((f"{name}.SQLite3", content) for name, content in members.items()))
+    (tmp_path / "ALL.zip").write_bytes(packed)
+    data = write_tables(
+        tmp_path / "data",
+        registry_snapshots=[(1, document(1, "ALL", roots=[tmp_path.as_uri()]))],
+        denylist=[("DENIED.dictionary",)],
+    )
+    mounted = partial(fetch_live, client=MirrorClient(schemes=["file"]))
+    rows = importing.import_all_dictionaries(spark, data, store.root, mounted)
+    assert rows_of(rows, "table_name", "topic") == [("dictionary", "G1"), ("dictionary", "G2")]
+    done = Store(spark, store.root)
+    assert rows_of(done.read("versions.dictionary.withheld")) == [(1, "info")]
+    assert rows_of(done.read(importing.VERSION_LEDGER).where("NOT valid"), "validation_error") == [
+        ("\n----- dictionary ------\nNot unique dictionary: G1",),
+        ("denylisted",),
     ]
 
 

@@ -5,8 +5,10 @@ import random
 import pytest
 
 from modulelake import Field, Layout, Store, layouts
+from modulelake.operators.profiling import storage_drift
 from modulelake.plans import consolidation, corpora, modules, quality
 from modulelake.sources import sqlite
+from modulelake.sources.folders import list_folder
 from tests.samples import in_write_ahead_mode, minute, translation
 from tests.support import database, listed, rows_of, write_tables
 
@@ -139,15 +141,59 @@ def test_cells_keep_their_storage_class_and_order(spark):
 def test_a_large_file_is_streamed_whole_or_not_at_all(spark):
     rows = [(f"{number} " + "long " * 200,) for number in range(1, 9001)]
     content = database(
-        {"whole": ("text", rows), "spoilt": ("text", rows)},
+        {"whole": ("text INT", rows), "spoilt": ("text INT", rows)},
         "INSERT INTO spoilt VALUES (CAST(x'ff' AS TEXT))",
     )
-    assert len(content) > sqlite.BUFFERED_FILE_BYTES and len(rows) > sqlite.CHUNK_ROWS
-    cells = sqlite.scan_cells(listed(spark, {"A": content})).where("record = 'rows'")
+    assert len(rows) > sqlite.CHUNK_ROWS
+    scanned = sqlite.scan_cells(listed(spark, {"A": content}))
+    cells = sqlite.sound_cells(scanned, scanned.where("error IS NOT NULL"))
+    assert rows_of(storage_drift(scanned), "table_name", "text_cells") == [("whole", 9000)]
     in_place = cells.selectExpr("table_name", "startswith(value, row_no || ' ') AS in_place")
     assert rows_of(in_place.groupBy(*in_place.columns).count()) == [("whole", True, 9000)]
 
 
+def test_awkward_tables_are_read_in_order_or_fail_alone(spark):
+    def in_utf16(encoding):
+        tables = {"good": ("x", [("😀 ю",), (b"\xd8",), (2.5,)]), "bad": ("x", [("alpha",)])}
+        lone = "a\ud800pha".encode(encoding, "surrogatepass")
+        return database(tables, encoding=encoding).replace("alpha".encode(encoding), lone)
+
+    contents = {
+        "BE": in_utf16("UTF-16be"),
+        "LE": in_utf16("UTF-16le"),
+        "KEYED": database(
+            {},
+            "CREATE TABLE good (x PRIMARY KEY, y) WITHOUT ROWID",
+            "CREATE INDEX covering ON good (y)",
+            "INSERT INTO good VALUES (2, 'b'), (3, 'a'), (1, 'c')",
+        ),
+        "VIRTUAL": database(
+            {"good": ("x", [("kept",)])},
+            "PRAGMA writable_schema = ON",
+            "INSERT INTO sqlite_master VALUES "
+            "('table', 'bad', 'bad', 0, 'CREATE VIRTUAL TABLE bad USING unheard_of(x)')",
+        ),
+    }
+    scanned = sqlite.scan_cells(listed(spark, contents))
+    cells = scanned.where("record = 'rows' AND column_name = 'x'")
+    mixed = ["😀 ю", "d8", "2.5"]
+    expected = {"BE": mixed, "KEYED": ["1", "2", "3"], "LE": mixed, "VIRTUAL": ["kept"]}
+    assert rows_of(cells, "module", "row_no", "value") == [
+        (name, *cell) for name, values in expected.items() for cell in enumerate(values, 1)
+    ]
+    failed = rows_of(scanned.where("error IS NOT NULL"), "module", "table_name")
+    assert failed == [("BE", "bad"), ("LE", "bad"), ("VIRTUAL", "bad")]
+
+
+def test_a_folder_is_listed_in_pages_and_its_files_are_read_where_they_lie(spark, tmp_path):
+    names = ["_A b+", "B#1?%20", "ю"]
+    for name in names:
+        (tmp_path / f"{name}.SQLite3").write_bytes(in_write_ahead_mode(translation()))
+    files = corpora.modules_of_type(list_folder(spark, str(tmp_path), page=2), "bible")
+    verses = sqlite.scan_layouts(files, [layouts.VERSES]).where("record = 'rows'")
+    assert dict(verses.groupBy("module").count().collect()) == dict.fromkeys(names, 3)
+
+
 def test_no_damage_to_a_file_fails_the_scan(spark):
     chance, contents = random.Random(9), {}
     for number in range(400):
@@ -191,6 +237,10 @@ def test_later_stages_see_the_modules_attached_in_their_store(spark, store, tmp_
         verse_rows=[("OLD", "10", "1", "1", "staged"), ("NEW", "10", "1", "1", "leftover")],
     )
     modules.attach_modules(spark, data, store.root)
+    counts = modules.ledger_stage_counts(spark, data, store.root).where("mtype = 'bible'")
+    assert counts.first().to_validate == modules.validation_batch(spark, data, store.root).count() == 3
+    stale = dict(rows_of(quality.stale_verdicts(spark, data, store.root), "module", "change"))
+    assert stale == {"BAD": "reworded", "NEW": "admitted", "OLD": "admitted"}
     assert rows_of(quality.validate_bible_modules(spark, data, store.root)) == [
         ("BAD", False, FAULTY["BADUTF"][1]),
         ("NEW", True, None),
@@ -202,3 +252,12 @@ def test_later_stages_see_the_modules_attached_in_their_store(spark, store, tmp_
         ("NEW", "beta"),
         ("OLD", "staged"),
     ]
+
+    def catalogued():
+        return {row.module for row in modules.table_catalog(spark, data, store.root).collect()}
+
+    assert catalogued() == {"BAD", "NEW", "OLD"}
+    modules.reattach_all_modules(spark, data, store.root)
+    assert catalogued() == {"BAD", "NEW"}
+    consolidation.consolidate_all_tables(spark, data, store.root)
+    assert rows_of(Store(spark, store.root).read("bible.verses"), "module") == [("NEW",)] * 3

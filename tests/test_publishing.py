@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from modulelake import layouts
@@ -35,6 +37,10 @@ def test_a_refused_table_keeps_its_earlier_content(spark, store, twins, in_turn,
     assert store.read("bible.verses").first().module == "earlier"
     assert store.read("bible.stories").first().module == ("earlier" if in_turn else "A")
     assert store.mark("bible.verses.status") == "refused"
+    replaced = ["bible.info"] if in_turn else ["bible.info", "bible.stories"]
+    assert [folder.split("/")[-2] for folder in store.unused_folders()] == replaced
+    written = {path.name for path in Path(store.root).glob("tables/bible/*/table_name=*")}
+    assert len(written) == (3 if in_turn else 5) and "table_name=verses" not in written
     assert rows_of(store.read("bible.key_conflicts")) == [("bible", "verses", "A", "10 1 1", 2, 2)]
 
 

@@ -5,8 +5,10 @@ import random
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from modulelake import RowTable, Staging, layouts
+from modulelake.jobs import all_jobs
 from modulelake.operators import verses
 from modulelake.operators.consolidation import consolidate, share_out
 from modulelake.operators.skew import consecutive_runs, numbered, ranked, skew_join
@@ -118,6 +120,23 @@ def test_an_edition_in_many_versions_is_repeated_by_many_tasks(spark):
     assert max(count for _, count in per_task) < 3 * even_share
 
 
+@pytest.mark.parametrize(
+    "job", ["download_modules", "attach_modules", "import_all_versions", "stream_module_verdicts"]
+)
+def test_the_bytes_of_files_enter_no_plan_that_shuffles(spark, data_root, configure, monkeypatch, job):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    plans.append(plan_of(all_jobs()[job](spark, str(data_root / "sf0.001"))))
+    shuffling = [plan for plan in plans if "Exchange" in plan]
+    assert shuffling and not any(re.search(r"\bcontent#|:binary", plan) for plan in shuffling)
+
+
 def test_validation_reads_no_text_and_runs_no_python(spark, data_dir, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     plan = plan_of(inspect_modules(*corpora.attached(spark, data_dir, layouts.ALL_LAYOUTS)))

@@ -60,6 +60,13 @@ def test_the_second_of_two_writers_is_refused(store, pairs):
     assert rows_of(Store(store.spark, store.root).read("sizes")) == [("first", 1)]
 
 
+def test_stray_files_among_the_commits_are_ignored(store, pairs):
+    store.replace("sizes", pairs(("a", 1)))
+    for name in (".DS_Store", "0000000007.json.bak"):
+        Path(store.root, "_commits", name).touch()
+    assert rows_of(Store(store.spark, store.root).read("sizes")) == [("a", 1)]
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     rows, measured = materialize_measured(spark.range(5), "numbers", total="sum(id)")
     assert measured == {"total": 10}

@@ -8,9 +8,9 @@ import pytest
 from modulelake import Store
 from modulelake.layouts import ENTRIES
 from modulelake.streaming import archives, checks, modules, registry
-from modulelake.streaming.runner import table_stream
+from modulelake.streaming.runner import follow, table_stream
 from tests.samples import document, edition, minute, translation
-from tests.support import archive, arrow_table, rows_of, write_tables
+from tests.support import archive, arrow_table, rows_of, stored_contents, write_tables
 
 
 @pytest.fixture
@@ -70,7 +70,7 @@ def test_each_distinct_file_is_stored_once(spark, store, deliver):
     more = archive(("z", b"same"), ("empty", b""))
     assert unpacked(("a", 200, more)) == [(0, 1, 1, "a"), (4, 3, 2, "a")]
     done = Store(spark, store.root)
-    assert rows_of(done.read(archives.CONTENTS), "content") == [(b"",), (b"same",)]
+    assert stored_contents(done) == [b"", b"same"]
     assert rows_of(done.read(archives.BROKEN), "url") == [("o",)]
 
 
@@ -106,3 +106,16 @@ def test_rows_with_a_text_key_are_checked_in_several_batches(store, tmp_path):
     checks.follow_rows(store, table_stream(store, data, "entry_rows"), ENTRIES).awaitTermination()
     assert store.mark(f"{ENTRIES.name}.batch") == 2
     assert rows_of(store.read(checks.verdict_table(ENTRIES))) == [("A", 6, 0, 1, False)]
+
+
+def test_batches_keep_to_their_size_and_a_longer_file_is_picked_up(store, tmp_path):
+    batches = []
+
+    def note(change, batch):
+        batches.append([row.module for row in batch.collect()])
+
+    for names in ("ABCDEF", "ABCDEFG"):
+        data = write_tables(tmp_path / "data", denylist=[(name,) for name in names])
+        stream = table_stream(store, data, "denylist", batch_bytes=1)
+        follow(store, "names", stream, note).awaitTermination()
+    assert sorted(batches) == [["A", "B"], ["C", "D"], ["E", "F"], ["G"]]
