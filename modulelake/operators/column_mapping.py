@@ -19,6 +19,7 @@ from modulelake.layouts import Layout
 from modulelake.operators.catalog import column_presence, discovered_columns, opened_files
 from modulelake.operators.skew import skew_join, union_all
 from modulelake.scratch import materialize
+from modulelake.sources.sqlite import SOUND_COLUMN
 
 # Each feature's aggregate over a column's cells, and the least spread that the model grants it.
 FEATURES = {
@@ -34,28 +35,44 @@ FEATURES = {
     "sentences": ("avg(INT(right(trim(value), 1) IN ('.', '!', '?')))", 0.1),
 }
 
-# The model keeps this many kinds of extra column as rivals: the most common ones.
-RIVALS = 32
+# Extra columns are pooled into rivals by these features, each cut at the given values. So there are
+# at most 768 rivals, however many kinds of extra column there are.
+POOLING = {
+    "numbers": (0.5,),
+    "magnitude": (2, 8),
+    "log_length": (1, 3, 5),
+    "variety": (0.5,),
+    "phrases": (0.5,),
+    "capitalised": (0.5,),
+    "symbols": (0.5,),
+    "digits": (0.5,),
+}
 
 _TABLE = ["module", "mtype", "table_name"]
 _NAME = "concat_ws('.', mtype, table_name, column_name)"
 
 
 def _profiles(cells: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
-    """One row per filled column of a layout table and ``feature``, with the ``trait`` measured."""
+    """One row per filled column of a layout table and ``feature``, with its ``trait`` and ``pool``."""
     traits = ", ".join(
         f"struct('{name}' AS feature, {aggregate} AS trait, {least}D AS least_spread)"
         for name, (aggregate, least) in FEATURES.items()
     )
+    above = ", ".join(
+        f"STRING(INT(traits[{list(FEATURES).index(name)}].trait > {cut}))"
+        for name, cuts in POOLING.items()
+        for cut in cuts
+    )
     # A cast that fails is slow, and most of these cells are prose.
     number = rf"IF(value RLIKE r'^[-+.0-9\s]+$', {read_int('value')}, NULL)"
     return (
-        cells.where("record = 'rows' AND value IS NOT NULL")
+        cells.where("record = 'void' OR value IS NOT NULL")
         .where(f"concat(mtype, '.', table_name) IN ({literals(each.name for each in layouts)})")
         .selectExpr("*", f"{number} AS number")
         .groupBy(*_TABLE, "column_name")
-        .agg(F.expr(f"array({traits}) AS traits"))
-        .selectExpr(*_TABLE, "column_name", "inline_outer(traits)")
+        .agg(F.expr(f"array({traits}) AS traits"), F.expr(f"{SOUND_COLUMN} AS sound"))
+        .where("sound")
+        .selectExpr(*_TABLE, "column_name", f"concat({above}) AS pool", "inline_outer(traits)")
     )
 
 
@@ -72,7 +89,7 @@ def _fit(candidates: DataFrame, model: DataFrame, on: Sequence[str], label: str)
     """The log likelihood of each candidate column under each ``label`` of a model.
 
     Features follow Student's t with four degrees of freedom, whose tails forgive one odd trait. A
-    model's size is fixed by the layouts and by ``RIVALS``, so it is safe to broadcast.
+    model's size is fixed by the layouts and by ``POOLING``, so it is safe to broadcast.
     """
     density = "-ln(spread) - 2.5 * ln(1 + pow((trait - mean) / spread, 2) / 4)"
     return (
@@ -82,11 +99,12 @@ def _fit(candidates: DataFrame, model: DataFrame, on: Sequence[str], label: str)
     )
 
 
-def _rivals(examples: DataFrame, extras: DataFrame) -> DataFrame:
-    """A model of just any column, and one for each common kind of extra column."""
-    kinds = _learn(extras.withColumnRenamed("column_name", "rival"), "rival")
-    common = kinds.orderBy(F.desc("examples"), "rival").limit(RIVALS * len(FEATURES))
-    return union_all([common, _learn(examples)])
+def _rival_fits(candidates: DataFrame, examples: DataFrame, extras: DataFrame) -> DataFrame:
+    """How well each candidate fits just any column, or the extra columns of its own pool."""
+    rivals = _learn(union_all([extras, examples.withColumn("pool", F.lit("any"))]), "pool")
+    twice = candidates.withColumn("pool", F.expr("explode(array(pool, 'any'))"))
+    fits = _fit(twice, rivals, ["pool"], "pool")
+    return fits.groupBy(*_TABLE, "column_name").agg(F.expr("max(fit) AS rival_fit"))
 
 
 def suggest_columns(outlines: DataFrame, cells: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
@@ -111,12 +129,8 @@ def suggest_columns(outlines: DataFrame, cells: DataFrame, layouts: Sequence[Lay
     labelled = examples.where(f"NOT {unexpected}").selectExpr("*", "column_name AS missing_column")
 
     candidates = profiles.where(unexpected)
-    rivals = _rivals(examples, examples.where(unexpected))
-    best_rivals = (
-        _fit(candidates.join(missing, _TABLE, "left_semi"), rivals, [], "rival")
-        .groupBy(*_TABLE, "column_name")
-        .agg(F.expr("max(fit) AS rival_fit"))
-    )
+    needed = candidates.join(missing, _TABLE, "left_semi")
+    best_rivals = _rival_fits(needed, examples, examples.where(unexpected))
     matches = (
         _fit(candidates.join(missing, _TABLE), _learn(labelled, *wanted), wanted, "missing_column")
         .join(best_rivals, [*_TABLE, "column_name"])

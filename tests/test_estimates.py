@@ -8,7 +8,7 @@ import pytest
 
 from modulelake.layouts import ALL_LAYOUTS
 from modulelake.operators.length_model import fit_verse_lengths
-from modulelake.operators.traditions import find_traditions
+from modulelake.operators.traditions import Settings, find_traditions
 from modulelake.plain_sql import statement
 from modulelake.plans import modules, quality, reports
 from tests.samples import minute
@@ -79,6 +79,48 @@ def test_the_fit_converges_when_translations_barely_overlap(spark):
     assert_least_squares(fitted)
 
 
+def test_the_fit_converges_when_large_groups_share_a_single_verse(spark):
+    pairs = spark.range(4 * 60_000).selectExpr(
+        "STRING(id % 4) AS module",
+        "INT(id % 4 DIV 2) AS book_number",
+        "1 AS chapter",
+        "INT(id DIV 4) AS verse",
+        "repeat('x', 40 + INT(pmod(hash(id), 2))) AS text",
+    )
+    bridge = spark.createDataFrame([("1", 9, 1, 1, "x" * 20), ("2", 9, 1, 1, "x" * 55)], VERSES)
+    fitted = fit_verse_lengths(pairs.union(bridge))
+    assert all(abs(row.residual) < 0.01 for row in fitted.where("book_number = 9").collect())
+
+
+def test_many_and_rare_traditions_are_all_found(spark, tmp_path):
+    shifts = {f"T{n}": {2 * n: 1, 2 * n + 1: 1} for n in range(20)} | {"rare": {40: -1, 41: 2}}
+    sizes = dict.fromkeys(shifts, 10) | {"rare": 5, "usual": 45}
+    truth = {f"{name}-{n}": name for name, size in sizes.items() for n in range(size)}
+    data = write_tables(
+        tmp_path,
+        modules_status=[(module, module, "bible", True, None, False, None) for module in truth],
+        module_columns=[
+            (module, layout.table, name, 1, "")
+            for module in truth
+            for layout in ALL_LAYOUTS
+            if layout.required
+            for name in layout.columns
+        ],
+        verse_rows=[
+            (module, "1", str(chapter), str(20 + shifts.get(name, {}).get(chapter, 0)), "")
+            for module, name in truth.items()
+            for chapter in range(42)
+        ],
+    )
+    members = reports.numbering_tradition_clusters(spark, data).collect()
+    named = {row.tradition: truth[row.module] for row in members}
+    assert len(named) == 22 and all(named[row.tradition] == truth[row.module] for row in members)
+    found = defaultdict(dict)
+    for row in reports.numbering_tradition_mappings(spark, data).collect():
+        found[named[row.tradition]][row.chapter] = row.last_verse - row.usual_last_verse
+    assert found == shifts
+
+
 def test_planted_traditions_are_found_despite_missing_books_and_verses(spark):
     chance = random.Random(7)
     chapters = [(book, chapter) for book in range(8) for chapter in range(6)]
@@ -98,7 +140,7 @@ def test_planted_traditions_are_found_despite_missing_books_and_verses(spark):
             lost = chance.randint(1, 3) if chance.random() < 0.01 else 0
             rows.append((name, *place, 20 + planted[truth[name]].get(place, 0) - lost, ""))
 
-    found = find_traditions(spark.createDataFrame(rows, VERSES))
+    found = find_traditions(spark.createDataFrame(rows, VERSES), Settings(proposals_per_pass=2))
     members = found.members().collect()
     pairs = Counter((row.tradition, truth[row.module]) for row in members).most_common(4)
     named = dict(pair for pair, _ in pairs)
@@ -137,6 +179,9 @@ def test_renamed_columns_are_recognised_by_their_values_alone(spark, tmp_path):
         return database({"books": (", ".join(columns), rows)})
 
     files = {f"sound{n}": module(makers | (extras if n % 4 == 0 else {})) for n in range(30)}
+    # The harmless stamps and notes must be learned although many kinds of extra column are commoner.
+    fillers = {f"filler{n}": lambda n: 0 for n in range(40)}
+    files |= {f"wide{n}": module(makers | fillers) for n in range(10)}
     expected = {("blank", name): None for name in makers}
     files["blank"] = database({"books": ("c0", [(None,)])})
     for number in range(20):
