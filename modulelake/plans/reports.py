@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from modulelake import layouts
 from modulelake.layouts import VERSES
-from modulelake.operators import lexicon, verses
+from modulelake.operators import concordance, lexicon, verses
 from modulelake.operators.length_model import fit_verse_lengths
 from modulelake.operators.traditions import find_traditions
 from modulelake.plans.corpora import dictionaries, folder_translations, side_by_side, translations
+from modulelake.store import Store
+
+CONCORDANCE = "bible.concordance"
 
 
 def translation_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +95,17 @@ def topic_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return lexicon.topic_index(dictionaries(spark, data_dir).table(layouts.ENTRIES))
 
 
+def verse_concordance(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Store where each word of each valid translation occurs, and sum that up for each word."""
+    store = Store(spark, store_dir)
+    builders = (partial(build, store=store) for build in (translations, dictionaries))
+    texts, explaining = side_by_side(spark, data_dir, *builders)
+    places = store.replace(CONCORDANCE, concordance.word_places(texts.table(VERSES)))
+    return concordance.word_summary(places, lexicon.topic_index(explaining.table(layouts.ENTRIES)))
+
+
 def cognate_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the overlapping cognate groups of all dictionaries into families of lexicon numbers."""
     return lexicon.cognate_families(dictionaries(spark, data_dir).table(layouts.COGNATES))
