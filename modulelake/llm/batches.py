@@ -84,8 +84,8 @@ def with_outputs(
 
     # Declared nondeterministic so that a later filter does not make Spark evaluate it twice.
     function = F.arrow_udf(evaluate, output).asNondeterministic()
-    result = unused_name(rows, "_outputs")
-    computed = rows.withColumn(result, function(F.struct(text_or_empty(text).cast("binary"), *others)))
+    result, texts = unused_name(rows, "_outputs"), text_or_empty(text).cast("binary")
+    computed = rows.withColumn(result, function(F.struct(texts, *others)))
     return computed.withColumns({name: F.col(result)[name] for name in output.names}).drop(result)
 
 

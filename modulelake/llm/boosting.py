@@ -68,7 +68,8 @@ def fit_trees(
     shares = np.linspace(0, 1, BINS)[:-1]
     cuts = [np.quantile(np.unique(row), shares, method="lower") for row in values]
     binned = np.array([np.searchsorted(edges, row) for edges, row in zip(cuts, values)], np.uint8)
-    model, margins, random = BoostedTrees([], [], []), np.zeros(len(labels)), np.random.default_rng(0)
+    model, margins = BoostedTrees([], [], []), np.zeros(len(labels))
+    random = np.random.default_rng(0)
     for _ in range(trees):
         chances = sigmoid(margins)
         slopes, curvatures = chances - labels, chances * (1 - chances)

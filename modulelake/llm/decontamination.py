@@ -132,7 +132,8 @@ def find_contamination(
     keyed = docs.withColumn(digest, F.sha2(text_or_empty(), 256))
     for block in blocks:
         found, matcher = scan(keyed.select(digest, "text"), block)
-        hits.append(materialize(found.where("n_hit > 0").select(digest, "item_ids", "spans"), "hits"))
+        found = found.where("n_hit > 0").select(digest, "item_ids", "spans")
+        hits.append(materialize(found, "hits"))
         matcher.release()
     gathered = F.collect_set(F.struct("item_ids", "spans")).alias(earlier)
     by_text = materialize(union_all(hits).groupBy(digest).agg(gathered), "hits")
@@ -148,7 +149,8 @@ def remove_contamination(
     every contaminated document goes. Rows without a hit, null texts among them, stay as they are.
     """
     original = unused_name(docs, "_original")
-    found = find_contamination(docs.select(F.struct("*").alias(original), "text"), benchmark, window)
+    rows = docs.select(F.struct("*").alias(original), "text")
+    found = find_contamination(rows, benchmark, window)
     starts = "array_prepend(spans.end_byte, 0)"
     ends = "array_append(spans.start_byte, octet_length(text))"
     between = "(start, end) -> STRING(substring(bytes, start + 1, end - start))"

@@ -241,7 +241,7 @@ def _feature_columns(forest: Forest) -> Iterator[np.ndarray]:
     for relative in (element, parent[element], parent[parent[element]]):
         yield from (column[relative] for column in (link_density, share, titles, paragraphs))
 
-    # What tags and attribute words say. A wrapper around the story is not clutter, whatever they say.
+    # What tags and attribute words say. A wrapper around the story is never clutter.
     named = forest.marks & _CLUTTER > 0
     is_comment = forest.marks & _BIT["comment"] > 0
     wraps = (titles > 0) & (paragraphs > 0) & (share > 0.3) | (articles > 0) & ~is_comment

@@ -54,7 +54,7 @@ def word_hashes(words: Words) -> np.ndarray:
 
 
 def xxh64(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int = 42) -> np.ndarray:
-    """The unsigned hash of each ``data[start:end]``. With seed 42 it equals Spark's ``xxhash64``."""
+    """The unsigned hash of each ``data[start:end]``. Spark's ``xxhash64`` has seed 42 too."""
     eight_bytes, lengths = leading_bytes(data), ends - starts
     hashes = np.full(len(starts), (seed + P5) % 2**64, np.uint64)
 

@@ -59,7 +59,7 @@ def _number(written: str) -> int | float:
 
 
 def parse(text: str) -> Any:
-    """Read JSON that ``canonical`` can write, or raise ValueError. ``1.0`` and ``1e0`` are ``1``."""
+    """Read JSON that ``canonical`` can write, or raise ValueError. Whole numbers become ints."""
     try:
         value = json.loads(text, object_pairs_hook=_without_repeated_keys, parse_float=_number)
         canonical(value).encode()
@@ -118,7 +118,8 @@ def violations(value: Any, schema: Mapping | bool, path: str = "$") -> Iterator[
         for index, item in enumerate(value):
             yield from violations(item, schema.get("items", True), f"{path}[{index}]")
     elif isinstance(value, dict):
-        yield from (f"{path}.{key} required" for key in schema.get("required", ()) if key not in value)
+        lacking = (key for key in schema.get("required", ()) if key not in value)
+        yield from (f"{path}.{key} required" for key in lacking)
         known, others = schema.get("properties", {}), schema.get("additionalProperties", True)
         for key in sorted(value):
             yield from violations(value[key], known.get(key, others), f"{path}.{key}")

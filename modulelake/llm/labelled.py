@@ -1,4 +1,4 @@
-"""What the text classifiers share: a bounded sample to learn from, and hashed indicator features."""
+"""What the text classifiers share: a bounded sample to learn from, and hashed features."""
 
 from __future__ import annotations
 

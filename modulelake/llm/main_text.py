@@ -52,9 +52,8 @@ def fit_extractor(
 
     pages = labelled.select(text_or_empty("html").alias("html"))
     sample = pages.withColumn("rank", F.xxhash64("html")).orderBy("rank").limit(max_pages)
-    schema = (
-        "features ARRAY<ARRAY<BIGINT>>, thresholds ARRAY<ARRAY<DOUBLE>>, leaves ARRAY<ARRAY<DOUBLE>>"
-    )
+    kinds = {"features": "BIGINT", "thresholds": "DOUBLE", "leaves": "DOUBLE"}
+    schema = ", ".join(f"{name} ARRAY<ARRAY<{kind}>>" for name, kind in kinds.items())
     fitted = sample.mapInArrow(fit, schema).collect()
     if not fitted:
         raise ValueError("there are no training pages")

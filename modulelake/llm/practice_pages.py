@@ -86,7 +86,8 @@ class _Page:
     def side(self, telling: bool = False) -> str:
         def widget() -> str:
             heading = f"<h3>{self.words(1, 3)}</h3>" * self.chance(0.6)
-            return self.wrapped(heading + (self.links(10) if self.chance(0.6) else self.line(5, 90)))
+            body = self.links(10) if self.chance(0.6) else self.line(5, 90)
+            return self.wrapped(heading + body)
 
         return self.part("side", self.several(1, 3, widget), telling=telling)
 
@@ -107,7 +108,9 @@ class _Page:
             [
                 lambda: self.part("advert", self.line(2, 60), telling=True),
                 lambda: self.part("notice", self.line(5, 40), telling=True),
-                lambda: self.part("extra", self.links() if self.chance(0.5) else self.line(2, 9), telling=True),
+                lambda: self.part(
+                    "extra", self.links() if self.chance(0.5) else self.line(2, 9), telling=True
+                ),
                 lambda: self.part("footer", self.line(2, 30), telling=True),
                 lambda: self.part("menu", self.links(8)),
                 lambda: self.side(telling=True),
@@ -177,8 +180,9 @@ def practice_page(seed: int) -> str:
 
 def practice_pages(spark: SparkSession, count: int) -> DataFrame:
     """A table of ``count`` labelled pages in ``html``."""
-    seeds = spark.range(count)
-    return expand_records(seeds, lambda seed: [{"html": practice_page(seed)}], ["id"], [], "html STRING")
+    return expand_records(
+        spark.range(count), lambda seed: [{"html": practice_page(seed)}], ["id"], [], "html STRING"
+    )
 
 
 ship_with_tasks(__name__)

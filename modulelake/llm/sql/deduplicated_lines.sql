@@ -1,6 +1,7 @@
 -- Each document without the lines that a document with a smaller id has too.
 WITH texts AS (
-    SELECT row_number() OVER () AS row_id, doc_id, string_split(coalesce(text, ''), chr(10)) AS parts
+    SELECT row_number() OVER () AS row_id, doc_id,
+        string_split(coalesce(text, ''), chr(10)) AS parts
     FROM documents
 ), lines AS (
     SELECT row_id, doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS line_no
@@ -11,10 +12,12 @@ WITH texts AS (
         'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
     FROM lines
 ), judged AS (
-    SELECT *, length(key) >= 10 AND doc_id IS DISTINCT FROM min(doc_id) OVER (PARTITION BY key) AS lost
+    SELECT *,
+        length(key) >= 10 AND doc_id IS DISTINCT FROM min(doc_id) OVER (PARTITION BY key) AS lost
     FROM keyed
 )
 SELECT doc_id, count(*) AS n_lines, count(*) FILTER (lost) AS n_dropped,
-    sha256(coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (NOT lost), '')) AS kept_sha256
+    sha256(coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (NOT lost), ''))
+        AS kept_sha256
 FROM judged
 GROUP BY row_id, doc_id

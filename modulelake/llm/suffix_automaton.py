@@ -16,7 +16,7 @@ LANE_WORDS = 64
 
 
 def _construct(items: list[list[int]]) -> tuple[list[dict], list[int], list[int], list[int]]:
-    """Each state's transitions, suffix link and longest length, and the state of each whole item."""
+    """Each state's transitions, suffix link and longest length, and each whole item's state."""
     moves, links, longest, finals = [{}], [-1], [0], []
 
     def add_state(transitions: dict, link: int, length: int) -> int:

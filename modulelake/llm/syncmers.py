@@ -19,7 +19,7 @@ from modulelake.operators.skew import skew_join
 K, S = 5, 2
 
 # Thai, Lao, Myanmar, Khmer, kana and ideographs are written without spaces.
-_UNSPACED = r"฀-႟ក-៿⺀-鿿"
+_UNSPACED = r"\u0E00-\u109F\u1780-\u17FF\u2E80-\u9FFF"
 # There each character is a word. Elsewhere a word is cut after every 24 code points.
 WORD = rf"[^\x00-\x20{_UNSPACED}]{{1,24}}|[^\x20\x09-\x0D]"
 

@@ -59,7 +59,7 @@ def _joined(words: pa.Array) -> str:
 
 
 class Vocabulary:
-    """The rules of a lower-casing byte-level BPE tokenizer that marks word ends and drops spaces."""
+    """A lower-casing byte-level BPE tokenizer that marks word ends and drops spaces."""
 
     def __init__(self, definition: str) -> None:
         settings = json.loads(definition)

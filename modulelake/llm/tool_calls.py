@@ -112,7 +112,8 @@ def _serialise(entries: list[dict]) -> Iterator[dict]:
 def _normalised(messages: DataFrame) -> DataFrame:
     """Each message with its ``conversation`` and its ``place`` in it, neither of them ever null."""
     present = {name.lower() for name in messages.columns}
-    absent = {name: F.lit(None).cast(kind) for name, kind in _COLUMNS.items() if name not in present}
+    absent = {name: F.lit(None).cast(_COLUMNS[name]) for name in _COLUMNS.keys() - present}
+    asks = "size(tool_calls) > 0 AND NOT lower(trim(role)) <=> 'tool'"
     return messages.withColumns(absent).selectExpr(
         "struct(conv_id) AS conversation",
         f"struct(coalesce(BIGINT(turn), {2**63 - 1}) AS turn, "
@@ -120,7 +121,7 @@ def _normalised(messages: DataFrame) -> DataFrame:
         "coalesce(lower(trim(role)), 'unknown') AS role",
         "coalesce(text, '') AS text",
         "coalesce(call_id, '') AS call_id",
-        "IF(size(tool_calls) > 0 AND NOT lower(trim(role)) <=> 'tool', tool_calls, NULL) AS tool_calls",
+        f"IF({asks}, tool_calls, NULL) AS tool_calls",
     )
 
 
@@ -180,13 +181,13 @@ def format_conversations(
         check_schema(schema)
     messages = _normalised(messages)
     said = ["conversation", "place", "role", "text"]
-    lists = ", ".join(f"{name} ARRAY<STRING>" for name in ("call_ids", "calls", "needs", "problems"))
+    lists = ", ".join(f"{it} ARRAY<STRING>" for it in ("call_ids", "calls", "needs", "problems"))
     asking = messages.where("tool_calls IS NOT NULL")
     planned = expand_records(asking, partial(_plan_calls, tools), ["tool_calls"], said, lists)
     planned, results = materialize(planned, "calls"), messages.where("role = 'tool'")
     links = materialize(_links(planned, results), "links")
 
-    # The hash table has one row for each id, so an id that is used over and over multiplies nothing.
+    # The hash table has one row for each id, so an id that is used many times multiplies nothing.
     answered = links.where("calls > 0").selectExpr(*_CALL_KEY, "answer AS place", "asked")
     linked = results.join(answered.hint("shuffle_hash"), [*_CALL_KEY, "place"], "left").withColumns(
         {"place": F.coalesce("asked.place", "place"), "step": F.col("asked.step")}

@@ -128,7 +128,7 @@ def fit_toxicity(
     bytes_per_class: int = BYTES_PER_CLASS,
     settings: Settings = Settings(),
 ) -> LinearModel:
-    """Learn from the texts of ``docs`` and the (doc_id, label) rows of ``labels``, where 1 is toxic.
+    """Learn from ``docs`` and the (doc_id, label) rows of ``labels``, where 1 is toxic.
 
     At most ``rows_per_class`` documents and ``bytes_per_class`` of text are used for each label;
     ``labelled.fit_on_sample`` says which, and how null and repeated labels count. Without any

@@ -67,7 +67,7 @@ class Words(NamedTuple):
 
 
 def split_words(texts: pa.Array, inside: bytes = NOT_SPACE, lower: bool = True) -> Words:
-    """Find the longest runs of ``inside`` bytes in binary texts, after lower-casing A-Z if asked."""
+    """Find the longest runs of ``inside`` bytes in binary texts. ``lower`` lower-cases A-Z."""
     values = texts.to_pylist()
     joined = b" ".join([b"", *values, b""])
     if lower:

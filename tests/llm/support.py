@@ -27,7 +27,8 @@ def ascii_lower(text: str | None) -> str:
 
 def prose(chance: random.Random, words: int) -> str:
     syllables = "ba de ki lo mu na pé ro su ti".split()
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 3))) for _ in range(words))
+    lengths = (chance.randint(1, 3) for _ in range(words))
+    return " ".join("".join(chance.choices(syllables, k=length)) for length in lengths)
 
 
 def frame(spark, rows, schema: str = DOCS):

@@ -104,7 +104,10 @@ def test_coordinate_descent_reaches_the_lowest_hinge_loss():
 
 @pytest.mark.parametrize(
     "query, column, folds, fold, least_f1",
-    [(queries.toxicity_scores, "toxic", 3, 1, 0.85), (queries.quality_scores, "quality", 5, 0, 0.97)],
+    [
+        (queries.toxicity_scores, "toxic", 3, 1, 0.85),
+        (queries.quality_scores, "quality", 5, 0, 0.97),
+    ],
 )
 def test_held_out_labels_are_predicted(spark, data_dir, query, column, folds, fold, least_f1):
     labels = {row["doc_id"]: row[column] for row in read_rows(data_dir, "labels")}

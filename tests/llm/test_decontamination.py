@@ -77,7 +77,8 @@ def test_odd_rows_give_the_plain_answer_in_any_number_of_blocks(spark, block_byt
     items = [(10, QUESTION), (9, QUESTION), (9, "two rivers"), (None, "nameless"), (1, None)]
     items += [(2, "?!"), (3, long_item), (3, long_item), (4, "Ça va")]
     rows = [(1, None), (2, ""), (None, f"Quiz: {QUESTION.upper()} Two_rivers, ça va, Ça va")]
-    rows += [(3, QUESTION[:37]), (3, QUESTION[:37]), (4, "a nameless one"), (5, "two"), (6, "rivers")]
+    rows += [(3, QUESTION[:37]), (3, QUESTION[:37]), (4, "a nameless one")]
+    rows += [(5, "two"), (6, "rivers")]
     rows += [(7, f"{prose(chance, 40_000)} {long_item[4000:7000]} {QUESTION}")]
 
     expected = Counter()
@@ -95,7 +96,8 @@ def test_odd_rows_give_the_plain_answer_in_any_number_of_blocks(spark, block_byt
 def test_spans_are_cut_out_and_documents_that_are_mostly_hit_go(spark):
     before, after = "Déjà vu " * 9, " la fin" * 9
     texts = [None, "", "clean", f"{QUESTION} Yes.", f"{before}{QUESTION}{after} {QUESTION}"]
-    docs = with_clashing_columns(frame(spark, list(enumerate(texts)))).withColumn("n_hit", F.lit("own"))
+    docs = with_clashing_columns(frame(spark, list(enumerate(texts))))
+    docs = docs.withColumn("n_hit", F.lit("own"))
     cleaned = remove_contamination(docs, frame(spark, [(1, QUESTION)], ITEMS))
     assert cleaned.columns == docs.columns
     assert plan_of(cleaned).count("EvalPython") == 1 and "Exchange" not in plan_of(cleaned)
@@ -115,4 +117,5 @@ def test_empty_tables_mean_no_hits(spark):
 
 
 def test_the_query_agrees_with_sql(spark, data_dir):
-    assert_same_rows(benchmark_overlap(spark, data_dir), plain_answer(data_dir, "benchmark_overlap"))
+    expected = plain_answer(data_dir, "benchmark_overlap")
+    assert_same_rows(benchmark_overlap(spark, data_dir), expected)

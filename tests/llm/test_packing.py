@@ -48,7 +48,8 @@ def test_odd_rows_come_back_whole_through_several_rounds_of_merging(spark, monke
             found.update((doc_id, doc_tokens, *at) for at in enumerate(ids[offset:filled], start))
         assert filled == len(ids) == sequence.n_tokens <= 64
     documents = [(doc_id, [*library_ids(text), 1]) for doc_id, text in rows]
-    assert found == Counter((name, len(ids), *at) for name, ids in documents for at in enumerate(ids))
+    expected = ((doc_id, len(ids), *at) for doc_id, ids in documents for at in enumerate(ids))
+    assert found == Counter(expected)
     assert len({sequence.sequence_id for sequence in sequences}) == len(sequences)
     assert sum(sequence.n_tokens < 62 for sequence in sequences) <= 1
 

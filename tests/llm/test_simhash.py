@@ -141,5 +141,5 @@ def test_an_empty_table_has_no_groups(spark):
 
 def test_the_query_agrees_with_comparing_all_pairs(spark, data_dir):
     rows = [(row["doc_id"], row["text"]) for row in read_rows(data_dir, "documents")]
-    expected = sorted((doc_id, f"{value:016x}", first) for doc_id, value, first in plain_groups(rows))
-    assert rows_of(simhash_groups(spark, data_dir)) == expected
+    expected = [(doc_id, f"{value:016x}", first) for doc_id, value, first in plain_groups(rows)]
+    assert rows_of(simhash_groups(spark, data_dir)) == sorted(expected)

@@ -1,5 +1,6 @@
 import random
 import re
+import struct
 
 import pytest
 import xxhash
@@ -19,7 +20,7 @@ from tests.support import rows_of
 def spark_hash(*values) -> int:
     digest = 42
     for value in values:
-        data = value.encode() if isinstance(value, str) else value.to_bytes(8, "little", signed=True)
+        data = value.encode() if isinstance(value, str) else struct.pack("<q", value)
         digest = xxhash.xxh64_intdigest(data, digest)
     return (digest ^ 2**63) - 2**63
 
@@ -67,7 +68,8 @@ def test_a_moved_passage_is_located_in_any_context(spark):
     before, after = (" ".join(f"{side}{n}" for n in range(25)) for side in ("before", "after"))
     docs = frame(spark, [(1, f"{passage} {after}"), (2, f"{before}\n{passage}"), (3, None)])
     pairs = frame(spark, [(1, 2), (1, 2), (1, 3), (None, 2)], "doc_id BIGINT, other_id BIGINT")
-    ((*pair, shift, anchors, first, last),) = rows_of(align_pairs(pairs, fingerprint_documents(docs)))
+    aligned = align_pairs(pairs, fingerprint_documents(docs))
+    ((*pair, shift, anchors, first, last),) = rows_of(aligned)
     assert (pair, shift) == ([1, 2], 25)
     assert anchors >= 12 and first < 3 and last > 32
 

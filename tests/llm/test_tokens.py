@@ -22,9 +22,9 @@ TRICKY = [
     "",
     " \t\n",
     "It's THEY'LL ''s 'sx ?'re",
-    "a<|endoftext|>b <|ENDOFTEXT|> <|startoftext|><|endoftext|≯",
-    "é ́e ΟΔΟΣ İstanbul ẞ ǅ ſ µ",
-    "12345 ½² ٣ x\x1cy\x85z w　v​u\x00t",
+    "a<|endoftext|>b <|ENDOFTEXT|> <|startoftext|><|endoftext|>\u0338",
+    "e\u0301 \u0301e ΟΔΟΣ İstanbul ẞ ǅ ſ µ",
+    "12345 ½² ٣ x\x1cy\x85z w\u3000v\u200bu\x00t",
     "a" * 101 + " " + "!" * 64 + " " + "ha" * 33,
     "没有空格的文字😀😀 한국어",
 ]
@@ -73,6 +73,7 @@ def test_a_tokenizer_of_another_kind_is_refused():
 
 
 def test_the_query_agrees_with_the_library(spark, data_dir):
-    counts = [(row["doc_id"], len(library_ids(row["text"]))) for row in read_rows(data_dir, "documents")]
+    rows = read_rows(data_dir, "documents")
+    counts = [(row["doc_id"], len(library_ids(row["text"]))) for row in rows]
     expected = sorted((doc_id, count, count > 2048) for doc_id, count in counts)
     assert rows_of(token_counts(spark, data_dir).drop("n_bytes")) == expected

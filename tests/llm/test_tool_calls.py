@@ -49,7 +49,8 @@ def after(call_id):
         ('{"city": {"$result": "a"}}', []),
         ("[]", ["$ type"]),
         ('{"days": true, "x": 1}', ["$.city required", "$.days type", "$.x unexpected"]),
-        ('{"city": "o", "days": 8}', ["$.city minLength", "$.city pattern", "$.days exclusiveMaximum"]),
+        ('{"city": "o"}', ["$.city minLength", "$.city pattern"]),
+        ('{"city": "Oslo", "days": 8}', ["$.days exclusiveMaximum"]),
         ('{"city": "Oslo", "units": [true], "note": 1}', ["$.note anyOf", "$.units[0] enum"]),
     ],
 )
@@ -63,7 +64,8 @@ def test_a_schema_that_cannot_be_checked_is_refused():
 
 
 def test_equal_values_are_written_alike():
-    assert canonical(parse(' {"b": [1.0, 2e1, 0.50], "a": "\\u00e9\\n"} ')) == '{"a":"é\\n","b":[1,20,0.5]}'
+    value = parse(' {"b": [1.0, 2e1, 0.50], "a": "\\u00e9\\n"} ')
+    assert canonical(value) == '{"a":"é\\n","b":[1,20,0.5]}'
 
 
 @pytest.mark.parametrize(
