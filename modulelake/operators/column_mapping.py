@@ -53,7 +53,7 @@ _NAME = "concat_ws('.', mtype, table_name, column_name)"
 
 
 def _profiles(cells: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
-    """One row per filled column of a layout table and ``feature``, with its ``trait`` and ``pool``."""
+    """Per filled column of a layout table and ``feature``: its ``trait`` and ``pool``."""
     traits = ", ".join(
         f"struct('{name}' AS feature, {aggregate} AS trait, {least}D AS least_spread)"
         for name, (aggregate, least) in FEATURES.items()

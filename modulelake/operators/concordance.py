@@ -19,11 +19,12 @@ def word_places(verses: DataFrame) -> DataFrame:
     that they form when sorted, so nothing is shuffled.
     """
     found = f"regexp_extract_all(regexp_replace(text, '{_MARKUP}', ' '), r'{_WORD}', 0)"
+    words = f"sort_array(transform({found}, it -> lower(it)))"
     ends = "filter(sequence(1, size(words)), n -> NOT words[n - 1] <=> get(words, n))"
     run = "struct(words[end - 1] AS word, end - coalesce(get(ends, n - 1), 0) AS occurrences)"
     return (
         placed(verses)
-        .selectExpr("*", f"explode(array(sort_array(transform({found}, it -> lower(it))))) AS words")
+        .selectExpr("*", f"explode(array({words})) AS words")
         .where("size(words) > 0")
         .selectExpr("*", f"{ends} AS ends")
         .selectExpr("module", *PLACE, f"inline_outer(transform(ends, (end, n) -> {run}))")

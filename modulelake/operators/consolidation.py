@@ -57,8 +57,8 @@ def consolidate_stacked(
 
     Columns outside a row's layout are null. Layouts must agree on the type of a shared column.
     """
-    cells = []
-    for name, kind in {it.name: it.type for layout in table.layouts for it in layout.fields}.items():
+    cells, kinds = [], {it.name: it.type for layout in table.layouts for it in layout.fields}
+    for name, kind in kinds.items():
         tables = literals(layout.table for layout in table.layouts if name in layout.columns)
         held = f"table_name IN ({tables}) AND array_contains(columns, table_name || '.{name}')"
         cells.append(f"IF({held}, {read_as(name, kind)}, NULL) AS {name}")

@@ -72,7 +72,9 @@ def probe(attempts: DataFrame, answers: DataFrame) -> DataFrame:
     )
 
 
-def fail_over(entries: DataFrame, answers: DataFrame, area: FileArea) -> tuple[DataFrame, DataFrame]:
+def fail_over(
+    entries: DataFrame, answers: DataFrame, area: FileArea
+) -> tuple[DataFrame, DataFrame]:
     """Unpack each entry's first sound archive into ``area``. Later copies are never opened.
 
     Returns each entry's outcome, with the address that worked or why all failed, and the members
@@ -80,12 +82,14 @@ def fail_over(entries: DataFrame, answers: DataFrame, area: FileArea) -> tuple[D
     """
     tries = _tries(fetch_plan(entries), answers)
     in_order = "sort_array(collect_list(struct(attempt, struct(url, location) AS copy))).copy"
-    choices = tries.where("error IS NULL").groupBy(*DOWNLOAD_KEY).agg(F.expr(f"{in_order} AS copies"))
+    offered = tries.where("error IS NULL")
+    choices = offered.groupBy(*DOWNLOAD_KEY).agg(F.expr(f"{in_order} AS copies"))
     members = archives.unpack_first_sound(choices.select("copies").distinct(), area)
     members = materialize(members, "members").distinct()
 
     broken = members.where("error IS NOT NULL").selectExpr("url", "error AS damage")
     failure = "struct(attempt, concat(coalesce(url, 'no address'), ': ', error, '\\n') AS message)"
+    failures = f"sort_array(collect_list({failure}) FILTER (WHERE error IS NOT NULL))"
     errors = "IF(failures[0].attempt = 0, 'no mirrors', array_join(failures.message, ''))"
     counted = "it.attempt > 0 AND (success IS NULL OR it.attempt < success.attempt)"
     outcomes = (
@@ -94,7 +98,7 @@ def fail_over(entries: DataFrame, answers: DataFrame, area: FileArea) -> tuple[D
         .groupBy(*DOWNLOAD_KEY, "fil")
         .agg(
             F.expr("min(struct(attempt, url)) FILTER (WHERE error IS NULL) AS success"),
-            F.expr(f"sort_array(collect_list({failure}) FILTER (WHERE error IS NOT NULL)) failures"),
+            F.expr(f"{failures} AS failures"),
         )
         .selectExpr(
             *DOWNLOAD_KEY,

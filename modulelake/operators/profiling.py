@@ -106,7 +106,7 @@ def column_maxima(staging: Staging, modules: DataFrame) -> DataFrame:
 
 
 def measure_text(staging: Staging) -> DataFrame:
-    """Per module and layout column: its table's rows, and its ``filled`` texts and their ``width``."""
+    """Per module and layout column: its rows, its ``filled`` texts and their ``width``."""
 
     def measures(field: Field) -> dict[str, str]:
         text = field.name if field.is_text else "STRING(NULL)"

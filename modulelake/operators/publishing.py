@@ -140,7 +140,8 @@ def _without_own_repeats(accepted: DataFrame, layout: Layout) -> DataFrame:
     """Treat the modules that repeat a key of the layout as if they lacked its table."""
     repeats = f"array_contains(findings.table_name, '{layout.table}')"
     keeps = f"it -> NOT ({repeats} AND substring_index(it, '.', 1) = '{layout.table}')"
-    return accepted.withColumns({it: F.expr(f"filter({it}, {keeps})") for it in ("tables", "columns")})
+    remaining = {name: F.expr(f"filter({name}, {keeps})") for name in ("tables", "columns")}
+    return accepted.withColumns(remaining)
 
 
 def put_version(change: Transaction, name: str, rows: DataFrame, version: int | None) -> None:

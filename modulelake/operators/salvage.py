@@ -31,8 +31,8 @@ def salvage(raw: DataFrame, layout: Layout) -> tuple[DataFrame, DataFrame]:
     unreadable = " OR ".join(is_unreadable(field.name, field.type) for field in layout.fields)
     raw = materialize(raw.selectExpr("*", f"struct({key}) AS _key", f"{unreadable} AS _bad"), "raw")
     typed = cast_to_layout(raw.where("NOT _bad"), layout)
-    variants = typed.where(whole).groupBy(*TAGS, "_key", *layout.columns).agg(F.expr("count(*) copies"))
-    variants, same_key = materialize(variants, "variants"), ["module", "_key"]
+    alike, same_key = typed.where(whole).groupBy(*TAGS, "_key", *layout.columns), ["module", "_key"]
+    variants = materialize(alike.agg(F.expr("count(*) AS copies")), "variants")
     disputed = materialize(variants.groupBy(*same_key).count().where("count > 1"), "disputed")
 
     unkeyed = typed.where(f"NOT ({whole})").selectExpr(*variants.columns[:-1], "1L AS copies")

@@ -177,16 +177,17 @@ def find_traditions(verses: DataFrame, settings: Settings = Settings()) -> Tradi
     lengths = materialize(chapter_lengths(verses), "chapter_lengths")
     contested = lengths.where("usual_modules < modules")
     is_shared = f"votes >= {settings.min_members} AND votes > {settings.slip_rate} * voters"
+    is_dissent = f"NOT wins AND {is_shared}"
     members, traditions, explained, failed = None, 0, 0, []
     while True:
         chapters = _with_tradition(contested, members)
         votes, found = materialize_measured(
-            _votes(chapters), "votes", dissent=f"count_if(NOT wins AND {is_shared})"
+            _votes(chapters), "votes", dissent=f"count_if({is_dissent})"
         )
         rules = candidates = votes.where("wins AND last_verse <> usual_last_verse").select(*_RULE)
         more_wait = False
         if found["dissent"]:
-            founders = _founders(chapters, votes.where(f"NOT wins AND {is_shared}"), failed, settings)
+            founders = _founders(chapters, votes.where(is_dissent), failed, settings)
             founders, found = materialize_measured(founders, "founders", count="count(*)")
             more_wait = found["count"] == settings.proposals_per_pass
             proposed = _proposals(contested, founders, traditions)

@@ -171,13 +171,15 @@ def salvage_rejected_verses(
     """
     store, verses = Store(spark, store_dir), layouts.VERSES
     checked = translations(spark, data_dir, store)
-    rejected = checked.modules.where("NOT valid").selectExpr("*", f"{lacking_columns(verses)} lacks")
+    rejected = checked.modules.where("NOT valid")
+    rejected = rejected.selectExpr("*", f"{lacking_columns(verses)} AS lacks")
+    incomplete = rejected.where("size(lacks) > 0").select("module", "lacks")
     raw = listed_rows(checked.staging, rejected.where("size(lacks) = 0"), verses)
     recovered, quarantined = salvage(raw, verses)
     with store.transaction() as change:
         change.replace("salvage.verses", recovered)
         change.replace("salvage.quarantine", quarantined)
-        change.replace("salvage.incomplete", rejected.select("module", "lacks").where("size(lacks) > 0"))
+        change.replace("salvage.incomplete", incomplete)
     return store.read("salvage.verses")
 
 

@@ -157,9 +157,10 @@ def catalogued(spark: SparkSession, data_dir: str, store: Store) -> Corpus:
 
     Those that were catalogued in ``store`` are read from their files.
     """
+    denylist = read_table(spark, data_dir, "denylist")
 
     def allowed(columns: DataFrame) -> DataFrame:
-        names, denylist = columns.select("module").distinct(), read_table(spark, data_dir, "denylist")
+        names = columns.select("module").distinct()
         return catalog.tag_by_name(catalog.apply_denylist(names, denylist))
 
     staging = read_staging(spark, data_dir, ALL_LAYOUTS)

@@ -9,7 +9,6 @@ read as one module type, is therefore opened and checked once, however many vers
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -167,7 +166,8 @@ class Import:
         if VERSION_LEDGER not in self.store:
             return modules.selectExpr("*", "false AS valid", "STRING(NULL) AS validation_error")
         same_file, verdict = ["version", "module", "edition"], ["valid", "validation_error"]
-        judged = modules.join(self.read(VERSION_LEDGER).select(*same_file, *verdict), same_file, "left")
+        saved = self.read(VERSION_LEDGER).select(*same_file, *verdict)
+        judged = modules.join(saved, same_file, "left")
         return judged.fillna(False, ["valid"]).select(*modules.columns, *verdict)
 
     def _validate(self) -> None:
@@ -178,11 +178,12 @@ class Import:
         with self.store.transaction() as change:
             if self.version is None:
                 change.drop(name)
-            change.merge(name, inspect_modules(self._staging(), editions), editions.select("edition"))
+            inspected = inspect_modules(self._staging(), editions)
+            change.merge(name, inspected, editions.select("edition"))
             faults = change.written(name).selectExpr("edition", "validation_error AS fault")
             judged = skew_join(ledger, faults, ["edition"], "left")
             if self.mtype == "dictionary":
-                denied = self._given("denylist").distinct().selectExpr("*", "'denylisted' AS denial")
+                denied = self._given("denylist").distinct().withColumn("denial", F.lit("denylisted"))
                 judged = skew_join(judged, denied, ["module"], "left")
                 judged = judged.withColumn("fault", F.coalesce("denial", "fault"))
             judged = judged.withColumns(
@@ -246,8 +247,10 @@ def lineage(done: Import) -> DataFrame:
     modules = _with_verse_counts(done).withColumnRenamed("entry_abr", "winner")
     faults = done.store.read(f"{done.label}.editions").select("edition", "faulty_tables")
     withheld = done.read(f"{done.label}.withheld").where(f"table_name = '{VERSES.table}'")
-    modules = skew_join(skew_join(modules, faults, ["edition"], "left"), withheld, ["version"], "left")
-    entries = done.read(DOWNLOADS).withColumnRenamed("abr", "entry_abr").join(delivered, entry, "left")
+    modules = skew_join(modules, faults, ["edition"], "left")
+    modules = skew_join(modules, withheld, ["version"], "left")
+    entries = done.read(DOWNLOADS).withColumnRenamed("abr", "entry_abr")
+    entries = entries.join(delivered, entry, "left")
     outcome = """
         CASE WHEN attempts = 0 THEN 'no_mirrors'
              WHEN NOT downloaded THEN 'download_failed'
@@ -325,7 +328,7 @@ def import_restart(spark: SparkSession, data_dir: str, store_dir: str | None = N
     Each run opens the store anew and knows only what was committed to it.
     """
     loaded = Import(Store(spark, store_dir), data_dir).run(stop_after="load")
-    root, half = loaded.store.root, math.ceil(loaded.read(MANIFEST).select("urls").distinct().count() / 2)
-    Import(Store(spark, root), data_dir, batch_size=half).run(stop_after="download")
+    root, transfers = loaded.store.root, loaded.read(MANIFEST).select("urls").distinct().count()
+    Import(Store(spark, root), data_dir, batch_size=transfers // 2).run(stop_after="download")
     Import(Store(spark, root), data_dir).run(stop_after="attach")
     return module_summary(Import(Store(spark, root), data_dir).run())

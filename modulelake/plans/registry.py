@@ -79,8 +79,8 @@ def load_documents(
             change.merge(MANIFEST, registry.manifest(added), added.select("version"))
             _mark_current(store, change, added)
             if starts_ledger or DOWNLOAD_LEDGER in store:
-                rows = ledgers.new_downloads(_with_stored(store, MANIFEST, change.written(MANIFEST)))
-                before = store.read(DOWNLOAD_LEDGER, ledger)
+                entries = _with_stored(store, MANIFEST, change.written(MANIFEST))
+                before, rows = store.read(DOWNLOAD_LEDGER, ledger), ledgers.new_downloads(entries)
                 change.replace(DOWNLOAD_LEDGER, ledgers.seed(before, rows.distinct(), DOWNLOAD_KEY))
     return registry.load_outcomes(fetches, inspected)
 

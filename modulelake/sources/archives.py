@@ -128,7 +128,7 @@ def unpack(archives: DataFrame, area: FileArea) -> DataFrame:
 
 
 def unpack_first_sound(choices: DataFrame, area: FileArea) -> DataFrame:
-    """Like ``unpack`` for each list of (url, location) ``copies``, up to the first that is sound."""
+    """Like ``unpack`` for each list of (url, location) ``copies``, up to the first sound one."""
     opener = Opener()
 
     def decode(copies: list[dict]) -> Iterator[dict]:

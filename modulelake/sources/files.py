@@ -38,7 +38,8 @@ def blocks_of(file: BinaryIO) -> Iterator[bytes]:
 def qualified(spark: SparkSession, path: str) -> str:
     """The URI of a path as Spark understands it."""
     parsed = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return parsed.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(parsed).toUri().toString()
+    file_system = parsed.getFileSystem(spark._jsc.hadoopConfiguration())
+    return file_system.makeQualified(parsed).toUri().toString()
 
 
 class Opener:
@@ -171,7 +172,7 @@ def expand_files(
     keep: Sequence[str],
     schema: str,
 ) -> DataFrame:
-    """``expand_records``, with each file's ``content`` or else its ``location`` as first argument."""
+    """``expand_records``, with each file's ``content`` or else its ``location`` first."""
     if "content" in files.columns:
         return expand_records(files, decode, ["content", *arguments], keep, schema)
     return expand_records(deal_out(files), decode, ["location", *arguments], keep, schema)

@@ -60,7 +60,9 @@ def _connect(opener: Opener, source: bytes | str | None) -> sqlite3.Connection:
 
 def _columns(database: sqlite3.Connection, table: str) -> Columns:
     listed = database.execute(f"PRAGMA table_xinfo({_quoted(table)})")
-    return [(name, index + 1, kind.upper()) for index, name, kind, *_, hidden in listed if hidden != 1]
+    return [
+        (name, index + 1, kind.upper()) for index, name, kind, *_, hidden in listed if hidden != 1
+    ]
 
 
 def _as_text(value: object) -> str | None:
@@ -96,7 +98,8 @@ def _chunks(database: sqlite3.Connection, table: str, names: Iterable[str]) -> I
             f"typeof({name}) = 'text', iif(typeof({name}) = 'text', CAST({name} AS BLOB), {name})"
             for name in listed
         ]
-    cursor = database.execute(f"SELECT {', '.join(listed)} FROM {_in_stored_order(database, table)}")
+    source = _in_stored_order(database, table)
+    cursor = database.execute(f"SELECT {', '.join(listed)} FROM {source}")
     while rows := cursor.fetchmany(CHUNK_ROWS):
         columns = list(zip(*rows))
         if encoding != "UTF-8":
@@ -144,7 +147,7 @@ def _read_wanted(
 def _decode(
     opener: Opener, read: TableReader | None, source: bytes | str | None
 ) -> Iterator[dict]:
-    """One 'file' record, and for each table the 'rows' that ``read`` gives, then a 'table' record."""
+    """A 'file' record, and for each table the 'rows' that ``read`` gives and a 'table' record."""
     with closing(_connect(opener, source)) as database:
         try:
             database.execute("PRAGMA trusted_schema = OFF")

@@ -206,7 +206,7 @@ class BruteForce:
             standard_form book_number chapter_number verse_number type input output"""
         denied = {row["module"] for row in read_rows(self.data_dir, "denylist")}
         for version, modules in self.imported.items():
-            kept = [each for each in modules if each.is_valid("dictionary") and each.name not in denied]
+            kept = [it for it in modules if it.is_valid("dictionary") and it.name not in denied]
             for layout in layouts.DICTIONARY_LAYOUTS:
                 if not self.conflicts(kept, layout):
                     yield from self.stacked(version, kept, layout, names)
@@ -219,8 +219,10 @@ class BruteForce:
             version, url = entry["version"], next(iter(self.good_urls(entry)), None)
             files = {name: writes[-1][1] for name, writes in self.folders([entry])[version].items()}
             for each in self.modules(files) or [None]:
-                if each is None:
-                    outcome = "no_module" if url else "download_failed" if entry["urls"] else "no_mirrors"
+                if entry["urls"] is None:
+                    outcome = "no_mirrors"
+                elif each is None:
+                    outcome = "no_module" if url else "download_failed"
                 elif folders[version][f"{each.name}.SQLite3"][-1][0] != entry["abr"]:
                     outcome = "overwritten"
                 elif not each.attached or each.mtype != "bible":

@@ -179,7 +179,7 @@ def test_renamed_columns_are_recognised_by_their_values_alone(spark, tmp_path):
         return database({"books": (", ".join(columns), rows)})
 
     files = {f"sound{n}": module(makers | (extras if n % 4 == 0 else {})) for n in range(30)}
-    # The harmless stamps and notes must be learned although many kinds of extra column are commoner.
+    # Stamps and notes must be learned although many kinds of extra column are commoner.
     fillers = {f"filler{n}": lambda n: 0 for n in range(40)}
     files |= {f"wide{n}": module(makers | fillers) for n in range(10)}
     expected = {("blank", name): None for name in makers}

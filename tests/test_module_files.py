@@ -238,7 +238,8 @@ def test_later_stages_see_the_modules_attached_in_their_store(spark, store, tmp_
     )
     modules.attach_modules(spark, data, store.root)
     counts = modules.ledger_stage_counts(spark, data, store.root).where("mtype = 'bible'")
-    assert counts.first().to_validate == modules.validation_batch(spark, data, store.root).count() == 3
+    assert counts.first().to_validate == 3
+    assert modules.validation_batch(spark, data, store.root).count() == 3
     stale = dict(rows_of(quality.stale_verdicts(spark, data, store.root), "module", "change"))
     assert stale == {"BAD": "reworded", "NEW": "admitted", "OLD": "admitted"}
     assert rows_of(quality.validate_bible_modules(spark, data, store.root)) == [

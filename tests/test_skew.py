@@ -123,7 +123,7 @@ def test_an_edition_in_many_versions_is_repeated_by_many_tasks(spark):
 @pytest.mark.parametrize(
     "job", ["download_modules", "attach_modules", "import_all_versions", "stream_module_verdicts"]
 )
-def test_the_bytes_of_files_enter_no_plan_that_shuffles(spark, data_root, configure, monkeypatch, job):
+def test_file_bytes_enter_no_plan_that_shuffles(spark, data_root, configure, monkeypatch, job):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     plans, write = [], DataFrameWriter.parquet
 
