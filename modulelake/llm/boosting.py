@@ -55,7 +55,7 @@ def _best_question(
 def fit_trees(
     values: np.ndarray,
     labels: np.ndarray,
-    trees: int = 60,
+    trees: int = 120,
     depth: int = 6,
     rate: float = 0.4,
     examples_per_tree: int = 1500,

@@ -79,8 +79,12 @@ _ENDS = {
     "option": ("option",),
 }
 _ATTRIBUTE_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{100,}")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
+# What the parser notes for each node. Runs of one block have no space between them.
+PARENT, END, KIND, MARK_BITS, LABEL, BLOCK, CHARS, LINKED = range(8)
+
 
 def _attribute_marks(attributes: list[tuple[str, str | None]]) -> int:
     marks = 0
@@ -96,7 +100,7 @@ def _attribute_marks(attributes: list[tuple[str, str | None]]) -> int:
 class _PageParser(HTMLParser):
     """Appends one page to the ``rows`` and ``texts`` of a forest, forgiving missing end tags."""
 
-    def __init__(self, rows: list[list[int]], texts: list[str]) -> None:
+    def __init__(self, rows: list[list[int]], texts: list[list[str]]) -> None:
         super().__init__()
         self._rows, self._texts = rows, texts
         self._open, self._open_count = [("", len(rows))], Counter()
@@ -104,8 +108,8 @@ class _PageParser(HTMLParser):
         self._add(len(rows), KINDS.index("page"), 0, 0, "")
 
     def parse(self, html: str) -> None:
-        # The standard parser raises on unknown marked sections, which browsers read as comments.
-        self.feed(html.replace("<![", "<!-["))
+        # The standard parser raises on these two. Browsers read a comment and a lost character.
+        self.feed(_ENDLESS_REFERENCE.sub("&#0", html.replace("<![", "<!-[")))
         self.close()
         while self._open:
             self._pop()
@@ -138,7 +142,7 @@ class _PageParser(HTMLParser):
         parent, last, chars = self._open[-1][1], self._rows[-1], len(data.strip())
         goes_on = self._texts[-1] and last[BLOCK] == self._block
         if goes_on and (last[PARENT] == parent or not chars):
-            self._texts[-1] += data
+            self._texts[-1].append(data)
         elif chars:
             last = self._add(parent, 0, 0, self._rows[parent][LABEL], data)
         last[CHARS] += chars
@@ -168,7 +172,7 @@ class _PageParser(HTMLParser):
     def _add(self, parent: int, kind: int, marks: int, label: int, text: str) -> list[int]:
         row = [parent, len(self._rows) + 1, kind, marks, label, self._block, 0, 0]
         self._rows.append(row)
-        self._texts.append(text)
+        self._texts.append([text] if text else [])
         return row
 
     def _pop(self) -> str:
@@ -180,16 +184,14 @@ class _PageParser(HTMLParser):
         return tag
 
 
-PARENT, END, KIND, MARK_BITS, LABEL, BLOCK, CHARS, LINKED = range(8)
-
-
 class Forest:
     """The nodes of several pages. A root is its own ``parent``; a subtree reaches up to ``end``."""
 
     def __init__(self, pages: Iterable[str]) -> None:
-        rows, self.texts = [], []
+        rows, texts = [], []
         for html in pages:
-            _PageParser(rows, self.texts).parse(html)
+            _PageParser(rows, texts).parse(html)
+        self.texts = list(map("".join, texts))
         columns = np.array(rows, np.int64).reshape(-1, 8).T.copy()
         self.parent, self.end, self.kind, self.marks, self.label, self.block = columns[:6]
         self.chars, self.linked = columns[6:]
@@ -266,6 +268,17 @@ def _feature_columns(forest: Forest) -> Iterator[np.ndarray]:
         held = forest.below(flags)
         yield from (forest.above(flags), held, held[root])
 
+    # How a region opens and how much prose precedes it. Comments follow the story, name first.
+    chars_of_runs = np.append(forest.chars[is_text], 0)
+    opening = chars_of_runs[np.cumsum(is_text) - is_text]
+    plain_before = np.cumsum(plain * is_text) - plain * is_text
+    plain_before -= plain_before[root]
+    has_fellows = forest.over_children(chars > 0) > 1
+    region = element
+    for _ in range(3):
+        region = forest.nearest(has_fellows)[parent[region]]
+        yield from (opening[region], plain_before[region], titles[region], link_density[region])
+
     # Siblings.
     siblings = forest.over_children(everyone)[parent]
     _, alike, counts = np.unique(parent * len(KINDS) + forest.kind, False, True, True)

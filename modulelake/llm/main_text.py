@@ -20,7 +20,7 @@ from modulelake.llm.dom import Forest, node_features
 from modulelake.llm.practice_pages import practice_pages
 from modulelake.sources.records import ship_with_tasks
 
-TRAINING_PAGES = 1200
+TRAINING_PAGES = 1500
 TRAINING_BYTES = 16 << 20
 
 

@@ -37,6 +37,7 @@ class _Page:
         self.random = random.Random(seed)
         self.tagged = self.random.choice([0, 0, 0.6, 1, 1])
         self.named = self.random.choice([0, 0.7, 1, 1])
+        self.box = self.random.choice(("div",) * 6 + ("section", "td"))
         self.busy = self.random.choice([0.25, 0.6, 1])
 
     def chance(self, share: float) -> bool:
@@ -69,10 +70,11 @@ class _Page:
 
     def part(self, name: str, inner: str, main: bool = False, telling: bool = False) -> str:
         tag, names = _PARTS[name]
-        tag = tag if tag and self.chance(self.tagged) else "div"
-        is_named = self.chance(0.3) if tag != "div" else telling or self.chance(self.named)
+        tag = tag if tag and self.chance(self.tagged) else self.box
+        is_named = self.chance(0.3) if tag != self.box else telling or self.chance(self.named)
         names = self.random.choice(names.split() if is_named else _NEUTRAL_NAMES)
-        return f'<{tag} class="{names}" {LABEL_ATTRIBUTE}="{main:d}">{inner}</{tag}>'
+        element = f'<{tag} class="{names}" {LABEL_ATTRIBUTE}="{main:d}">{inner}</{tag}>'
+        return f"<table><tr>{element}</tr></table>" if tag == "td" else element
 
     def wrapped(self, inner: str, names: tuple[str, ...] = _NEUTRAL_NAMES) -> str:
         while self.chance(0.25):
@@ -94,10 +96,11 @@ class _Page:
     def comments(self, telling: bool = False) -> str:
         tag = self.random.choice(("div", "li", "article" if self.tagged else "div"))
         name = "comment" * self.chance(self.named * 0.7)
+        author = self.random.choice(["", self.link(), "<b>word</b> ", "<div>of syllable</div>"])
 
         def comment() -> str:
             body = self.several(1, 2, lambda: self.line(3, 150))
-            return f'<{tag} class="{name}">{self.link() * self.chance(0.6)}{body}</{tag}>'
+            return f'<{tag} class="{name}">{author}{body}</{tag}>'
 
         heading = f"<h2>{self.words(1, 2)}</h2>" * self.chance(0.6)
         return self.part("comments", heading + self.several(1, 8, comment), telling=telling)
@@ -133,15 +136,22 @@ class _Page:
         if roll < 0.2:
             return f"<figure><img><figcaption>{self.words(2, 20)}</figcaption></figure>"
         text = self.words(1, 200) if self.chance(0.3) else self.words(15, 200)
-        text += f" {self.link(6)}{self.words(4, 30)}" * self.chance(0.2)
+        while self.chance(0.2):
+            text += f" {self.link(8)}{self.words(1, 30)}"
         return f"<{tag}>{text}</{tag}>" if tag else f"{text}<br>"
 
     def article(self) -> str:
         tag = self.random.choice(("p",) * 6 + ("div", ""))
-        title = f'<h1 {LABEL_ATTRIBUTE}="1">{self.words(1, 14)}</h1>' * self.chance(0.85)
+        rank = "h1" if self.chance(0.85) else "h2"
+        title = f'<{rank} {LABEL_ATTRIBUTE}="1">{self.words(1, 14)}</{rank}>' * self.chance(0.88)
         if title and self.chance(0.2):
             title = self.part("header", title + self.part("extra", self.line(2, 8), telling=True))
-        body = self.several(1, 16, lambda: self.block(tag) + self.sometimes(0.2, self.insert))
+
+        def blocks(most: int) -> str:
+            return self.several(1, most, lambda: self.block(tag) + self.sometimes(0.2, self.insert))
+
+        in_sections = self.chance(0.2)
+        body = self.several(2, 6, lambda: f"<div>{blocks(4)}</div>") if in_sections else blocks(16)
         body = self.wrapped(body, (*_NEUTRAL_NAMES, "entry-content"))
         body += self.sometimes(0.2, lambda: self.comments(telling=True))
         if self.chance(0.12):

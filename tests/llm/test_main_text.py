@@ -42,6 +42,8 @@ PAGES = {
         <ol class="comment-list"><li><p>{OPINION}</li></ol><div id="footer">Imprint</div>""",
     "no hints": f"""<div>{LINKS}</div><div><div>{STORY}</div><div><h3>More</h3>{LINKS}</div></div>
         <div>All rights reserved. <a href="/terms">Terms</a></div>""",
+    "unmarked comments": f"""<div>{LINKS}</div><div>{STORY}</div>
+        <div><h3>Readers say</h3>{f"<div><b>Kim</b> wrote:<p>{OPINION}</p></div>" * 3}</div>""",
     "clutter inside": f"""<article>{STORY.replace("<h2>", '<div class="ad">Buy boots</div><h2>')}
         <form><label>Your address</label><input><button>Join</button></form>
         <aside>Read next: drought</aside><p style="display: none">unseen</p>
@@ -105,6 +107,11 @@ def test_no_markup_breaks_the_extractor(model, fragments):
     assert len(main_texts(["".join(fragments), ""], model)) == 2
 
 
+def test_an_endless_character_reference_is_a_lost_character(model):
+    page = f"<article>{STORY}<p>&#{'9' * 5000};</article>"
+    assert main_texts([page], model) == [f"{TOLD} {chr(0xFFFD)}"]
+
+
 def test_odd_rows_have_defined_texts(spark, model):
     long = f"<nav>{LINKS}</nav><article><h1>Long</h1>{f'<p>{FIRST}</p>' * 5000}</article>"
     deep = f"{'<div>' * 5000}<article>{STORY}</article>"
