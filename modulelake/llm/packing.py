@@ -29,7 +29,10 @@ from modulelake.scratch import materialize_measured
 from modulelake.sources.records import ship_with_tasks
 
 ID_TYPE = np.dtype("<u4")
-LEFTOVERS_PER_TASK = 4096
+
+# A task that merges leftovers takes so many windows, and keeps so many open.
+LEFTOVERS_PER_TASK = 256
+MERGING_WINDOWS = 4
 
 _PIECE_FIELDS = ("doc_id", "start", "length", "doc_tokens", "offset")
 _SEQUENCES = pa.schema(
@@ -155,8 +158,8 @@ def pack_documents(
     ``end_id``. Of equally full windows, the one that got there first is chosen. Other columns are
     ignored, and an empty table gives no sequences.
     """
-    if length < 1 or not 1 <= open_windows <= LEFTOVERS_PER_TASK // 4:
-        raise ValueError(f"length must be positive and open_windows 1 to {LEFTOVERS_PER_TASK // 4}")
+    if length < 1 or open_windows < 1:
+        raise ValueError("length and open_windows must be positive")
     vocabulary = Broadcast(docs.sparkSession, load_vocabulary(tokenizer_path))
 
     def pack(rows: DataFrame, read_pieces, windows: int, first_task: int):
@@ -185,7 +188,7 @@ def pack_documents(
         sequences, measured = pack(
             leftovers.sortWithinPartitions("sequence_id"),
             _leftover_pieces,
-            open_windows if tasks > 1 else 1,
+            MERGING_WINDOWS if tasks > 1 else 1,
             measured["next_task"],
         )
     return union_all([*finished, sequences]).drop("leftover")
