@@ -14,6 +14,7 @@ from modulelake.layouts import Layout
 from modulelake.operators.consolidation import TAGS, consolidate, consolidate_stacked
 from modulelake.operators.keys import key_conflicts, repeated_keys
 from modulelake.operators.skew import skew_join
+from modulelake.scratch import materialize
 from modulelake.staging import Staging
 from modulelake.store import Store, Transaction
 
@@ -53,7 +54,7 @@ def _settle(change: Transaction, layout: Layout, outcome: Publication) -> None:
         log.warning("%s is %s; %d keys repeat", layout.name, outcome.status, outcome.repeated_keys)
 
 
-def _replace_tables(
+def _append_tables(
     change: Transaction, staging: Staging, accepted: DataFrame, label: str = "", *scope: str
 ) -> None:
     """Write all staged layouts, reading each row table once for all that are stacked in it.
@@ -73,7 +74,7 @@ def _replace_tables(
         places = sorted(place for layout in table.layouts for place in enumerate(layout.key))
         latest = {name: place for place, name in places}
         rows = consolidate_stacked(table, staging.source, accepted, tags)
-        change.replace_stacked(
+        change.append_stacked(
             prefix,
             rows.sortWithinPartitions("table_name", *scope, "abr", *sorted(latest, key=latest.get)),
             {layout.table: [*tags, *layout.columns] for layout in table.layouts},
@@ -104,7 +105,9 @@ def publish_tables(
         outcomes[layout] = Publication(status, repeated)
         _settle(change, layout, outcomes[layout])
     published = [layout for layout, outcome in outcomes.items() if outcome.status == "published"]
-    _replace_tables(change, staging.only(published), accepted)
+    for layout in published:
+        change.drop(layout.name)
+    _append_tables(change, staging.only(published), accepted)
     return outcomes
 
 
@@ -144,12 +147,16 @@ def _without_own_repeats(accepted: DataFrame, layout: Layout) -> DataFrame:
     return accepted.withColumns(remaining)
 
 
+def _version_row(beside: DataFrame, version: int) -> DataFrame:
+    return beside.sparkSession.sql(f"SELECT {version:d}L AS version")
+
+
 def put_version(change: Transaction, name: str, rows: DataFrame, version: int | None) -> None:
     """Replace one version's rows and rewrite no others, or without a version the whole table."""
     if version is None:
         change.replace(name, rows)
     else:
-        change.merge(name, rows, rows.sparkSession.sql(f"SELECT {version:d}L AS version"))
+        change.merge(name, rows, _version_row(rows, version))
 
 
 def publish_versions(
@@ -181,16 +188,20 @@ def publish_versions(
         )
         put_version(change, f"{label}.withheld", withheld.distinct(), version)
         troubled = {row.table_name for row in withheld.select("table_name").distinct().collect()}
-        whole = [it for it in staging.layouts if version is None and it.table not in troubled]
-        _replace_tables(change, staging.only(whole), accepted, label, "version")
-        for layout in (each for each in staging.layouts if each not in whole):
+        withheld = change.written(f"{label}.withheld") if troubled else withheld
+        for layout in (each for each in staging.layouts if f"{label}.{each.table}" in store):
             name = f"{label}.{layout.table}"
-            stopped = change.written(f"{label}.withheld").where(f"table_name = '{layout.table}'")
-            going = skew_join(accepted, stopped.select("version"), ["version"], "left_anti")
-            rows = consolidate(staging, going, layout, ["version", *TAGS])
-            if version is None:
-                versions = store.read(name, rows).select("version").distinct()
-            else:
-                versions = store.spark.sql(f"SELECT {version:d}L AS version")
-            renewed = versions.join(stopped, "version", "left_anti")
-            change.merge(name, in_key_order(rows, layout, "version"), renewed)
+            if version is None and layout.table not in troubled:
+                change.drop(name)
+                continue
+            chosen = store.read(name) if version is None else _version_row(accepted, version)
+            stopped = withheld.where(f"table_name = '{layout.table}'")
+            renewed = chosen.select("version").distinct().join(stopped, "version", "left_anti")
+            change.delete(name, renewed)
+        if troubled:
+            lists = withheld.groupBy("version").agg(F.collect_list("table_name").alias("withheld"))
+            accepted = skew_join(accepted, lists, ["version"], "left").withColumn(
+                "tables", F.coalesce(F.array_except("tables", "withheld"), "tables")
+            )
+            accepted = materialize(accepted, "accepted")
+        _append_tables(change, staging, accepted, label, "version")

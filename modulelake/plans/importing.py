@@ -183,8 +183,8 @@ class Import:
             faults = change.written(name).selectExpr("edition", "validation_error AS fault")
             judged = skew_join(ledger, faults, ["edition"], "left")
             if self.mtype == "dictionary":
-                denied = self._given("denylist").distinct().withColumn("denial", F.lit("denylisted"))
-                judged = skew_join(judged, denied, ["module"], "left")
+                denied = self._given("denylist").withColumn("denial", F.lit("denylisted"))
+                judged = skew_join(judged, denied.distinct(), ["module"], "left")
                 judged = judged.withColumn("fault", F.coalesce("denial", "fault"))
             judged = judged.withColumns(
                 {

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from modulelake.operators import downloads, history, ledgers, registry
 from modulelake.operators.keys import require_unique
 from modulelake.operators.ledgers import DOWNLOAD_KEY
-from modulelake.operators.skew import skew_join
 from modulelake.scratch import materialize
 from modulelake.sources.tables import read_table
 from modulelake.store import Store, Transaction

@@ -181,15 +181,15 @@ class Transaction:
         self.drop(name)
         self.append(name, rows)
 
-    def replace_stacked(
+    def append_stacked(
         self, prefix: str, rows: DataFrame, tables: Mapping[str, Sequence[str]]
     ) -> None:
-        """Replace the tables ``<prefix>.<table_name>`` in one write of their stacked rows.
+        """Add to the tables ``<prefix>.<table_name>`` in one write of their stacked rows.
 
         ``tables`` gives the columns of each, which are all that its readers see.
         """
         rows = rows.selectExpr("*", f"{self.number} AS _commit")
-        stack, store = f"tables/{prefix}/{self.number}-{uuid.uuid4().hex}", self._store
+        stack, store = self._new_folder("tables", prefix), self._store
 
         def write() -> None:
             rows.write.partitionBy("table_name").parquet(f"{store.root}/{stack}")
@@ -198,18 +198,21 @@ class Transaction:
 
         future = self._submit(write)
         for part, columns in tables.items():
-            self.drop(name := f"{prefix}.{part}")
             schema = StructType([rows.schema[column] for column in (*columns, "_commit")])
-            table = {"schema": schema.jsonValue(), "folders": [f"{stack}/table_name={part}"]}
-            self._state["tables"][name], self._writes["tables", name] = table, (future, table)
+            added = self._enrol("tables", f"{prefix}.{part}", schema, f"{stack}/table_name={part}")
+            self._writes["tables", f"{prefix}.{part}"] = future, added
 
-    def merge(self, name: str, rows: DataFrame, groups: DataFrame) -> None:
-        """Put ``rows`` in the place of all stored rows that match a row of ``groups``.
+    def delete(self, name: str, groups: DataFrame) -> None:
+        """Take away the stored rows that match a row of ``groups``.
 
-        The rest of the table is not rewritten: readers skip the replaced groups.
+        The rest of the table is not rewritten: readers skip those groups.
         """
         if name in self._state["tables"]:
             self._write("replaced", name, groups)
+
+    def merge(self, name: str, rows: DataFrame, groups: DataFrame) -> None:
+        """Put ``rows`` in the place of all stored rows that match a row of ``groups``."""
+        self.delete(name, groups)
         self.append(name, rows)
 
     def drop(self, name: str) -> None:
@@ -241,18 +244,25 @@ class Transaction:
         return self._state
 
     def _write(self, section: str, name: str, rows: DataFrame) -> None:
+        rows = rows.selectExpr("*", f"{self.number} AS _commit")
+        folder = self._new_folder(section, name)
+        added = self._enrol(section, name, rows.schema, folder)
+        future = self._submit(lambda: write_parquet(rows, f"{self._store.root}/{folder}"))
+        self._writes[section, name] = future, added
+
+    def _new_folder(self, section: str, name: str) -> str:
+        return f"{section}/{name}/{self.number}-{uuid.uuid4().hex}"
+
+    def _enrol(self, section: str, name: str, schema: StructType, folder: str) -> dict:
+        """Add a folder to a table, and describe a table of that folder alone."""
         if (section, name) in self._writes:
             raise ValueError(f"{name} is written twice in one transaction")
-        rows = rows.selectExpr("*", f"{self.number} AS _commit")
-        empty = {"schema": rows.schema.jsonValue(), "folders": []}
-        table = self._state[section].setdefault(name, empty)
+        table = self._state[section].setdefault(name, {"schema": schema.jsonValue(), "folders": []})
         stored = StructType.fromJson(table["schema"]).simpleString()
-        if stored != rows.schema.simpleString():
-            raise ValueError(f"{name} holds {stored}, not {rows.schema.simpleString()}")
-        folder = f"{section}/{name}/{self.number}-{uuid.uuid4().hex}"
+        if stored != schema.simpleString():
+            raise ValueError(f"{name} holds {stored}, not {schema.simpleString()}")
         table["folders"].append(folder)
-        future = self._submit(lambda: write_parquet(rows, f"{self._store.root}/{folder}"))
-        self._writes[section, name] = future, table | {"folders": [folder]}
+        return table | {"folders": [folder]}
 
     def _submit(self, write: Callable[[], None]) -> Future:
         return self._pool.submit(inheritable_thread_target(self._store.spark)(write))
