@@ -21,7 +21,6 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modulelake.functions.text import literal
 from modulelake.sources.records import expand_records, ship_with_tasks
 
 BLOCK_BYTES = 1 << 20
@@ -99,8 +98,8 @@ class FileArea:
 
     def located(self, rows: DataFrame) -> DataFrame:
         """Add the ``location`` of each row's ``sha256``."""
-        location = f"concat({literal(self.root)}, '/', left(sha256, 2), '/', sha256)"
-        return rows.withColumn("location", F.expr(location))
+        name = F.expr("concat('/', left(sha256, 2), '/', sha256)")
+        return rows.withColumn("location", F.concat(F.lit(self.root), name))
 
     def draft(self, blocks: Iterable[bytes]) -> Draft:
         """Write a stream of any length. If it breaks off, nothing of it stays."""

@@ -25,11 +25,15 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.default.parallelism": "8",
             "spark.driver.memory": "4g",
-            # Many short jobs gain nothing from the optimising compiler.
+            # Many short jobs gain nothing from the optimising compiler, and Hadoop starts a process
+            # for every local file that it creates.
             "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
+                "-XX:ParallelGCThreads=2 -Djdk.lang.Process.launchMechanism=VFORK"
             ),
             "spark.ui.showConsoleProgress": "false",
+            # As on a cluster, tasks cannot import the package from the working directory.
+            "spark.executorEnv.PYTHONSAFEPATH": "1",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
