@@ -1,5 +1,7 @@
 """Run vectorised Python over one text column, a bounded number of bytes at a time."""
 
+import ctypes
+import functools
 import pickle
 from collections.abc import Callable, Iterator
 
@@ -56,6 +58,22 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     return map(slice, starts, [*starts[1:], len(texts)])
 
 
+def releasing_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Let a task give its working memory back when it ends.
+
+    Python workers outlive their tasks, and would hold it all through stages that only use the JVM.
+    """
+
+    @functools.wraps(task)
+    def run(batches: Iterator) -> Iterator:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+            trim(0)
+
+    return run
+
+
 def with_outputs(
     rows: DataFrame,
     schema: str,
@@ -73,6 +91,7 @@ def with_outputs(
     output = StructType.fromDDL(schema)
     fields = list(to_arrow_type(output))
 
+    @releasing_memory
     def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = prepare()
         for batch in batches:

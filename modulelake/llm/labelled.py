@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modulelake.llm.batches import Broadcast, slices, text_or_empty, with_outputs
+from modulelake.llm.batches import Broadcast, releasing_memory, slices, text_or_empty, with_outputs
 from modulelake.llm.hashing import P1, P2, P3
 from modulelake.llm.words import offsets_of, sorted_distinct
 from modulelake.operators.skew import skew_join, union_all
@@ -144,6 +144,7 @@ def fit_on_sample(
         .agg(F.min("text").cast("binary").alias("text"))
     )
 
+    @releasing_memory
     def fit_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, classes, room = [], [], [bytes_per_class] * 2
         for batch in batches:

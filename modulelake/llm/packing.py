@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from modulelake.llm.batches import Broadcast, slices, text_or_empty
+from modulelake.llm.batches import Broadcast, releasing_memory, slices, text_or_empty
 from modulelake.llm.tokens import SLICE_BYTES, Encoder, load_vocabulary
 from modulelake.operators.skew import union_all
 from modulelake.scratch import materialize_measured
@@ -163,6 +163,7 @@ def pack_documents(
     vocabulary = Broadcast(docs.sparkSession, load_vocabulary(tokenizer_path))
 
     def pack(rows: DataFrame, read_pieces, windows: int, first_task: int):
+        @releasing_memory
         def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             packed = best_fit(read_pieces(batches), length, windows, max_padding)
             return _as_batches(packed, first_task)
