@@ -1,8 +1,7 @@
 """Remove lines that an earlier document already has, batch after batch.
 
 The lines seen so far are kept as levelled, sorted runs of 128-bit hashes. All runs are bucketed
-alike, so a batch is shuffled once and merge-joined with each run where it lies, and compaction
-shuffles nothing.
+alike, so only the batch is shuffled, and it is merge-joined with each run where it lies.
 """
 
 from __future__ import annotations
@@ -130,9 +129,9 @@ class LineIndex:
                 seen = run.toDF("seen_high", "seen_low", "seen_owner").hint("merge")
                 taken = F.expr("high = seen_high AND low = seen_low AND owner <> seen_owner")
                 firsts = firsts.join(seen, taken, "left_anti")
-            name = self._write(firsts)
+            name = self._write(firsts.repartition(self._buckets, *_HASH))
         self._commit(self.runs | {name: 0})
-        return self._spark.read.schema(_RUN_SCHEMA).parquet(self._path(name))
+        return self._read(name)
 
     def compact(self) -> None:
         """Merge every full level into one run of the next. The files of merged runs stay."""
@@ -141,18 +140,21 @@ class LineIndex:
                 return
             full = [name for name, its_level in self.runs.items() if its_level == level]
             if len(full) >= self._fan_in:
-                with self._opened(full) as runs:
-                    merged = self._write(union_all(runs).dropDuplicates(_HASH))
+                hashes = self._read(*full).repartition(self._buckets, *_HASH)
+                merged = self._write(hashes.dropDuplicates(_HASH))
                 rest = {name: self.runs[name] for name in self.runs if name not in full}
                 self._commit(rest | {merged: level + 1})
 
     def _path(self, name: str) -> str:
         return f"{self._store.root}/runs/{name}"
 
+    def _read(self, *names: str) -> DataFrame:
+        return self._spark.read.schema(_RUN_SCHEMA).parquet(*map(self._path, names))
+
     def _write(self, hashes: DataFrame) -> str:
+        """Store a new run. With one partition for each bucket, it gets one sorted file for each."""
         name = f"line_run_{uuid.uuid4().hex}"
-        writer = hashes.repartition(self._buckets, *_HASH).write
-        sorted_buckets = writer.bucketBy(self._buckets, *_HASH).sortBy(*_HASH)
+        sorted_buckets = hashes.write.bucketBy(self._buckets, *_HASH).sortBy(*_HASH)
         sorted_buckets.saveAsTable(name, "parquet", path=self._path(name))
         self._spark.sql(f"DROP TABLE {name}")
         return name

@@ -65,9 +65,11 @@ def test_an_empty_table_stays_empty(spark):
 
 
 def test_the_index_remembers_across_runs_compactions_and_replays(spark, tmp_path):
+    root = str(tmp_path / "an index")
+
     def send(doc_id, *numbers):
         text = "\n".join(f"this is line {number}" for number in numbers)
-        index = LineIndex(spark, str(tmp_path / "an index"), fan_in=2, buckets=2)
+        index = LineIndex(spark, root, fan_in=2, buckets=2)
         ((kept,),) = rows_of(index.dedup(frame(spark, [(doc_id, text)])), "text")
         return [int(line[-1]) for line in kept.splitlines()], sorted(index.runs.values())
 
@@ -76,6 +78,9 @@ def test_the_index_remembers_across_runs_compactions_and_replays(spark, tmp_path
     assert send(4, 2, 3) == ([3], [0, 1])
     assert send(1, 1, 3, 4) == ([4], [0, 0, 1])
     assert send(2, 1, 2, 3, 4, 5) == ([5], [0, 2])
+    assert all(len(list(run.glob("part-*"))) <= 2 for run in tmp_path.glob("an index/runs/*"))
+    (top,) = (name for name, level in LineIndex(spark, root).runs.items() if level == 2)
+    assert spark.read.parquet(f"{root}/runs/{top}").count() == 4
     assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
 
 
