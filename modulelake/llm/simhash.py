@@ -201,12 +201,12 @@ def drop_near_duplicates(
     It is the one with the smallest ``doc_id``, where null comes last. Between equal ids the hash of
     the text decides, and of rows that agree in both any one stays.
     """
-    name = unused_name(docs, "_row")
-    identity = F.struct(id_order().alias("id"), F.xxhash64(text_or_empty()).alias("text_hash"))
-    rows = docs.withColumn(name, identity)
-    prints = with_simhash(rows.select(name, "text"), shingle_words).drop("text")
-    kept = _components(prints, name, radius).groupBy("component").agg(F.min("first").alias(name))
-    return rows.dropDuplicates([name]).join(kept.select(name), name, "left_semi").drop(name)
+    key = [unused_name(docs, "_row"), unused_name(docs, "_digest")]
+    rows = docs.withColumns(dict(zip(key, [id_order(), F.xxhash64(text_or_empty())])))
+    prints = with_simhash(rows.select(F.struct(*key).alias("row"), "text"), shingle_words)
+    kept = _components(prints, "row", radius).groupBy("component").agg(F.min("first").alias("row"))
+    # The aggregation and the join have the same key, so they share one shuffle of the texts.
+    return rows.dropDuplicates(key).join(kept.select("row.*"), key).drop(*key)
 
 
 ship_with_tasks(__name__)

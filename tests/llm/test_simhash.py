@@ -18,6 +18,7 @@ from tests.llm.support import (
     ascii_lower,
     assert_clashing_columns_kept,
     frame,
+    plan_of,
     prose,
     with_clashing_columns,
 )
@@ -129,8 +130,11 @@ def test_odd_rows_are_grouped_as_by_comparing_all_pairs(spark, odd_rows):
     assert found == Counter(plain_groups(odd_rows))
 
 
-def test_one_row_of_each_group_stays(spark, odd_rows):
-    kept = simhash.drop_near_duplicates(with_clashing_columns(frame(spark, odd_rows))).collect()
+def test_one_row_of_each_group_stays_and_texts_are_shuffled_once(spark, odd_rows, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    result = simhash.drop_near_duplicates(with_clashing_columns(frame(spark, odd_rows)))
+    assert plan_of(result).partition("Scan ExistingRDD")[0].count("Exchange") == 1
+    kept = result.collect()
     assert Counter(row.doc_id for row in kept) == Counter([20, 2, 5, 6, 7, None])
     assert_clashing_columns_kept(kept)
 
