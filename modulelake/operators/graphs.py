@@ -7,6 +7,7 @@ at most the pass in progress.
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -21,6 +22,9 @@ from modulelake.sources.records import ship_with_tasks
 
 EDGES_IN_MEMORY = 1_000_000
 
+# The more edges a task sees, the more it contracts, so later passes take as few as this allows.
+EDGES_PER_TASK = 250_000
+
 
 def merge_roots(root: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """Update each node's ``root``, the lowest number connected with it, for more edges."""
@@ -71,7 +75,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             f"xxhash64(other, {seed}) AS other_rank",
         )
         stars = ranked.mapInArrow(_contract_partition, f"node {kind}, root {kind}")
-        stars = materialize(stars, "stars")
+        stars, size = materialize_measured(stars, "stars", edges="count(*)")
         merged, measured = materialize_measured(
             stars.groupBy("node").agg(
                 F.expr(f"min_by(root, (xxhash64(root, {seed}), root)) AS component"),
@@ -87,6 +91,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         moved = skew_join(stars, merged.toDF("node", "one"), ["node"]).select("one", "root")
         moved = skew_join(moved.distinct(), merged.toDF("root", "other"), ["root"])
         edges = moved.where("one <> other").select("one", "other").distinct()
+        edges = edges.coalesce(math.ceil(size["edges"] / EDGES_PER_TASK))
 
     labels = merges.pop()
     for merged in reversed(merges):
