@@ -1,4 +1,4 @@
-"""All jobs by name: the public functions whose first parameters are ``spark`` and ``data_dir``."""
+"""All jobs by name: the public functions from ``spark`` and ``data_dir`` to a DataFrame."""
 
 from __future__ import annotations
 
@@ -31,6 +31,8 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
         for name, function in vars(module).items():
             is_own = inspect.isfunction(function) and function.__module__ == module.__name__
             if is_own and not name.startswith("_"):
-                if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
+                signature = inspect.signature(function)
+                reads_folder = list(signature.parameters)[:2] == ["spark", "data_dir"]
+                if reads_folder and signature.return_annotation == "DataFrame":
                     jobs[name] = function
     return jobs
