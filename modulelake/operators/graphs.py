@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modulelake.operators.skew import skew_join, union_all
-from modulelake.scratch import materialize, materialize_measured
+from modulelake.scratch import Passes, materialize, materialize_measured
 from modulelake.sources.records import ship_with_tasks
 
 EDGES_IN_MEMORY = 1_000_000
@@ -67,6 +67,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     leaves a fraction of the nodes for the next pass. No task ever holds a node's neighbours.
     """
     merges, kind = [], edges.schema["one"].dataType.simpleString()
+    contractions = Passes("stars")
     for seed in itertools.count():
         ranked = edges.selectExpr(
             "one",
@@ -75,7 +76,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             f"xxhash64(other, {seed}) AS other_rank",
         )
         stars = ranked.mapInArrow(_contract_partition, f"node {kind}, root {kind}")
-        stars, size = materialize_measured(stars, "stars", edges="count(*)")
+        stars, size = contractions.advance_measured(stars, edges="count(*)")
         merged, measured = materialize_measured(
             stars.groupBy("node").agg(
                 F.expr(f"min_by(root, (xxhash64(root, {seed}), root)) AS component"),
@@ -93,11 +94,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = moved.where("one <> other").select("one", "other").distinct()
         edges = edges.coalesce(math.ceil(size["edges"] / EDGES_PER_TASK))
 
-    labels = merges.pop()
+    labels, expansions = merges.pop(), Passes("labels")
     for merged in reversed(merges):
         resolved = skew_join(merged, labels.toDF("component", "final"), ["component"], "left")
-        labels = materialize(
-            resolved.selectExpr("node", "coalesce(final, component) AS component"), "labels"
+        labels = expansions.advance(
+            resolved.selectExpr("node", "coalesce(final, component) AS component")
         )
     return labels
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from modulelake.operators.skew import skew_join
 from modulelake.operators.verses import PLACE, placed
-from modulelake.scratch import materialize, materialize_measured
+from modulelake.scratch import Passes, materialize
 
 # The squared error is guaranteed to exceed the smallest possible one by less than this share.
 TOLERANCE = 0.005
@@ -42,10 +42,9 @@ def _module_effects(observed: DataFrame, tolerance: float) -> DataFrame:
         F.expr("sum(ln(chars) - mean) AS gradient"),
         F.expr("sum(pow(ln(chars) - mean, 2)) AS error"),
     )
-    shared = shared.select("module", *PLACE)
-    state, sums = materialize_measured(
+    shared, passes = shared.select("module", *PLACE), Passes("fit")
+    state, sums = passes.advance_measured(
         start,
-        "fit",
         error="sum(error)",
         steepness="sum(gradient * gradient / diagonal)",
         slack="2 * count(*) * sum(diagonal)",
@@ -62,9 +61,8 @@ def _module_effects(observed: DataFrame, tolerance: float) -> DataFrame:
             .groupBy("module")
             .agg(F.expr("sum(direction - mean) AS pull"))
         )
-        state, sums = materialize_measured(
+        state, sums = passes.advance_measured(
             state.join(pulls, "module"),
-            "fit",
             steepness="sum(gradient * gradient / diagonal)",
             curvature="sum(direction * pull)",
             mixed="sum(gradient * pull / diagonal)",

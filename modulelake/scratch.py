@@ -52,6 +52,12 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return path
 
 
+def _remove(spark: SparkSession, made: str) -> None:
+    """Remove what was written at a path that ``scratch_path`` gave out."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(made)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 @contextmanager
 def short_lived(spark: SparkSession) -> Iterator[None]:
     """When the block ends, remove the tables that it materialized, and nothing else."""
@@ -61,8 +67,8 @@ def short_lived(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _short_lived_paths.reset(token)
-        for path in map(spark._jvm.org.apache.hadoop.fs.Path, made):
-            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        for path in made:
+            _remove(spark, path)
 
 
 def write_parquet(rows: DataFrame, path: str, **options: object) -> None:
@@ -76,18 +82,54 @@ def write_parquet(rows: DataFrame, path: str, **options: object) -> None:
     rows.write.options(**options).parquet(path)
 
 
+def _read_back(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
+    write_parquet(rows, path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _observed(rows: DataFrame, aggregates: dict[str, str]) -> tuple[DataFrame, Observation]:
+    observation = Observation()
+    metrics = [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
+    return rows.observe(observation, *metrics), observation
+
+
 def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
     """Write ``rows`` once and read them back, in ``spark`` if given."""
     spark = spark or rows.sparkSession
-    path = scratch_path(spark, label)
-    write_parquet(rows, path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _read_back(rows, scratch_path(spark, label), spark)
 
 
 def materialize_measured(
     rows: DataFrame, label: str, **aggregates: str
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``materialize``, and evaluate the named SQL aggregates in the same pass."""
-    observation = Observation()
-    metrics = [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
-    return materialize(rows.observe(observation, *metrics), label), observation.get
+    rows, observation = _observed(rows, aggregates)
+    return materialize(rows, label), observation.get
+
+
+class Passes:
+    """The successive states of an iterative job, which take up the room of two at most.
+
+    Once a state is written in full, the one before it is removed and can no longer be read.
+    """
+
+    def __init__(self, label: str) -> None:
+        self._label = label
+        self._latest: str | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Materialize the next state, which may be computed from the latest."""
+        spark = rows.sparkSession
+        path = scratch_path(spark, self._label)
+        state = _read_back(rows, path, spark)
+        if self._latest:
+            _remove(spark, self._latest)
+        self._latest = path
+        return state
+
+    def advance_measured(
+        self, rows: DataFrame, **aggregates: str
+    ) -> tuple[DataFrame, dict[str, Any]]:
+        """Like ``advance``, and evaluate the named SQL aggregates in the same pass."""
+        rows, observation = _observed(rows, aggregates)
+        return self.advance(rows), observation.get
