@@ -2,9 +2,13 @@
 
 One tree over all fingerprints would be searched almost in full at this radius. So the distinct
 fingerprints are dealt into shards such that any two within the radius share one (Manku, Jain and
-Das Sarma, 2007), and each shard gets a tree. A crowded shard is cut into parts of bounded size,
-each with a tree that the other parts search too. Tasks reduce the links that they find to a
-spanning forest, so no step lists all pairs of a group.
+Das Sarma, 2007), and each shard gets a tree. Tasks reduce the links that they find to a spanning
+forest, so no step lists all pairs of a group.
+
+A crowded shard is cut into parts of bounded size, and all its members search the trees of the first
+few. If parts remain, the shard goes into another round. Where near copies crowded it, most are
+joined by then and need not search each other. If many are still loose, it is dealt into finer
+shards, by the bits in which its members differ.
 """
 
 from __future__ import annotations
@@ -23,7 +27,7 @@ from modulelake.llm.bk_trees import build_forest, search_forest
 from modulelake.llm.hashing import xxh64
 from modulelake.llm.words import offsets_of, owners, ranges, split_words
 from modulelake.operators.graphs import connected_components, merge_roots
-from modulelake.operators.skew import skew_join
+from modulelake.operators.skew import skew_join, union_all
 from modulelake.scratch import materialize, materialize_measured
 from modulelake.sources.records import ship_with_tasks
 
@@ -31,6 +35,9 @@ SHINGLE_WORDS = 4
 RADIUS = 4
 TREE_NODES = 2048
 
+# In one round, a fingerprint searches at most so many trees of each of its shards.
+TREES_PER_ROUND = 8
+
 # Trees are broadcast while they have at most so many nodes in all, of 16 bytes each.
 BROADCAST_NODES = 100_000
 
@@ -127,6 +134,81 @@ def _search_trees(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa
         yield pa.record_batch({"one": values[linked], "other": values[root[linked]]})
 
 
+def _plant(dealt: DataFrame, tree_nodes: int) -> tuple[DataFrame, int]:
+    """A tree for each ``part`` of each shard, and the most ``loose_parts`` that any shard has.
+
+    The ``joined`` members of a shard are known to be connected, and their parts come last.
+    """
+    sizes = dealt.groupBy("shard").agg(
+        F.expr(f"INT(ceil(count_if(NOT joined) / {tree_nodes})) AS loose_parts"),
+        F.expr(f"INT(ceil(count_if(joined) / {tree_nodes})) AS joined_parts"),
+    )
+    crowded, measured = materialize_measured(
+        sizes.where("loose_parts > 1 OR joined_parts > 0"), "crowded", most="max(loose_parts)"
+    )
+    lot = "hash(fingerprint, shard)"
+    part = f"IF(joined, loose_parts + pmod({lot}, joined_parts), pmod({lot}, loose_parts)) AS part"
+    members = (
+        skew_join(dealt, crowded, ["shard"], "left")
+        .fillna(1, ["loose_parts"])
+        .where("loose_parts > 0")
+        .groupBy("shard", "loose_parts", F.expr(part))
+        .agg(F.collect_list("fingerprint").alias("members"))
+    )
+    schema = "shard BIGINT, loose_parts INT, part INT, nodes ARRAY<BIGINT>, edges ARRAY<BIGINT>"
+    return materialize(members.mapInArrow(_build_trees, schema), "trees"), measured["most"] or 1
+
+
+def _search_first_trees(trees: DataFrame, radius: int, broadcast: bool) -> DataFrame:
+    """Edges (one, other) for all links that end in the first loose parts of a shard."""
+    last = f"least(part, loose_parts - 1, {TREES_PER_ROUND - 1})"
+    probes = trees.where("part > 0 OR size(nodes) > 1").selectExpr(
+        "shard", f"explode(sequence(0, {last})) AS part", "nodes AS probes"
+    )
+    searches = skew_join(probes, F.broadcast(trees) if broadcast else trees, ["shard", "part"])
+    return searches.select("probes", "nodes", "edges").mapInArrow(
+        partial(_search_trees, radius=radius), "one BIGINT, other BIGINT"
+    )
+
+
+def _with_component(prints: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add each fingerprint's ``component``. One that no link touches is its own."""
+    labelled = prints.join(labels.toDF("fingerprint", "component"), "fingerprint", "left")
+    return labelled.withColumn("component", F.coalesce("component", "fingerprint"))
+
+
+def _deal_again(members: DataFrame, radius: int, most_loose: int) -> DataFrame:
+    """Mark the largest ``component`` of each shard as joined, and split those with many others.
+
+    A shard's bits are dealt in turn to ``radius + 1`` masks, the most evenly divided bits first, so
+    that every mask tells its members apart. Two linked members agree on at least one mask.
+    """
+    members = materialize(members, "members")
+    sizes = members.groupBy("shard", "component").count()
+    largest = sizes.groupBy("shard").agg(
+        F.expr("max(struct(count, component)).component AS largest"),
+        F.expr("sum(count) - max(count) AS loose"),
+    )
+    leanings = ", ".join(
+        f"struct(abs(2 * sum(getbit(fingerprint, {bit})) - count(*)) AS leaning, {bit} AS bit)"
+        for bit in range(64)
+    )
+    bits = members.groupBy("shard").agg(F.expr(f"sort_array(array({leanings})).bit AS bits"))
+    own_bits = f"filter(bits, (bit, rank) -> rank % {radius + 1} = turn)"
+    mask = f"aggregate({own_bits}, 0L, (mask, bit) -> mask | shiftleft(1L, bit))"
+    masks = f"IF(loose > {most_loose}, transform(sequence(0, {radius}), turn -> {mask}), array(0L))"
+    splits = largest.join(bits, "shard").selectExpr("shard", "largest", f"{masks} AS masks")
+    return (
+        skew_join(members, materialize(splits, "splits"), ["shard"])
+        .withColumn("mask", F.explode("masks"))
+        .selectExpr(
+            "fingerprint",
+            "xxhash64(shard, mask, fingerprint & mask) AS shard",
+            "component = largest AS joined",
+        )
+    )
+
+
 def link_fingerprints(
     distinct: DataFrame,
     count: int,
@@ -139,27 +221,20 @@ def link_fingerprints(
         raise ValueError("radius must be between 0 and 16")
     masks = shard_masks(count, radius, tree_nodes)
     shards = ", ".join(f"xxhash64({mask}L, fingerprint & {mask}L)" for mask in masks)
-    dealt = distinct.selectExpr("fingerprint", f"explode(array({shards})) AS shard")
-    crowded = (
-        dealt.groupBy("shard")
-        .agg(F.expr(f"INT(ceil(count(*) / {tree_nodes})) AS parts"))
-        .where("parts > 1")
-    )
-    members = (
-        skew_join(dealt, materialize(crowded, "crowded"), ["shard"], "left")
-        .groupBy("shard", F.expr("pmod(hash(fingerprint), coalesce(parts, 1)) AS part"))
-        .agg(F.collect_list("fingerprint").alias("members"))
+    dealt = distinct.selectExpr(
+        "fingerprint", f"explode(array({shards})) AS shard", "false AS joined"
     )
-    schema = "shard BIGINT, part INT, nodes ARRAY<BIGINT>, edges ARRAY<BIGINT>"
-    trees = materialize(members.mapInArrow(_build_trees, schema), "trees")
-
-    probes = trees.where("part > 0 OR size(nodes) > 1").selectExpr(
-        "shard", "explode(sequence(0, part)) AS part", "nodes AS probes"
-    )
-    if count * len(masks) <= broadcast_nodes:
-        trees = F.broadcast(trees)
-    searches = probes.join(trees, ["shard", "part"]).select("probes", "nodes", "edges")
-    return searches.mapInArrow(partial(_search_trees, radius=radius), "one BIGINT, other BIGINT")
+    trees, loose_parts = _plant(dealt, tree_nodes)
+    links = _search_first_trees(trees, radius, count * len(masks) <= broadcast_nodes)
+    while loose_parts > TREES_PER_ROUND:
+        labels = connected_components(links)
+        unsearched = trees.where(f"loose_parts > {TREES_PER_ROUND} AND part >= {TREES_PER_ROUND}")
+        members = unsearched.selectExpr("shard", "explode(nodes) AS fingerprint")
+        dealt = _deal_again(_with_component(members, labels), radius, TREES_PER_ROUND * tree_nodes)
+        trees, loose_parts = _plant(dealt, tree_nodes)
+        found = _search_first_trees(trees, radius, broadcast=False)
+        links = union_all([labels.toDF("one", "other"), found])
+    return links
 
 
 def _components(prints: DataFrame, order: str, radius: int, **search: int) -> DataFrame:
@@ -167,9 +242,8 @@ def _components(prints: DataFrame, order: str, radius: int, **search: int) -> Da
     distinct, measured = materialize_measured(
         prints.groupBy("fingerprint").agg(F.min(order).alias("first")), "distinct", count="count(*)"
     )
-    labels = connected_components(link_fingerprints(distinct, measured["count"], radius, **search))
-    labelled = distinct.join(labels.toDF("fingerprint", "component"), "fingerprint", "left")
-    return labelled.withColumn("component", F.coalesce("component", "fingerprint"))
+    links = link_fingerprints(distinct, measured["count"], radius, **search)
+    return _with_component(distinct, connected_components(links))
 
 
 def near_duplicate_groups(

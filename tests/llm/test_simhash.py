@@ -110,18 +110,59 @@ def test_near_fingerprints_share_a_shard_at_every_size(count, tables):
         assert any(not difference & mask for mask in masks)
 
 
-def test_crowded_shards_lose_no_link_without_a_broadcast(spark, configure):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    prints = clustered(random.Random(6), 3, 250)
+def linked_components(spark, prints: list[int], **search: int) -> list[int]:
+    """Number each fingerprint by the first that the links found connect it with."""
     signed = np.array(prints, np.uint64).view(np.int64).tolist()
     distinct = frame(spark, [(value,) for value in signed], "fingerprint BIGINT")
-    links = simhash.link_fingerprints(distinct, len(prints), tree_nodes=16, broadcast_nodes=0)
     labels = dict(zip(signed, itertools.count()))
-    for one, other in links.collect():
+    for one, other in simhash.link_fingerprints(distinct, len(prints), **search).collect():
         low, high = sorted([labels[one], labels[other]])
         if low != high:
             labels = {value: low if label == high else label for value, label in labels.items()}
-    assert list(labels.values()) == plain_components(prints).tolist()
+    return list(labels.values())
+
+
+@pytest.fixture
+def loose_parts(monkeypatch) -> list[int]:
+    """For each round of a search, the most loose parts that any shard had."""
+    plant, rounds = simhash._plant, []
+
+    def watched(*arguments):
+        trees, most = plant(*arguments)
+        rounds.append(most)
+        return trees, most
+
+    monkeypatch.setattr(simhash, "_plant", watched)
+    return rounds
+
+
+def test_crowded_shards_lose_no_link_without_a_broadcast(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    prints = clustered(random.Random(6), 3, 250)
+    found = linked_components(spark, prints, tree_nodes=16, broadcast_nodes=0)
+    assert found == plain_components(prints).tolist()
+
+
+def test_near_copies_stop_searching_each_other_once_they_are_joined(spark, loose_parts):
+    chance = random.Random(7)
+    copies = [0xF0E1D2C3B4A59687 ^ low_bits for low_bits in range(2048)]
+    # Each of these is in reach of just one copy, and shares only the crowded shard with it.
+    flips = ([chance.randrange(at, at + 12) for at in (12, 25, 38)] for _ in range(40))
+    fringe = [chance.choice(copies) ^ sum(1 << bit for bit in [11, *bits]) for bits in flips]
+    prints = list(dict.fromkeys(copies + fringe))
+    assert linked_components(spark, prints, tree_nodes=16) == [0] * len(prints)
+    assert loose_parts[0] >= 128 and loose_parts[1:] in ([1], [2], [3])
+
+
+def test_a_crowd_of_strangers_is_dealt_into_finer_shards(spark, loose_parts):
+    chance = random.Random(8)
+    strangers = [chance.getrandbits(52) << 12 for _ in range(1000)]
+    # A flip in every other block leaves each pair only the shard that all of them share.
+    flips = ([chance.randrange(at, at + 13) for at in (12, 25, 38, 51)] for _ in strangers)
+    twins = [value ^ sum(1 << bit for bit in bits) for value, bits in zip(strangers, flips)]
+    found = linked_components(spark, strangers + twins, tree_nodes=16)
+    assert found == plain_components(strangers + twins).tolist()
+    assert loose_parts == [125, 1]
 
 
 def test_odd_rows_are_grouped_as_by_comparing_all_pairs(spark, odd_rows):
