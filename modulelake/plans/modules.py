@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from modulelake.layouts import ALL_LAYOUTS
@@ -9,7 +11,7 @@ from modulelake.operators import catalog, ledgers, profiling
 from modulelake.operators.column_mapping import suggest_columns
 from modulelake.plans import corpora
 from modulelake.plans.corpora import ATTACHMENTS, CATALOG, MODULE_LEDGER
-from modulelake.scratch import materialize
+from modulelake.scratch import materialize, materialize_measured, short_lived
 from modulelake.sources import sqlite
 from modulelake.sources.tables import read_located, read_table
 from modulelake.store import Store
@@ -20,6 +22,9 @@ UNREADABLE = "staging.unreadable"
 # The most translations that one capped validation run takes.
 VALIDATION_BATCH_SIZE = 20_000
 
+# By default, attaching commits its progress after so many files for each core.
+FILES_PER_CORE = 2_000
+
 
 def _module_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.list_modules(read_table(spark, data_dir, "module_files"))
@@ -30,23 +35,42 @@ def classify_module_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.classify_files(read_table(spark, data_dir, "module_files"))
 
 
-def attach_modules(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Register new module files, open those not yet attached, and catalog their tables."""
+def _attach_batch(store: Store, ledger: DataFrame, files: DataFrame, in_batch: str) -> None:
+    """Try the unattached modules that meet a condition, and commit their outcomes and columns."""
+    scanned = materialize(sqlite.scan_schemas(files.where(in_batch)), "schemas")
+    tried, opened = ledger.where("NOT attached").where(in_batch), catalog.opened_files(scanned)
+    outcomes = ledgers.attach_outcomes(tried.select("module", "mtype"), opened)
+    outcomes = materialize(outcomes.drop("mtype"), "attachments")
+    gained = outcomes.where("attached").select("module")
+    columns = catalog.discovered_columns(scanned.join(gained, "module", "left_semi"))
+    with store.transaction() as change:
+        change.merge(CATALOG, columns, gained)
+        if MODULE_LEDGER in store:
+            recorded = ledgers.record(tried, outcomes, ["module"])
+            change.merge(MODULE_LEDGER, recorded, outcomes.select("module"))
+        else:
+            change.replace(MODULE_LEDGER, ledgers.record(ledger, outcomes, ["module"]))
+
+
+def attach_modules(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, batch_size: int | None = None
+) -> DataFrame:
+    """Register new module files, open those not yet attached, and catalog their tables.
+
+    Progress is committed after about ``batch_size`` files, so a crash loses at most one batch.
+    """
     store = Store(spark, store_dir)
     files = catalog.list_modules(read_located(spark, data_dir, "module_files"))
     before = corpora.module_ledger(spark, data_dir, store)
     waiting = files.join(before.where("attached").select("module"), "module", "left_anti")
-    scanned = materialize(sqlite.scan_schemas(waiting, ["module", "abr", "mtype"]), "schemas")
-    opened = catalog.opened_files(scanned)
-    newcomers = ledgers.new_modules(opened.select("module", "abr", "mtype"))
+    waiting, measured = materialize_measured(waiting, "waiting", files="count(*)")
+    newcomers = ledgers.new_modules(waiting.select("module", "abr", "mtype"))
     ledger = ledgers.seed(before, newcomers, ["module"])
-    tried = ledger.where("NOT attached").select("module", "mtype")
-    outcomes = materialize(ledgers.attach_outcomes(tried, opened).drop("mtype"), "attachments")
-    gained = outcomes.where("attached").select("module")
-    columns = catalog.discovered_columns(scanned.join(gained, "module", "left_semi"))
-    with store.transaction() as change:
-        change.replace(MODULE_LEDGER, ledgers.record(ledger, outcomes, ["module"]))
-        change.merge(CATALOG, columns, gained)
+    size = batch_size or FILES_PER_CORE * spark.sparkContext.defaultParallelism
+    batches = max(math.ceil(measured["files"] / size), 1)
+    for batch in range(batches):
+        with short_lived(spark):
+            _attach_batch(store, ledger, waiting, f"pmod(xxhash64(module), {batches}) = {batch}")
     return store.read(MODULE_LEDGER)
 
 

@@ -223,6 +223,37 @@ def test_attaching_again_retries_only_unattached_modules(spark, store, tmp_path)
     ]
 
 
+def test_attaching_resumes_after_its_last_committed_batch(spark, store, tmp_path, monkeypatch):
+    names, content = [f"M{number}" for number in range(9)], database({"notes": ("x", [])})
+    data = write_tables(
+        tmp_path / "data",
+        module_files=[(f"{name}.SQLite3", minute(0), content) for name in names],
+        modules_status=[("GONE", "GONE", "bible", False, None, False, None)],
+    )
+    scan, batches = sqlite.scan_schemas, []
+
+    def fail_once(files):
+        batches.append([name for (name,) in rows_of(files, "module")])
+        if len(batches) == 2:
+            raise OSError("the cluster went away")
+        return scan(files)
+
+    monkeypatch.setattr(sqlite, "scan_schemas", fail_once)
+    with pytest.raises(OSError):
+        modules.attach_modules(spark, data, store.root, batch_size=3)
+    saved = Store(spark, store.root).read(modules.MODULE_LEDGER).where("attached")
+    assert batches[0] and rows_of(saved, "module") == [(name,) for name in batches[0]]
+
+    ledger = modules.attach_modules(spark, data, store.root, batch_size=3)
+    assert sorted(sum(batches[2:], batches[0])) == names
+    assert rows_of(ledger, "module", "attached", "attach_error") == [
+        ("GONE", False, "file not found"),
+        *((name, True, None) for name in names),
+    ]
+    columns = Store(spark, store.root).read(modules.CATALOG)
+    assert rows_of(columns, "module", "column_name") == [(name, "x") for name in names]
+
+
 def test_later_stages_see_the_modules_attached_in_their_store(spark, store, tmp_path):
     files = {"NEW": translation(), "BAD": FAULTY["BADUTF"][0]}
     data = write_tables(
