@@ -12,7 +12,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import SparkContext
@@ -110,17 +110,20 @@ def materialize_measured(
 class Passes:
     """The successive states of an iterative job, which take up the room of two at most.
 
-    Once a state is written in full, the one before it is removed and can no longer be read.
+    Once a state is written in full, the one before it is removed and can no longer be read. States
+    outlive a ``short_lived`` block that begins after this object was made, so a pass can use one
+    for its working tables.
     """
 
     def __init__(self, label: str) -> None:
         self._label = label
+        self._scope = copy_context()
         self._latest: str | None = None
 
     def advance(self, rows: DataFrame) -> DataFrame:
         """Materialize the next state, which may be computed from the latest."""
         spark = rows.sparkSession
-        path = scratch_path(spark, self._label)
+        path = self._scope.run(scratch_path, spark, self._label)
         state = _read_back(rows, path, spark)
         if self._latest:
             _remove(spark, self._latest)

@@ -30,6 +30,15 @@ def test_a_pass_that_fails_leaves_the_one_before(spark):
     assert rows_of(first) == [(0,)]
 
 
+def test_a_state_outlives_the_working_tables_of_its_pass(spark):
+    passes = Passes("state")
+    with short_lived(spark):
+        working = materialize(spark.range(1), "working")
+        folder, state = folder_of(working), passes.advance(working)
+    assert not folder.exists()
+    assert rows_of(state) == [(0,)]
+
+
 def test_a_block_removes_only_its_own_tables(spark):
     earlier = materialize(spark.range(1), "state")
     with short_lived(spark):
