@@ -25,7 +25,7 @@ from modulelake.llm.packing import pack_documents, sequence_pieces
 from modulelake.llm.queries import CONTEXT_TOKENS, TOXICITY_HELD_OUT, training_labels
 from modulelake.llm.simhash import drop_near_duplicates
 from modulelake.llm.tables import read_corpus
-from modulelake.scratch import materialize
+from modulelake.scratch import Passes, short_lived
 
 
 def _apply(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -78,10 +78,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, writing each result to the shared folder for the next."""
-    docs = read_corpus(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+    """Apply the stages to ``documents``, writing each result to the shared folder for the next.
+
+    Once a stage is written, its working tables and the result of the stage before it are removed.
+    """
+    docs, results = read_corpus(spark, sf_dir, "documents"), Passes("stage")
+    for _, stage in STAGES:
+        with short_lived(spark):
+            docs = results.advance(stage(spark, docs, sf_dir))
     return docs
 
 
