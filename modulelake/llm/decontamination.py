@@ -147,6 +147,7 @@ def remove_contamination(
 
     A document goes altogether if more than the share ``max_coverage`` of its words is hit; with 0,
     every contaminated document goes. Rows without a hit, null texts among them, stay as they are.
+    Spans are found in the text as given: words that a cut makes neighbours are not matched again.
     """
     original = unused_name(docs, "_original")
     rows = docs.select(F.struct("*").alias(original), "text")
