@@ -1,14 +1,18 @@
 """Find and remove the passages of training documents that occur in benchmark items.
 
 The items are compiled into a suffix automaton, which is broadcast, and the documents are streamed
-through it where they lie. A benchmark too large for one automaton is taken in blocks.
+through it where they lie. A benchmark too large for one automaton is taken in blocks, several of
+which share a pass over the documents.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 import string
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +22,7 @@ from pyspark.sql import functions as F
 
 from modulelake.llm.batches import Broadcast, text_or_empty, unused_name, with_outputs
 from modulelake.llm.suffix_automaton import SuffixAutomaton
-from modulelake.llm.words import byte_class, offsets_of, split_words
+from modulelake.llm.words import Words, byte_class, offsets_of, split_words
 from modulelake.operators.skew import union_all
 from modulelake.scratch import materialize, materialize_measured
 from modulelake.sources.records import ship_with_tasks
@@ -28,6 +32,7 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]"
 
 # One automaton holds about so many bytes of items, and then takes up some 30 MB.
 BLOCK_BYTES = 1 << 20
+BLOCKS_PER_PASS = 8
 
 _WORD_BYTES = byte_class(WORD.encode())
 _PIECE_WORDS = 1024
@@ -46,7 +51,7 @@ def _merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.n
     return starts[np.append(True, apart)], ends[np.append(apart, True)]
 
 
-class _Matcher:
+class _Block:
     """One block of the benchmark, given as rows of (item_id, words)."""
 
     def __init__(self, pieces: pa.Table, window: int) -> None:
@@ -56,29 +61,38 @@ class _Matcher:
         self._vocabulary, self._item_ids = words.dictionary, pieces["item_id"].to_pylist()
         self._automaton = SuffixAutomaton(words.indices.to_numpy(), offsets, window)
 
-    def __call__(self, texts: pa.Array, earlier: pa.Array | None = None) -> tuple:
-        """The findings of each text, joined with its ``earlier`` findings from other blocks."""
-        words = split_words(texts, _WORD_BYTES)
+    def hits(self, words: Words) -> Iterator[tuple[int, np.ndarray, np.ndarray, set[str]]]:
+        """For each text with a match: its number, the words that bound its spans, and the items."""
         numbers = pc.index_in(words.as_array(), self._vocabulary).fill_null(-1).to_numpy()
         found = np.stack(self._automaton.find(numbers, words.offsets))
         found = found[:, np.argsort(found[0])]
         bounds = np.searchsorted(found[0], words.offsets)
-        others = [None] * len(texts) if earlier is None else earlier.to_pylist()
-
-        n_hit, item_ids, spans = [0] * len(texts), [()] * len(texts), [()] * len(texts)
-        for row in np.flatnonzero(np.diff(bounds) + np.fromiter(map(bool, others), bool)):
-            first, origin = words.offsets[row], words.origins[row]
+        for row in np.flatnonzero(np.diff(bounds)).tolist():
             starts, ends, states = found[:, bounds[row] : bounds[row + 1]]
             items = {self._item_ids[item] for item in self._automaton.items_with(states)}
-            for other in others[row] or ():
-                items.update(other["item_ids"])
-                starts = np.append(starts, [first + span["start_word"] for span in other["spans"]])
-                ends = np.append(ends, [first + span["end_word"] for span in other["spans"]])
-            starts, ends = _merge_spans(starts, ends)
-            in_bytes = words.starts[starts] - origin, words.ends[ends - 1] - origin
-            spans[row] = list(zip(starts - first, ends - first, *in_bytes))
-            n_hit[row], item_ids[row] = (ends - starts).sum(), sorted(items - {None})
-        return np.diff(words.offsets), n_hit, item_ids, spans
+            yield row, *_merge_spans(starts - words.offsets[row], ends - words.offsets[row]), items
+
+
+def _findings(blocks: Sequence[_Block], texts: pa.Array, earlier: pa.Array | None = None) -> tuple:
+    """What the blocks find in each text, joined with its ``earlier`` findings from other passes."""
+    words, hits = split_words(texts, _WORD_BYTES), defaultdict(list)
+    for block in blocks:
+        for row, *hit in block.hits(words):
+            hits[row].append(hit)
+    for row, others in enumerate([] if earlier is None else earlier.to_pylist()):
+        for other in others or ():
+            edges = ([span[edge] for span in other["spans"]] for edge in ("start_word", "end_word"))
+            hits[row].append((*edges, other["item_ids"]))
+
+    n_hit, item_ids, spans = [0] * len(texts), [()] * len(texts), [()] * len(texts)
+    for row, found in hits.items():
+        starts, ends, items = zip(*found)
+        starts, ends = _merge_spans(np.concatenate(starts), np.concatenate(ends))
+        first, origin = words.offsets[row], words.origins[row]
+        in_bytes = words.starts[first + starts] - origin, words.ends[first + ends - 1] - origin
+        spans[row] = list(zip(starts, ends, *in_bytes))
+        n_hit[row], item_ids[row] = (ends - starts).sum(), sorted(set().union(*items) - {None})
+    return np.diff(words.offsets), n_hit, item_ids, spans
 
 
 def _blocks(benchmark: DataFrame, window: int, block_bytes: int) -> Iterator[DataFrame]:
@@ -101,7 +115,11 @@ def _blocks(benchmark: DataFrame, window: int, block_bytes: int) -> Iterator[Dat
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = WINDOW,
+    block_bytes: int = BLOCK_BYTES,
+    blocks_per_pass: int = BLOCKS_PER_PASS,
 ) -> DataFrame:
     """Add to each document what it shares with the (item_id, text) rows of ``benchmark``.
 
@@ -110,8 +128,9 @@ def find_contamination(
     ``n_words``, ``n_hit``, the matching ``item_ids`` as sorted strings, and ``spans``: the longest
     runs of hit words, from ``start_word`` and ``start_byte`` up to ``end_word`` and ``end_byte``.
 
-    The documents are read once for every ``block_bytes`` of items, which does not change the
-    result. With a single block they are not shuffled.
+    Each automaton takes ``block_bytes`` of items, and the documents are read once for every
+    ``blocks_per_pass`` automata. These bound what is broadcast and do not change the result. In a
+    single pass the documents are not shuffled.
 
     A null text has no words, and an item without words matches nothing. Items that repeat an id
     count as one. An item without an id hits words but is not listed. Documents are independent, so
@@ -119,19 +138,22 @@ def find_contamination(
     hits, and no documents an empty result.
     """
 
-    def scan(rows: DataFrame, block: DataFrame, *earlier: Column) -> tuple[DataFrame, Broadcast]:
-        matcher = Broadcast(docs.sparkSession, _Matcher(block.toArrow(), window))
+    def scan(
+        rows: DataFrame, blocks: Sequence[DataFrame], *earlier: Column
+    ) -> tuple[DataFrame, Broadcast]:
+        compiled = [_Block(block.toArrow(), window) for block in blocks]
+        matcher = Broadcast(docs.sparkSession, partial(_findings, compiled))
         found = with_outputs(rows, _FINDINGS, matcher.load, *earlier, slice_bytes=_SLICE_BYTES)
         return found, matcher
 
-    *blocks, last = _blocks(benchmark, window, block_bytes)
-    if not blocks:
+    *passes, last = itertools.batched(_blocks(benchmark, window, block_bytes), blocks_per_pass)
+    if not passes:
         return scan(docs, last)[0]
 
     digest, earlier, hits = unused_name(docs, "_digest"), unused_name(docs, "_earlier"), []
     keyed = docs.withColumn(digest, F.sha2(text_or_empty(), 256))
-    for block in blocks:
-        found, matcher = scan(keyed.select(digest, "text"), block)
+    for blocks in passes:
+        found, matcher = scan(keyed.select(digest, "text"), blocks)
         found = found.where("n_hit > 0").select(digest, "item_ids", "spans")
         hits.append(materialize(found, "hits"))
         matcher.release()

@@ -67,8 +67,8 @@ def test_the_automaton_finds_every_window_with_its_items(items, texts, window):
     }
 
 
-@pytest.mark.parametrize("block_bytes", [BLOCK_BYTES, 6000])
-def test_odd_rows_give_the_plain_answer_in_any_number_of_blocks(spark, block_bytes):
+@pytest.mark.parametrize("block_bytes, per_pass", [(BLOCK_BYTES, 1), (6000, 1), (4000, 2)])
+def test_odd_rows_give_the_plain_answer_in_any_number_of_blocks(spark, block_bytes, per_pass):
     def words_of(text):
         return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(text))
 
@@ -88,11 +88,20 @@ def test_odd_rows_give_the_plain_answer_in_any_number_of_blocks(spark, block_byt
         names = sorted({str(name) for *_, name in found if name is not None})
         expected[doc_id, len(words_of(text)), len(hit), *names] += 1
     docs = with_clashing_columns(frame(spark, rows)).withColumn("spans", F.lit("replaced"))
-    result = find_contamination(docs, frame(spark, items, ITEMS), block_bytes=block_bytes).collect()
+    limits = {"block_bytes": block_bytes, "blocks_per_pass": per_pass}
+    result = find_contamination(docs, frame(spark, items, ITEMS), **limits).collect()
     assert Counter((it.doc_id, it.n_words, it.n_hit, *it.item_ids) for it in result) == expected
     assert_clashing_columns_kept(result)
 
 
+def test_the_blocks_of_a_pass_share_one_reading_of_the_documents(spark):
+    items = frame(spark, [(1, "two rivers"), (2, "rivers is longer"), (3, "many miles")], ITEMS)
+    found = find_contamination(frame(spark, [(1, QUESTION)]), items, block_bytes=9)
+    assert plan_of(found).count("EvalPython") == 1 and "Join" not in plan_of(found)
+    (row,) = found.collect()
+    assert (row.item_ids, row.spans) == (["1", "2", "3"], [(3, 7, 13, 33), (10, 12, 46, 56)])
+
+
 def test_spans_are_cut_out_and_documents_that_are_mostly_hit_go(spark):
     before, after = "Déjà vu " * 9, " la fin" * 9
     texts = [None, "", "clean", f"{QUESTION} Yes.", f"{before}{QUESTION}{after} {QUESTION}"]
