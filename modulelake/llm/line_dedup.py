@@ -7,6 +7,7 @@ alike, so only the batch is shuffled, and it is merge-joined with each run where
 from __future__ import annotations
 
 import itertools
+import math
 import string
 import uuid
 from collections.abc import Iterator
@@ -23,6 +24,9 @@ from modulelake.store import Store
 MIN_CHARS = 10
 WHITE_SPACE = " \t\n\v\f\r"
 
+# One task sorts and merges a bucket, so it should hold no more than some 200 MB.
+LINES_PER_BUCKET = 8_000_000
+
 _HASH = ["high", "low"]
 _RUN_SCHEMA = "high BIGINT, low BIGINT, owner BIGINT"
 
@@ -83,14 +87,21 @@ def _remove_repeats(docs: DataFrame, lines: DataFrame, firsts: DataFrame) -> Dat
     ).drop(name)
 
 
+def buckets_for(spark: SparkSession, lines: int) -> int:
+    """The buckets that suit an index of so many lines: no fewer than the shuffle partitions."""
+    fewest = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    return min(max(math.ceil(lines / LINES_PER_BUCKET), fewest), most)
+
+
 class LineIndex:
     """The lines of all batches so far, each with the document that had it first.
 
     Every batch adds a run at level 0, and ``fan_in`` runs of a level are merged into one of the
     next, so the number of runs grows with the logarithm of the number of batches. With a ``root``
     the index outlasts the application, and a run counts only once it is committed. ``buckets`` is
-    fixed when the index is created, by default at the session's shuffle partitions; choose it for
-    the size that the index will reach, at 24 bytes a line.
+    fixed when the index is created, by default at the session's shuffle partitions; choose it with
+    ``buckets_for`` for the size that the index will reach.
     """
 
     def __init__(
@@ -103,8 +114,7 @@ class LineIndex:
         if fan_in < 2:
             raise ValueError("fan_in must be at least 2")
         self._spark, self._store, self._fan_in = spark, Store(spark, root), fan_in
-        buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self._buckets = self._store.mark("buckets", buckets)
+        self._buckets = self._store.mark("buckets", buckets or buckets_for(spark, 0))
 
     @property
     def runs(self) -> dict[str, int]:
@@ -188,8 +198,8 @@ def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS, batches: int = 4) -
     whatever the case of A-Z, and those shorter than ``min_chars`` code points always stay. Every
     row comes back with its remaining ``text``, ``n_lines`` (before) and ``n_dropped``.
 
-    The documents go through a new ``LineIndex`` in ``batches`` ranges of ascending ids. The result
-    does not depend on their number.
+    The documents go through a new ``LineIndex``, sized for their lines, in ``batches`` ranges of
+    ascending ids. The result does not depend on their number.
 
     A null text is one empty line and comes back empty. A line repeated inside its first document
     stays every time. Rows with the same id count as one document, and rows without an id as one
@@ -200,8 +210,10 @@ def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS, batches: int = 4) -
         _hash_lines(docs, min_chars),
         "lines",
         bounds=f"approx_percentile(owner, array({shares}), 100)",
+        count="count(*)",
     )
-    index, firsts = LineIndex(docs.sparkSession), []
+    spark = docs.sparkSession
+    index, firsts = LineIndex(spark, buckets=buckets_for(spark, measured["count"])), []
     edges = [None, *sorted(set((measured["bounds"] or [])[:-1])), None]
     for after, last in itertools.pairwise(edges):
         batch = lines if after is None else lines.where(F.col("owner") > after)

@@ -4,7 +4,8 @@ from collections import Counter
 
 import pytest
 
-from modulelake.llm.line_dedup import LineIndex, dedup_lines
+from modulelake.llm import line_dedup
+from modulelake.llm.line_dedup import LineIndex, buckets_for, dedup_lines
 from modulelake.llm.queries import deduplicated_lines
 from tests.llm.support import (
     ascii_lower,
@@ -60,6 +61,14 @@ def test_odd_rows_give_the_plain_answer_in_any_number_of_batches(spark, batches)
     assert_clashing_columns_kept(result)
 
 
+def test_buckets_grow_with_the_lines_and_do_not_change_the_result(spark, monkeypatch):
+    fewest = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert [buckets_for(spark, lines) for lines in (0, 10**10, 10**13)] == [fewest, 1250, 100_000]
+    monkeypatch.setattr(line_dedup, "LINES_PER_BUCKET", 1)
+    result = dedup_lines(frame(spark, ODD_ROWS[:-2]), batches=2).collect()
+    assert Counter(map(tuple, result)) == Counter(brute_force(ODD_ROWS[:-2]))
+
+
 def test_an_empty_table_stays_empty(spark):
     assert dedup_lines(frame(spark, [])).collect() == []
 
