@@ -104,7 +104,8 @@ class _PageParser(HTMLParser):
         super().__init__()
         self._rows, self._texts = rows, texts
         self._open, self._open_count = [("", len(rows))], Counter()
-        self._block, self._link_depth, self._unseen = 0, 0, None
+        self._block, self._link_depth = 0, 0
+        self._unseen, self._open_unseen = None, Counter()
         self._add(len(rows), KINDS.index("page"), 0, 0, "")
 
     def parse(self, html: str) -> None:
@@ -116,17 +117,16 @@ class _PageParser(HTMLParser):
 
     def handle_starttag(self, tag: str, attributes: list) -> None:
         if self._unseen:
-            return
-        if tag in _UNSEEN:
-            self._unseen = tag
+            self._open_unseen[tag] += 1
+        elif tag in _UNSEEN:
+            self._unseen, self._open_unseen = tag, Counter([tag])
         elif tag in _VOID:
             self._block += tag in ("br", "hr")
         else:
             self._start_element(tag, attributes)
 
     def handle_endtag(self, tag: str) -> None:
-        if self._unseen:
-            self._unseen = None if tag in (self._unseen, "head") else self._unseen
+        if self._unseen and not self._leaves_unseen(tag):
             return
         if tag == "a":
             self._link_depth = 0
@@ -149,6 +149,16 @@ class _PageParser(HTMLParser):
         if self._link_depth:
             last[LINKED] += chars
 
+    def _leaves_unseen(self, tag: str) -> bool:
+        """An unseen element may nest, and ends with the block around it if it is never closed."""
+        if self._open_unseen[tag]:
+            self._open_unseen[tag] -= 1
+        elif tag == "head" or tag in _KIND_OF and self._open_count[tag]:
+            self._open_unseen.clear()
+        if not self._open_unseen[self._unseen]:
+            self._unseen = None
+        return not self._unseen
+
     def _start_element(self, tag: str, attributes: list) -> None:
         marks = _attribute_marks(attributes) if attributes else 0
         if is_block := tag in _KIND_OF:

@@ -71,6 +71,20 @@ def test_text_is_decoded_and_spaced_as_it_reads(model):
     assert main_texts([page], model) == [f"A&B été unbroken a b c {FIRST}1 < 2 one two left open"]
 
 
+@pytest.mark.parametrize(
+    "embedded",
+    [
+        "<svg><svg></svg><text>axis label</text></svg>",
+        "<template><template></template><div>first row</div>second row</template>",
+        "<object><param name=movie><object></object>No player</object>",
+        "<svg><path d='M0 0'>",
+    ],
+)
+def test_embedded_content_neither_leaks_nor_swallows_the_page(embedded):
+    forest = Forest([f"<div>before{embedded}</div><p>after</p>"])
+    assert list(filter(None, forest.texts)) == ["before", "after"]
+
+
 def test_unseen_practice_pages_come_out_right(model):
     pages = [practice_page(seed) for seed in range(TRAINING_PAGES, TRAINING_PAGES + 200)]
     forest, expected = Forest(pages), [""] * len(pages)
