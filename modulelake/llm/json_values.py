@@ -34,9 +34,11 @@ _BOUNDS = {
     "minItems": ("array", operator.ge),
     "maxItems": ("array", operator.le),
 }
+_COMBINATIONS = ("allOf", "anyOf", "oneOf")
+_DEFINITIONS = ("$defs", "definitions")
 _OTHER_KEYWORDS = (
-    "type enum const pattern required properties additionalProperties items anyOf "
-    "$schema title description default examples format"
+    "type enum const pattern required properties additionalProperties items uniqueItems $ref "
+    "$schema title description default examples format discriminator deprecated"
 ).split()
 
 
@@ -82,18 +84,49 @@ def references(value: Any) -> Iterator[str]:
             yield from references(inner)
 
 
-def check_schema(schema: Mapping | bool) -> None:
-    """Refuse a schema with keywords that ``violations`` would silently pass over."""
+def _definition(root: Mapping, pointer: str) -> Mapping | bool:
+    """What a ``$ref`` stands for: the whole schema, or one of its own definitions."""
+    section, _, name = pointer.removeprefix("#/").partition("/")
+    if pointer != "#" and not (section in _DEFINITIONS and name in root.get(section, ())):
+        raise ValueError(f"the schema does not define {pointer}")
+    return root if pointer == "#" else root[section][name]
+
+
+def check_schema(schema: Mapping | bool, root: Mapping | None = None) -> None:
+    """Refuse a schema with keywords that ``violations`` would silently pass over or fail on."""
     if isinstance(schema, bool):
         return
-    if unknown := sorted(schema.keys() - {*_BOUNDS, *_OTHER_KEYWORDS}):
+    root, supported = root or schema, {*_BOUNDS, *_COMBINATIONS, *_DEFINITIONS, *_OTHER_KEYWORDS}
+    if unknown := sorted(schema.keys() - supported):
         raise ValueError(f"unsupported schema keywords: {', '.join(unknown)}")
-    single = [schema.get(keyword, True) for keyword in ("items", "additionalProperties")]
-    for inner in (*single, *schema.get("properties", {}).values(), *schema.get("anyOf", ())):
-        check_schema(inner)
-
-
-def violations(value: Any, schema: Mapping | bool, path: str = "$") -> Iterator[str]:
+    if empty := [keyword for keyword in _COMBINATIONS if not schema.get(keyword, True)]:
+        raise ValueError(f"{empty[0]} needs at least one schema")
+    _definition(root, schema.get("$ref", "#"))
+    nested = [schema.get(keyword, True) for keyword in ("items", "additionalProperties")]
+    for keyword in ("properties", *_DEFINITIONS):
+        nested += schema.get(keyword, {}).values()
+    for keyword in _COMBINATIONS:
+        nested += schema.get(keyword, ())
+    for inner in nested:
+        check_schema(inner, root)
+
+
+def _combined_violations(value: Any, schema: Mapping, path: str, root: Mapping) -> Iterator[str]:
+    """A value that awaits a call's result may fit several options of a ``oneOf``."""
+    if "$ref" in schema:
+        yield from violations(value, _definition(root, schema["$ref"]), path, root)
+    for part in schema.get("allOf", ()):
+        yield from violations(value, part, path, root)
+    for keyword in ("anyOf", "oneOf"):
+        if options := schema.get(keyword):
+            fits = sum(not any(violations(value, option, path, root)) for option in options)
+            if not fits or keyword == "oneOf" and fits > 1 and not list(references(value)):
+                yield f"{path} {keyword}"
+
+
+def violations(
+    value: Any, schema: Mapping | bool, path: str = "$", root: Mapping | None = None
+) -> Iterator[str]:
     """Each place where a value breaks a JSON Schema, as its path and the keyword."""
     if schema is False:
         yield f"{path} unexpected"
@@ -106,8 +139,8 @@ def violations(value: Any, schema: Mapping | bool, path: str = "$") -> Iterator[
     allowed = [schema["const"]] if "const" in schema else schema.get("enum")
     if allowed is not None and canonical(value) not in map(canonical, parse(canonical(allowed))):
         yield f"{path} enum"
-    if "anyOf" in schema and all(any(violations(value, option)) for option in schema["anyOf"]):
-        yield f"{path} anyOf"
+    root = root or schema
+    yield from _combined_violations(value, schema, path, root)
     for keyword in sorted(schema.keys() & _BOUNDS):
         kind, holds = _BOUNDS[keyword]
         if kind in types and not holds(value if kind == "number" else len(value), schema[keyword]):
@@ -115,14 +148,16 @@ def violations(value: Any, schema: Mapping | bool, path: str = "$") -> Iterator[
     if isinstance(value, str) and not re.search(schema.get("pattern", ""), value):
         yield f"{path} pattern"
     elif isinstance(value, list):
+        if schema.get("uniqueItems") and len(set(map(canonical, value))) < len(value):
+            yield f"{path} uniqueItems"
         for index, item in enumerate(value):
-            yield from violations(item, schema.get("items", True), f"{path}[{index}]")
+            yield from violations(item, schema.get("items", True), f"{path}[{index}]", root)
     elif isinstance(value, dict):
         lacking = (key for key in schema.get("required", ()) if key not in value)
         yield from (f"{path}.{key} required" for key in lacking)
         known, others = schema.get("properties", {}), schema.get("additionalProperties", True)
         for key in sorted(value):
-            yield from violations(value[key], known.get(key, others), f"{path}.{key}")
+            yield from violations(value[key], known.get(key, others), f"{path}.{key}", root)
 
 
 ship_with_tasks(__name__)

@@ -62,10 +62,10 @@ def _plan_calls(tools: Mapping[str, Mapping], listed: list[dict | None]) -> Iter
         call_id, arguments = call["id"] or "", call["arguments"] or "{}"
         try:
             arguments = parse(arguments)
-        except ValueError:
+            broken = list(violations(arguments, tools.get(call["name"], True)))
+        except (ValueError, RecursionError):
             problems.append(f"malformed_arguments {call_id}")
         else:
-            broken = violations(arguments, tools.get(call["name"], True))
             problems += [f"invalid_arguments {call_id} {violation}" for violation in broken]
         if call["name"] not in tools:
             problems.append(f"unknown_tool {call_id}")
@@ -174,8 +174,9 @@ def format_conversations(
 
     Repeated rows count once, and messages of the same turn are ordered by a hash. Rows without a
     ``conv_id`` are one conversation. A null turn comes last, a null role is 'unknown', null texts
-    and ids are empty, and null arguments are ``{}``. Texts are kept whole, other columns are
-    ignored, and an empty table gives an empty result.
+    and ids are empty, and null arguments are ``{}``. Arguments nested too deeply to be checked are
+    malformed. Texts are kept whole, other columns are ignored, and an empty table gives an empty
+    result.
     """
     for schema in tools.values():
         check_schema(schema)

@@ -23,7 +23,22 @@ WEATHER = {
     "required": ["city"],
     "additionalProperties": False,
 }
-TOOLS = {"weather": WEATHER, "locate": {}}
+ROUTE = {
+    "$defs": {
+        "place": {
+            "oneOf": [
+                {"properties": {"at": {"type": "string"}}},
+                {"properties": {"at": {"type": "array"}}},
+            ]
+        }
+    },
+    "properties": {
+        "start": {"allOf": [{"$ref": "#/$defs/place"}, {"required": ["at"]}]},
+        "stops": {"items": {"$ref": "#/$defs/place"}, "uniqueItems": True},
+        "then": {"$ref": "#"},
+    },
+}
+TOOLS = {"weather": WEATHER, "locate": {}, "route": ROUTE}
 
 
 def says(conv_id, turn, role, text):
@@ -63,6 +78,38 @@ def test_a_schema_that_cannot_be_checked_is_refused():
         check_schema({"properties": {"a": {"items": {"oneOf": []}}}})
 
 
+@pytest.mark.parametrize(
+    "schema, reason",
+    [
+        ({"$defs": {"a": {"allOf": [{"patternProperties": {}}]}}}, "patternProperties"),
+        ({"items": {"$ref": "#/$defs/absent"}}, "absent"),
+        ({"$ref": "https://schemas.example/place"}, "does not define"),
+    ],
+)
+def test_unknown_keywords_and_definitions_are_refused(schema, reason):
+    with pytest.raises(ValueError, match=reason):
+        check_schema(schema)
+
+
+@pytest.mark.parametrize(
+    "arguments, expected",
+    [
+        ('{"start": {"at": "Oslo"}, "stops": [{"at": [60, 11]}, {"at": {"$result": "a"}}]}', []),
+        ('{"start": {}}', ["$.start oneOf", "$.start.at required"]),
+        ('{"stops": [{"at": [1]}, {"at": [1.0]}]}', ["$.stops uniqueItems"]),
+        ('{"then": {"then": {"stops": [{"at": 1}]}}}', ["$.then.then.stops[0] oneOf"]),
+    ],
+)
+def test_definitions_and_combinations_are_followed(arguments, expected):
+    assert list(violations(parse(arguments), ROUTE)) == expected
+
+
+def test_arguments_too_deep_for_a_recursive_schema_spoil_only_their_call(spark):
+    rows = [asks(1, 0, ("r", "route", '{"then":' * 500 + "{}" + "}" * 500)), answers(1, 1, "r")]
+    (row,) = format_conversations(frame(spark, rows, MESSAGES), TOOLS).collect()
+    assert (row.n_linked, row.problems) == (1, ["malformed_arguments r"])
+
+
 def test_equal_values_are_written_alike():
     value = parse(' {"b": [1.0, 2e1, 0.50], "a": "\\u00e9\\n"} ')
     assert canonical(value) == '{"a":"é\\n","b":[1,20,0.5]}'
