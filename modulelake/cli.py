@@ -98,7 +98,7 @@ def _parser() -> argparse.ArgumentParser:
     whole.add_argument("store")
     whole.add_argument("--live", action="store_true", help="fetch over HTTP, not from mirror_files")
     whole.add_argument("--connections", type=int, help="live transfers at a time")
-    whole.add_argument("--batch-size", type=int, help="transfers between two commits")
+    whole.add_argument("--batch-size", type=int, help="transfers or files between two commits")
     whole.add_argument("--version", type=int, help="import only this registry version")
     whole.add_argument("--dictionaries", action="store_true", help="publish the dictionaries too")
 

@@ -5,6 +5,7 @@ Every operator returns a new ledger. Rows are added and updated, but never remov
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -37,6 +38,15 @@ def record(ledger: DataFrame, outcomes: DataFrame, key: Sequence[str]) -> DataFr
     )
 
 
+def batch_conditions(key: str, count: int, size: int) -> list[str]:
+    """Conditions that share out all ``count`` values of ``key``, about ``size`` to each.
+
+    There is always one, so that a job without work still commits its empty tables.
+    """
+    batches = max(math.ceil(count / size), 1)
+    return [f"pmod(xxhash64({key}), {batches}) = {batch}" for batch in range(batches)]
+
+
 def new_downloads(entries: DataFrame) -> DataFrame:
     """The ledger rows of entries that were never tried."""
     return entries.selectExpr(

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,9 +61,8 @@ def download_batches(
         transfers="approx_count_distinct(xxhash64(urls))",
     )
     size = batch_size or TRANSFERS_PER_CORE * store.spark.sparkContext.defaultParallelism
-    batches = max(math.ceil(measured["transfers"] / size), 1)
-    for batch in range(batches):
-        entries = pending.where(f"pmod(xxhash64(urls), {batches}) = {batch}")
+    for batch, in_batch in enumerate(ledgers.batch_conditions("urls", measured["transfers"], size)):
+        entries = pending.where(in_batch)
         with short_lived(store.spark):
             outcomes, members = downloads.fail_over(entries, mirrors(entries), store.area)
             commit(outcomes, downloads.place_members(outcomes, members))

@@ -25,7 +25,7 @@ from modulelake.operators.skew import skew_join, union_all
 from modulelake.operators.validation import inspect_modules
 from modulelake.plans.downloads import Mirrors, download_batches, recorded_mirrors
 from modulelake.plans.registry import MANIFEST, SNAPSHOTS, load_documents
-from modulelake.scratch import materialize
+from modulelake.scratch import materialize, materialize_measured
 from modulelake.sources import sqlite
 from modulelake.sources.tables import read_table
 from modulelake.staging import Staging
@@ -38,6 +38,9 @@ DOWNLOADS = "versions.downloads"
 DELIVERIES = "versions.deliveries"
 VERSION_LEDGER = "versions.modules"
 
+# By default, staging commits its progress after so many files for each core.
+EDITIONS_PER_CORE = 200
+
 _MODULE = ["version", "module", "abr", "mtype", "entry_abr", "sha256", "edition"]
 
 # The order of the layout columns where a job returns several tables stacked.
@@ -56,7 +59,8 @@ class Import:
     """The import of the modules of ``mtype``, in one ``version`` or in all.
 
     Its tables are named ``versions.<mtype>.<table>``. Without ``mirrors``, the data folder's
-    recorded ones are used. The denylist applies to dictionaries.
+    recorded ones are used. The denylist applies to dictionaries. Progress is committed after about
+    ``batch_size`` transfers, and after as many staged files.
     """
 
     store: Store
@@ -93,7 +97,9 @@ class Import:
         load_documents(self.store, fetches, snapshots, version=self.version)
         yield "load"
         yield from ("download" for _ in self._download())
-        self._attach()
+        modules = self._modules()
+        yield from ("stage" for _ in self._stage(modules))
+        self._attach(modules)
         yield "attach"
         self._validate()
         yield "validate"
@@ -138,28 +144,45 @@ class Import:
         mirrors = self.mirrors or recorded_mirrors(store.spark, self.data_dir)
         return download_batches(store, pending, mirrors, commit, self.batch_size)
 
-    def _attach(self) -> None:
-        """Give every module file a ledger row, and stage one copy of each edition not yet read.
-
-        An attached module is left alone, unless a later download has overwritten its file.
-        """
-        store, staged = self.store, f"{self.label}.staged"
+    def _modules(self) -> DataFrame:
+        """The module files in each version's folder, with their edition."""
         folders = downloads.version_folders(self.read(DELIVERIES))
         files = catalog.list_modules(folders.withColumnRenamed("abr", "entry_abr"), "file_name")
         files = files.withColumn("edition", F.concat_ws(":", "sha256", "mtype"))
-        modules = materialize(files.select(*_MODULE), "modules")
-        unread, opened = modules.where("mtype IS NOT NULL"), []
+        return materialize(files.select(*_MODULE), "modules")
+
+    def _opened(self) -> DataFrame | None:
+        """Each edition that was ever tried, with an ``error`` unless some try succeeded."""
+        store, staged, tries = self.store, f"{self.label}.staged", []
         if staged in store:
-            opened.append(catalog.opened_files(store.read(staged)).where("error IS NULL"))
+            tries.append(catalog.opened_files(store.read(staged)).select("edition", "error"))
         if VERSION_LEDGER in store:
-            opened.append(store.read(VERSION_LEDGER).where(f"attached AND mtype <> '{self.mtype}'"))
-            opened = [union_all(each.select("edition") for each in opened).distinct()]
-            unread = skew_join(unread, opened[0], ["edition"], "left_anti")
-        copies = store.area.located(unread.select("edition", "mtype", "sha256").distinct())
-        with store.transaction() as change:
-            change.append(staged, sqlite.scan_layouts(copies, self.layouts, ["edition", "mtype"]))
-            opened.append(catalog.opened_files(change.written(staged)))
-            tried = ledgers.attach_outcomes(modules, union_all(opened), "edition")
+            others = store.read(VERSION_LEDGER).where(f"attached AND mtype <> '{self.mtype}'")
+            tries.append(others.selectExpr("edition", "attach_error AS error"))
+        error = F.expr("IF(bool_or(error IS NULL), NULL, max(error)) AS error")
+        return union_all(tries).groupBy("edition").agg(error) if tries else None
+
+    def _stage(self, modules: DataFrame) -> Iterator[None]:
+        """Read one copy of each edition not yet opened, yielding after each committed batch.
+
+        An attached module is left alone, unless a later download has overwritten its file.
+        """
+        store, key = self.store, ["edition", "mtype"]
+        unread = modules.where("mtype IS NOT NULL").select(*key, "sha256").distinct()
+        if (opened := self._opened()) is not None:
+            unread = unread.join(opened.where("error IS NULL"), "edition", "left_anti")
+        unread, measured = materialize_measured(unread, "unread", files="count(*)")
+        size = self.batch_size or EDITIONS_PER_CORE * store.spark.sparkContext.defaultParallelism
+        for in_batch in ledgers.batch_conditions("edition", measured["files"], size):
+            files = store.area.located(unread.where(in_batch))
+            with store.transaction() as change:
+                change.append(f"{self.label}.staged", sqlite.scan_layouts(files, self.layouts, key))
+            yield
+
+    def _attach(self, modules: DataFrame) -> None:
+        """Give every module file a ledger row, with the outcome of opening its edition."""
+        tried = ledgers.attach_outcomes(modules, self._opened(), "edition")
+        with self.store.transaction() as change:
             put_version(change, VERSION_LEDGER, self._with_saved_verdicts(tried), self.version)
 
     def _with_saved_verdicts(self, modules: DataFrame) -> DataFrame:

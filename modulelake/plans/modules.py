@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
 from modulelake.layouts import ALL_LAYOUTS
@@ -67,10 +65,9 @@ def attach_modules(
     newcomers = ledgers.new_modules(waiting.select("module", "abr", "mtype"))
     ledger = ledgers.seed(before, newcomers, ["module"])
     size = batch_size or FILES_PER_CORE * spark.sparkContext.defaultParallelism
-    batches = max(math.ceil(measured["files"] / size), 1)
-    for batch in range(batches):
+    for in_batch in ledgers.batch_conditions("module", measured["files"], size):
         with short_lived(spark):
-            _attach_batch(store, ledger, waiting, f"pmod(xxhash64(module), {batches}) = {batch}")
+            _attach_batch(store, ledger, waiting, in_batch)
     return store.read(MODULE_LEDGER)
 
 

@@ -5,6 +5,7 @@ import pytest
 
 from modulelake import Store, cli
 from modulelake.plans import downloads, importing, registry
+from modulelake.sources import sqlite
 from modulelake.sources.mirrors import MirrorClient, fetch_live
 from tests.samples import document, edition, minute, translation
 from tests.support import archive, database, read_rows, rows_of, write_tables
@@ -90,6 +91,30 @@ def test_a_crash_repeats_only_its_own_batch_of_downloads(spark, store, tmp_path)
     assert 0 < len(asked[0]) < 12 and asked[2] == set(names) - asked[0]
 
 
+def test_a_crash_repeats_only_its_own_batch_of_module_files(spark, store, tmp_path, monkeypatch):
+    names = [f"M{number}" for number in range(12)]
+    data = write_tables(
+        tmp_path / "data",
+        registry_snapshots=[(1, document(1, "ALL"))],
+        mirror_files=[served("ALL", *((f"{name}.SQLite3", edition(name)) for name in names))],
+    )
+    scan, batches = sqlite.scan_layouts, []
+
+    def fail_once(files, *arguments):
+        batches.append(set(rows_of(files, "edition")))
+        if len(batches) == 2:
+            raise OSError("a crash made up for this test")
+        return scan(files, *arguments)
+
+    monkeypatch.setattr(sqlite, "scan_layouts", fail_once)
+    with pytest.raises(OSError):
+        importing.Import(store, data, batch_size=6).run()
+    verses = importing.import_all_versions(spark, data, store.root)
+    assert 0 < len(batches[0]) < 12 and batches[2:] == [batches[1]]
+    firsts = verses.where("book_number = 10 AND verse = 1")
+    assert rows_of(firsts, "module", "text") == sorted(zip(names, names))
+
+
 def test_dictionaries_are_imported_from_live_mirrors_table_by_table(spark, store, tmp_path):
     def dictionary(*topics):
         entries = ("topic, definition", [(topic, "defined") for topic in topics])
