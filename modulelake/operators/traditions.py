@@ -26,8 +26,9 @@ _RULE = ["tradition", *CHAPTER, "last_verse"]
 class Settings:
     """``slip_rate`` is how often a translation ends a chapter at a given other verse by accident.
 
-    A tradition needs ``min_members``. Proposals are weighed ``proposals_per_pass`` at a time, the
-    most promising first, until all have had their turn.
+    A tradition needs ``min_members``, and every departure that so many share proposes one, however
+    small a part of all translations they are. Proposals are weighed ``proposals_per_pass`` at a
+    time, the most promising first, until all have had their turn.
     """
 
     slip_rate: float = 0.01
@@ -92,14 +93,22 @@ def _votes(chapters: DataFrame) -> DataFrame:
 def _founders(
     chapters: DataFrame, dissent: DataFrame, failed: list[DataFrame], settings: Settings
 ) -> DataFrame:
-    """The next translations that best stand for the shared ``dissent``, numbered from 1."""
+    """The next translations that best stand for the shared ``dissent``, numbered from 1.
+
+    Each departure names the holder that dissents most. That may be the one with the most slips, so
+    it also names a holder whose amount of dissent is typical of the others.
+    """
     dissenters = skew_join(chapters, dissent.select(*_RULE, "voters"), _RULE)
     weights = dissenters.groupBy("module").agg(F.expr("count(*) AS weight"))
-    beyond_chance = f"count(*) - {settings.slip_rate} * max(voters) AS votes"
+    beyond_chance = f"sum(holders) - {settings.slip_rate} * max(voters) AS votes"
+    fullest, typical = "max_by(module, weight)", "max_by(module, ((holders - 1) * weight, weight))"
     founders = (
         skew_join(dissenters, weights, ["module"])
+        .groupBy(*_RULE, "voters", "weight")
+        .agg(F.expr("min(module) AS module"), F.expr("count(*) AS holders"))
         .groupBy(*_RULE)
-        .agg(F.expr("min_by(module, (-weight, module)) AS module"), F.expr(beyond_chance))
+        .agg(F.expr(f"array({fullest}, {typical}) AS named"), F.expr(beyond_chance))
+        .selectExpr("explode(array_distinct(named)) AS module", "votes")
         .groupBy("module")
         .agg(F.expr("-sum(votes) AS rank"))
     )
@@ -131,13 +140,17 @@ def _gains(chapters: DataFrame, rules: DataFrame) -> DataFrame:
 def _worth_keeping(gains: DataFrame, rules: DataFrame, settings: Settings) -> list[int]:
     """The traditions that improve on all earlier ones by more chapters than they cost.
 
+    Those that explain the most come first, so a copy with its founder's slips adds nothing.
     A rule costs one chapter. So does a slip, which takes ln(1 / slip_rate) nats to state, and
     picking m members out of n translations takes about 1 + ln(n / m) nats for each.
     """
     membership = f"members * (1 + ln(eligible / members)) / -ln({settings.slip_rate})"
-    earlier = "ORDER BY tradition ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    earlier = "ORDER BY reach DESC, tradition ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     best_before = f"greatest(max(gain) OVER (PARTITION BY module {earlier}), 0)"
-    margins = gains.selectExpr("tradition", f"gain - {best_before} AS margin")
+    reaches = gains.groupBy("tradition").agg(F.expr("sum(greatest(gain, 0)) AS reach"))
+    margins = skew_join(gains, reaches, ["tradition"]).selectExpr(
+        "tradition", f"gain - {best_before} AS margin"
+    )
     kept = (
         union_all([margins, rules])
         .groupBy("tradition")
@@ -176,8 +189,7 @@ def find_traditions(verses: DataFrame, settings: Settings = Settings()) -> Tradi
     """Cluster the translations until no proposal pays for itself and no member moves."""
     lengths = materialize(chapter_lengths(verses), "chapter_lengths")
     contested = lengths.where("usual_modules < modules")
-    is_shared = f"votes >= {settings.min_members} AND votes > {settings.slip_rate} * voters"
-    is_dissent = f"NOT wins AND {is_shared}"
+    is_dissent = f"NOT wins AND votes >= {settings.min_members}"
     members, traditions, explained, failed = None, 0, 0, []
     while True:
         chapters = _with_tradition(contested, members)

@@ -154,6 +154,36 @@ def test_planted_traditions_are_found_despite_missing_books_and_verses(spark):
     assert shifts == planted
 
 
+def test_a_tradition_of_under_one_percent_of_the_translations_is_found(spark):
+    verses = spark.range(5000 * 20).selectExpr(
+        "STRING(id DIV 20) AS module",
+        "1 AS book_number",
+        "INT(id % 20) AS chapter",
+        "IF(id DIV 20 < 40, 21, 20) AS verse",
+        "'' AS text",
+    )
+    found = find_traditions(verses)
+    members = found.members().where("tradition > 0").collect()
+    assert {(int(row.module), row.tradition) for row in members} == {(n, 1) for n in range(40)}
+    mappings = [(row.chapter, row.last_verse, row.agreeing) for row in found.mappings().collect()]
+    assert sorted(mappings) == [(chapter, 21, 40) for chapter in range(20)]
+
+
+def test_shared_slips_neither_hide_nor_split_a_tradition(spark):
+    planted = {"short": (range(100), range(2)), "long": (range(100, 200), range(2, 12))}
+    planted["rare"] = range(200, 208), range(12, 22)
+    longer = {(n, at) for held, shifted in planted.values() for n in held for at in shifted}
+    # Each of these slips is made by one member of a tradition and by two other translations.
+    for chapter, member in enumerate([0, 0, 0, 100, 100, 100, 101], 22):
+        longer |= {(n, chapter) for n in (member, 500 + chapter, 600 + chapter)}
+    rows = [(str(n), 1, at, 20 + ((n, at) in longer), "") for n in range(1000) for at in range(29)]
+    found = defaultdict(set)
+    for row in find_traditions(spark.createDataFrame(rows, VERSES)).members().collect():
+        found[row.tradition].add(int(row.module))
+    assert found.pop(0) == set(range(208, 1000))
+    assert sorted(found.values(), key=min) == [set(held) for held, _ in planted.values()]
+
+
 def test_translations_that_agree_form_one_tradition(spark):
     rows = [(name, 1, 1, 9, "") for name in "ABC"] + [("D", 1, 1, 8, "")]
     members = find_traditions(spark.createDataFrame(rows, VERSES)).members()
