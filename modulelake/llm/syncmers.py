@@ -93,28 +93,50 @@ def likeness(one: Column, other: Column) -> Column:
     )
 
 
+def _periodic_runs(fingerprinted: DataFrame) -> DataFrame:
+    """Each anchor's positions in a document, as runs of ``n`` from ``start``, ``step`` apart."""
+    in_order = "OVER (PARTITION BY doc_id, hash ORDER BY position)"
+    gaps = f"position - lag(position) {in_order}, lead(position) {in_order} - position"
+    return (
+        fingerprinted.select("doc_id", F.inline_outer("anchors"))
+        .distinct()
+        .selectExpr("*", f"coalesce({gaps}, 1) AS step")
+        .selectExpr("*", f"step <> lag(step) {in_order} AS breaks")
+        .selectExpr("*", f"count_if(breaks) {in_order} AS run")
+        .groupBy("doc_id", "hash", "run", "step")
+        .agg(F.expr("min(position) AS start"), F.expr("INT(count(*)) AS n"))
+        .select("doc_id", "hash", F.struct("start", "step", "n").alias("run"))
+    )
+
+
 def align_pairs(pairs: DataFrame, fingerprinted: DataFrame) -> DataFrame:
     """Where the two documents of each pair (doc_id, other_id) share text.
 
     Shared anchors are grouped by their ``shift``, the words by which they stand later in the other
     document. Each group gives ``n_anchors`` and their ``first_position`` and ``last_position`` in
-    the first. An anchor that a document repeats says nothing about position and has no vote.
+    the first. Every occurrence of an anchor votes, so a passage that stands twice gives two shifts.
+    Evenly spaced occurrences form a run, and two runs make one row for each shift between them.
     Repeated pairs count once; pairs with a null or unknown id, or nothing in common, give no rows.
     """
-    placed = (
-        fingerprinted.select("doc_id", F.inline_outer("anchors"))
-        .groupBy("doc_id", "hash")
-        .agg(F.min("position").alias("position"), F.max("position").alias("last"))
-        .where("position = last")
-        .drop("last")
-    )
-    own = skew_join(pairs.select("doc_id", "other_id").distinct(), placed, ["doc_id"])
+    runs = _periodic_runs(fingerprinted)
+    own = skew_join(pairs.select("doc_id", "other_id").distinct(), runs, ["doc_id"])
+
+    # Occurrences (i, j) of two runs have the same shift as (i + di, j + dj), where both runs have
+    # moved on equally far. Only the first of each such chain is listed, and the rest is counted.
+    in_step = "filter(sequence(1, run.n), i -> i = run.n OR BIGINT(i) * run.step % other.step = 0)"
+    first_js = "sequence(0, IF(i < di, other.n, least(dj, other.n)) - 1)"
+    further = "INT(least((run.n - 1 - i) DIV di, (other.n - 1 - j) DIV dj))"
     return (
-        skew_join(own, placed.toDF("other_id", "hash", "other_position"), ["other_id", "hash"])
-        .groupBy("doc_id", "other_id", F.expr("other_position - position AS shift"))
+        skew_join(own, runs.toDF("other_id", "hash", "other"), ["other_id", "hash"])
+        .selectExpr("*", f"{in_step}[0] AS di")
+        .selectExpr("*", "INT(greatest(BIGINT(di) * run.step DIV other.step, 1)) AS dj")
+        .selectExpr("*", "explode(sequence(0, run.n - 1)) AS i")
+        .selectExpr("*", f"explode({first_js}) AS j")
+        .selectExpr("*", "run.start + i * run.step AS position", f"{further} AS further")
+        .groupBy("doc_id", "other_id", F.expr("other.start + j * other.step - position AS shift"))
         .agg(
-            F.count("*").alias("n_anchors"),
-            F.min("position").alias("first_position"),
-            F.max("position").alias("last_position"),
+            F.expr("sum(further + 1) AS n_anchors"),
+            F.expr("min(position) AS first_position"),
+            F.expr("max(position + further * di * run.step) AS last_position"),
         )
     )

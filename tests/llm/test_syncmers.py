@@ -1,6 +1,7 @@
 import random
 import re
 import struct
+from collections import defaultdict
 
 import pytest
 import xxhash
@@ -74,6 +75,37 @@ def test_a_moved_passage_is_located_in_any_context(spark):
     assert anchors >= 12 and first < 3 and last > 32
 
 
+def test_every_occurrence_of_a_repeated_anchor_votes(spark):
+    chance = random.Random(3)
+    passage = " ".join(f"shared{number}" for number in range(40))
+    texts = [f"start {passage} end", f"one {passage} and then {passage} again"]
+    texts += ["tie " * 30, "a b c d e f " * 9, "a b c d e f g h " * 7, "a b c d e f g " * 5]
+    texts += [" ".join(chance.choices(["tie", "a"], k=200)) for _ in range(2)]
+    anchors = [list(brute_force(text, 5, 2)) for text in texts]
+    pairs = [(one, other) for one in range(len(texts)) for other in range(len(texts))]
+    votes = defaultdict(list)
+    for one, other in pairs:
+        for position, kmer in anchors[one]:
+            for there in (at for at, found in anchors[other] if found == kmer):
+                votes[one, other, there - position].append(position)
+
+    docs = fingerprint_documents(frame(spark, list(enumerate(texts)) * 2))
+    aligned = align_pairs(frame(spark, pairs, "doc_id BIGINT, other_id BIGINT"), docs).collect()
+    assert {row.shift for row in aligned if row[:2] == (0, 1)} == {0, 42}
+    assert sorted(map(tuple, aligned)) == sorted(
+        (*key, len(at), min(at), max(at)) for key, at in votes.items()
+    )
+
+
+def test_long_periodic_texts_are_aligned_without_pairing_all_anchors(spark):
+    words = 50_000
+    docs = fingerprint_documents(frame(spark, [(1, "tie " * words), (2, "tie " * words)]))
+    aligned = align_pairs(frame(spark, [(1, 2)], "doc_id BIGINT, other_id BIGINT"), docs)
+    votes = dict(aligned.where("shift <> 0").select("shift", "n_anchors").collect())
+    kmers = words - 4
+    assert votes == {shift: kmers - abs(shift) for shift in range(1 - kmers, kmers) if shift}
+
+
 def test_fingerprinting_needs_neither_python_nor_a_shuffle(spark):
     empty = fingerprint_documents(spark.range(0).selectExpr("STRING(id) AS text"))
     assert empty.collect() == []
