@@ -1,30 +1,33 @@
 """Find and remove the passages of training documents that occur in benchmark items.
 
-The items are compiled into a suffix automaton, which is broadcast, and the documents are streamed
-through it where they lie. A benchmark too large for one automaton is taken in blocks, several of
-which share a pass over the documents.
+Tasks compile the items into a suffix automaton, which they keep in the shared folder, and the
+documents are streamed through it where they lie. A benchmark too large for one automaton is taken
+in blocks, which are compiled side by side and several of which share a pass over the documents.
 """
 
 from __future__ import annotations
 
 import itertools
 import math
+import pickle
 import string
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modulelake.llm.batches import Broadcast, text_or_empty, unused_name, with_outputs
+from modulelake.llm.batches import text_or_empty, unused_name, with_outputs
 from modulelake.llm.suffix_automaton import SuffixAutomaton
 from modulelake.llm.words import Words, byte_class, offsets_of, split_words
 from modulelake.operators.skew import union_all
-from modulelake.scratch import materialize, materialize_measured
+from modulelake.scratch import materialize, materialize_measured, scratch_path
+from modulelake.sources.files import FileArea, Opener
 from modulelake.sources.records import ship_with_tasks
 
 WINDOW = 10
@@ -95,8 +98,27 @@ def _findings(blocks: Sequence[_Block], texts: pa.Array, earlier: pa.Array | Non
     return np.diff(words.offsets), n_hit, item_ids, spans
 
 
-def _blocks(benchmark: DataFrame, window: int, block_bytes: int) -> Iterator[DataFrame]:
-    """The normalised items in blocks of bounded size. Long ones are cut, with an overlap."""
+def _matcher(locations: Sequence[str]) -> Callable[..., tuple]:
+    """``_findings`` for the compiled blocks at these locations."""
+    opener, blocks = Opener(), []
+    for location in locations:
+        with opener.open(location) as file:
+            blocks.append(pickle.loads(file.read()))
+    return partial(_findings, blocks)
+
+
+def _compile_blocks(benchmark: DataFrame, window: int, block_bytes: int) -> list[str]:
+    """Compile the normalised items in blocks of bounded size, and return the blocks' locations.
+
+    Long items are cut, with an overlap.
+    """
+    spark = benchmark.sparkSession
+    area = FileArea(spark, scratch_path(spark, "automata"))
+
+    def compile_block(pieces: pa.Table) -> pa.Table:
+        draft = area.draft([cloudpickle.dumps(_Block(pieces, window))])
+        return pa.table({"location": [area.keep(draft)]})
+
     lowered = F.translate(text_or_empty(), string.ascii_uppercase, string.ascii_lowercase)
     starts = f"sequence(1, greatest(size(words) - {window - 1}, 1), {_PIECE_WORDS})"
     cut = f"transform({starts}, start -> slice(words, start, {_PIECE_WORDS + window - 1}))"
@@ -110,8 +132,14 @@ def _blocks(benchmark: DataFrame, window: int, block_bytes: int) -> Iterator[Dat
         size="sum(octet_length(concat_ws(' ', item_id, words)))",
     )
     blocks = max(math.ceil((measured["size"] or 0) / block_bytes), 1)
-    for block in range(blocks):
-        yield pieces.where(f"pmod(xxhash64(item_id, words), {blocks}) = {block}")
+    # The number of tasks is given, because Spark would take a block's few bytes for little work.
+    compiled = (
+        pieces.selectExpr("*", f"pmod(xxhash64(item_id, words), {blocks}) AS block")
+        .repartition(blocks, "block")
+        .groupBy("block")
+        .applyInArrow(compile_block, "location STRING")
+    )
+    return [row.location for row in compiled.collect()]
 
 
 def find_contamination(
@@ -129,7 +157,7 @@ def find_contamination(
     runs of hit words, from ``start_word`` and ``start_byte`` up to ``end_word`` and ``end_byte``.
 
     Each automaton takes ``block_bytes`` of items, and the documents are read once for every
-    ``blocks_per_pass`` automata. These bound what is broadcast and do not change the result. In a
+    ``blocks_per_pass`` automata. These bound what a task holds and do not change the result. In a
     single pass the documents are not shuffled.
 
     A null text has no words, and an item without words matches nothing. Items that repeat an id
@@ -138,28 +166,24 @@ def find_contamination(
     hits, and no documents an empty result.
     """
 
-    def scan(
-        rows: DataFrame, blocks: Sequence[DataFrame], *earlier: Column
-    ) -> tuple[DataFrame, Broadcast]:
-        compiled = [_Block(block.toArrow(), window) for block in blocks]
-        matcher = Broadcast(docs.sparkSession, partial(_findings, compiled))
-        found = with_outputs(rows, _FINDINGS, matcher.load, *earlier, slice_bytes=_SLICE_BYTES)
-        return found, matcher
+    def scan(rows: DataFrame, blocks: Sequence[str], *earlier: Column) -> DataFrame:
+        prepare = partial(_matcher, blocks)
+        return with_outputs(rows, _FINDINGS, prepare, *earlier, slice_bytes=_SLICE_BYTES)
 
-    *passes, last = itertools.batched(_blocks(benchmark, window, block_bytes), blocks_per_pass)
-    if not passes:
-        return scan(docs, last)[0]
+    compiled = _compile_blocks(benchmark, window, block_bytes)
+    if len(compiled) <= blocks_per_pass:
+        return scan(docs, compiled)
 
+    *passes, last = itertools.batched(compiled, blocks_per_pass)
     digest, earlier, hits = unused_name(docs, "_digest"), unused_name(docs, "_earlier"), []
     keyed = docs.withColumn(digest, F.sha2(text_or_empty(), 256))
     for blocks in passes:
-        found, matcher = scan(keyed.select(digest, "text"), blocks)
+        found = scan(keyed.select(digest, "text"), blocks)
         found = found.where("n_hit > 0").select(digest, "item_ids", "spans")
         hits.append(materialize(found, "hits"))
-        matcher.release()
     gathered = F.collect_set(F.struct("item_ids", "spans")).alias(earlier)
     by_text = materialize(union_all(hits).groupBy(digest).agg(gathered), "hits")
-    return scan(keyed.join(by_text, digest, "left"), last, F.col(earlier))[0].drop(digest, earlier)
+    return scan(keyed.join(by_text, digest, "left"), last, F.col(earlier)).drop(digest, earlier)
 
 
 def remove_contamination(

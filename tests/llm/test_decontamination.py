@@ -1,3 +1,4 @@
+import os
 import random
 import re
 from collections import Counter, defaultdict
@@ -102,6 +103,22 @@ def test_the_blocks_of_a_pass_share_one_reading_of_the_documents(spark):
     assert (row.item_ids, row.spans) == (["1", "2", "3"], [(3, 7, 13, 33), (10, 12, 46, 56)])
 
 
+@pytest.mark.parametrize("block_bytes", [BLOCK_BYTES, 9])
+def test_automata_are_built_in_tasks(spark, monkeypatch, block_bytes):
+    caller = os.getpid()
+
+    def build_elsewhere(*arguments):
+        if os.getpid() == caller:
+            raise RuntimeError("an automaton was built outside a task")
+        return SuffixAutomaton(*arguments)
+
+    monkeypatch.setattr("modulelake.llm.decontamination.SuffixAutomaton", build_elsewhere)
+    items = frame(spark, [(1, "two rivers"), (2, "rivers is longer"), (3, "many miles")], ITEMS)
+    limits = {"block_bytes": block_bytes, "blocks_per_pass": 1}
+    (row,) = find_contamination(frame(spark, [(1, QUESTION)]), items, **limits).collect()
+    assert (row.item_ids, row.n_hit) == (["1", "2", "3"], 6)
+
+
 def test_spans_are_cut_out_and_documents_that_are_mostly_hit_go(spark):
     before, after = "Déjà vu " * 9, " la fin" * 9
     texts = [None, "", "clean", f"{QUESTION} Yes.", f"{before}{QUESTION}{after} {QUESTION}"]
