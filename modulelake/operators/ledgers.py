@@ -6,7 +6,8 @@ Every operator returns a new ledger. Rows are added and updated, but never remov
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from time import monotonic
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,10 @@ from modulelake.operators.skew import skew_join, union_all
 
 DOWNLOAD_KEY = ["version", "abr"]
 
+# A paced batch aims to last so many seconds, or so many times the quickest one if that is longer.
+BATCH_SECONDS = 120
+BATCH_TO_QUICKEST = 4
+
 
 def seed(ledger: DataFrame, newcomers: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add the newcomers whose key the ledger lacks. Existing rows win."""
@@ -38,13 +43,29 @@ def record(ledger: DataFrame, outcomes: DataFrame, key: Sequence[str]) -> DataFr
     )
 
 
-def batch_conditions(key: str, count: int, size: int) -> list[str]:
+def batch_conditions(key: str, count: int, size: int, paced: bool = False) -> Iterator[str]:
     """Conditions that share out all ``count`` values of ``key``, about ``size`` to each.
 
     There is always one, so that a job without work still commits its empty tables.
+
+    A batch scans its job's tables however few values it has, so batches of one size cost the square
+    of the input. If ``paced``, only the first has that size, and each later one is sized by the
+    time that the caller spent on the last. Scans then stay a small share of the work, and what a
+    crash loses is bounded in time.
     """
-    batches = max(math.ceil(count / size), 1)
-    return [f"pmod(xxhash64({key}), {batches}) = {batch}" for batch in range(batches)]
+    shares = max(math.ceil(count / size), 1)
+    first, width, quickest = 0, 1, math.inf
+    while first < shares:
+        started = monotonic()
+        yield f"pmod(xxhash64({key}), {shares}) BETWEEN {first} AND {first + width - 1}"
+        first += width
+        if paced:
+            seconds = max(monotonic() - started, 0.001)
+            quickest = min(quickest, seconds)
+            target = max(BATCH_SECONDS, BATCH_TO_QUICKEST * quickest)
+            # Taking at most half of the time for fixed keeps a wrong guess below twice the target.
+            fixed = min(quickest, seconds / 2)
+            width = math.ceil(width * (target - fixed) / (seconds - fixed))
 
 
 def new_downloads(entries: DataFrame) -> DataFrame:

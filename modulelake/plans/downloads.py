@@ -33,7 +33,7 @@ BROKEN_ARCHIVES = "archives.broken"
 # Given entries with ``urls``, returns what the mirrors answer as (url, status, location).
 Mirrors = Callable[[DataFrame], DataFrame]
 
-# By default, progress is committed after so many transfers for each core.
+# By default, progress is first committed after so many transfers for each core.
 TRANSFERS_PER_CORE = 500
 
 
@@ -53,7 +53,8 @@ def download_batches(
     """Fetch and unpack entries in batches of about ``batch_size`` transfers, yielding after each.
 
     ``commit`` gets each batch's outcomes and delivered files, so a crash repeats at most one batch.
-    Entries with the same addresses share a batch, and with it the transfer.
+    Entries with the same addresses share a batch, and with it the transfer. Without a size, batches
+    are paced by the time that they take.
     """
     pending, measured = materialize_measured(
         pending.select(*DOWNLOAD_KEY, "fil", "urls"),
@@ -61,7 +62,8 @@ def download_batches(
         transfers="approx_count_distinct(xxhash64(urls))",
     )
     size = batch_size or TRANSFERS_PER_CORE * store.spark.sparkContext.defaultParallelism
-    for batch, in_batch in enumerate(ledgers.batch_conditions("urls", measured["transfers"], size)):
+    batches = ledgers.batch_conditions("urls", measured["transfers"], size, paced=not batch_size)
+    for batch, in_batch in enumerate(batches):
         entries = pending.where(in_batch)
         with short_lived(store.spark):
             outcomes, members = downloads.fail_over(entries, mirrors(entries), store.area)
