@@ -14,13 +14,17 @@ from modulelake.functions.names import unpacked_name
 from modulelake.functions.urls import escape_url
 from modulelake.operators.ledgers import DOWNLOAD_KEY
 from modulelake.operators.skew import skew_join, union_all
-from modulelake.scratch import materialize
+from modulelake.scratch import materialize, materialize_measured
 from modulelake.sources import archives
 from modulelake.sources.files import FileArea
 
 ADDRESS_STATES = ("good", "bad_archive", "refused", "not_found")
 _FILE = ("abr", "position", "size", "sha256")
 
+# With at most so many lists of copies for each core, failing over within the tasks is cheaper than
+# another round.
+LAST_ROUND_PER_CORE = 100
+
 
 def fetch_plan(entries: DataFrame) -> DataFrame:
     """One row per entry and address to try, escaped. An entry without any keeps attempt 0."""
@@ -72,6 +76,31 @@ def probe(attempts: DataFrame, answers: DataFrame) -> DataFrame:
     )
 
 
+def _unpack_in_rounds(choices: DataFrame, area: FileArea) -> DataFrame:
+    """The members of each list of ``copies`` up to its first sound one, by address.
+
+    A round opens the first copies in the order in which they are stored, and leaves the rest of a
+    list to the next if that copy is broken. A task that went on to the next copy at once would
+    decode a whole row group for that one archive, and then its own again.
+    """
+    few = LAST_ROUND_PER_CORE * choices.sparkSession.sparkContext.defaultParallelism
+    rounds = []
+    while True:
+        choices, measured = materialize_measured(
+            choices.distinct(), "choices", spares="count_if(size(copies) > 1)"
+        )
+        is_last = measured["spares"] <= few
+        due = choices if is_last else choices.selectExpr("slice(copies, 1, 1) AS copies").distinct()
+        rounds.append(materialize(archives.unpack_first_sound(due, area), "members"))
+        if is_last:
+            return union_all(rounds).distinct()
+        broken = rounds[-1].where("error IS NOT NULL").select("url")
+        spares = choices.where("size(copies) > 1").selectExpr(
+            "copies[0].url AS url", "slice(copies, 2, size(copies)) AS copies"
+        )
+        choices = skew_join(spares, broken, ["url"], "left_semi").select("copies")
+
+
 def fail_over(
     entries: DataFrame, answers: DataFrame, area: FileArea
 ) -> tuple[DataFrame, DataFrame]:
@@ -84,8 +113,7 @@ def fail_over(
     in_order = "sort_array(collect_list(struct(attempt, struct(url, location) AS copy))).copy"
     offered = tries.where("error IS NULL")
     choices = offered.groupBy(*DOWNLOAD_KEY).agg(F.expr(f"{in_order} AS copies"))
-    members = archives.unpack_first_sound(choices.select("copies").distinct(), area)
-    members = materialize(members, "members").distinct()
+    members = _unpack_in_rounds(choices.selectExpr("array_distinct(copies) AS copies"), area)
 
     broken = members.where("error IS NOT NULL").selectExpr("url", "error AS damage")
     failure = "struct(attempt, concat(coalesce(url, 'no address'), ': ', error, '\\n') AS message)"

@@ -138,7 +138,9 @@ def unpack_first_sound(choices: DataFrame, area: FileArea) -> DataFrame:
             if not any("error" in member for member in members):
                 return
 
-    dealt = deal_out(choices.selectExpr("copies", "copies[0].location AS location"))
+    # Every task decodes a row group at least, so their number must not grow with the input.
+    tasks = 2 * choices.sparkSession.sparkContext.defaultParallelism
+    dealt = deal_out(choices.selectExpr("copies", "copies[0].location AS location"), tasks)
     return expand_records(dealt, decode, ["copies"], [], f"url STRING, {_MEMBER}")
 
 

@@ -27,7 +27,6 @@ BLOCK_BYTES = 1 << 20
 
 _HOLDER = "substring_index(location, '#', 1)"
 _ROW = "coalesce(BIGINT(nullif(split_part(location, '#', 2), '')), 0)"
-_NEIGHBOURING_ROWS = 64
 
 
 def blocks_of(file: BinaryIO) -> Iterator[bytes]:
@@ -154,14 +153,15 @@ def locate(table: DataFrame) -> DataFrame:
     return table.selectExpr("* EXCEPT (content)", location)
 
 
-def deal_out(files: DataFrame) -> DataFrame:
-    """Spread located files over the tasks, keeping the neighbours of a Parquet file together.
+def deal_out(files: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Give each task one range of the located files, so that few tasks decode any one row group.
 
-    The number of tasks is given, because Spark would take these short rows for little work.
+    The number of tasks is given, because Spark would take these short rows for little work. By
+    default it is that of the session's shuffle partitions.
     """
-    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = files.repartition(tasks, F.expr(_HOLDER), F.expr(f"{_ROW} DIV {_NEIGHBOURING_ROWS}"))
-    return dealt.sortWithinPartitions(F.expr(_HOLDER), F.expr(_ROW))
+    tasks = tasks or int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    place = F.expr(_HOLDER), F.expr(_ROW)
+    return files.repartitionByRange(tasks, *place).sortWithinPartitions(*place)
 
 
 def expand_files(

@@ -5,14 +5,24 @@ import urllib.request
 import zipfile
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 
 from modulelake import Store
+from modulelake.operators import downloads
 from modulelake.plans import downloads as jobs
 from modulelake.sources import archives, mirrors
-from modulelake.sources.files import Draft
+from modulelake.sources.files import Draft, Opener
+from modulelake.sources.tables import read_located
 from tests.samples import document
-from tests.support import archive, rows_of, stored_contents, with_stored_content, write_tables
+from tests.support import (
+    archive,
+    arrow_table,
+    rows_of,
+    stored_contents,
+    with_stored_content,
+    write_tables,
+)
 
 GOOD = archive((".SQLite3", b"module"), ("old/", b""), ("old/../../notes.txt", b"notes"))
 # Damage made up for these tests: a wrong checksum in the last member.
@@ -97,6 +107,33 @@ def test_a_rerun_retries_only_the_failures(spark, store, tmp_path):
     assert not list(tmp_path.parent.rglob("notes.txt"))
 
 
+def test_failing_over_does_not_decode_a_row_group_per_archive(spark, store, tmp_path, monkeypatch):
+    notes = tmp_path / "decoded"
+
+    class Noting(Opener):
+        def open(self, source):
+            if source.endswith(".parquet"):
+                with notes.open("a") as file:
+                    file.write("x")
+            return super().open(source)
+
+    monkeypatch.setattr(archives, "Opener", Noting)
+    hosts = {"a": b"", "b": CORRUPT, "c": GOOD, "d": archive(("unused", b"never opened"))}
+    entries = [(1, str(n), "M", [f"{host}/{n}" for host in "aabcd"[n % 4 :]]) for n in range(2000)]
+    answers = [(f"{host}/{n}", 200, hosts[host]) for host in hosts for n in range(2000)]
+    table = arrow_table("mirror_files", answers)
+    pq.write_table(table, tmp_path / "mirror_files.parquet", row_group_size=2000)
+    outcomes, _ = downloads.fail_over(
+        spark.createDataFrame(entries, "version INT, abr STRING, fil STRING, urls ARRAY<STRING>"),
+        read_located(spark, str(tmp_path), "mirror_files"),
+        store.area,
+    )
+    expected = sorted((abr, len(urls) - 1, f"c/{abr}") for _, abr, _, urls in entries)
+    assert rows_of(outcomes, "abr", "attempts", "url") == expected
+    assert stored_contents(store) == [b"module", b"notes"]
+    assert len(notes.read_text()) < 100
+
+
 def test_kept_archives_are_not_fetched_again(spark, store, tmp_path):
     def run(name, *answers):
         snapshots = [(1, document(1, "OLD")), (2, document(2, "A", "B"))]
