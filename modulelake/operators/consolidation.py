@@ -56,19 +56,23 @@ def consolidate_stacked(
     """``consolidate`` for all layouts of a row table in one pass, with each row's ``table_name``.
 
     Columns outside a row's layout are null. Layouts must agree on the type of a shared column.
+    Which columns a module's table has is looked up once, before it meets its rows.
     """
-    cells, kinds = [], {it.name: it.type for layout in table.layouts for it in layout.fields}
+    kinds = {it.name: it.type for layout in table.layouts for it in layout.fields}
+    flags, cells = [], []
     for name, kind in kinds.items():
         tables = literals(layout.table for layout in table.layouts if name in layout.columns)
         held = f"table_name IN ({tables}) AND array_contains(columns, table_name || '.{name}')"
-        cells.append(f"IF({held}, {read_as(name, kind)}, NULL) AS {name}")
-    own = modules.where(f"mtype = '{table.mtype}'")
-    admitted = own.select(*dict.fromkeys([source, *tags]), "tables", "columns")
-    return (
-        skew_join(table.rows, admitted, [source])
-        .where("array_contains(tables, table_name)")
-        .selectExpr("table_name", *tags, *cells)
+        flags.append(f"{held} AS has_{name}")
+        cells.append(f"IF(has_{name}, {read_as(name, kind)}, NULL) AS {name}")
+    carried = dict.fromkeys([source, *tags])
+    admitted = (
+        modules.where(f"mtype = '{table.mtype}'")
+        .selectExpr(*carried, "columns", "explode(array_distinct(tables)) AS table_name")
+        .selectExpr(*carried, "table_name", *flags)
     )
+    rows = skew_join(table.rows, admitted, [source, "table_name"])
+    return rows.selectExpr("table_name", *tags, *cells)
 
 
 def share_out(

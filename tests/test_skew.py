@@ -10,7 +10,7 @@ from pyspark.sql import DataFrameWriter
 from modulelake import RowTable, Staging, layouts
 from modulelake.jobs import all_jobs
 from modulelake.operators import verses
-from modulelake.operators.consolidation import consolidate, share_out
+from modulelake.operators.consolidation import consolidate, consolidate_stacked, share_out
 from modulelake.operators.skew import consecutive_runs, numbered, ranked, skew_join
 from modulelake.operators.validation import inspect_modules
 from modulelake.plans import corpora
@@ -120,6 +120,29 @@ def test_an_edition_in_many_versions_is_repeated_by_many_tasks(spark):
     assert max(count for _, count in per_task) < 3 * even_share
 
 
+def test_stacked_rows_do_not_search_their_modules_columns(spark):
+    rows = spark.createDataFrame(
+        [(name, table, "n", "v", "7", "i") for name in "AB" for table in ("info", "introductions")],
+        ["module", "table_name", "name", "value", "book_number", "introduction"],
+    )
+    modules = spark.createDataFrame(
+        [
+            ("A", "bible", ["info", "introductions"], ["info.name", "introductions.book_number"]),
+            ("B", "bible", ["info"], ["info.name", "info.value"]),
+        ],
+        "module STRING, mtype STRING, tables ARRAY<STRING>, columns ARRAY<STRING>",
+    )
+    names = "bible.info", "bible.introductions"
+    both = tuple(layout for layout in layouts.ALL_LAYOUTS if layout.name in names)
+    stacked = consolidate_stacked(RowTable(rows, both), "module", modules, ["module"])
+    assert rows_of(stacked) == [
+        ("info", "A", "n", None, None, None),
+        ("info", "B", "n", "v", None, None),
+        ("introductions", "A", None, None, 7, None),
+    ]
+    assert "array_contains" not in plan_of(stacked).partition("Join")[0]
+
+
 @pytest.mark.parametrize(
     "job", ["download_modules", "attach_modules", "import_all_versions", "stream_module_verdicts"]
 )
