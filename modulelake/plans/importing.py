@@ -38,7 +38,7 @@ DOWNLOADS = "versions.downloads"
 DELIVERIES = "versions.deliveries"
 VERSION_LEDGER = "versions.modules"
 
-# By default, staging commits its progress after so many files for each core.
+# By default, staging first commits its progress after so many files for each core.
 EDITIONS_PER_CORE = 200
 
 _MODULE = ["version", "module", "abr", "mtype", "entry_abr", "sha256", "edition"]
@@ -60,7 +60,8 @@ class Import:
 
     Its tables are named ``versions.<mtype>.<table>``. Without ``mirrors``, the data folder's
     recorded ones are used. The denylist applies to dictionaries. Progress is committed after about
-    ``batch_size`` transfers, and after as many staged files.
+    ``batch_size`` transfers, and after as many staged files. Without a size, batches are paced by
+    the time that they take.
     """
 
     store: Store
@@ -173,7 +174,8 @@ class Import:
             unread = unread.join(opened.where("error IS NULL"), "edition", "left_anti")
         unread, measured = materialize_measured(unread, "unread", files="count(*)")
         size = self.batch_size or EDITIONS_PER_CORE * store.spark.sparkContext.defaultParallelism
-        for in_batch in ledgers.batch_conditions("edition", measured["files"], size):
+        paced = not self.batch_size
+        for in_batch in ledgers.batch_conditions("edition", measured["files"], size, paced):
             files = store.area.located(unread.where(in_batch))
             with store.transaction() as change:
                 change.append(f"{self.label}.staged", sqlite.scan_layouts(files, self.layouts, key))

@@ -20,7 +20,7 @@ UNREADABLE = "staging.unreadable"
 # The most translations that one capped validation run takes.
 VALIDATION_BATCH_SIZE = 20_000
 
-# By default, attaching commits its progress after so many files for each core.
+# By default, attaching first commits its progress after so many files for each core.
 FILES_PER_CORE = 2_000
 
 
@@ -56,6 +56,7 @@ def attach_modules(
     """Register new module files, open those not yet attached, and catalog their tables.
 
     Progress is committed after about ``batch_size`` files, so a crash loses at most one batch.
+    Without a size, batches are paced by the time that they take.
     """
     store = Store(spark, store_dir)
     files = catalog.list_modules(read_located(spark, data_dir, "module_files"))
@@ -65,7 +66,8 @@ def attach_modules(
     newcomers = ledgers.new_modules(waiting.select("module", "abr", "mtype"))
     ledger = ledgers.seed(before, newcomers, ["module"])
     size = batch_size or FILES_PER_CORE * spark.sparkContext.defaultParallelism
-    for in_batch in ledgers.batch_conditions("module", measured["files"], size):
+    batches = ledgers.batch_conditions("module", measured["files"], size, paced=not batch_size)
+    for in_batch in batches:
         with short_lived(spark):
             _attach_batch(store, ledger, waiting, in_batch)
     return store.read(MODULE_LEDGER)

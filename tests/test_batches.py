@@ -4,7 +4,7 @@ import pytest
 
 from modulelake.operators import ledgers
 from modulelake.plans import downloads, importing
-from tests.samples import document
+from tests.samples import document, edition
 from tests.support import archive, rows_of, write_tables
 
 
@@ -46,3 +46,16 @@ def test_quick_downloads_are_gathered_into_larger_batches(store, tmp_path, laps,
     assert [next(steps) for _ in range(4)] == ["load", "download", "download", "stage"]
     recorded = rows_of(store.read(importing.DOWNLOADS), "abr", "downloaded")
     assert recorded == [(name, True) for name in names]
+
+
+def test_quickly_read_files_are_gathered_into_larger_batches(store, tmp_path, laps, monkeypatch):
+    monkeypatch.setattr(importing, "EDITIONS_PER_CORE", 1)
+    members = [(f"M{number}.SQLite3", edition(str(number))) for number in range(30)]
+    data = write_tables(
+        tmp_path / "data",
+        registry_snapshots=[(1, document(1, "ALL"))],
+        mirror_files=[("https://b.example/ALL.zip", 200, archive(*members))],
+    )
+    steps = importing.Import(store, data).steps()
+    assert [next(steps) for _ in range(5)] == ["load", "download", "stage", "stage", "attach"]
+    assert rows_of(store.read(importing.VERSION_LEDGER), "attached") == [(True,)] * 30
