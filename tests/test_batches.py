@@ -59,3 +59,29 @@ def test_quickly_read_files_are_gathered_into_larger_batches(store, tmp_path, la
     steps = importing.Import(store, data).steps()
     assert [next(steps) for _ in range(5)] == ["load", "download", "stage", "stage", "attach"]
     assert rows_of(store.read(importing.VERSION_LEDGER), "attached") == [(True,)] * 30
+
+
+def test_a_restarted_import_gathers_its_retries_too(spark, store, tmp_path, laps, monkeypatch):
+    monkeypatch.setattr(downloads, "TRANSFERS_PER_CORE", 1)
+    served, missing = {f"S{number}" for number in range(6)}, {f"M{number}" for number in range(30)}
+    data = write_tables(
+        tmp_path / "data",
+        registry_snapshots=[(1, document(1, *sorted(served | missing)))],
+        mirror_files=[
+            (f"https://b.example/{name}.zip", 200, archive((".SQLite3", edition(name))))
+            for name in sorted(served)
+        ],
+    )
+    recorded, batches = downloads.recorded_mirrors(spark, data), []
+
+    def mirrors(entries):
+        batches.append([row.abr for row in entries.collect()])
+        return recorded(entries)
+
+    monkeypatch.setattr(importing, "recorded_mirrors", lambda *_: mirrors)
+    modules = importing.import_restart(spark, data, store.root)
+    assert rows_of(modules) == [(1, name, "bible", True, True, 3) for name in sorted(served)]
+    # One batch up to the first stop, and two after each restart.
+    assert len(batches) == 5 and 0 < len(batches[0]) < 36
+    assert sorted(batches[1] + batches[2]) == sorted(missing | (served - set(batches[0])))
+    assert sorted(batches[3] + batches[4]) == sorted(missing)
