Sum up the words of verse_concordance in one aggregation

Symptom: verse_concordance wrote and read 436 MB of shuffle for 81 MB of input.
Evidence: Word counts were shuffled by module, word and book (129 MB), by module and word (163 MB), and by word for the dictionary join (125 MB); the step by book served only to find the first verse without a sort.
Fix: Order verses by one exact decimal, so a single hash aggregation gives the counts and the first verse; the smallest chapter number with a negative verse no longer overflows. The join is unchanged and nothing more is broadcast.
Effect: at 1 GB of input CPU 1335 -> 1089 s, shuffle 4.09 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.13 GB, longest task 54 -> 46 s, peak JVM execution memory of a task 772 -> 470 MB; at 6 GB of input CPU 6560 -> 5661 s, shuffle 24.01 -> 7.31 GB, spill 6.57 -> 4.61 GB, read 6.70 -> 6.70 GB, longest task 84 -> 80 s, peak JVM execution memory of a task 1577 -> 1174 MB; with hot keys, at 1 GB of input CPU 423 -> 476 s, shuffle 0.61 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 153 -> 153 MB.

@@ -33,21 +33,27 @@ def word_places(verses: DataFrame) -> DataFrame:
 
 def word_summary(places: DataFrame, topics: DataFrame) -> DataFrame:
     """Per module and word: its counts, its first verse and the ``dictionaries`` that explain it."""
-    # The two ints after the book fit one long, which keeps the first aggregation hash-based.
-    by_book = places.groupBy("module", "word", "book_number").agg(
+    # One exact decimal orders the verses, because the minimum of a struct would sort all places.
+    # Chapter and verse fit a long, which stays within the 20 digits after the book and so can be
+    # rounded off again. Where either is unknown, a number beyond all longs comes last in the book.
+    place = f"shiftleft(BIGINT(chapter), 32) | (verse + {2**31})"
+    counted = places.groupBy("word", "module").agg(
         F.expr("sum(occurrences) AS occurrences"),
         F.expr("count(*) AS verses"),
-        F.expr(f"min(shiftleft(BIGINT(chapter), 32) + (verse + {2**31})) AS place"),
+        F.expr(f"min(book_number * {10**20} + coalesce({place}, {2**63})) AS earliest"),
     )
-    words = by_book.groupBy("module", "word").agg(
-        F.expr("sum(occurrences) AS occurrences"),
-        F.expr("sum(verses) AS verses"),
-        F.expr("min(book_number) AS first_book"),
-        F.expr("min_by(place, book_number) AS place"),
+    words = counted.selectExpr(
+        "* EXCEPT (earliest)",
+        "INT(round(earliest * 1E-20BD)) AS first_book",
+        "try_cast(earliest - round(earliest, -20) AS BIGINT) AS place",
     )
     explained = topics.selectExpr("headword AS word", "dictionaries")
     return skew_join(words, explained, ["word"], "left").selectExpr(
-        *words.columns[:-1],
+        "module",
+        "word",
+        "occurrences",
+        "verses",
+        "first_book",
         "INT(shiftright(place, 32)) AS first_chapter",
         f"INT((place & {2**32 - 1}) - {2**31}) AS first_verse",
         "coalesce(dictionaries, 0) AS dictionaries",
